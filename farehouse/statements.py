@@ -10,7 +10,7 @@ from __future__ import annotations
 from pathlib import Path
 
 _USES = "-- uses:"
-_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+STATEMENTS = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
 def statement(name: str) -> str:
@@ -18,7 +18,7 @@ def statement(name: str) -> str:
     parts: dict[str, str] = {}
 
     def add(part: str) -> None:
-        text = _FILES[part].read_text(encoding="utf-8")
+        text = STATEMENTS[part].read_text(encoding="utf-8")
         if text.startswith(_USES):
             uses, _, text = text.removeprefix(_USES).partition("\n")
             for used in uses.split(","):

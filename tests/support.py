@@ -10,8 +10,10 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from farehouse.session import summary_frame
 from farehouse.statements import statement
 
 
@@ -31,7 +33,7 @@ def _connection(folder: str) -> duckdb.DuckDBPyConnection:
 
 def run_sql(folder: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a data folder."""
-    return _connection(folder).execute(sql).to_arrow_table()
+    return _connection(folder).sql(sql).to_arrow_table()
 
 
 def expected(folder: str, name: str, select: str = "FROM result") -> pa.Table:
@@ -39,6 +41,12 @@ def expected(folder: str, name: str, select: str = "FROM result") -> pa.Table:
     return run_sql(folder, f"WITH result AS ({statement(name)}) {select}")
 
 
+def table(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
+    """A few rows as a DataFrame. Naive instants are taken as UTC."""
+    names = StructType.fromDDL(schema).names
+    return summary_frame(spark, [dict(zip(names, row)) for row in rows], schema)
+
+
 def records(result: DataFrame | pa.Table) -> list[dict]:
     """The rows as dictionaries, with instants as naive UTC whatever the machine's zone."""
     table = result if isinstance(result, pa.Table) else result.toArrow()
