@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.operators.reuse import is_small, reusable
+from farehouse.operators.reuse import broadcast_limit, reusable
 from farehouse.operators.skew import hot_key_test, shuffle_width
 
 
@@ -34,14 +34,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def needed_by(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``table`` cut down to the keys of ``rows`` if those are few enough to broadcast, else whole.
+def needed_by(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """At least those rows of ``table`` whose ``key`` occurs in ``rows``, which must be cheap to count.
 
-    Applied to a scan, this spares the rest of ``table`` from being parsed and shuffled.
+    If a count shows that eight bytes per row stay within the broadcast limit, the hashed keys are
+    broadcast to drop the rest of ``table`` before it is parsed or shuffled. Otherwise it stays whole.
     """
-    if not is_small(rows):
+    limit = broadcast_limit(rows.sparkSession)
+    if limit < 0 or 8 * rows.count() > limit:
         return table
-    return table.join(F.broadcast(rows.select(*keys).distinct()), list(keys), "left_semi")
+    hashes = rows.select(F.xxhash64(key).alias("_hash"))
+    return table.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_hash"), "left_semi")
 
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:

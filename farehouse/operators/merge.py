@@ -49,14 +49,17 @@ def upsert(target: DataFrame, batch: DataFrame, key: str) -> Upsert:
 
     Every matched target row becomes the batch row, nulls and older values included. Unmatched
     batch rows are inserted, repeats too, and unmatched target rows stay. A null key never matches.
-    Only the key column of the target is read. Raises :class:`AmbiguousMerge` before any change.
+    Only the key column of the target is read; the batch is read several times. Raises
+    :class:`AmbiguousMerge` before any change.
     """
     counts = _merge_counts(target, batch, key)
     if counts.ambiguous_keys:
         raise AmbiguousMerge(counts)
-    matches = needed_by(target, batch, [key]).groupBy(key).agg(F.count("*").alias("_matches"))
-    copies = F.sequence(F.lit(1), F.coalesce("_matches", F.lit(1)))
-    rows = lookup(batch, matches, [key]).withColumn("_copy", F.explode(copies)) if counts.updated_rows else batch
+    rows = batch
+    if counts.updated_rows:
+        matches = needed_by(target, batch, key).groupBy(key).agg(F.count("*").alias("_matches"))
+        copies = F.sequence(F.lit(1), F.coalesce("_matches", F.lit(1)))
+        rows = lookup(batch, matches, [key]).withColumn("_copy", F.explode(copies))
     return Upsert(batch.select(key).dropna(), rows.select(*target.columns), counts)
 
 

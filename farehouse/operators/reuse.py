@@ -23,13 +23,22 @@ def _steps(rows: DataFrame) -> Iterator[tuple[object, bool]]:
         yield step, not inputs
 
 
+def _is_scan(rows: DataFrame) -> bool:
+    return all(is_input or step.nodeName() in _ROW_BY_ROW for step, is_input in _steps(rows))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative where broadcasting is off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether every table behind ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``.
+    """Whether every table behind ``rows`` is within the broadcast limit.
 
     What Spark would copy to each executor cannot overload a task either, so operators skip their
     precautions against skew for it. Uses Spark's size statistics and starts no job.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = broadcast_limit(rows.sparkSession)
     return all(step.stats().sizeInBytes() <= limit for step, is_input in _steps(rows) if is_input)
 
 
@@ -57,22 +66,9 @@ def _write_down(rows: DataFrame, folder: ScratchFolder, reader: SparkSession) ->
     return reader.read.schema(rows.schema).parquet(f"{folder.path}/data")
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors while several writes each read them once. Lost blocks are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def reusable(rows: DataFrame) -> DataFrame:
     """``rows`` in a form that is cheap to read several times.
 
     Small inputs and plain scans already are; the result of a large shuffle is materialised.
     """
-    if is_small(rows):
-        return rows
-    is_scan = all(is_input or step.nodeName() in _ROW_BY_ROW for step, is_input in _steps(rows))
-    return rows if is_scan else materialise(rows)
+    return rows if is_small(rows) or _is_scan(rows) else materialise(rows)

@@ -15,6 +15,8 @@ from farehouse.operators.rules import Rule, first_broken
 from farehouse.plans.raw_columns import RawColumns
 
 REASON = "quality_reason"
+REJECT_REASON = "reject_reason"
+REJECTED_AT = "rejected_at_utc"
 SUPERSEDED = "duplicate_not_latest"
 
 
@@ -62,7 +64,7 @@ class Fact:
         """Every typed row with its ``reject_reason``, which is null for the clean ones."""
         flagged = versions.flag_newest(typed.drop(REASON), [self.key], self.order(typed))
         reason = F.when(F.col("is_newest"), self.reason).otherwise(SUPERSEDED)
-        return flagged.withColumn("reject_reason", reason).drop("is_newest")
+        return flagged.withColumn(REJECT_REASON, reason).drop("is_newest")
 
 
 @cache
@@ -76,15 +78,15 @@ def valid(typed: DataFrame) -> DataFrame:
     return typed.where(F.col(REASON).isNull()).drop(REASON)
 
 
-def kept(judged: DataFrame) -> DataFrame:
-    """The clean table, from the rows of :meth:`Fact.judged`."""
-    return judged.where("reject_reason IS NULL").drop("reject_reason")
+def stamped(judged: DataFrame, at: datetime | None = None) -> DataFrame:
+    """Judged rows with ``rejected_at_utc``: ``at`` or else the time of the job, and null for clean rows."""
+    stamp = F.current_timestamp() if at is None else F.lit(at)
+    return judged.withColumn(REJECTED_AT, F.when(F.isnotnull(REJECT_REASON), stamp))
 
 
 def rejected(judged: DataFrame, at: datetime | None = None) -> DataFrame:
-    """The reject table: all other judged rows, stamped with ``at`` or else the time of the job."""
-    stamp = F.current_timestamp() if at is None else F.lit(at)
-    return judged.where("reject_reason IS NOT NULL").withColumn("rejected_at_utc", stamp)
+    """The reject table: the judged rows that are not clean, with the time of their rejection."""
+    return stamped(judged, at).where(F.isnotnull(REJECT_REASON))
 
 
 def direction_from_return(raw: RawColumns) -> Column:

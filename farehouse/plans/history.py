@@ -8,10 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.temporal import seconds_between
-from farehouse.operators.joins import needed_by
 from farehouse.operators.sequences import along, first_after, sum_before
 from farehouse.operators.versions import newest
-from farehouse.plans import mart
 from farehouse.plans.facts import BOOKINGS, REASON, SEARCHES
 from farehouse.plans.staging import Staging
 
@@ -65,5 +63,5 @@ def mart_as_of(staging: Staging, moment: datetime) -> DataFrame:
     later appears in its earlier state. Rows without a time were never known.
     """
     bookings = staging.typed(BOOKINGS).where(F.coalesce("updated_at", "created_at") < moment)
-    searches = needed_by(staging.typed(SEARCHES).where(F.col("created_at") < moment), bookings, ["request_id"])
-    return mart.enrich(BOOKINGS.clean(bookings), SEARCHES.clean(searches), staging.providers, staging.airports)
+    searches = staging.typed(SEARCHES).where(F.col("created_at") < moment)
+    return staging.with_facts(bookings, searches).mart

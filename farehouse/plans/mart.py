@@ -51,13 +51,16 @@ def join_airport(bookings: DataFrame, airports: DataFrame, role: str) -> DataFra
     return bookings.withColumnRenamed(role, code).join(in_role, code, "left")
 
 
-def enrich(bookings: DataFrame, searches: DataFrame, providers: DataFrame, airports: DataFrame) -> DataFrame:
-    """The mart from the four clean tables. A repeated provider id or airport code multiplies a booking."""
+def join_lists(bookings: DataFrame, providers: DataFrame, airports: DataFrame) -> DataFrame:
+    """Attach provider, origin and destination. A repeated provider id or airport code multiplies a booking."""
     return (
-        join_search(bookings, searches)
-        .transform(join_provider, providers)
+        join_provider(bookings, providers)
         .transform(join_airport, airports, "origin")
         .transform(join_airport, airports, "destination")
-        .withColumnsRenamed({"created_at": "booking_created_at", "updated_at": "booking_updated_at"})
-        .select(*COLUMNS)
     )
+
+
+def enrich(bookings: DataFrame, searches: DataFrame, providers: DataFrame, airports: DataFrame) -> DataFrame:
+    """The mart from the four clean tables."""
+    timed = bookings.withColumnsRenamed({"created_at": "booking_created_at", "updated_at": "booking_updated_at"})
+    return join_lists(join_search(timed, searches), providers, airports).select(*COLUMNS)

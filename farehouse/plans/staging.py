@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cached_property
+from dataclasses import dataclass
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farehouse.operators.joins import needed_by, stacked
+from farehouse.operators.joins import needed_by
 from farehouse.plans import mart
 from farehouse.plans.dimensions import clean_airports, clean_providers
 from farehouse.plans.facts import BOOKINGS, SEARCHES, Fact
@@ -15,28 +16,47 @@ from farehouse.sources.delivery import Delivery
 
 RawReader = Callable[[str], DataFrame]
 
+_TYPING = {
+    "booking": BOOKINGS.typed,
+    "search": SEARCHES.typed,
+    "provider": clean_providers,
+    "airport_reference": clean_airports,
+}
 
+
+@dataclass(frozen=True)
 class Staging:
-    """Lazy tables over raw data. Each reader gives the raw rows of a dataset by its name.
+    """Lazy tables over a source, which gives the typed rows of a dataset by its name."""
 
-    With several readers the facts are taken together, each typed by its own schema, and the
-    providers and airports are those of the last.
-    """
+    source: Callable[[str], DataFrame]
 
-    def __init__(self, *readers: RawReader):
-        self._readers = readers
-        self._typed: dict[str, DataFrame] = {}
+    @classmethod
+    def from_raw(cls, read_raw: RawReader) -> Staging:
+        """The tables over raw datasets. Each is read only when it is first needed."""
+        return cls(cache(lambda dataset: _TYPING[dataset](read_raw(dataset))))
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Staging:
         """The tables of the first delivery in a data folder."""
-        return cls(Delivery.first(spark, folder).read)
+        return cls.from_raw(Delivery.first(spark, folder).read)
+
+    @classmethod
+    def following(cls, spark: SparkSession, folder: str) -> Staging:
+        """The tables of the next delivery in a data folder, taken alone."""
+        return cls.from_raw(Delivery.following(spark, folder).read)
+
+    def with_facts(self, bookings: DataFrame, searches: DataFrame) -> Staging:
+        """The tables over other typed bookings and searches, with the same providers and airports."""
+        facts = {BOOKINGS.name: bookings, SEARCHES.name: searches}
+        return Staging(lambda dataset: facts[dataset] if dataset in facts else self.source(dataset))
+
+    def plus(self, later: Staging) -> Staging:
+        """The tables over the facts of both deliveries taken together."""
+        return later.with_facts(*[self.typed(fact).unionByName(later.typed(fact)) for fact in (BOOKINGS, SEARCHES)])
 
     def typed(self, fact: Fact) -> DataFrame:
         """Every row of a fact, typed and labelled."""
-        if fact.name not in self._typed:
-            self._typed[fact.name] = stacked(fact.typed(read(fact.name)) for read in self._readers)
-        return self._typed[fact.name]
+        return self.source(fact.name)
 
     def judged(self, fact: Fact) -> DataFrame:
         """Every row of a fact with its ``reject_reason``."""
@@ -55,17 +75,17 @@ class Staging:
     @cached_property
     def booked_searches(self) -> DataFrame:
         """At least those clean searches that a booking names; cheaper than all where bookings are few."""
-        return SEARCHES.clean(needed_by(self.typed(SEARCHES), self.typed(BOOKINGS), ["request_id"]))
+        return SEARCHES.clean(needed_by(self.typed(SEARCHES), self.typed(BOOKINGS), "request_id"))
 
-    @cached_property
+    @property
     def providers(self) -> DataFrame:
         """The provider list."""
-        return clean_providers(self._readers[-1]("provider"))
+        return self.source("provider")
 
-    @cached_property
+    @property
     def airports(self) -> DataFrame:
         """The airport list."""
-        return clean_airports(self._readers[-1]("airport_reference"))
+        return self.source("airport_reference")
 
     @cached_property
     def mart(self) -> DataFrame:

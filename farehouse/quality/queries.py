@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from farehouse.operators.checks import repeated_keys
 from farehouse.operators.joins import needed_by, stacked
+from farehouse.plans import mart
 from farehouse.plans.facts import BOOKINGS, FACTS, REASON, SEARCHES, Fact, valid
 from farehouse.plans.staging import Staging
 from farehouse.quality import links, mandatory, profiling, rejects, suggestions
@@ -40,12 +41,14 @@ def dq_raw_violations(spark: SparkSession, folder: str) -> DataFrame:
 def dq_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The keys that break the intended grain of the facts, the lists and the mart."""
     staging = Staging.from_folder(spark, folder)
+    # A booking has at most one search, so its search neither repeats it nor tells its rows apart.
+    mart_rows = mart.join_lists(staging.bookings, staging.providers, staging.airports)
     repeats = {
         "booking_typed": repeated_keys(staging.typed(BOOKINGS).drop(REASON), BOOKINGS.key),
         "search_typed": repeated_keys(staging.typed(SEARCHES).drop(REASON), SEARCHES.key),
         "provider_clean": repeated_keys(staging.providers, "provider_id"),
         "airport_reference_clean": repeated_keys(staging.airports, "airport_code"),
-        "booking_enriched": repeated_keys(staging.mart, BOOKINGS.key),
+        "booking_enriched": repeated_keys(mart_rows, BOOKINGS.key),
     }
     return _labelled("table_name", repeats)
 
@@ -79,11 +82,9 @@ def reject_hotspots(spark: SparkSession, folder: str) -> DataFrame:
 def booking_link_integrity(spark: SparkSession, folder: str) -> DataFrame:
     """Every booking's links to its search, provider and airports."""
     staging = Staging.from_folder(spark, folder)
-    delivered, later = (
-        needed_by(tables.typed(SEARCHES), staging.typed(BOOKINGS), ["request_id"])
-        for tables in (staging, Staging(Delivery.following(spark, folder).read))
-    )
-    return links.link_integrity(staging.bookings, SEARCHES.newest(delivered), later, staging.providers, staging.airports)
+    newest = SEARCHES.newest(needed_by(staging.typed(SEARCHES), staging.typed(BOOKINGS), "request_id"))
+    later = Staging.following(spark, folder).typed(SEARCHES)
+    return links.link_integrity(staging.bookings, newest, later, staging.providers, staging.airports)
 
 
 def booking_search_mismatch(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,14 +102,14 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def delivery_drift(spark: SparkSession, folder: str) -> DataFrame:
     """How far the mix of values shifts from the first delivery to the next."""
-    old, new = Staging.from_folder(spark, folder), Staging(Delivery.following(spark, folder).read)
+    old, new = Staging.from_folder(spark, folder), Staging.following(spark, folder)
     shifts = {fact.name: profiling.drift(old.typed(fact), new.typed(fact), WATCHED_COLUMNS[fact.name]) for fact in FACTS}
     return _labelled("dataset", shifts)
 
 
 def dq_rule_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of the next delivery that pass today's rules but break one learned from the first delivery."""
-    old, new = Staging.from_folder(spark, folder), Staging(Delivery.following(spark, folder).read)
+    old, new = Staging.from_folder(spark, folder), Staging.following(spark, folder)
     learned = concurrently(spark, [partial(suggestions.suggest_rules, valid(old.typed(fact))) for fact in FACTS])
     broken = {
         fact.name: suggestions.violations(valid(new.typed(fact)), fact.key, rules) for fact, rules in zip(FACTS, learned)

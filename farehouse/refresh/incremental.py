@@ -12,13 +12,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.operators.joins import stacked, with_keys
-from farehouse.operators.reuse import cached, materialised
+from farehouse.operators.joins import lookup, needed_by, stacked, with_keys, without_keys
+from farehouse.operators.reuse import materialise, materialised
 from farehouse.plans import mart
 from farehouse.plans.facts import BOOKINGS, REASON, SEARCHES, Fact, valid
 from farehouse.plans.staging import Staging
 from farehouse.session import concurrently
-from farehouse.sources.tables import Periods, Table
+from farehouse.sources.tables import Periods, Table, write_split
 
 
 class NewestVersions:
@@ -31,15 +31,15 @@ class NewestVersions:
 
     def absorb(self, typed: DataFrame) -> None:
         """Let typed rows compete with the stored versions of their keys."""
-        spark, tables, keys = self.clean.spark, (self.clean, self.withdrawn), typed.select(self.fact.key).distinct()
+        tables, keys = (self.clean, self.withdrawn), typed.select(self.fact.key).distinct()
         self.clean.create_if_absent(valid(typed).schema)
         self.withdrawn.create_if_absent(typed.schema)
-        touched = concurrently(spark, [partial(table.periods_holding, keys) for table in tables])
-        rivals = with_keys(stacked(map(Table.read, tables, touched)), keys)
-        with cached(self.fact.newest(stacked([rivals, typed]))) as winners:
-            halves = (valid(winners), winners.where(F.col(REASON).isNotNull()))
-            writes = zip(tables, halves, touched)
-            concurrently(spark, [partial(table.replace_keys, keys, rows, within=within) for table, rows, within in writes])
+        touched = concurrently(self.clean.spark, [partial(table.periods_holding, keys) for table in tables])
+        stored = stacked(map(Table.read, tables, touched))
+        winners = self.fact.newest(stacked([with_keys(stored, keys), typed]))
+        drafts = write_split(stacked([without_keys(stored, keys), self.clean.clustered(winners)]), *tables, REASON)
+        for table, periods, draft in zip(tables, touched, drafts):
+            table.replace_periods(periods, draft)
 
 
 class LiveMart:
@@ -83,6 +83,22 @@ class LiveMart:
         return mart.enrich(bookings, searches, self.providers.read(), self.airports.read())
 
 
+def affected_part(current: Staging, following: Staging) -> Staging:
+    """``current`` cut down to the bookings that the following delivery can change, and the searches they may need.
+
+    A booking can change only if it or its search is sent. For those bookings the part gives the same
+    mart rows as the whole, alone or with the following delivery, so comparisons need only the part.
+    """
+    known, sent = current.typed(BOOKINGS), following.typed(BOOKINGS)
+    sent_requests = following.typed(SEARCHES).select("request_id").distinct()
+    with_search_sent = lookup(known.select(mart.KEY, "request_id"), sent_requests, ["request_id"], "left_semi")
+    ids = with_search_sent.select(mart.KEY).union(sent.select(mart.KEY)).distinct()
+    bookings = materialise(with_keys(BOOKINGS.newest(known), ids))
+    requests = bookings.select("request_id").union(sent.select("request_id"))
+    searches = SEARCHES.newest(needed_by(current.typed(SEARCHES), requests, "request_id"))
+    return current.with_facts(bookings, materialise(searches.join(requests.distinct(), "request_id", "left_semi")))
+
+
 def stale_rows(merged: DataFrame, right: DataFrame) -> DataFrame:
     """The bookings that an upserted mart has wrong, compared with the ``right`` one of a full rebuild.
 

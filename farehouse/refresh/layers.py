@@ -11,15 +11,15 @@ from pyspark.sql import DataFrame
 
 from farehouse.operators.joins import needed_by
 from farehouse.operators.merge import MergeCounts, upsert
-from farehouse.operators.reuse import cached, reusable
+from farehouse.operators.reuse import materialised
 from farehouse.plans import mart
-from farehouse.plans.facts import FACTS, Fact, kept, rejected
+from farehouse.plans.facts import FACTS, REJECT_REASON, REJECTED_AT, Fact, stamped
 from farehouse.plans.staging import RawReader, Staging
 from farehouse.refresh.warehouse import MART, Run, Summary, Warehouse
 from farehouse.session import concurrently
 from farehouse.sources.delivery import DATASETS
 from farehouse.sources.run_log import TRANSFORM
-from farehouse.sources.tables import Table
+from farehouse.sources.tables import Table, write_split
 
 STAGING_TABLES = (
     "provider_clean",
@@ -37,7 +37,7 @@ def build(run: Run, read_raw: RawReader, load_id: str, before_mart: Callable[[],
     """
     warehouse = run.warehouse
     raw = {dataset.name: read_raw(dataset.name) for dataset in DATASETS}
-    store_staging(warehouse, Staging(raw.get), datetime.now(timezone.utc))
+    store_staging(warehouse, Staging.from_raw(raw.get), datetime.now(timezone.utc))
     if before_mart is not None:
         before_mart()
     table = warehouse.table(MART)
@@ -51,25 +51,27 @@ def build(run: Run, read_raw: RawReader, load_id: str, before_mart: Callable[[],
 
 
 def store_staging(warehouse: Warehouse, staging: Staging, rejected_at: datetime) -> None:
-    """Replace the six staging tables. Each fact is ranked once, so a row lands in exactly one of its two."""
-
-    def store(name: str, rows: DataFrame) -> Callable[[], None]:
-        return partial(warehouse.table(name).replace, rows)
+    """Replace the six staging tables. Each fact is ranked and written once, so a row lands in exactly one table."""
 
     def store_fact(fact: Fact) -> None:
-        with cached(staging.judged(fact)) as judged:
-            halves = [store(f"{fact.name}_clean", kept(judged)), store(f"{fact.name}_reject", rejected(judged, rejected_at))]
-            concurrently(warehouse.spark, halves)
+        tables = warehouse.table(f"{fact.name}_clean"), warehouse.table(f"{fact.name}_reject")
+        drafts = write_split(stamped(staging.judged(fact), rejected_at), *tables, REJECT_REASON, REJECTED_AT)
+        for table, draft in zip(tables, drafts):
+            table.replace(draft)
 
-    lists = [store("provider_clean", staging.providers), store("airport_reference_clean", staging.airports)]
-    concurrently(warehouse.spark, [*(partial(store_fact, fact) for fact in FACTS), *lists])
+    writes = [
+        *(partial(store_fact, fact) for fact in FACTS),
+        lambda: warehouse.table("provider_clean").replace(staging.providers),
+        lambda: warehouse.table("airport_reference_clean").replace(staging.airports),
+    ]
+    concurrently(warehouse.spark, writes)
 
 
 def _enrich_from_staging(warehouse: Warehouse) -> DataFrame:
     bookings = warehouse.table("booking_clean").read()
     return mart.enrich(
         bookings,
-        needed_by(warehouse.table("search_clean").read(), bookings, ["request_id"]),
+        needed_by(warehouse.table("search_clean").read(), bookings, "request_id"),
         warehouse.table("provider_clean").read(),
         warehouse.table("airport_reference_clean").read(),
     )
@@ -82,8 +84,9 @@ def merge_into(table: Table, batch: DataFrame, written_by: str | None = None) ->
     Raises :class:`~farehouse.operators.merge.AmbiguousMerge` without writing anything.
     """
     table.create_if_absent(batch.schema)
-    change = upsert(table.read(), reusable(batch), mart.KEY)
-    table.replace_keys(change.keys, change.rows, written_by, within=None if change.counts.updated_rows else ())
+    with materialised(batch) as rows:
+        change = upsert(table.read(), rows, mart.KEY)
+        table.replace_keys(change.keys, change.rows, written_by, within=None if change.counts.updated_rows else ())
     return change.counts
 
 

@@ -140,24 +140,31 @@ def mart_incremental_refresh(spark: SparkSession, folder: str, root: str | None
     """Store the first delivery and apply the next to it; returns a mart equal to a rebuild from both."""
     live = incremental.LiveMart(spark, _warehouse(spark, root).root, grain="month")
     live.load(Staging.from_folder(spark, folder))
-    following = Staging(Delivery.following(spark, folder).read)
+    following = Staging.following(spark, folder)
     live.apply(following.typed(BOOKINGS), following.typed(SEARCHES))
     return live.mart.read()
 
 
 def mart_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The bookings that the next delivery adds to, changes in or removes from the mart."""
-    first, following = Delivery.first(spark, folder), Delivery.following(spark, folder)
-    return changes(Staging(first.read).mart, Staging(first.read, following.read).mart, mart.KEY)
+    following = Staging.following(spark, folder)
+    affected = incremental.affected_part(Staging.from_folder(spark, folder), following)
+    return changes(affected.mart, affected.plus(following).mart, mart.KEY)
 
 
 def mart_stale_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The bookings that upserting both deliveries leaves withdrawn, outdated or without their search."""
-    merged, batch = _enriched_deliveries(spark, folder, mart.KEY, "booking_updated_at", "search_created_at")
+    following = Staging.following(spark, folder)
+    affected = incremental.affected_part(Staging.from_folder(spark, folder), following)
+
+    def times(staging: Staging) -> DataFrame:
+        return materialise(staging.mart.select(mart.KEY, "booking_updated_at", "search_created_at"))
+
+    marts = [partial(times, staging) for staging in (affected, following, affected.plus(following))]
+    merged, batch, right = concurrently(spark, marts)
     with _findings_tolerated():
         merged = upsert(merged, batch, mart.KEY).applied_to(merged)
-    together = Staging(Delivery.first(spark, folder).read, Delivery.following(spark, folder).read)
-    return incremental.stale_rows(merged, together.mart)
+    return incremental.stale_rows(merged, right)
 
 
 def _warehouse(spark: SparkSession, root: str | None) -> Warehouse:
@@ -189,13 +196,8 @@ def _described(run: Run, artifact: str, listed_in: str) -> list[dict]:
     return [{**entry, "run_id": run.run_id, "column_names": ",".join(entry["columns"])} for entry in entries]
 
 
-def _enriched_deliveries(spark: SparkSession, folder: str, *columns: str) -> list[DataFrame]:
-    """The mart rows of each delivery taken alone, computed once."""
-
-    def enriched(delivery: Delivery) -> DataFrame:
-        return materialise(Staging(delivery.read).mart.select(*columns or mart.COLUMNS))
-
-    return concurrently(spark, [partial(enriched, deliver(spark, folder)) for deliver in (Delivery.first, Delivery.following)])
+def _enriched_deliveries(spark: SparkSession, folder: str) -> list[DataFrame]:
+    return [Staging.from_folder(spark, folder).mart, Staging.following(spark, folder).mart]
 
 
 @contextmanager

@@ -48,7 +48,7 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     return [action.result() for action in started]
 
 
-def summary_frame(spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
-    """The few summary lines of a finished job as a DataFrame; fields outside ``schema`` are ignored."""
-    struct = StructType.fromDDL(schema)
+def summary_frame(spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: str | StructType) -> DataFrame:
+    """A few records, such as the summary of a finished job, as a DataFrame. Fields outside ``schema`` are ignored."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(struct)), struct)

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 from farehouse.errors import FarehouseError, MissingInput
 from farehouse.operators.joins import with_keys, without_keys
 from farehouse.operators.reuse import is_small
-from farehouse.session import configure
+from farehouse.session import configure, summary_frame
 from farehouse.sources.files import Files
 
 _PERIOD = "in_period"
@@ -59,6 +59,14 @@ class Periods:
         return self.of(spans.distinct().selectExpr(steps))
 
 
+@dataclass(frozen=True)
+class Draft:
+    """Rows that lie in a table's folder, by period, but are not published yet."""
+
+    schema: StructType
+    folders: dict[str, list[str]]
+
+
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
@@ -96,16 +104,13 @@ class Table:
         schema = StructType.fromJson(version.schema)
         wanted = version.folders if periods is None else version.folders.keys() & periods
         folders = [f"{self.path}/{folder}" for period in sorted(wanted) for folder in version.folders[period]]
-        if not folders:
-            columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return self.spark.range(0).select(*columns).where(F.lit(False))
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.read.schema(schema).parquet(*folders) if folders else summary_frame(self.spark, [], schema)
 
     def periods_holding(self, keys: DataFrame) -> set[str]:
         """Periods outside which no row equals one of ``keys``, from a scan of the key and time columns."""
-        rows = self.read()
-        if self.periods is None or is_small(rows):
-            return set(self._existing().folders)
+        stored, rows = set(self._existing().folders), self.read()
+        if len(stored) <= 1 or is_small(rows):
+            return stored
         return self.periods.of(with_keys(rows, keys))
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
@@ -115,27 +120,31 @@ class Table:
     def create_if_absent(self, schema: StructType) -> None:
         """Create the table without rows; an existing one is left as it is."""
         if not self.exists():
-            self._publish(_Version(schema=schema.jsonValue(), periods=self._layout()))
+            self._publish(_Version(schema=schema.toNullable().jsonValue(), periods=self._layout()))
 
-    def replace(self, rows: DataFrame, written_by: str | None = None) -> None:
+    def replace(self, rows: DataFrame | Draft, written_by: str | None = None) -> None:
         """Replace schema and rows, creating the table if needed. ``rows`` may read this table."""
         number = self._current().number
-        self._publish(_Version(number, rows.schema.jsonValue(), self._layout(), self._write(rows), written_by))
+        draft = rows if isinstance(rows, Draft) else self._write(self.clustered(rows))
+        schema = draft.schema.toNullable().jsonValue()
+        self._publish(_Version(number, schema, self._layout(), draft.folders, written_by))
 
-    def append(self, rows: DataFrame, written_by: str) -> None:
+    def append(self, rows: DataFrame | Draft, written_by: str) -> None:
         """Add ``rows``, unless the latest write has the same mark and so has added them already."""
         if self.written_by() != written_by:
             self.replace_periods((), rows, written_by)
 
-    def replace_periods(self, periods: Collection[str], rows: DataFrame, written_by: str | None = None) -> None:
-        """Drop the stored rows of ``periods`` and add ``rows``. An existing schema stays as it is."""
+    def replace_periods(self, periods: Collection[str], rows: DataFrame | Draft, written_by: str | None = None) -> None:
+        """Drop the stored rows of ``periods`` and add ``rows``, which have the table's columns and types."""
         self.create_if_absent(rows.schema)
         version = self._existing()
         if version.periods != self._layout():
             raise FarehouseError(f"{self.path} is partitioned by {version.periods}, not by {self._layout()}")
-        schema = StructType.fromJson(version.schema).toNullable()
+        if differing := _columns(StructType.fromJson(version.schema)) ^ _columns(rows.schema):
+            raise FarehouseError(f"{self.path} and the rows to add differ in: " + ", ".join(sorted(differing)))
+        draft = rows if isinstance(rows, Draft) else self._write(rows)
         folders = {period: names for period, names in version.folders.items() if period not in periods}
-        for period, names in self._write(rows.select(*schema.names).to(schema)).items():
+        for period, names in draft.folders.items():
             folders[period] = folders.get(period, []) + names
         self._publish(replace(version, folders=folders, written_by=written_by))
 
@@ -145,29 +154,40 @@ class Table:
         """Drop the stored rows that equal a row of ``keys`` in its columns, and add ``rows``.
 
         Only the periods that lose rows are rewritten; all others just get new files. ``within``
-        names those periods if the caller has looked them up already.
+        names those periods if the caller knows them already.
         """
         self.create_if_absent(rows.schema)
         touched = self.periods_holding(keys) if within is None else within
-        self.replace_periods(touched, without_keys(self.read(touched), keys).unionByName(rows), written_by)
+        rewritten = self.clustered(rows)
+        if touched:
+            rewritten = without_keys(self.read(touched), keys).unionByName(rewritten)
+        self.replace_periods(touched, rewritten, written_by)
+
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """``rows`` shuffled so that a small period is written as one file, and a large one by many tasks."""
+        if self.periods is None:
+            return rows
+        return rows.withColumn(_PERIOD, self.periods.label()).hint("rebalance", _PERIOD).drop(_PERIOD)
 
     def compact(self, max_folders: int = 16) -> None:
         """Rewrite the periods that many small writes have scattered over more than ``max_folders``."""
         version = self._existing()
         scattered = {period for period, names in version.folders.items() if len(names) > max_folders}
         if scattered:
-            self.replace_periods(scattered, self.read(scattered), version.written_by)
+            self.replace_periods(scattered, self.clustered(self.read(scattered)), version.written_by)
 
     def unused_folders(self) -> list[str]:
         """Data folders that the current version does not use: superseded, or never published."""
-        used = {name for names in self._current().folders.values() for name in names}
-        unused = []
-        for folder in self._files.names(self.path):
-            if any(name.startswith(f"{folder}/") for name in used):
-                unused += [f"{folder}/{name}" for name in self._files.names(f"{self.path}/{folder}")]
-            else:
-                unused.append(folder)
-        return [f"{self.path}/{name}" for name in unused if name not in used]
+        used = {f"{self.path}/{name}" for names in self._current().folders.values() for name in names}
+
+        def unused_in(folder: str) -> Iterator[str]:
+            for path in (f"{folder}/{name}" for name in self._files.names(folder)):
+                if any(other.startswith(f"{path}/") for other in used):
+                    yield from unused_in(path)
+                elif path not in used:
+                    yield path
+
+        return list(unused_in(self.path))
 
     def _layout(self) -> dict | None:
         return self.periods and asdict(self.periods)
@@ -193,16 +213,41 @@ class Table:
             raise MissingInput(f"there is no table at {self.path}")
         return version
 
-    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
+    def _write(self, rows: DataFrame) -> Draft:
+        return self._draft(rows.schema, self._write_folder(rows))
+
+    def _write_folder(self, rows: DataFrame, *split_by: str) -> str:
         folder = f"data-{uuid.uuid4().hex}"
-        path = f"{self.path}/{folder}"
+        if self.periods is not None:
+            rows, split_by = rows.withColumn(_PERIOD, self.periods.label()), (*split_by, _PERIOD)
+        rows.write.partitionBy(*split_by).parquet(f"{self.path}/{folder}")
+        return folder
+
+    def _draft(self, schema: StructType, folder: str) -> Draft:
         if self.periods is None:
-            rows.write.parquet(path)
-            return {"all": [folder]}
-        # Rebalancing merges small periods into few files and splits a large one over many tasks.
-        rows.withColumn(_PERIOD, self.periods.label()).hint("rebalance", _PERIOD).write.partitionBy(_PERIOD).parquet(path)
-        return {name.partition("=")[2]: [f"{folder}/{name}"] for name in self._files.names(path)}
+            return Draft(schema, {"all": [folder]} if self._files.exists(f"{self.path}/{folder}") else {})
+        names = self._files.names(f"{self.path}/{folder}")
+        return Draft(schema, {name.partition("=")[2]: [f"{folder}/{name}"] for name in names})
 
     def _publish(self, after: _Version) -> None:
         version = replace(after, number=after.number + 1)
         self._files.publish_text(self._version_file(version.number), json.dumps(asdict(version)))
+        self._seen = version
+
+
+def write_split(rows: DataFrame, kept: Table, set_aside: Table, reason: str, *details: str) -> tuple[Draft, Draft]:
+    """Write rows for two equally partitioned tables in one pass, so that they need not be cached or computed twice.
+
+    Rows with a ``reason`` are for ``set_aside``. The others are for ``kept``, whose schema omits
+    that column and the ``details``. Returns the draft for each table to publish.
+    """
+    folder = kept._write_folder(rows.withColumn("kept", F.isnull(reason)), "kept")
+    files = Files(kept.spark)
+    if files.exists(f"{kept.path}/{folder}/kept=false"):
+        files.make_folder(set_aside.path)
+        files.move(f"{kept.path}/{folder}/kept=false", f"{set_aside.path}/{folder}")
+    return kept._draft(rows.drop(reason, *details).schema, f"{folder}/kept=true"), set_aside._draft(rows.schema, folder)
+
+
+def _columns(schema: StructType) -> set[str]:
+    return {column.simpleString() for column in schema}

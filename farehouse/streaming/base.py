@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,8 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    # Unless this is set, a batch is written down first, so that it is computed only once.
+    reads_batch_once = False
 
     def __init__(self, spark: SparkSession, root: str, grain: str = "day"):
         self.spark = configure(spark)
@@ -59,7 +62,7 @@ class StreamJob(ABC):
 
         def on_batch(batch: DataFrame, number: int) -> None:
             # Read back in the job's own session: that of a stateful stream has adaptive execution off.
-            with materialised(batch, reader=self.spark) as rows:
+            with nullcontext(batch) if self.reads_batch_once else materialised(batch, reader=self.spark) as rows:
                 self.absorb(rows, f"batch-{number}")
 
         trigger = {"availableNow": True} if every is None else {"processingTime": every}

@@ -37,7 +37,7 @@ class BookingMart(StreamJob):
         """Store the raw tables that are at rest as staging, and create the mart if it is absent."""
         no_bookings = summary_frame(self.spark, [], BOOKING_SCHEMA)
         raw = {"search": searches, "provider": providers, "airport_reference": airports, "booking": no_bookings}
-        self.live.load(Staging(raw.get))
+        self.live.load(Staging.from_raw(raw.get))
 
     def stream(self, bookings: Inbox) -> DataFrame:
         return BOOKINGS.typed(bookings.stream(self.spark, BOOKING_SCHEMA))

@@ -12,6 +12,9 @@ from farehouse.session import concurrently
 from farehouse.sources.files import Files
 from farehouse.streaming.base import Inbox, StreamJob
 
+# A batch is cut into a file per core, but not into files smaller than this.
+MIN_ROWS_PER_FILE = 15_000
+
 
 def replay(job: StreamJob, *tables: DataFrame, batches: int = 3) -> DataFrame:
     """Deliver all rows of ``tables``, one table per inbox of a new job, and return the job's result.
@@ -26,7 +29,9 @@ def replay(job: StreamJob, *tables: DataFrame, batches: int = 3) -> DataFrame:
         raise FarehouseError(f"{job.root} was fed before; start its job on the inboxes there, or take a new root")
 
     def queue(rows: DataFrame, inbox: Inbox) -> list[str]:
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(f"{inbox.path}-queue")
+        per_batch = math.ceil(rows.count() / batches)
+        per_core = max(per_batch // job.spark.sparkContext.defaultParallelism, MIN_ROWS_PER_FILE)
+        rows.write.option("maxRecordsPerFile", min(per_batch, per_core)).parquet(f"{inbox.path}-queue")
         files.make_folder(inbox.path)
         return files.names(f"{inbox.path}-queue")
 

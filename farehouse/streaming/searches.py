@@ -17,7 +17,7 @@ from farehouse.plans.facts import REASON, SEARCHES, valid
 from farehouse.refresh.incremental import NewestVersions
 from farehouse.session import concurrently
 from farehouse.sources.delivery import SEARCH_SCHEMA
-from farehouse.sources.tables import Table
+from farehouse.sources.tables import Table, write_split
 from farehouse.streaming.base import Inbox, StreamJob
 
 
@@ -29,6 +29,8 @@ class _SearchJob(StreamJob):
 class SearchQuarantine(_SearchJob):
     """Sends each valid row to ``accepted`` and each invalid one to ``quarantine``, exactly once."""
 
+    reads_batch_once = True
+
     @cached_property
     def accepted(self) -> Table:
         """The valid rows, repeats included."""
@@ -40,8 +42,9 @@ class SearchQuarantine(_SearchJob):
         return self._table("quarantine", "created_at")
 
     def absorb(self, batch: DataFrame, mark: str) -> None:
-        routes = [(self.accepted, valid(batch)), (self.quarantine, batch.where(F.col(REASON).isNotNull()))]
-        concurrently(self.spark, [partial(table.append, rows, mark) for table, rows in routes])
+        tables = self.accepted, self.quarantine
+        for table, draft in zip(tables, write_split(batch, *tables, REASON)):
+            table.append(draft, mark)
 
     def result(self) -> DataFrame:
         """The rows of both tables, counted by day and reason."""

@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException, NumberFormatException
 from pyspark.sql import functions as F
 
 from farehouse.plans import queries
-from farehouse.plans.facts import BOOKINGS, SEARCHES, kept, rejected
+from farehouse.plans.facts import BOOKINGS, SEARCHES, rejected
 from tests.rows import AIRPORTS, SCHEMAS, at, booking, frame, search, typed_bookings, typed_searches, write_folder
 from tests.support import assert_same, records, tuples
 
@@ -95,7 +95,7 @@ def test_an_invalid_newest_version_takes_its_key_out_of_the_clean_table(spark, e
 
 def test_null_ids_are_one_key_and_one_of_many_copies_survives(spark, either_size):
     judged = BOOKINGS.judged(typed_bookings(spark, *[booking(None)] * 40))
-    assert (kept(judged).count(), rejected(judged).count()) == (1, 39)
+    assert (judged.where("reject_reason IS NULL").count(), rejected(judged).count()) == (1, 39)
 
 
 def test_ties_go_to_the_greater_text_and_to_nan(spark):
