@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from farehouse.analytics.selections import by_users
 from farehouse.functions.temporal import shifted
 from farehouse.operators.components import connected_components
-from farehouse.operators.joins import lookup
+from farehouse.operators.joins import lookup, stacked
 from farehouse.operators.reuse import materialise, reusable
 from farehouse.operators.sequences import along, last_before, sum_before
 
@@ -39,16 +39,29 @@ def bursts(searches: DataFrame, span: timedelta = timedelta(minutes=10), automat
     return peaks.withColumn("is_automated", F.col("peak_searches") >= automated_from)
 
 
-def visits(activity: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
-    """Group rows ``(user_id, created_at, request_id)`` into visits, which more than ``gap`` of silence ends."""
-    order = ["created_at", "request_id"]
-    paced = along(activity.select("user_id", *order).distinct(), ["user_id"], order, previous=last_before("created_at"))
-    continues = shifted("previous", gap) >= F.col("created_at")
-    opened = paced.select("user_id", *order, F.when(continues, None).otherwise(F.col("created_at")).alias("opens"))
+def visits(activity: DataFrame, summaries: DataFrame | None = None, gap: timedelta = VISIT_GAP) -> DataFrame:
+    """Group rows ``(user_id, created_at, request_id)`` into visits, which more than ``gap`` of silence ends.
+
+    ``summaries`` are separate visits that stand in for activity not given, and that the rows may
+    extend or fuse. Their ``requests`` count only those that no row within the visit has.
+    """
+    moments = activity.select("user_id", "created_at", "request_id").distinct()
+    pieces = moments.selectExpr("user_id", "created_at AS started_at", "created_at AS ended_at", "request_id")
+    if summaries is None:
+        pieces = pieces.selectExpr("*", "0L AS requests", "timestamp(NULL) AS covered_until")
+    else:
+        pieces = stacked([pieces, summaries.withColumn("covered_until", F.col("ended_at"))])
+    order = ["started_at", "covered_until", "request_id"]
+    paced = along(pieces, ["user_id"], order, previous=last_before("ended_at"), covered=last_before("covered_until"))
+    continues = shifted(F.greatest("previous", "covered"), gap) >= F.col("started_at")
+    opened = paced.select(*pieces.columns, F.when(continues, None).otherwise(F.col("started_at")).alias("opens"))
     return (
         along(opened, ["user_id"], order, open_since=last_before("opens"))
         .groupBy("user_id", F.coalesce("opens", "open_since").alias("started_at"))
-        .agg(F.max("created_at").alias("ended_at"), F.count_distinct("request_id").alias("requests"))
+        .agg(
+            F.max("ended_at").alias("ended_at"),
+            (F.count_distinct("request_id") + F.zeroifnull(F.sum("requests"))).alias("requests"),
+        )
     )
 
 
@@ -60,7 +73,9 @@ def identity_clusters(searches: DataFrame) -> DataFrame:
     """
     seats = materialise(searches.where("user_id IS NOT NULL").select("user_id", "session_id").distinct())
     in_session = seats.where("session_id IS NOT NULL")
-    sessions = reusable(in_session.groupBy("session_id").agg(F.min("user_id").alias("host"), F.count("*").alias("users")))
+    sessions = reusable(
+        in_session.groupBy("session_id").agg(F.min("user_id").alias("host"), F.count("*").alias("users"))
+    )
     guests = lookup(in_session, sessions.where("users > 1"), ["session_id"], "inner").where("user_id != host")
     components = connected_components(guests.selectExpr("user_id AS a", "host AS b")).toDF("user_id", "component")
     hosted = seats.selectExpr("user_id", "0 AS hosted").union(sessions.selectExpr("host", "1"))
@@ -71,6 +86,8 @@ def identity_clusters(searches: DataFrame) -> DataFrame:
         .withColumn("component", F.coalesce("component", "user_id"))
     )
     clusters = users.groupBy("component").agg(
-        F.min("user_id").alias("cluster_id"), F.count("*").alias("cluster_users"), F.sum("hosted").alias("cluster_sessions")
+        F.min("user_id").alias("cluster_id"),
+        F.count("*").alias("cluster_users"),
+        F.sum("hosted").alias("cluster_sessions"),
     )
     return lookup(users.drop("hosted"), clusters, ["component"], "inner").drop("component")

@@ -40,7 +40,9 @@ def route_trend(searches: DataFrame, min_searches: int = 5, min_jump: int = 3) -
     )
     today, before = F.col("searches"), F.col("earlier")
     is_spike = (today >= min_searches) & (today * BASELINE_DAYS >= min_jump * before)
-    return summed.select(*daily.columns, "searches_7d", (before / BASELINE_DAYS).alias("baseline"), is_spike.alias("is_spike"))
+    return summed.select(
+        *daily.columns, "searches_7d", (before / BASELINE_DAYS).alias("baseline"), is_spike.alias("is_spike")
+    )
 
 
 def by_local_hour(searches: DataFrame, bookings: DataFrame, airports: DataFrame) -> DataFrame:

@@ -21,9 +21,14 @@ from farehouse.operators.sequences import along, first_after, last_before, sum_b
 ITINERARY = (*ROUTE, "departure_date", "return_date")
 
 
+def _signed_in(searches: DataFrame, *columns: str) -> DataFrame:
+    """The searches of users, ready to be read twice: for the timeline, and to find whose a booking is."""
+    return reusable(searches.where("user_id IS NOT NULL").select("request_id", "user_id", "created_at", *columns))
+
+
 def recover_searches(searches: DataFrame, bookings: DataFrame, reach: timedelta = timedelta(hours=24)) -> DataFrame:
     """For each booking without a clean search, the latest search for its itinerary within ``reach`` before it."""
-    searches = reusable(searches.where("request_id IS NOT NULL").select("request_id", "user_id", "created_at", *ITINERARY))
+    searches = reusable(searches.select("request_id", "user_id", "created_at", *ITINERARY).dropna(subset="request_id"))
     booked = bookings.select("booking_id", "request_id", "created_at", *ITINERARY)
     orphans = lookup(booked, searches.select("request_id"), ["request_id"], "left_anti").selectExpr(
         *ITINERARY, "created_at", "1 AS phase", "booking_id AS id"
@@ -31,7 +36,8 @@ def recover_searches(searches: DataFrame, bookings: DataFrame, reach: timedelta
     candidates = searches.dropna(subset=[*ROUTE, "departure_date", "created_at"]).selectExpr(
         *ITINERARY, "created_at", "0 AS phase", "request_id AS id", "struct(request_id, user_id, created_at) AS search"
     )
-    timeline = along(stacked([candidates, orphans]), ITINERARY, ["created_at", "phase", "id"], latest=last_before("search"))
+    order = ["created_at", "phase", "id"]
+    timeline = along(stacked([candidates, orphans]), ITINERARY, order, latest=last_before("search"))
     proposal = F.when(shifted("latest.created_at", reach) >= F.col("created_at"), F.col("latest"))
     return timeline.where("phase = 1").select(
         F.col("id").alias("booking_id"),
@@ -47,8 +53,9 @@ def attribute_bookings(searches: DataFrame, bookings: DataFrame, reach: timedelt
     A booking puts a mark at either end of its period. Its touches are the difference between the
     searches counted up to the two marks.
     """
-    searches = reusable(searches.where("user_id IS NOT NULL").select("request_id", "user_id", "created_at", "environment"))
-    booked = with_user(bookings.where("created_at IS NOT NULL").select("booking_id", "request_id", "created_at"), searches)
+    searches = _signed_in(searches, "environment")
+    dated = bookings.where("created_at IS NOT NULL").select("booking_id", "request_id", "created_at")
+    booked = with_user(dated, searches)
     marks = booked.withColumn("since", shifted("created_at", -reach)).selectExpr(
         "user_id", "booking_id AS id", "stack(2, since, -1, created_at, 1) AS (at, phase)"
     )
@@ -88,15 +95,22 @@ def attribute_bookings(searches: DataFrame, bookings: DataFrame, reach: timedelt
 
 
 def abandoned_trips(searches: DataFrame, bookings: DataFrame, grace: timedelta = timedelta(hours=24)) -> DataFrame:
-    """The trips that a user searched for without booking the route, from the first search until ``grace`` after the last."""
+    """The trips that a user searched for but did not book.
+
+    Any booking of the route counts, from the first search until ``grace`` after the last.
+    """
     traveller = ["user_id", *ROUTE]
-    searches = reusable(searches.where("user_id IS NOT NULL").select("request_id", *traveller, "departure_date", "created_at"))
+    searches = _signed_in(searches, *ROUTE, "departure_date")
     intents = (
         on_a_route(by_users(searches))
         .groupBy(*traveller, "departure_date")
-        .agg(F.count("*").alias("searches"), F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at"))
+        .agg(
+            F.count("*").alias("searches"), F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at")
+        )
+    )
+    booked = bookings.where("created_at IS NOT NULL").selectExpr(
+        "booking_id", "request_id", *ROUTE, "created_at AS booked_at"
     )
-    booked = bookings.where("created_at IS NOT NULL").selectExpr("booking_id", "request_id", *ROUTE, "created_at AS booked_at")
     events = [
         intents.selectExpr("*", "first_at AS at", "0 AS phase"),
         with_user(booked, searches).drop("request_id").selectExpr("*", "booked_at AS at", "1 AS phase"),

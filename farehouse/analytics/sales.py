@@ -63,7 +63,9 @@ def price_gap(searches: DataFrame, bookings: DataFrame) -> DataFrame:
     Infants have no seat. Only bookings in the currency of that fare are compared.
     """
     seats = "zeroifnull(double(passenger_adult)) + zeroifnull(passenger_child) AS seats"
-    shown = searches.where(is_price("cheapest_price")).selectExpr("request_id", "price_currency", "cheapest_price", seats)
+    shown = searches.where(is_price("cheapest_price")).selectExpr(
+        "request_id", "price_currency", "cheapest_price", seats
+    )
     paid = bookings.where(is_price("total")).select("request_id", "provider_id", "currency", "total")
     ratios = (
         lookup(paid, shown, ["request_id"], "inner")
@@ -71,7 +73,9 @@ def price_gap(searches: DataFrame, bookings: DataFrame) -> DataFrame:
         .selectExpr("provider_id", "total / (seats * cheapest_price) AS ratio")
     )
     percents = {"median_ratio": 50, "p90_ratio": 90}
-    gaps = exact_quantiles(ratios, ["provider_id"], "ratio", percents, {"bookings": F.count("*"), "sum": F.sum("ratio")})
+    gaps = exact_quantiles(
+        ratios, ["provider_id"], "ratio", percents, {"bookings": F.count("*"), "sum": F.sum("ratio")}
+    )
     return gaps.selectExpr("provider_id", "bookings", "sum / bookings AS mean_ratio", *percents)
 
 

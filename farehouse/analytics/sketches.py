@@ -88,5 +88,7 @@ def heavy_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     merged = partial.groupBy("column_name").agg(
         F.expr(f"approx_top_k_combine(sketch, {ITEMS_TRACKED}) AS sketch"), F.sum("rows").alias("rows")
     )
-    leaders = merged.selectExpr("column_name", "rows", "inline(approx_top_k_estimate(sketch, 200)) AS (key_value, estimated_rows)")
+    leaders = merged.selectExpr(
+        "column_name", "rows", "inline(approx_top_k_estimate(sketch, 200)) AS (key_value, estimated_rows)"
+    )
     return leaders.where("estimated_rows >= 0.0075 * rows").drop("rows")

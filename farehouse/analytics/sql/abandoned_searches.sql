@@ -1,7 +1,9 @@
 -- uses: user_bookings
 FROM (
-    SELECT user_id, origin, destination, departure_date, count(*) AS searches, min(created_at) AS first_at, max(created_at) AS last_at
-    FROM search_clean WHERE user_id IS NOT NULL AND created_at IS NOT NULL AND origin <> '' AND destination <> '' GROUP BY ALL
+    SELECT user_id, origin, destination, departure_date, count(*) AS searches, min(created_at) AS first_at,
+        max(created_at) AS last_at
+    FROM search_clean WHERE user_id IS NOT NULL AND created_at IS NOT NULL AND origin <> '' AND destination <> ''
+    GROUP BY ALL
 ) intent
 WHERE NOT EXISTS (
     FROM user_bookings b

@@ -8,5 +8,6 @@ WITH activity AS (
 SELECT
     cohort_week, (search_week - cohort_week) // 7 AS week_number, cohort_users, count(DISTINCT user_id) AS active_users,
     count(DISTINCT user_id) FILTER (times_booked > 0) AS booking_users, active_users / cohort_users AS retention
-FROM activity JOIN (SELECT cohort_week, count(DISTINCT user_id) AS cohort_users FROM activity GROUP BY ALL) USING (cohort_week)
+FROM activity
+JOIN (SELECT cohort_week, count(DISTINCT user_id) AS cohort_users FROM activity GROUP BY ALL) USING (cohort_week)
 GROUP BY cohort_week, search_week, cohort_users

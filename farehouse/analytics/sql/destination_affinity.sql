@@ -10,6 +10,7 @@ WITH seen AS (
 )
 SELECT
     destination,
-    row_number() OVER (PARTITION BY destination ORDER BY similarity DESC, shared_sessions DESC, other_destination) AS affinity_rank,
+    row_number() OVER (PARTITION BY destination ORDER BY similarity DESC, shared_sessions DESC, other_destination)
+        AS affinity_rank,
     other_destination, shared_sessions, similarity
 FROM compared QUALIFY affinity_rank <= 5

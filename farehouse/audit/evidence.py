@@ -170,7 +170,9 @@ def verdicts(log: DataFrame) -> DataFrame:
     """
     statuses = F.array(*[finding["status"] for finding in _all_findings()])
     runs = current_reports(log, AUDITED).select("run_key", "started_at", statuses.alias("statuses"))
-    counts = [f"bigint(size(filter(statuses, s -> s = '{status}'))) AS {status}_count" for status in (PASS, FAIL, PENDING)]
+    counts = [
+        f"bigint(size(filter(statuses, s -> s = '{status}'))) AS {status}_count" for status in (PASS, FAIL, PENDING)
+    ]
     return _with_verdict(runs.selectExpr("run_key", "started_at", "bigint(size(statuses)) AS total_checks", *counts))
 
 

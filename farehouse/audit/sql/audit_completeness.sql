@@ -11,7 +11,8 @@ FROM (
     SELECT
         *, unnest([profiled, landed, loaded, built, checked, ran]) AS report,
         unnest([
-            'profile_summary', 'extract_upload_manifest', 'load_raw_report', 'transform_report', 'dq_report', 'run_all_report'
+            'profile_summary', 'extract_upload_manifest', 'load_raw_report', 'transform_report', 'dq_report',
+            'run_all_report'
         ]) AS artifact
     FROM current_reports
 )

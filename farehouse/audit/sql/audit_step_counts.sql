@@ -6,7 +6,8 @@ WITH claims AS (
         unnest(['$.table_count', '$.output_table_count']) AS counted_in
     FROM current_reports
 ), compared AS (
-    SELECT run_key, step, json_array_length(listed)::BIGINT AS metric_value, TRY_CAST(result ->> counted_in AS BIGINT) AS expected_value
+    SELECT run_key, step, json_array_length(listed)::BIGINT AS metric_value,
+        TRY_CAST(result ->> counted_in AS BIGINT) AS expected_value
     FROM claims JOIN step_results USING (run_key, step)
     WHERE is_strict AND json_type(listed) = 'ARRAY' AND json_type(result, counted_in) IN ('BIGINT', 'UBIGINT')
 )

@@ -8,7 +8,8 @@ WITH lists AS (
 SELECT
     run_key, 'run_all_step_order_consistency' AS name,
     if(
-        executed = recorded AND executed = ['profile', 'extract-upload', 'load-raw', 'transform', 'dq'][1:len(executed)],
+        executed = recorded
+            AND executed = ['profile', 'extract-upload', 'load-raw', 'transform', 'dq'][1:len(executed)],
         'pass', 'fail'
     ) AS status,
     len(executed) AS metric_value, len(recorded) AS expected_value

@@ -10,7 +10,8 @@ WITH verdicts AS (
             'pass', 'fail'
         ) AS overall_status,
         coalesce(list_aggregate(
-            [(entry ->> '$.name') FOR entry IN json_extract(checked, '$.checks[*]') IF (entry ->> '$.status') = 'fail'], 'string_agg', ','
+            [(entry ->> '$.name') FOR entry IN json_extract(checked, '$.checks[*]') IF (entry ->> '$.status') = 'fail'],
+            'string_agg', ','
         ), '') AS failed_checks,
         if(json_type(checked, '$.overall_status') = 'VARCHAR', checked ->> '$.overall_status', NULL) AS recorded_status
     FROM current_reports WHERE json_type(checked, '$.checks') = 'ARRAY'

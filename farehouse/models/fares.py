@@ -49,7 +49,8 @@ class FareModel:
     def estimate(self, itineraries: DataFrame) -> DataFrame:
         """Add ``estimated_price``, finite and above zero, in each row's ``price_currency``."""
         bounded = F.least(F.greatest("_explained", F.lit(-700)), F.lit(700))
-        return self._explain(_with_factors(itineraries)).select(*itineraries.columns, F.exp(bounded).alias("estimated_price"))
+        explained = self._explain(_with_factors(itineraries))
+        return explained.select(*itineraries.columns, F.exp(bounded).alias("estimated_price"))
 
     def _explain(self, rows: DataFrame) -> DataFrame:
         """The effects are stored tables: Spark broadcasts them if their size allows, and else splits skewed joins."""

@@ -69,7 +69,8 @@ class BookingModel:
         if booked in (0, total):
             return cls(math.log((booked + 0.5) / (total - booked + 0.5)), {})
         frequencies = counted.selectExpr("explode(traits) AS trait", "count").groupBy("trait").sum("count")
-        common = sorted(trait for trait, _ in frequencies.where(F.col("sum(count)") >= MIN_TRAIT_SHARE * total).collect())
+        frequent = frequencies.where(F.col("sum(count)") >= MIN_TRAIT_SHARE * total)
+        common = sorted(row.trait for row in frequent.collect())
         encoder = CountVectorizerModel.from_vocabulary(common, inputCol="traits", outputCol="features")
         # The penalty fades as evidence grows.
         fitted = LogisticRegression(weightCol="count", regParam=10 / total, tol=1e-4).fit(encoder.transform(counted))
@@ -96,8 +97,10 @@ def price_sensitivity(quotes: DataFrame) -> DataFrame:
     ``change_at_10_percent`` is the relative change in bookings if fares rise by a tenth. All
     estimates are null for a market in which no booked quote has another to be compared with.
     """
-    fares, demand = concurrently(quotes.sparkSession, [partial(FareModel.fit, quotes), partial(BookingModel.fit, quotes)])
-    compared = fares.estimate(demand.score(quotes)).withColumn("premium", F.expr("ln(cheapest_price) - ln(estimated_price)"))
+    fits = [partial(FareModel.fit, quotes), partial(BookingModel.fit, quotes)]
+    fares, demand = concurrently(quotes.sparkSession, fits)
+    premium = F.log("cheapest_price") - F.log("estimated_price")
+    compared = fares.estimate(demand.score(quotes)).withColumn("premium", premium)
     strata = (
         compared.where(F.abs("premium") < math.log(IMPLAUSIBLE_FACTOR))
         .groupBy("market", *FARE_GROUP)

@@ -21,13 +21,8 @@ def recommend(history: DataFrame, count: int = 5, neighbours: int = 10) -> DataF
     users are never paired with all destinations.
     """
     searched = materialise(history.select("user_id", "destination").distinct())
-    similar = most_similar(searched.toDF("basket", "item"), neighbours).withColumnRenamed("item", "destination")
-    votes = lookup(searched, similar, ["destination"], "inner").selectExpr("user_id", "other AS destination", "similarity")
-    audiences = searched.groupBy("destination").agg(F.expr("-count(*) AS rarity")).withColumn("one", F.lit(1))
-    chart = along(audiences, ["one"], ["rarity", "destination"], place=sum_before("one")).select("destination", "place")
-    places = searched.groupBy("user_id").count().selectExpr("user_id", f"explode(sequence(0, count + {count - 1})) AS place")
     candidates = (
-        stacked([votes, lookup(places, chart, ["place"], "inner"), searched.withColumn("is_known", F.lit(True))])
+        stacked([_votes(searched, neighbours), _popular(searched, count), searched.withColumn("is_known", F.lit(True))])
         .groupBy("user_id", "destination")
         .agg(F.sum("similarity").alias("votes"), F.min("place").alias("place"), F.count("is_known").alias("known"))
         .where("known = 0")
@@ -35,3 +30,18 @@ def recommend(history: DataFrame, count: int = 5, neighbours: int = 10) -> DataF
     best_first = [F.desc_nulls_last("votes"), F.asc_nulls_last("place"), "destination"]
     ranked = top_rows(candidates, ["user_id"], best_first, count, "suggestion_rank")
     return ranked.select("user_id", "suggestion_rank", "destination")
+
+
+def _votes(searched: DataFrame, neighbours: int) -> DataFrame:
+    similar = most_similar(searched.toDF("basket", "item"), neighbours).withColumnRenamed("item", "destination")
+    voted = lookup(searched, similar, ["destination"], "inner")
+    return voted.selectExpr("user_id", "other AS destination", "similarity")
+
+
+def _popular(searched: DataFrame, count: int) -> DataFrame:
+    """For each user, enough of the most searched destinations that ``count`` of them are new."""
+    audiences = searched.groupBy("destination").agg(F.expr("-count(*) AS rarity")).withColumn("one", F.lit(1))
+    chart = along(audiences, ["one"], ["rarity", "destination"], place=sum_before("one")).select("destination", "place")
+    users = searched.groupBy("user_id").count()
+    places = users.selectExpr("user_id", f"explode(sequence(0, count + {count - 1})) AS place")
+    return lookup(places, chart, ["place"], "inner")

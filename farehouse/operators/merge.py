@@ -69,7 +69,11 @@ def _merge_counts(target: DataFrame, batch: DataFrame, key: str) -> MergeCounts:
     old, new = F.col("old"), F.col("new")
     matched = F.col(key).isNotNull() & (old > 0) & (new > 0)
     totals = per_key.agg(
-        F.sum(old), F.sum(new), F.count_if(matched & (new > 1)), F.sum(F.when(~matched, new)), F.sum(F.when(matched, old))
+        F.sum(old),
+        F.sum(new),
+        F.count_if(matched & (new > 1)),
+        F.sum(F.when(~matched, new)),
+        F.sum(F.when(matched, old)),
     )
     stored, offered, ambiguous, inserted, updated = (total or 0 for total in totals.first())
     if ambiguous:

@@ -101,6 +101,7 @@ def _search_by_joins(links: DataFrame, network: Sequence[str]) -> DataFrame:
         offers = extended.where("best_cost + cost < budget AND source != target").selectExpr(
             *ends, "best_cost + cost AS best_cost", "is_new", "best_path || '>' || target AS best_path", "budget"
         )
-        contest = best.withColumn("is_new", F.lit(False)).unionByName(offers).groupBy(*ends)
-        best = contest.agg(F.min(F.struct("best_cost", "is_new", "best_path", "budget")).alias("won")).select(*ends, "won.*")
+        cheapest = F.min(F.struct("best_cost", "is_new", "best_path", "budget")).alias("won")
+        contest = best.withColumn("is_new", F.lit(False)).unionByName(offers)
+        best = contest.groupBy(*ends).agg(cheapest).select(*ends, "won.*")
     return links.join(best.drop("is_new", "budget"), ends)

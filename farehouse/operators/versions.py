@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.operators.reuse import reusable
+from farehouse.operators.sequences import along, sum_after
 from farehouse.operators.skew import hot_key_test
 
 
@@ -53,6 +54,14 @@ def flag_newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return rows.where(~is_hot).withColumn("is_newest", leads()).unionByName(hot)
 
 
+def rank_versions(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """All rows with ``version_rank``, which numbers those of each key from 1, newest first."""
+    # Ordering by input partition last lets even a huge group of exact copies be cut into slices.
+    tagged = rows.withColumns({"_one": F.lit(1), "_part": F.spark_partition_id()})
+    counted = along(tagged, keys, [*order, "_part"], _newer=sum_after("_one"))
+    return counted.select(*rows.columns, (F.col("_newer") + 1).alias("version_rank"))
+
+
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str) -> DataFrame:
     """The first ``count`` rows of each key in the given sort order, numbered from 1 in ``rank``.
 

@@ -9,6 +9,7 @@ from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from farehouse.operators import versions
 from farehouse.operators.rules import Rule, first_broken
@@ -60,6 +61,10 @@ class Fact:
         """The newest version of each key, provided it is valid."""
         return valid(self.newest(typed))
 
+    def ranked(self, typed: DataFrame) -> DataFrame:
+        """Every typed row with its ``version_rank`` among those of its key."""
+        return versions.rank_versions(typed, [self.key], self.order(typed))
+
     def judged(self, typed: DataFrame) -> DataFrame:
         """Every typed row with its ``reject_reason``, which is null for the clean ones."""
         flagged = versions.flag_newest(typed.drop(REASON), [self.key], self.order(typed))

@@ -34,7 +34,10 @@ _SEARCH_RESULT = ("price_currency", "cheapest_price", "flight_count", "created_a
 def join_search(bookings: DataFrame, searches: DataFrame) -> DataFrame:
     """Attach the search that each booking came from."""
     details = searches.select(
-        "request_id", *_SEARCH_CONTEXT, *_SEARCH_PARTY, *[F.col(name).alias(f"search_{name}") for name in _SEARCH_RESULT]
+        "request_id",
+        *_SEARCH_CONTEXT,
+        *_SEARCH_PARTY,
+        *[F.col(name).alias(f"search_{name}") for name in _SEARCH_RESULT],
     )
     return lookup(bookings, details, ["request_id"])
 

@@ -28,6 +28,11 @@ def booking_typed(spark: SparkSession, folder: str) -> DataFrame:
     return Staging.from_folder(spark, folder).typed(BOOKINGS)
 
 
+def booking_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Every typed booking row with its rank among the booking's versions, to trace why one was chosen."""
+    return BOOKINGS.ranked(booking_typed(spark, folder))
+
+
 def booking_clean(spark: SparkSession, folder: str) -> DataFrame:
     """The newest version of each booking, provided it is valid."""
     return Staging.from_folder(spark, folder).bookings
@@ -43,6 +48,11 @@ def search_typed(spark: SparkSession, folder: str) -> DataFrame:
     return Staging.from_folder(spark, folder).typed(SEARCHES)
 
 
+def search_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Every typed search row with its rank among the request's versions, to trace why one was chosen."""
+    return SEARCHES.ranked(search_typed(spark, folder))
+
+
 def search_clean(spark: SparkSession, folder: str) -> DataFrame:
     """The newest version of each search request, provided it is valid."""
     return Staging.from_folder(spark, folder).searches

@@ -24,7 +24,11 @@ def with_match_counts(bookings: DataFrame, providers: DataFrame, airports: DataF
 
 
 def link_integrity(
-    bookings: DataFrame, newest_searches: DataFrame, later_searches: DataFrame, providers: DataFrame, airports: DataFrame
+    bookings: DataFrame,
+    newest_searches: DataFrame,
+    later_searches: DataFrame,
+    providers: DataFrame,
+    airports: DataFrame,
 ) -> DataFrame:
     """Each clean booking's links, and why its search is missing from the mart if it is.
 
@@ -35,10 +39,17 @@ def link_integrity(
         "request_id", F.when(F.col(REASON).isNull(), "clean").otherwise("rejected").alias("state")
     )
     known = delivered.join(later_searches.select("request_id").distinct(), "request_id", "full").fillna("late", "state")
-    linked = lookup(bookings.select("booking_id", "request_id", "provider_id", "origin", "destination"), known, ["request_id"])
+    linked = lookup(
+        bookings.select("booking_id", "request_id", "provider_id", "origin", "destination"), known, ["request_id"]
+    )
     link = F.when(F.col("request_id").isNull(), "no_id").otherwise(F.coalesce("state", F.lit("missing")))
     return with_match_counts(linked, providers, airports).select(
-        "booking_id", "request_id", link.alias("search_link"), "provider_matches", "origin_matches", "destination_matches"
+        "booking_id",
+        "request_id",
+        link.alias("search_link"),
+        "provider_matches",
+        "origin_matches",
+        "destination_matches",
     )
 
 
@@ -57,3 +68,29 @@ def search_mismatches(bookings: DataFrame, searches: DataFrame) -> DataFrame:
         .where("faults != ''")
         .withColumn("fault_count", F.size(F.split("faults", ",")).cast("bigint"))
     )
+
+
+def unlisted_keys(searches: DataFrame, bookings: DataFrame, providers: DataFrame, airports: DataFrame) -> DataFrame:
+    """The airport codes and provider ids that clean rows use but the lists lack, with how often and when."""
+
+    def mentions(rows: DataFrame, is_booking: bool, *keys: str) -> DataFrame:
+        unfolded = f"stack({len(keys)}, {', '.join(keys)}) AS (kind, key_value)"
+        return rows.selectExpr(unfolded, "created_at", f"{is_booking} AS is_booking")
+
+    ends = ("'airport', origin", "'airport', destination")
+    used = (
+        mentions(searches, False, *ends)
+        .union(mentions(bookings, True, *ends, "'provider', string(provider_id)"))
+        .where("key_value IS NOT NULL")
+        .groupBy("kind", "key_value")
+        .agg(
+            F.count_if(~F.col("is_booking")).alias("searches"),
+            F.count_if("is_booking").alias("bookings"),
+            F.min("created_at").alias("first_at"),
+            F.max("created_at").alias("last_at"),
+        )
+    )
+    listed = airports.selectExpr("'airport' AS kind", "airport_code AS key_value").union(
+        providers.selectExpr("'provider'", "string(provider_id)")
+    )
+    return used.join(listed, ["kind", "key_value"], "left_anti")

@@ -57,7 +57,17 @@ def verdict(results: Iterable[CheckResult], strict: bool) -> str:
 
 def before_cleaning(fact: Fact, typed: DataFrame) -> DataFrame:
     """The checks of a fact's clean table, measured on all its typed rows to show how bad a source is."""
-    return measure(typed, CHECKS[f"{fact.name}_clean"]).select(
+    return _judged(fact, measure(typed, CHECKS[f"{fact.name}_clean"]))
+
+
+def after_cleaning(fact: Fact, typed: DataFrame) -> DataFrame:
+    """The row checks of a fact, measured on the rows that cleaning would keep, whose keys are unique anyway."""
+    checks = [check for check in CHECKS[f"{fact.name}_clean"] if isinstance(check, NoRowsWhere)]
+    return _judged(fact, measure(fact.clean(typed), checks))
+
+
+def _judged(fact: Fact, measured: DataFrame) -> DataFrame:
+    return measured.select(
         "name",
         F.lit(fact.name).alias("dataset"),
         "metric_value",

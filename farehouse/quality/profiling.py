@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, StringType
 
 from farehouse.functions.text import is_blank
-from farehouse.operators.joins import stacked
+from farehouse.operators.joins import needed_by, stacked
+from farehouse.plans.facts import Fact
 from farehouse.sources.delivery import leaves
 
 
@@ -28,7 +29,8 @@ def profile_columns(rows: DataFrame) -> DataFrame:
             text_columns.append(position)
         names.append(".".join(path))
         values.append(value.cast("string"))
-    counted = rows.select(F.posexplode(F.array(*values)).alias("position", "value")).groupBy("position", "value").count()
+    cells = rows.select(F.posexplode(F.array(*values)).alias("position", "value"))
+    counted = cells.groupBy("position", "value").count()
     every_column = rows.sparkSession.range(len(names), numPartitions=1).selectExpr("int(id) AS position", "0L AS count")
     value, is_text = F.col("value"), F.col("position").isin(text_columns)
     return (
@@ -68,3 +70,29 @@ def drift(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.count_if(F.col("new") == 0).alias("lost_values"),
         )
     )
+
+
+def redelivered_keys(fact: Fact, old: DataFrame, new: DataFrame) -> DataFrame:
+    """The keys of a new delivery, counted by their day of creation and by how they relate to the old one.
+
+    The ``relation`` compares the newest version on each side: new_key, newer_version, same_version or
+    older_version. New keys and newer versions on days already reported mean that those need restating.
+    """
+
+    def newest(typed: DataFrame, side: str) -> DataFrame:
+        keyed = typed.where(F.isnotnull(fact.key))
+        return fact.newest(keyed).select(fact.key, F.struct(*fact.order(typed)).alias(side))
+
+    sent, known = F.col("sent"), F.col("known")
+    relation = (
+        F.when(known.isNull(), "new_key")
+        .when(sent > known, "newer_version")
+        .when(sent < known, "older_version")
+        .otherwise("same_version")
+    )
+    return (
+        newest(new, "sent")
+        .join(newest(needed_by(old, new, fact.key), "known"), fact.key, "left")
+        .groupBy(F.to_date("sent.created_at").alias("created_date"), relation.alias("relation"))
+        .agg(F.count("*").alias("key_count"))
+    )

@@ -38,6 +38,11 @@ def dq_raw_violations(spark: SparkSession, folder: str) -> DataFrame:
     return _for_both_facts(mandatory.before_cleaning, spark, folder)
 
 
+def dq_violation_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """What the mandatory row checks would find in the clean tables: a dry run that stores nothing."""
+    return _for_both_facts(mandatory.after_cleaning, spark, folder)
+
+
 def dq_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The keys that break the intended grain of the facts, the lists and the mart."""
     staging = Staging.from_folder(spark, folder)
@@ -103,15 +108,40 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
 def delivery_drift(spark: SparkSession, folder: str) -> DataFrame:
     """How far the mix of values shifts from the first delivery to the next."""
     old, new = Staging.from_folder(spark, folder), Staging.following(spark, folder)
-    shifts = {fact.name: profiling.drift(old.typed(fact), new.typed(fact), WATCHED_COLUMNS[fact.name]) for fact in FACTS}
+    shifts = {
+        fact.name: profiling.drift(old.typed(fact), new.typed(fact), WATCHED_COLUMNS[fact.name]) for fact in FACTS
+    }
     return _labelled("dataset", shifts)
 
 
+def redelivered_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Which days the next delivery reaches back into, with new keys, newer versions or mere replays."""
+    old, new = Staging.from_folder(spark, folder), Staging.following(spark, folder)
+    counts = {fact.name: profiling.redelivered_keys(fact, old.typed(fact), new.typed(fact)) for fact in FACTS}
+    return _labelled("dataset", counts)
+
+
+def unlisted_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The airport codes and provider ids in use that the lists lack: a work list for whoever keeps them."""
+    staging = Staging.from_folder(spark, folder)
+    return links.unlisted_keys(staging.searches, staging.bookings, staging.providers, staging.airports)
+
+
 def dq_rule_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of the next delivery that pass today's rules but break one learned from the first delivery."""
+    trials = _rule_trials(spark, folder)
+    broken = {fact.name: suggestions.violations(rows, fact.key, rules) for fact, rows, rules in trials}
+    return _labelled("dataset", broken)
+
+
+def dq_rule_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rule learned from the first delivery, with how many rows of the next keep and break it."""
+    trials = _rule_trials(spark, folder)
+    return _labelled("dataset", {fact.name: suggestions.scorecard(rows, rules) for fact, rows, rules in trials})
+
+
+def _rule_trials(spark: SparkSession, folder: str) -> list[tuple[Fact, DataFrame, list[suggestions.Suggestion]]]:
+    """Per fact, the valid rows of the next delivery and the rules that those of the first suggest."""
     old, new = Staging.from_folder(spark, folder), Staging.following(spark, folder)
     learned = concurrently(spark, [partial(suggestions.suggest_rules, valid(old.typed(fact))) for fact in FACTS])
-    broken = {
-        fact.name: suggestions.violations(valid(new.typed(fact)), fact.key, rules) for fact, rules in zip(FACTS, learned)
-    }
-    return _labelled("dataset", broken)
+    return [(fact, valid(new.typed(fact)), rules) for fact, rules in zip(FACTS, learned)]

@@ -27,7 +27,8 @@ SELECT
     coalesce(sum(n) FILTER (content IS NULL), 0)::BIGINT AS null_count,
     count(content) AS distinct_count,
     coalesce(max(n) FILTER (content IS NOT NULL), 0) AS top_count,
-    if(is_text, coalesce(sum(n) FILTER (regexp_full_match(content, '[\pZ\t-\r\x85]*')), 0), NULL)::BIGINT AS blank_count,
+    if(is_text, coalesce(sum(n) FILTER (regexp_full_match(content, '[\pZ\t-\r\x85]*')), 0), NULL)::BIGINT
+        AS blank_count,
     if(is_text, max(length(content)), NULL) AS max_length
 FROM counted LEFT JOIN text_columns USING (table_name, column_name)
 GROUP BY table_name, column_name, is_text

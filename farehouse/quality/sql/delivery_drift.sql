@@ -2,7 +2,8 @@
 WITH cells AS (
     SELECT
         'search' AS dataset, delivery,
-        unnest(['environment', 'market', 'origin', 'destination', 'selected_currency', 'quality_reason']) AS column_name,
+        unnest(['environment', 'market', 'origin', 'destination', 'selected_currency', 'quality_reason'])
+            AS column_name,
         unnest([environment, market, origin, destination, selected_currency, quality_reason]) AS content
     FROM delivered_searches
     UNION ALL

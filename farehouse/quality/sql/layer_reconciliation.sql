@@ -11,7 +11,8 @@ SELECT
     mart_rows = clean_rows AS balanced
 FROM (
     SELECT 'raw' AS layer, currency, total FROM booking_typed
-    UNION ALL SELECT if(reject_reason = 'duplicate_not_latest', 'duplicate', 'invalid'), currency, total FROM booking_reject
+    UNION ALL SELECT if(reject_reason = 'duplicate_not_latest', 'duplicate', 'invalid'), currency, total
+    FROM booking_reject
     UNION ALL SELECT 'clean', currency, total FROM booking_clean
     UNION ALL SELECT 'mart', currency, total FROM booking_enriched
 )

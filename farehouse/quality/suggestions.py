@@ -14,7 +14,7 @@ from functools import partial
 from itertools import combinations, permutations
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.operators.reuse import materialise
@@ -57,14 +57,25 @@ def suggest_rules(rows: DataFrame) -> list[Suggestion]:
 
 def violations(rows: DataFrame, key: str, rules: Sequence[Suggestion]) -> DataFrame:
     """One row for each rule that each row breaks, with the row's key and the offending value."""
-    fields = "kind STRING, column_name STRING, rule STRING, support DOUBLE, observed STRING"
-    findings = [
-        f"if(NOT ({rule.condition}), struct('{rule.kind}', '{rule.column_name}', {_quoted(rule.condition)}, "
-        f"{rule.support!r}d, string({rule.observed})), NULL)"
-        for rule in rules
-    ]
-    found = F.array(*[F.expr(finding).cast(f"struct<{fields}>") for finding in findings or ["NULL"]])
-    return rows.select(F.col(key).alias("key_value"), F.inline(F.array_compact(found)))
+    findings = [f"if(NOT ({rule.condition}), struct({_described(rule)}, {rule.observed}), NULL)" for rule in rules]
+    return rows.select(F.col(key).alias("key_value"), F.inline(_structs(findings, "observed STRING")))
+
+
+def scorecard(rows: DataFrame, rules: Sequence[Suggestion]) -> DataFrame:
+    """One row per rule, broken or not, with the number of rows that it applies to and that break it."""
+    counts = [f"{_described(rule)}, count({rule.condition}), count_if(NOT ({rule.condition}))" for rule in rules]
+    lines = _structs([f"struct({line})" for line in counts], "checked_rows BIGINT, broken_rows BIGINT")
+    return rows.agg(F.count("*"), lines.alias("lines")).select(F.inline("lines"))
+
+
+def _described(rule: Suggestion) -> str:
+    return f"'{rule.kind}', '{rule.column_name}', {_quoted(rule.condition)}, {rule.support!r}d"
+
+
+def _structs(expressions: Sequence[str], further_fields: str) -> Column:
+    """An array of those SQL structs that are not null; each starts with the description of a rule."""
+    fields = f"kind STRING, column_name STRING, rule STRING, support DOUBLE, {further_fields}"
+    return F.array_compact(F.array(*[F.expr(text).cast(f"struct<{fields}>") for text in expressions or ["NULL"]]))
 
 
 def _quoted(text: str) -> str:
@@ -83,7 +94,8 @@ def _usual_values(rows: DataFrame, total: int, expressions: Sequence[str], weigh
     if expressions:
         values = rows.selectExpr(f"posexplode(array({', '.join(expressions)}))", f"{weight} AS weight")
         counted = values.groupBy("pos", "col").agg(F.sum("weight").alias("rows"))
-        for position, value, count in counted.where(F.isnull("col") | (F.col("rows") > max(1, total * USUAL_SHARE))).collect():
+        is_usual = F.isnull("col") | (F.col("rows") > max(1, total * USUAL_SHARE))
+        for position, value, count in counted.where(is_usual).collect():
             counts[position][value] = count
     return counts
 

@@ -22,7 +22,7 @@ from farehouse.sources.tables import Periods, Table, write_split
 
 
 class NewestVersions:
-    """The newest version of each key of a fact, stored as ``<fact>_clean`` if valid and else as ``<fact>_withdrawn``."""
+    """The newest version of each key of a fact: in ``<fact>_clean`` if valid, else in ``<fact>_withdrawn``."""
 
     def __init__(self, spark: SparkSession, folder: str, fact: Fact, grain: str = "day"):
         self.fact = fact

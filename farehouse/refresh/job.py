@@ -29,7 +29,9 @@ _REPORTED_LINES = {
 }
 
 
-def refresh(delivery: Delivery, warehouse: Warehouse, run_id: str, strict: bool = True, mart_mode: str = "replace") -> Run:
+def refresh(
+    delivery: Delivery, warehouse: Warehouse, run_id: str, strict: bool = True, mart_mode: str = "replace"
+) -> Run:
     """Run all five steps. The first that fails stops the run and raises :class:`StepFailed`.
 
     Either way the run logs a report on itself and an audit of its reports. Tables that were
@@ -75,7 +77,9 @@ def overview(run: Run) -> DataFrame:
         for entry in rule_results(run) if step == "dq" else report[listed_in]:
             line = {"step": step, "name": entry[name], "metric_value": entry[metric], "attempt": report["attempt"]}
             lines.append({**line, "status": entry["status"] if step == "dq" else "done"})
-    return summary_frame(run.spark, lines, "step STRING, name STRING, metric_value BIGINT, status STRING, attempt BIGINT")
+    return summary_frame(
+        run.spark, lines, "step STRING, name STRING, metric_value BIGINT, status STRING, attempt BIGINT"
+    )
 
 
 def rule_results(run: Run) -> list[dict[str, Any]]:

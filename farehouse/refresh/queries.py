@@ -77,7 +77,9 @@ def dq_report(spark: SparkSession, folder: str, root: str | None = None) -> Data
     """Refresh, and return the eleven mandatory checks on the stored tables with the verdict."""
     run = _completed(_first_run(_warehouse(spark, root), folder))
     verdict = run.log.latest(QUALITY)["overall_status"]
-    schema = "name STRING, status STRING, message STRING, metric_value BIGINT, expected_value BIGINT, overall_status STRING"
+    schema = """
+        name STRING, status STRING, message STRING, metric_value BIGINT, expected_value BIGINT, overall_status STRING
+    """
     return summary_frame(spark, [{**result, "overall_status": verdict} for result in job.rule_results(run)], schema)
 
 

@@ -14,7 +14,8 @@ WITH landed AS (
     SELECT 'dq', 'mart_booking_enriched_duplicate_grain_zero', count(*)
     FROM (SELECT booking_id FROM upsert_mart GROUP BY ALL HAVING count(*) > 1)
 )
-SELECT unnest(['profile', 'extract-upload', 'load-raw']) AS step, dataset AS name, row_count AS metric_value, 'done' AS status
+SELECT unnest(['profile', 'extract-upload', 'load-raw']) AS step, dataset AS name, row_count AS metric_value,
+    'done' AS status
 FROM landed
 UNION ALL
 SELECT *, CASE WHEN step = 'transform' THEN 'done' WHEN metric_value = 0 THEN 'pass' ELSE 'fail' END

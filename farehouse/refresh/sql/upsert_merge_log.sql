@@ -9,8 +9,10 @@ WITH stored AS (
         n AS merge_number,
         (SELECT count(*) FROM offered WHERE merge_number = n) AS batch_rows,
         (SELECT count(*) FROM stored WHERE merge_number = n) AS stored_rows,
-        (SELECT count(*) FROM offered ANTI JOIN stored USING (merge_number, booking_id) WHERE merge_number = n) AS unknown_rows,
-        (SELECT count(*) FROM stored SEMI JOIN offered USING (merge_number, booking_id) WHERE merge_number = n) AS known_rows,
+        (SELECT count(*) FROM offered ANTI JOIN stored USING (merge_number, booking_id) WHERE merge_number = n)
+            AS unknown_rows,
+        (SELECT count(*) FROM stored SEMI JOIN offered USING (merge_number, booking_id) WHERE merge_number = n)
+            AS known_rows,
         (SELECT count(*) FROM (
             SELECT booking_id FROM offered SEMI JOIN stored USING (merge_number, booking_id)
             WHERE merge_number = n GROUP BY ALL HAVING count(*) > 1

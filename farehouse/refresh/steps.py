@@ -95,7 +95,9 @@ def check_quality(run: Run) -> Summary:
     elif mandatory.verdict(results, strict=True) == FAIL:
         results.append(CheckResult("mandatory_business_rules", FAIL, "Skipped, as a step left no report.", None, 0))
     else:
-        per_table = [partial(run_checks, run.warehouse.table(name).read, checks) for name, checks in mandatory.CHECKS.items()]
+        per_table = [
+            partial(run_checks, run.warehouse.table(name).read, checks) for name, checks in mandatory.CHECKS.items()
+        ]
         results += [result for table_results in concurrently(run.spark, per_table) for result in table_results]
     status = mandatory.verdict(results, run.strict)
     summary = {"overall_status": status}

@@ -77,7 +77,9 @@ class Conversions(StreamJob):
 
     def absorb(self, batch: DataFrame, mark: str) -> None:
         self.events.create_if_absent(batch.schema)
-        nearby = self.events.periods.between(batch, shifted("created_at", -self.reach), shifted("created_at", self.reach))
+        nearby = self.events.periods.between(
+            batch, shifted("created_at", -self.reach), shifted("created_at", self.reach)
+        )
         known = with_keys(self.events.read(nearby), batch.select("request_id").distinct())
         sightings = known.withColumn("is_new", F.lit(False)).unionByName(batch.withColumn("is_new", F.lit(True)))
         with materialised(sightings.groupBy(*batch.columns).agg(F.bool_and("is_new").alias("is_new"))) as events:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +11,11 @@ from farehouse.analytics.accounts import VISIT_GAP, visits
 from farehouse.analytics.selections import FARE_GROUP, by_users
 from farehouse.functions.numeric import is_price
 from farehouse.functions.temporal import shifted
-from farehouse.operators.joins import stacked
-from farehouse.operators.reuse import materialised
+from farehouse.operators.joins import stacked, with_keys
+from farehouse.operators.reuse import is_small, materialised
+from farehouse.operators.versions import newest
 from farehouse.plans.facts import REASON, SEARCHES, valid
 from farehouse.refresh.incremental import NewestVersions
-from farehouse.session import concurrently
 from farehouse.sources.delivery import SEARCH_SCHEMA
 from farehouse.sources.tables import Table, write_split
 from farehouse.streaming.base import Inbox, StreamJob
@@ -117,14 +117,19 @@ class RouteDemand(_SearchJob):
     def stream(self, searches: Inbox) -> DataFrame:
         counted = valid(super().stream(searches)).where("request_id IS NOT NULL AND created_at IS NOT NULL")
         price = F.when(is_price("cheapest_price"), F.col("cheapest_price"))
-        return counted.select(F.date_trunc("hour", "created_at").alias("hour_start"), *FARE_GROUP, "request_id", price.alias("price"))
+        return counted.select(
+            F.date_trunc("hour", "created_at").alias("hour_start"), *FARE_GROUP, "request_id", price.alias("price")
+        )
 
     def absorb(self, batch: DataFrame, mark: str) -> None:
         self.requests.append(batch, mark)
-        touched = self.requests.periods.of(batch)
-        groups = self.requests.read(touched).groupBy("hour_start", *FARE_GROUP)
-        figures = groups.agg(F.count_distinct("request_id").alias("requests"), F.min("price").alias("lowest_price"))
-        self.figures.replace_periods(touched, figures)
+        touched, groups = self.requests.periods.of(batch), batch.select("hour_start", *FARE_GROUP).distinct()
+        figures = (
+            with_keys(self.requests.read(touched), groups)
+            .groupBy(*groups.columns)
+            .agg(F.count_distinct("request_id").alias("requests"), F.min("price").alias("lowest_price"))
+        )
+        self.figures.replace_keys(groups, figures, within=touched)
 
     def result(self) -> DataFrame:
         return self.figures.read()
@@ -147,32 +152,45 @@ class UserVisits(_SearchJob):
         return by_users(valid(super().stream(searches))).select("user_id", "created_at", "request_id")
 
     def absorb(self, batch: DataFrame, mark: str) -> None:
-        """Dissolve the stored visits that the batch comes near, and group their searches again with it."""
+        # Visits go first: they are worked out from the activity as it was before the batch.
         if not self.visits.exists():
-            self.activity.append(batch, mark)
-            self.visits.replace(visits(batch))
-            return
-        with materialised(self._visits_near(batch)) as reached:
-            periods = self.activity.periods.between(reached, F.col("started_at"), F.col("ended_at"))
-            earlier = _during(self.activity.read(periods), reached)
-            regrouped = visits(earlier.unionByName(batch))
-            writes = [
-                partial(self.visits.replace_keys, reached.select("user_id", "started_at"), regrouped, within=periods),
-                partial(self.activity.append, batch, mark),
-            ]
-            concurrently(self.spark, writes)
+            self.visits.replace(visits(batch), mark)
+        elif self.visits.written_by() != mark:
+            with materialised(self._visits_near(batch)) as reached:
+                periods = self.activity.periods.between(reached, F.col("started_at"), F.col("ended_at"))
+                regrouped = _regrouped(batch, reached, self.activity.read(periods))
+                self.visits.replace_keys(reached.select("user_id", "started_at"), regrouped, mark, within=periods)
+        self.activity.append(batch, mark)
 
     def result(self) -> DataFrame:
         return self.visits.read()
 
     def _visits_near(self, batch: DataFrame) -> DataFrame:
         spans = batch.groupBy("user_id", F.to_date("created_at")).agg(
-            shifted(F.min("created_at"), -VISIT_GAP).alias("since"), shifted(F.max("created_at"), VISIT_GAP).alias("until")
+            shifted(F.min("created_at"), -VISIT_GAP).alias("since"),
+            shifted(F.max("created_at"), VISIT_GAP).alias("until"),
         )
         overlaps = F.expr("stored.user_id = span.user_id AND ended_at >= since AND started_at <= until")
         return self.visits.read().alias("stored").join(spans.alias("span"), overlaps, "left_semi")
 
 
+def _regrouped(batch: DataFrame, reached: DataFrame, activity: DataFrame) -> DataFrame:
+    """The visits that a batch forms together with the stored visits it reaches.
+
+    An account that never pauses has one endless visit, too long to be sorted again for each batch.
+    So each user's largest visit enters as a summary, and only those of its searches are fetched whose
+    request occurs again and must not be counted twice.
+    """
+    if is_small(activity):
+        return visits(batch.unionByName(_during(activity, reached)))
+    largest = newest(reached, ["user_id"], ["requests", "started_at"])
+    loose = batch.unionByName(_during(activity, reached.join(largest, ["user_id", "started_at"], "left_anti")))
+    repeated = _during(with_keys(activity, loose.select("user_id", "request_id").dropna().distinct()), largest)
+    fetched = repeated.groupBy("user_id").agg(F.count_distinct("request_id").alias("fetched"))
+    rest = largest.join(fetched, "user_id", "left").withColumn("requests", F.expr("requests - zeroifnull(fetched)"))
+    return visits(loose.unionByName(repeated), summaries=rest.drop("fetched"))
+
+
 def _during(activity: DataFrame, some_visits: DataFrame) -> DataFrame:
     """The activity inside these visits. Joining by day bounds a row's partners, as visits lie half an hour apart."""
     days = some_visits.withColumn("day", F.explode(F.sequence(F.to_date("started_at"), F.to_date("ended_at"))))

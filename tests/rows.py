@@ -46,7 +46,9 @@ SCHEMAS = {
     "run_reports": pa.schema(
         [("run_key", _TEXT), ("strict", pa.bool_()), *_fields("artifact body", _TEXT), ("written_at", _INSTANT)]
     ),
-    "source_listing": pa.schema([*_fields("run_key file_name", _TEXT), ("size_bytes", _LONG), ("modified_at", _INSTANT)]),
+    "source_listing": pa.schema(
+        [*_fields("run_key file_name", _TEXT), ("size_bytes", _LONG), ("modified_at", _INSTANT)]
+    ),
 }
 
 PROVIDERS = [{"id": 1, "name": "Kite Air", "slug": "kite-air", "is_active": 1}]
@@ -116,13 +118,19 @@ def sound_reports() -> dict[str, dict]:
         "dq": {},
     }
     facts = ("booking", "search")
-    tables = [{"table": f"site.staging.{fact}_{part}", "row_count": 5} for fact in facts for part in ("clean", "reject")]
+    tables = [
+        {"table": f"site.staging.{fact}_{part}", "row_count": 5} for fact in facts for part in ("clean", "reject")
+    ]
     return {
         "profile_summary": {},
-        "extract_upload_manifest": {"run_id": "run-1", "landed_files": [{"dataset": fact, "row_count": 10} for fact in facts]},
+        "extract_upload_manifest": {
+            "run_id": "run-1", "landed_files": [{"dataset": fact, "row_count": 10} for fact in facts]
+        },
         "load_raw_report": {"run_id": "run-1", "load_jobs": [{"dataset": fact, "loaded_rows": 10} for fact in facts]},
         "transform_report": {"output_tables": tables},
-        "dq_report": {"overall_status": "pass", "checks": [{"name": name, "status": "pass", "metric_value": 3} for name in "ab"]},
+        "dq_report": {
+            "overall_status": "pass", "checks": [{"name": name, "status": "pass", "metric_value": 3} for name in "ab"]
+        },
         "run_all_report": {
             "overall_status": "pass",
             "failed_step": None,
@@ -180,14 +188,18 @@ def unruly_tables(seed: int) -> dict[str, list[dict]]:
         return chance.choice(usual if chance.random() < 0.9 else [None, *odd])
 
     def moment() -> int | None:
-        seconds = chance.choice([0, 0, 1, 1, 2, 4, 7, 8, 28, 29, 32, 40, 55]) * DAY + chance.choice([0, 0, 10, 30, 60, 360]) * MINUTE
+        seconds = chance.choice(
+            [0, 0, 1, 1, 2, 4, 7, 8, 28, 29, 32, 40, 55]
+        ) * DAY + chance.choice([0, 0, 10, 30, 60, 360]) * MINUTE
         return pick([nanos(seconds) + chance.choice([0, 0, 0, 999, 1000, -1000])], [0, -1500])
 
     def trip() -> dict:
         return {
             "origin": pick(["AAA", "AAA", " aaa\t", "CCC", "DDD"], ["", "\xa0", "BBB", "ZZZ"]),
             "destination": pick(["BBB", "BBB", "bbb\n", "CCC", "EEE"], ["", "AAA", "\xe9ze"]),
-            "departure_date": pick(["2026-03-05", "2026-3-5", " 2026-05-20 "], ["", "2026-02-30", "2026-03", "0000-01-01"]),
+            "departure_date": pick(
+                ["2026-03-05", "2026-3-5", " 2026-05-20 "], ["", "2026-02-30", "2026-03", "0000-01-01"]
+            ),
             "return_date": pick([None, None, " ", "2026-06-01"], ["soon", "2026/06/01"]),
         }
 
@@ -215,8 +227,12 @@ def unruly_tables(seed: int) -> dict[str, list[dict]]:
             "session_id": pick(["hot", f"{chance.randrange(400)}", f"{chance.randrange(400)}"], [""]),
             "user_id": pick(["hot", f"U{chance.randrange(8)}", f"U{chance.randrange(200)}"], [""]),
             "created_at": moment(),
-            "passenger_types": pick([{kind: pick([0, 1, 1, 2], [-1, 99]) for kind in ("adult", "child", "infant")}], []),
-            "price_detay": pick([{"cheapest_price": amount(), "flight_count": pick([0, 3, 9], [-1]), "currency": currency()}], []),
+            "passenger_types": pick(
+                [{kind: pick([0, 1, 1, 2], [-1, 99]) for kind in ("adult", "child", "infant")}], []
+            ),
+            "price_detay": pick(
+                [{"cheapest_price": amount(), "flight_count": pick([0, 3, 9], [-1]), "currency": currency()}], []
+            ),
         }
 
     def some_booking() -> dict:
@@ -267,7 +283,10 @@ def unruly_tables(seed: int) -> dict[str, list[dict]]:
         "flight_bookings_next": [*with_copies(some_booking, 200), booking(None, 61 * DAY)],
         "providers": [
             *PROVIDERS,
-            *({"id": id, "name": name, "is_active": active} for id, name, active in [(2, "a", 0), (2, "b", 1), (3, "c", 0)]),
+            *(
+                {"id": id, "name": name, "is_active": active}
+                for id, name, active in [(2, "a", 0), (2, "b", 1), (3, "c", 0)]
+            ),
             {"id": 4},
             {"name": "no id"},
         ],

@@ -23,8 +23,12 @@ DEFECTS = {
     "sound": (sound_reports(), set()),
     "cut short": (edited("profile_summary", "}", ""), {"profile_summary_exists"}),
     "other run id": (edited("load_raw_report", "run-1", "run-2"), {"run_id_consistency_across_reports"}),
-    "steps swapped": (edited("run_all_report", '"transform", "dq"', '"dq", "transform"'), {"run_all_step_order_consistency"}),
-    "wrong count": (edited("run_all_report", '"table_count": 2', '"table_count": 3'), {"load_raw_step_count_consistency"}),
+    "steps swapped": (
+        edited("run_all_report", '"transform", "dq"', '"dq", "transform"'), {"run_all_step_order_consistency"}
+    ),
+    "wrong count": (
+        edited("run_all_report", '"table_count": 2', '"table_count": 3'), {"load_raw_step_count_consistency"}
+    ),
     "quoted count": (edited("run_all_report", ": 4", ': "4"'), {"transform_step_count_consistency"}),
     "gate failed": (edited("dq_report", "pass", "fail"), {"dq_overall_status_pass"}),
     "no body": (sound_reports() | {"dq_report": None}, {"dq_report_exists", "dq_overall_status_pass"}),
@@ -38,20 +42,26 @@ def test_each_defect_fails_exactly_its_checks(spark):
 
 
 def test_a_lenient_run_that_stopped_early_is_pending(spark):
-    reports = {"profile_summary": {}, "extract_upload_manifest": {}, "run_all_report": {"executed_order": [], "results": []}}
+    reports = {
+        "profile_summary": {}, "extract_upload_manifest": {}, "run_all_report": {"executed_order": [], "results": []}
+    }
     log = frame(spark, "run_reports", log_rows("early", reports, strict=False))
     assert tuples(evidence.verdicts(log).drop("started_at")) == [("early", 11, 4, 0, 7, "pending")]
 
 
 def test_an_earlier_report_never_steps_in_for_a_broken_later_one(spark):
-    log = frame(spark, "run_reports", log_rows("run", sound_reports()) + log_rows("run", {"profile_summary": "{"}, seconds=1))
+    log = frame(
+        spark, "run_reports", log_rows("run", sound_reports()) + log_rows("run", {"profile_summary": "{"}, seconds=1)
+    )
     broken = evidence.completeness(log).where("NOT usable")
     assert tuples(broken) == [("run", "profile_summary_exists", "fail", True, False)]
 
 
 def test_only_exactly_one_json_object_is_usable(spark):
     usable = ["{}", ' {"a": [1]}\n', '{"a": 1, "a": 2}']
-    unusable = [None, "", "null", "[{}]", '"{}"', "{} x", "{}{}", "{},{}", "{}]", "{},0]", "{'a': 1}", '{"a": NaN}', '{"a": [1']
+    unusable = [
+        None, "", "null", "[{}]", '"{}"', "{} x", "{}{}", "{},{}", "{}]", "{},0]", "{'a': 1}", '{"a": NaN}', '{"a": [1'
+    ]
     bodies = table(spark, "body STRING", [(body,) for body in usable + unusable])
     assert [row["body"] for row in records(bodies.where(parse_object(F.col("body")).isNotNull()))] == usable
 

@@ -26,6 +26,7 @@ FIXED_LINES = {
     "refresh_resume": 30,
     "upsert_merge_log": 3,
     "dq_raw_violations": 10,
+    "dq_violation_counts": 8,
     "column_profile": 40,
     "delivery_drift": 12,
 }

@@ -15,6 +15,7 @@ from tests.rows import DAY, at, booking, search, write_folder
 from tests.support import assert_same, data_folder, expected, table, tuples
 
 CUTOFF = "2026-04-01"
+LATER = f"FROM result WHERE request_id IS NOT NULL AND created_at >= '{CUTOFF}'"
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +38,7 @@ def test_booked_searches_outscore_the_others_and_the_mean_is_right(spark, large_
 
 def test_every_later_search_gets_a_probability_and_its_true_outcome(spark, folder):
     scored = queries.booking_propensity(spark, folder).toArrow()
-    later = f"SELECT request_id, times_booked > 0 AS booked FROM result WHERE request_id IS NOT NULL AND created_at >= '{CUTOFF}'"
+    later = f"SELECT request_id, times_booked > 0 AS booked {LATER}"
     assert_same(scored.drop_columns("probability"), expected(folder, "search_outcomes", later))
     assert all(0 < probability < 1 for probability in scored["probability"].to_pylist())
 
@@ -48,13 +49,15 @@ def test_fare_estimates_beat_the_median_of_their_currency(spark, large_folder):
     medians = quotes[quotes.created_at < CUTOFF].groupby(unit).cheapest_price.median().rename("baseline")
     estimates = queries.fare_estimate(spark, large_folder).select("request_id", "estimated_price").toArrow().to_pandas()
     later = quotes.merge(estimates).join(medians, on=unit)
-    error, baseline_error = ((later[name] / later.cheapest_price - 1).abs().median() for name in ("estimated_price", "baseline"))
+    error, baseline_error = (
+        (later[name] / later.cheapest_price - 1).abs().median() for name in ("estimated_price", "baseline")
+    )
     assert error <= 0.5 * baseline_error
 
 
 def test_every_later_quote_gets_a_usable_estimate(spark, folder):
     estimated = queries.fare_estimate(spark, folder).toArrow()
-    later = f"SELECT request_id, price_currency, cheapest_price FROM result WHERE request_id IS NOT NULL AND created_at >= '{CUTOFF}'"
+    later = f"SELECT request_id, price_currency, cheapest_price {LATER}"
     assert_same(estimated.drop_columns("estimated_price"), expected(folder, "fare_quotes", later))
     assert all(0 < price < math.inf for price in estimated["estimated_price"].to_pylist())
 
@@ -66,10 +69,14 @@ def test_the_forecast_beats_repeating_the_last_week(spark, large_folder, searche
     rows = tuples(queries.demand_forecast(spark, large_folder))
     origins = sorted({origin for origin, day in counts if day < start})
     days = [start + timedelta(ahead) for ahead in range(14)]
-    assert sorted(row[:3] for row in rows) == [(origin, day, counts.get((origin, day), 0)) for origin in origins for day in days]
+    assert sorted(row[:3] for row in rows) == [
+        (origin, day, counts.get((origin, day), 0)) for origin in origins for day in days
+    ]
     last_week = {day: start - timedelta(7 - ahead % 7) for ahead, day in enumerate(days)}
     error = sum((actual - forecast) ** 2 for _, _, actual, forecast in rows)
-    assert error <= 0.8 * sum((actual - counts.get((origin, last_week[day]), 0)) ** 2 for origin, day, actual, _ in rows)
+    assert error <= 0.8 * sum(
+        (actual - counts.get((origin, last_week[day]), 0)) ** 2 for origin, day, actual, _ in rows
+    )
     assert min(forecast for *_, forecast in rows) >= 0
 
 
@@ -94,17 +101,23 @@ def test_a_null_fails_a_habit_and_four_points_get_four_segments(spark, tmp_path)
         search("5", user_id="d", departure_date="2026-03-12", return_date="2026-04-01", direction_type="roundtrip"),
     ]
     users = tuples(queries.traveller_segments(spark, write_folder(tmp_path, flight_searches=rows)))
-    assert [user[:5] for user in users] == [("a", 0, 0, 0, 0), ("b", 0, 1, 0.5, 0), ("c", 0, 0, 0, 1), ("d", 1, 0, 0, 0)]
+    assert [user[:5] for user in users] == [
+        ("a", 0, 0, 0, 0), ("b", 0, 1, 0.5, 0), ("c", 0, 0, 0, 1), ("d", 1, 0, 0, 0)
+    ]
     assert {user[5] for user in users} == {0, 1, 2, 3}
 
 
 def test_suggestions_are_new_and_beat_the_most_popular_destinations(spark, large_folder, searches):
     usable = searches[searches.user_id.notna() & (searches.destination.fillna("") != "")]
-    known, later = (part.groupby("user_id").destination.agg(set) for _, part in usable.groupby(usable.created_at >= CUTOFF))
+    known, later = (
+        part.groupby("user_id").destination.agg(set) for _, part in usable.groupby(usable.created_at >= CUTOFF)
+    )
     popular = list(known.explode().value_counts().sort_index().sort_values(ascending=False, kind="stable").index)
     baseline = {user: [code for code in popular if code not in seen][:5] for user, seen in known.items()}
     found = tuples(queries.destination_recommendations(spark, large_folder))
-    assert sorted(row[:2] for row in found) == [(user, rank + 1) for user, codes in baseline.items() for rank in range(len(codes))]
+    assert sorted(row[:2] for row in found) == [
+        (user, rank + 1) for user, codes in baseline.items() for rank in range(len(codes))
+    ]
     assert len({(user, code) for user, _, code in found if code not in known[user]}) == len(found)
     hits = sum(code in later.get(user, ()) for user, _, code in found)
     assert hits >= 1.25 * sum(code in later.get(user, ()) for user, codes in baseline.items() for code in codes)
@@ -113,7 +126,9 @@ def test_suggestions_are_new_and_beat_the_most_popular_destinations(spark, large
 def test_popular_destinations_fill_the_places_that_similar_ones_leave(spark, either_size):
     history = [("all", code) for code in "ABC"] + [("one", "A"), ("two", "A"), ("two", "B"), ("apart", "Z")]
     found = recommendations.recommend(table(spark, "user_id STRING, destination STRING", history))
-    assert ["".join(code for who, _, code in tuples(found) if who == user) for user in ("all", "one", "apart")] == ["Z", "BCZ", "ABC"]
+    assert [
+        "".join(code for who, _, code in tuples(found) if who == user) for user in ("all", "one", "apart")
+    ] == ["Z", "BCZ", "ABC"]
 
 
 @pytest.mark.parametrize(
@@ -130,11 +145,15 @@ def test_what_happens_after_the_cutoff_does_not_change_a_prediction(spark, tmp_p
     cutoff = at(0).date() if query is queries.demand_forecast else at(0).replace(tzinfo=timezone.utc)
 
     def predicted(name: str, later_searches: list, later_bookings: list):
-        folder = write_folder(tmp_path / name, flight_searches=past + later_searches, flight_bookings=[booking(), *later_bookings])
+        folder = write_folder(
+            tmp_path / name, flight_searches=past + later_searches, flight_bookings=[booking(), *later_bookings]
+        )
         return query(spark, folder, cutoff).drop(outcome).toArrow()
 
     quiet = predicted("quiet", [search("later", 0, 10.0)], [])
-    busy = predicted("busy", [search("later", 0, 9000.0), search(None, DAY, destination="NEW")], [booking("B2", request_id="later")])
+    busy = predicted(
+        "busy", [search("later", 0, 9000.0), search(None, DAY, destination="NEW")], [booking("B2", request_id="later")]
+    )
     assert quiet.num_rows
     assert_same(busy, quiet)
 
@@ -154,13 +173,16 @@ def test_price_sensitivity_finds_the_true_effect_although_dear_late_fares_sell_b
         }
     )
     assert quotes.cheapest_price.corr(quotes.booked) > 0
-    constants = "origin, direction_type_expected, price_currency, environment, user_id, passenger_adult, passenger_child, flight_count"
     rows = spark.createDataFrame(quotes).selectExpr(
         "*",
-        f"inline(array(struct('AAA', 'oneway', 'EUR', 'web', 'U1', 1, 0, 3))) AS ({constants})",
+        *[f"'same' AS {name}" for name in ("origin", "direction_type_expected", "price_currency")],
+        *[f"'same' AS {name}" for name in ("environment", "user_id")],
+        *[f"1 AS {name}" for name in ("passenger_adult", "passenger_child", "flight_count")],
         "timestamp'2026-01-01' AS created_at",
         "date'2026-01-01' + int(lead) AS departure_date",
     )
     markets = propensity.price_sensitivity(materialise(rows))
-    assert dict(tuples(markets.select("market", "elasticity"))) == pytest.approx({"thrifty": -1.5, "carefree": 0}, abs=0.2)
+    assert dict(tuples(markets.select("market", "elasticity"))) == pytest.approx(
+        {"thrifty": -1.5, "carefree": 0}, abs=0.2
+    )
     assert dict(tuples(markets.select("market", "is_significant"))) == {"thrifty": True, "carefree": False}

@@ -48,7 +48,9 @@ def test_components_follow_chains_of_any_length(spark, edges_per_task):
     edges += [(chance.randrange(800, 900), chance.randrange(800, 900)) for _ in range(50)]
     wanted: list[set] = []
     for edge in map(set, edges):
-        wanted = [group for group in wanted if not group & edge] + [edge.union(*(group for group in wanted if group & edge))]
+        wanted = [group for group in wanted if not group & edge] + [
+            edge.union(*(group for group in wanted if group & edge))
+        ]
     found = defaultdict(list)
     for node, component in tuples(connected_components(table(spark, "a BIGINT, b BIGINT", edges), edges_per_task)):
         found[component].append(node)
@@ -57,7 +59,9 @@ def test_components_follow_chains_of_any_length(spark, edges_per_task):
 
 
 def test_pagerank_handles_dead_ends_and_nodes_that_nothing_leads_to(spark):
-    links = [("a", "b", 3), ("a", "end", 1), ("b", "a", 1), ("b", "c", 2), ("c", "a", 1), ("start", "a", 5), ("c", "c", 1)]
+    links = [
+        ("a", "b", 3), ("a", "end", 1), ("b", "a", 1), ("b", "c", 2), ("c", "a", 1), ("start", "a", 5), ("c", "c", 1)
+    ]
     ranked = tuples(pagerank(table(spark, "source STRING, target STRING, weight BIGINT", links)))
     assert {node: score for node, _, _, score in ranked} == pytest.approx(exact_pagerank(links), abs=1e-8)
     assert [row[:3] for row in ranked] == [("a", 4, 7), ("b", 3, 3), ("c", 2, 3), ("end", 0, 1), ("start", 5, 0)]
@@ -109,6 +113,9 @@ def test_similar_items_are_exact_however_baskets_are_tiled(spark, monkeypatch, s
             for other, theirs in baskets.items()
             if other != item and own & theirs
         )
-        wanted += [(item, rank, other, -shared, -similarity) for rank, (similarity, shared, other) in enumerate(partners[:4], 1)]
+        wanted += [
+            (item, rank, other, -shared, -similarity)
+            for rank, (similarity, shared, other) in enumerate(partners[:4], 1)
+        ]
     found = cooccurrence.most_similar(table(spark, "basket STRING, item STRING", members), 4)
     assert Counter(tuples(found)) == Counter(wanted)

@@ -33,7 +33,9 @@ def skewed(spark):
 
 
 def largest_share(rows) -> float:
-    sizes = [count for _, count in rows.groupBy(F.spark_partition_id()).agg(F.count(F.hash(*rows.columns) % 2)).collect()]
+    sizes = [
+        count for _, count in rows.groupBy(F.spark_partition_id()).agg(F.count(F.hash(*rows.columns) % 2)).collect()
+    ]
     return max(sizes) / sum(sizes)
 
 
@@ -44,7 +46,9 @@ def test_along_sees_what_a_loop_over_each_key_sees(skewed, either_size):
     wanted = []
     for rows in by_key.values():
         for index, row in enumerate(rows):
-            before, after = ([value for *_, value in part if value is not None] for part in (rows[:index], rows[index + 1 :]))
+            before, after = (
+                [value for *_, value in part if value is not None] for part in (rows[:index], rows[index + 1 :])
+            )
             wanted.append((*row, sum(before), sum(after), before[-1] if before else None, after[0] if after else None))
     looks = {look.__name__: look("value") for look in (sum_before, sum_after, last_before, first_after)}
     assert Counter(tuples(along(skewed, ["key"], ["position"], **looks))) == Counter(wanted)
@@ -60,7 +64,9 @@ def test_exact_quantiles_are_the_least_values_that_cover_their_percent(skewed, e
         known = sorted(value for value in values if value is not None)
         cuts = [known[math.ceil(len(known) * percent / 100) - 1] if known else None for percent in percents.values()]
         wanted.append((key, len(values), *cuts))
-    assert Counter(tuples(exact_quantiles(skewed, ["key"], "value", percents, {"rows": F.count("*")}))) == Counter(wanted)
+    assert Counter(
+        tuples(exact_quantiles(skewed, ["key"], "value", percents, {"rows": F.count("*")}))
+    ) == Counter(wanted)
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
@@ -83,7 +89,13 @@ def test_only_keys_that_would_overload_a_task_are_hot(skewed, at_scale):
 
 @pytest.mark.parametrize("operator", ["along", "flag_newest", "lookup"])
 def test_a_key_with_a_third_of_all_rows_is_spread_over_tasks(spark, settings, operator):
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"})
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.shuffle.partitions": "16",
+        }
+    )
     rows = spark.range(0, 90_000, numPartitions=32).selectExpr("if(id % 3 = 0, -1, id) AS key", "id", "1 AS one")
     spread = {
         "along": lambda: along(rows, ["key"], ["id"], place=sum_before("one")),
@@ -95,7 +107,9 @@ def test_a_key_with_a_third_of_all_rows_is_spread_over_tasks(spark, settings, op
 
 
 def test_key_filters_treat_null_as_a_key(spark):
-    rows, keys = table(spark, "key STRING", [("a",), ("b",), (None,)]), table(spark, "key STRING", [("a",), (None,), (None,)])
+    rows, keys = table(spark, "key STRING", [("a",), ("b",), (None,)]), table(
+        spark, "key STRING", [("a",), (None,), (None,)]
+    )
     assert tuples(with_keys(rows, keys)) == [("a",), (None,)]
     assert tuples(without_keys(rows, keys)) == [("b",)]
 
@@ -114,13 +128,17 @@ def test_upsert_refuses_two_batch_rows_for_one_stored_row(spark):
     target, batch = table(spark, "key STRING", [("a",), ("b",)]), table(spark, "key STRING", [("a",), ("a",), ("c",)])
     with pytest.raises(AmbiguousMerge) as refusal:
         upsert(target, batch, "key")
-    assert refusal.value.counts == MergeCounts(batch_rows=3, ambiguous_keys=1, inserted_rows=0, updated_rows=0, kept_rows=2)
+    assert refusal.value.counts == MergeCounts(
+        batch_rows=3, ambiguous_keys=1, inserted_rows=0, updated_rows=0, kept_rows=2
+    )
 
 
 def test_changes_names_what_differs(spark):
     schema = "key STRING, b BIGINT, a BIGINT"
     old = table(spark, schema, [("same", None, 1), ("gone", 1, 1), ("doubled", 1, 1), (None, 1, 1)])
-    new = table(spark, schema, [("same", None, 1), ("added", 1, 1), ("doubled", 1, 1), ("doubled", 1, 1), (None, None, 2)])
+    new = table(
+        spark, schema, [("same", None, 1), ("added", 1, 1), ("doubled", 1, 1), ("doubled", 1, 1), (None, None, 2)]
+    )
     assert tuples(changes(old, new, "key")) == [
         ("added", "insert", 0, 1, None),
         ("doubled", "update", 1, 2, None),

@@ -17,7 +17,17 @@ from farehouse.refresh.incremental import LiveMart
 from farehouse.refresh.warehouse import MART, Run, Warehouse
 from farehouse.sources import run_log
 from farehouse.sources.delivery import DATASETS, Delivery
-from tests.rows import AIRPORTS, DAY, PROVIDERS, booking, search, typed_bookings, typed_searches, write_folder, write_table
+from tests.rows import (
+    AIRPORTS,
+    DAY,
+    PROVIDERS,
+    booking,
+    search,
+    typed_bookings,
+    typed_searches,
+    write_folder,
+    write_table,
+)
 from tests.support import assert_same, tuples
 
 
@@ -28,7 +38,9 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 @pytest.fixture
 def sound_folder(tmp_path) -> str:
-    return write_folder(tmp_path / "sound", flight_bookings=[booking(), booking(None)], flight_searches=[search(), search()])
+    return write_folder(
+        tmp_path / "sound", flight_bookings=[booking(), booking(None)], flight_searches=[search(), search()]
+    )
 
 
 @pytest.fixture
@@ -53,7 +65,9 @@ def test_a_sound_delivery_passes_and_its_own_log_audits_clean(sound, warehouse):
 
 
 def test_all_missing_sources_are_named_and_the_failure_is_logged(spark, sound, warehouse):
-    broken = Delivery(spark, sound.paths | {"booking": f"{warehouse.root}/absent", "provider": f"{warehouse.root}/gone"})
+    broken = Delivery(
+        spark, sound.paths | {"booking": f"{warehouse.root}/absent", "provider": f"{warehouse.root}/gone"}
+    )
     with pytest.raises(StepFailed, match="profile.*provider.*booking"):
         job.refresh(broken, warehouse, "run-1")
     log = warehouse.log("run-1")
@@ -76,7 +90,9 @@ def test_a_failed_check_fails_the_run_but_leaves_tables_and_report(spark, tmp_pa
 def test_a_lenient_run_leaves_the_rules_pending(spark, tmp_path, warehouse):
     undated = Delivery.first(spark, write_folder(tmp_path / "undated", flight_bookings=[booking(created_at=None)]))
     log = job.refresh(undated, warehouse, "run-1", strict=False).log
-    assert [check["status"] for check in log.latest(run_log.QUALITY)["checks"]] == ["pass", "pending", "pending", "pending"]
+    assert [check["status"] for check in log.latest(run_log.QUALITY)["checks"]] == [
+        "pass", "pending", "pending", "pending"
+    ]
     assert log.latest(run_log.EVIDENCE)["overall_status"] == "pending"
 
 
@@ -100,7 +116,9 @@ def test_steps_refuse_to_start_on_the_work_of_another_run(sound, warehouse):
     assert job.finished_steps(Run.begin(warehouse, "run-2", sound)) == {}
 
 
-@pytest.mark.parametrize("landed", [[], [{"dataset": "booking"}], [{"dataset": "booking", "landing_path": "/no/such/place"}]])
+@pytest.mark.parametrize(
+    "landed", [[], [{"dataset": "booking"}], [{"dataset": "booking", "landing_path": "/no/such/place"}]]
+)
 def test_loading_needs_a_manifest_whose_snapshots_exist(sound, warehouse, landed):
     run = Run.begin(warehouse, "run-1", sound)
     run.report(run_log.MANIFEST, landed_files=landed)
@@ -112,7 +130,9 @@ def test_snapshots_keep_every_run_and_raw_holds_only_the_last(spark, unruly_fold
     queries.load_raw(spark, unruly_folder, warehouse.root)
     first, second = Delivery.first(spark, unruly_folder), Delivery.following(spark, unruly_folder)
     for dataset in DATASETS:
-        for stored, delivery in [(warehouse.landing(queries.FIRST_RUN, dataset.name), first), (warehouse.raw(dataset.name), second)]:
+        for stored, delivery in [
+            (warehouse.landing(queries.FIRST_RUN, dataset.name), first), (warehouse.raw(dataset.name), second)
+        ]:
             source = delivery.read(dataset.name)
             assert stored.read().schema == source.schema
             assert sorted(map(repr, stored.read().collect())) == sorted(map(repr, source.collect()))
@@ -124,7 +144,9 @@ def test_a_resumed_run_stores_what_an_unbroken_one_would_and_lands_only_once(spa
         stored, declared = warehouse.table(name).read(), getattr(plans, name)(spark, unruly_folder)
         assert stored.dtypes == declared.dtypes
         assert_same(stored.drop("rejected_at_utc"), declared.drop("rejected_at_utc"))
-    assert warehouse.landing(queries.FIRST_RUN, "search").unused_folders() == warehouse.raw("search").unused_folders() == []
+    assert warehouse.landing(
+        queries.FIRST_RUN, "search"
+    ).unused_folders() == warehouse.raw("search").unused_folders() == []
 
 
 def test_a_run_stopped_after_its_merge_does_not_merge_again(spark, sound, warehouse, monkeypatch):
@@ -153,11 +175,20 @@ def test_an_ambiguous_merge_stops_the_run_and_keeps_the_mart(spark, tmp_path, wa
     ]
 
 
-def test_incremental_updates_respect_versions_and_late_searches_and_can_be_repeated(spark, tmp_path, monkeypatch, either_size):
-    first = [booking("replayed", 9), booking("withdrawn", 1), booking("invalid", 9, total=-1.0), booking("waiting", request_id="late")]
+def test_incremental_updates_respect_versions_and_late_searches_and_can_be_repeated(
+    spark, tmp_path, monkeypatch, either_size
+):
+    first = [
+        booking("replayed", 9),
+        booking("withdrawn", 1),
+        booking("invalid", 9, total=-1.0),
+        booking("waiting", request_id="late"),
+    ]
     live = LiveMart(spark, str(tmp_path / "live"))
     live.load(Staging.from_folder(spark, write_folder(tmp_path / "data", flight_bookings=first)))
-    bookings = typed_bookings(spark, booking("replayed", 1, total=5.0), booking("withdrawn", 3 * DAY, total=-1.0), booking("invalid", 1))
+    bookings = typed_bookings(
+        spark, booking("replayed", 1, total=5.0), booking("withdrawn", 3 * DAY, total=-1.0), booking("invalid", 1)
+    )
     searches = typed_searches(spark, search("late"))
     before = live.mart.read().toArrow()
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -166,7 +197,9 @@ def test_incremental_updates_respect_versions_and_late_searches_and_can_be_repea
     assert_same(live.mart.read(), before)
     for _ in range(2):
         live.apply(bookings, searches)
-        assert tuples(live.mart.read().select("booking_id", "total", "user_id")) == [("replayed", 120.0, None), ("waiting", 120.0, "U1")]
+        assert tuples(live.mart.read().select("booking_id", "total", "user_id")) == [
+            ("replayed", 120.0, None), ("waiting", 120.0, "U1")
+        ]
 
 
 def test_a_run_id_cannot_lead_out_of_the_warehouse(sound, warehouse):

@@ -9,6 +9,7 @@ from itertools import combinations
 import pytest
 
 from farehouse.analytics import queries, sketches
+from farehouse.analytics.selections import FARE_GROUP
 from tests.support import expected, records, tuples
 
 SIGNED_IN = "FROM result WHERE user_id IS NOT NULL AND created_at IS NOT NULL"
@@ -51,7 +52,7 @@ def test_estimates_hold_for_more_users_than_a_sketch_has_slots(spark):
 
 
 def test_fare_quantiles_are_shown_fares_within_a_percent_in_rank(spark, folder):
-    groups = "SELECT origin, destination, direction_type_expected, price_currency, list(cheapest_price) FROM result GROUP BY ALL"
+    groups = f"SELECT {', '.join(FARE_GROUP)}, list(cheapest_price) FROM result GROUP BY ALL"
     fares = {row[:4]: row[4] for row in tuples(expected(folder, "fare_quotes", groups))}
     found = tuples(queries.approx_fare_quantiles(spark, folder))
     assert sorted(row[:5] for row in found) == sorted((*group, len(prices)) for group, prices in fares.items())
@@ -74,7 +75,8 @@ def test_heavy_keys_lists_what_dominates_and_nothing_rare(spark, folder):
 
 def test_heavy_keys_holds_for_more_values_than_a_sketch_tracks(spark):
     rows = spark.range(300_000).selectExpr(
-        "CASE WHEN id % 100 = 0 THEN 'one percent' WHEN id % 250 = 1 THEN 'too rare' WHEN id % 10 != 2 THEN string(id) END AS key"
+        "CASE WHEN id % 100 = 0 THEN 'one percent' WHEN id % 250 = 1 THEN 'too rare' "
+        "WHEN id % 10 != 2 THEN string(id) END AS key"
     )
     found = {value: estimate for _, value, estimate in tuples(sketches.heavy_keys(rows, ["key"]))}
     assert found == pytest.approx({"one percent": 3000, None: 30_000}, abs=300)

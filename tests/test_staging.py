@@ -84,7 +84,9 @@ def test_case_does_not_depend_on_the_locale(spark):
 
 
 def test_an_invalid_newest_version_takes_its_key_out_of_the_clean_table(spark, either_size):
-    typed = typed_bookings(spark, booking("lost", 1), booking("lost", 2, total=-1.0), booking("kept", 1, total=-1.0), booking("kept", 2))
+    typed = typed_bookings(
+        spark, booking("lost", 1), booking("lost", 2, total=-1.0), booking("kept", 1, total=-1.0), booking("kept", 2)
+    )
     assert tuples(BOOKINGS.clean(typed).select("booking_id", "updated_at")) == [("kept", at(2))]
     assert tuples(rejected(BOOKINGS.judged(typed)).select("booking_id", "reject_reason")) == [
         ("kept", "duplicate_not_latest"),
@@ -168,7 +170,9 @@ def test_the_mart_keeps_unmatched_bookings_and_multiplies_those_with_repeated_ai
 
 
 def test_a_past_mart_shows_a_booking_that_was_spoiled_later(spark, tmp_path):
-    folder = write_folder(tmp_path, flight_bookings=[booking("B1", 1), booking("B1", 5, total=-1.0)], flight_searches=[search(seconds=5)])
+    folder = write_folder(
+        tmp_path, flight_bookings=[booking("B1", 1), booking("B1", 5, total=-1.0)], flight_searches=[search(seconds=5)]
+    )
     past = queries.mart_as_of(spark, folder, at(5).replace(tzinfo=timezone.utc))
     assert tuples(past.select("booking_id", "total", "user_id")) == [("B1", 120.0, None)]
     assert queries.booking_enriched(spark, folder).isEmpty()

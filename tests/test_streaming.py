@@ -41,7 +41,9 @@ def deliver(tmp_path):
 
 
 @pytest.mark.parametrize(("kind", "sources", "statement"), JOBS, ids=[kind.__name__ for kind, *_ in JOBS])
-def test_a_batch_that_is_stopped_halfway_and_again_at_its_end_counts_once(spark, tmp_path, monkeypatch, deliver, kind, sources, statement):
+def test_a_batch_that_is_stopped_halfway_and_again_at_its_end_counts_once(
+    spark, tmp_path, monkeypatch, deliver, at_scale, kind, sources, statement
+):
     tables = unruly_tables(seed=2)
 
     def new_job():
@@ -73,7 +75,12 @@ def test_a_batch_that_is_stopped_halfway_and_again_at_its_end_counts_once(spark,
 
 def test_a_late_search_fuses_two_visits_across_midnight(spark, tmp_path, deliver, either_size):
     job, gap = UserVisits(spark, str(tmp_path / "job")), 30 * MINUTE
-    deliver(job, flight_searches=[search("R1", -2 * gap), search("R2", -gap), search("R1", gap), search("R3", 2 * gap + 0.000001)])
+    deliver(
+        job,
+        flight_searches=[
+            search("R1", -2 * gap), search("R2", -gap), search("R1", gap), search("R3", 2 * gap + 0.000001)
+        ],
+    )
     assert job.result().count() == 3
     deliver(job, flight_searches=[search(None, 0)])
     assert tuples(job.result()) == [("U1", at(-2 * gap), at(gap), 2), ("U1", *[at(2 * gap + 0.000001)] * 2, 1)]

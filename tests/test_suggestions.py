@@ -43,7 +43,9 @@ def test_a_suggested_rule_can_be_used_as_a_check_and_has_the_support_it_claims(s
     rows = regular_rows(spark, 3000).union(regular_rows(spark, 30).withColumn("currency", F.lit("USD")))
     (rule,) = [rule for rule in suggestions.suggest_rules(rows) if rule.kind == "dependency"]
     assert measure(rows, [NoRowsWhere("learned", "", f"NOT ({rule.condition})")]).first().metric_value == 20
-    assert rule.support == 3010 / 3030
+    assert tuples(suggestions.scorecard(rows, [rule]).drop("rule")) == [
+        ("dependency", "currency", 3010 / 3030, 3030, 20)
+    ]
 
 
 def test_too_few_rows_suggest_nothing(spark):
