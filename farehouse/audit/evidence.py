@@ -1,19 +1,21 @@
 """The eleven checks that a run's reports are complete and agree with each other.
 
-Each check is an expression over the row that :func:`current_reports` gives per run, so an audit of
-any number of runs costs one shuffle. Checks on loading, transforming and quality stay pending in a
-lenient run. A malformed report fails its checks, never the job.
+The few facts that the checks need are drawn from each run's current reports, and each check is an
+expression over them, so an audit of any number of runs costs one shuffle. Checks on loading,
+transforming and quality stay pending in a lenient run. A malformed report fails its checks, never
+the job.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.audit.reports import current_reports, first_where
-from farehouse.functions.documents import integer_at, list_at, object_at, shown_at, text_at
+from farehouse.audit.reports import current_reports
+from farehouse.functions.documents import first_where, integer_at, list_at, object_at, shown_at, text_at
 from farehouse.operators.checks import FAIL, PASS, PENDING
 from farehouse.sources.run_log import LOAD, MANIFEST, PROFILE, QUALITY, RUN, STEP_REPORTS, TRANSFORM
 from farehouse.sources.tables import Table
@@ -21,146 +23,155 @@ from farehouse.sources.tables import Table
 ALWAYS_REQUIRED = (PROFILE, MANIFEST, RUN)
 REQUIRED_IF_STRICT = (LOAD, TRANSFORM, QUALITY)
 AUDITED = (*ALWAYS_REQUIRED, *REQUIRED_IF_STRICT)
+STATUSES = (PASS, FAIL, PENDING)
 
-Finding = dict[str, Column]
 
+class RunCheck(NamedTuple):
+    """A check passes where the SQL condition ``holds`` is true of a run's facts. ``details`` show what it compared."""
 
-def _finding(name: str, message: str, holds: Column, strict_only: bool, **details: Column) -> Finding:
-    status = F.when(holds, PASS).otherwise(FAIL)
-    if strict_only:
-        status = F.when(F.col("strict"), status).otherwise(PENDING)
-    return {"name": F.lit(name), "status": status, "message": F.lit(message), **details}
+    name: str
+    message: str
+    holds: str
+    strict_only: bool
+    details: dict[str, str]
 
-
-def _recorded_step(step: str) -> Column:
-    """The first entry of the run report that is about ``step`` and has an object as its result."""
-    return first_where(
-        list_at(F.col(RUN), "$.results"),
-        lambda entry: (shown_at(entry, "$.step") == step) & object_at(entry, "$.result").isNotNull(),
-    )
-
-
-def _existence() -> list[Finding]:
-    return [
-        _finding(
-            f"{artifact}_exists",
-            f"The run's latest {artifact} has to be a JSON object.",
-            holds=F.isnotnull(artifact),
-            strict_only=artifact in REQUIRED_IF_STRICT,
-            present=F.isnotnull(f"{artifact}_at"),
-            usable=F.isnotnull(artifact),
-        )
-        for artifact in AUDITED
-    ]
-
-
-def _step_order() -> Finding:
-    executed = F.transform(list_at(F.col(RUN), "$.executed_order"), lambda step: shown_at(step, "$"))
-    entries = F.filter(list_at(F.col(RUN), "$.results"), lambda entry: object_at(entry, "$").isNotNull())
-    recorded = F.transform(entries, lambda entry: shown_at(entry, "$.step"))
-    prescribed = F.slice(F.lit(list(STEP_REPORTS)), 1, F.array_size(executed))
-    return _finding(
-        "run_all_step_order_consistency",
-        "Steps have to run in the prescribed order, each with a recorded result.",
-        holds=(executed == prescribed) & (recorded == prescribed),
-        strict_only=False,
-        **_both_or_neither(F.array_size(executed), F.array_size(entries)),
-    )
+    @property
+    def status(self) -> str:
+        """SQL for the outcome of the check."""
+        outcome = f"if({self.holds}, '{PASS}', '{FAIL}')"
+        return f"if(strict, {outcome}, '{PENDING}')" if self.strict_only else outcome
 
 
-def _run_id() -> Finding:
-    def run_id(document: Column, path: str) -> Column:
-        return F.nullif(shown_at(document, path), F.lit(""))
-
-    landed = run_id(F.col(MANIFEST), "$.run_id")
-    loaded = run_id(F.col(LOAD), "$.run_id")
-    recorded = run_id(_recorded_step("extract-upload"), "$.result.run_id")
-    return _finding(
-        "run_id_consistency_across_reports",
-        "Manifest, load report and run report have to carry one run id.",
-        holds=(landed == loaded) & (landed == recorded),
-        strict_only=True,
-        manifest_run_id=landed,
-        load_run_id=loaded,
-        step_run_id=recorded,
-    )
+def _both_or_neither(metric: str, expected: str) -> dict[str, str]:
+    return {
+        "metric_value": f"nvl2({expected}, bigint({metric}), NULL)",
+        "expected_value": f"nvl2({metric}, bigint({expected}), NULL)",
+    }
 
 
-def _step_counts() -> list[Finding]:
-    def count_check(name: str, step: str, listed_in: str, counted_in: str) -> Finding:
-        listed = F.when(F.col("strict"), F.array_size(list_at(F.col(STEP_REPORTS[step]), f"$.{listed_in}")))
-        counted = integer_at(_recorded_step(step), f"$.result.{counted_in}")
-        message = f"Step {step} has to list as many {listed_in} as the run report counts."
-        return _finding(name, message, holds=listed == counted, strict_only=True, **_both_or_neither(listed, counted))
-
-    return [
-        count_check("load_raw_step_count_consistency", "load-raw", "load_jobs", "table_count"),
-        count_check("transform_step_count_consistency", "transform", "output_tables", "output_table_count"),
-    ]
-
-
-def _quality_status() -> Finding:
-    was_read = F.col("strict") & (F.size(object_at(F.col(QUALITY), "$")) > 0)
-    recorded = text_at(F.col(QUALITY), "$.overall_status")
-    return _finding(
-        "dq_overall_status_pass",
-        "The quality gate has to have passed.",
-        holds=recorded == PASS,
-        strict_only=True,
-        metric_value=F.when(was_read, recorded),
-        expected_value=F.when(was_read, PASS),
+EXISTENCE = [
+    RunCheck(
+        f"{artifact}_exists",
+        f"The latest {artifact} of the run has to be a JSON object.",
+        holds=f"{artifact}_usable",
+        strict_only=artifact in REQUIRED_IF_STRICT,
+        details={"present": f"{artifact}_present", "usable": f"{artifact}_usable"},
     )
+    for artifact in AUDITED
+]
+STEP_ORDER = RunCheck(
+    "run_all_step_order_consistency",
+    "Steps have to run in the prescribed order, each with a recorded result.",
+    holds="executed = recorded AND executed = slice(prescribed, 1, array_size(executed))",
+    strict_only=False,
+    details=_both_or_neither("array_size(executed)", "array_size(recorded)"),
+)
+RUN_ID = RunCheck(
+    "run_id_consistency_across_reports",
+    "Manifest, load report and run report have to carry one run id.",
+    holds="manifest_run_id != '' AND manifest_run_id = load_run_id AND manifest_run_id = step_run_id",
+    strict_only=True,
+    details={name: f"nullif({name}, '')" for name in ("manifest_run_id", "load_run_id", "step_run_id")},
+)
+LOAD_COUNT = RunCheck(
+    "load_raw_step_count_consistency",
+    "The load report has to list as many loads as the run report counts.",
+    holds="loads_listed = loads_counted",
+    strict_only=True,
+    details=_both_or_neither("if(strict, loads_listed, NULL)", "loads_counted"),
+)
+TRANSFORM_COUNT = RunCheck(
+    "transform_step_count_consistency",
+    "The transform report has to list as many tables as the run report counts.",
+    holds="tables_listed = tables_counted",
+    strict_only=True,
+    details=_both_or_neither("if(strict, tables_listed, NULL)", "tables_counted"),
+)
+QUALITY_STATUS = RunCheck(
+    "dq_overall_status_pass",
+    "The quality gate has to have passed.",
+    holds=f"gate_status = '{PASS}'",
+    strict_only=True,
+    details={
+        "metric_value": "if(strict, gate_status, NULL)",
+        "expected_value": f"if(strict AND gate_fields > 0, '{PASS}', NULL)",
+    },
+)
+ALL_CHECKS = [*EXISTENCE, STEP_ORDER, RUN_ID, LOAD_COUNT, TRANSFORM_COUNT, QUALITY_STATUS]
+
+
+def _facts(log: DataFrame) -> DataFrame:
+    """What the checks need to know, one row per run. Spark skips the reports behind facts that go unused."""
+    manifest, load, transform, gate, run = map(F.col, (MANIFEST, LOAD, TRANSFORM, QUALITY, RUN))
+    entries = F.filter(list_at(run, "$.results"), lambda entry: object_at(entry, "$").isNotNull())
+
+    def entry_of(step: str) -> Column:
+        return first_where(
+            F.col("entries"),
+            lambda entry: (shown_at(entry, "$.step") == step) & object_at(entry, "$.result").isNotNull(),
+        )
 
-
-def _both_or_neither(metric: Column, expected: Column) -> dict[str, Column]:
-    return {
-        "metric_value": F.when(expected.isNotNull(), metric).cast("bigint"),
-        "expected_value": F.when(metric.isNotNull(), expected).cast("bigint"),
+    facts = {
+        **{f"{artifact}_present": F.isnotnull(f"{artifact}_at") for artifact in AUDITED},
+        **{f"{artifact}_usable": F.isnotnull(artifact) for artifact in AUDITED},
+        "prescribed": F.lit(list(STEP_REPORTS)),
+        "executed": F.try_variant_get(run, "$.executed_order", "array<string>"),
+        "recorded": F.transform("entries", lambda entry: shown_at(entry, "$.step")),
+        "manifest_run_id": shown_at(manifest, "$.run_id"),
+        "load_run_id": shown_at(load, "$.run_id"),
+        "step_run_id": shown_at(entry_of("extract-upload"), "$.result.run_id"),
+        "loads_listed": F.array_size(list_at(load, "$.load_jobs")),
+        "loads_counted": integer_at(entry_of("load-raw"), "$.result.table_count"),
+        "tables_listed": F.array_size(list_at(transform, "$.output_tables")),
+        "tables_counted": integer_at(entry_of("transform"), "$.result.output_table_count"),
+        "gate_fields": F.size(object_at(gate, "$")),
+        "gate_status": text_at(gate, "$.overall_status"),
     }
+    runs = current_reports(log, AUDITED).withColumn("entries", entries)
+    return runs.select("run_key", "strict", "started_at", *[fact.alias(name) for name, fact in facts.items()])
 
 
-def _all_findings() -> list[Finding]:
-    return [*_existence(), _step_order(), _run_id(), *_step_counts(), _quality_status()]
+def _one_row_each(log: DataFrame, checks: Sequence[RunCheck]) -> DataFrame:
+    def row(check: RunCheck) -> str:
+        details = "".join(f", {value} AS {name}" for name, value in check.details.items())
+        return f"struct('{check.name}' AS name, {check.status} AS status{details})"
 
-
-def _one_row_each(runs: DataFrame, findings: Sequence[Finding]) -> DataFrame:
-    rows = [F.struct(*[value.alias(field) for field, value in finding.items()]) for finding in findings]
-    return runs.select("run_key", F.inline(F.array(*rows)))
+    return _facts(log).selectExpr("run_key", f"inline(array({', '.join(map(row, checks))}))")
 
 
 def completeness(log: DataFrame) -> DataFrame:
     """Six rows per run: whether each of its reports is ``present`` and ``usable``."""
-    return _one_row_each(current_reports(log, AUDITED), _existence()).drop("message")
+    return _one_row_each(log, EXISTENCE)
 
 
 def step_order(log: DataFrame) -> DataFrame:
     """One row per run: whether its steps are a prefix of the prescribed ones and match its results."""
-    return _one_row_each(current_reports(log, [RUN]), [_step_order()]).drop("message")
+    return _one_row_each(log, [STEP_ORDER])
 
 
 def run_id_agreement(log: DataFrame) -> DataFrame:
     """One row per run: the three run ids in its reports, and whether they are the same."""
-    return _one_row_each(current_reports(log, [MANIFEST, LOAD, RUN]), [_run_id()]).drop("message")
+    return _one_row_each(log, [RUN_ID])
 
 
 def step_counts(log: DataFrame) -> DataFrame:
     """Two rows per run: whether it loaded and built as many tables as its run report says."""
-    return _one_row_each(current_reports(log, [LOAD, TRANSFORM, RUN]), _step_counts()).drop("message")
+    return _one_row_each(log, [LOAD_COUNT, TRANSFORM_COUNT])
 
 
 def quality_status(log: DataFrame) -> DataFrame:
     """One row per run: whether its quality report records a pass."""
-    return _one_row_each(current_reports(log, [QUALITY]), [_quality_status()]).drop("message")
+    return _one_row_each(log, [QUALITY_STATUS])
 
 
 def evidence(log: DataFrame) -> DataFrame:
-    """All eleven checks per run, with the compared values as text."""
+    """All eleven checks per run, with their messages and the compared values as text."""
 
-    def uniform(finding: Finding) -> Finding:
-        values = {field: finding.get(field, F.lit(None)).cast("string") for field in ("metric_value", "expected_value")}
-        return {field: finding[field] for field in ("name", "status", "message")} | values
+    def uniform(check: RunCheck) -> RunCheck:
+        values = {name: f"string({check.details.get(name, 'NULL')})" for name in ("metric_value", "expected_value")}
+        return check._replace(details={"message": f"'{check.message}'", **values})
 
-    return _one_row_each(current_reports(log, AUDITED), [uniform(finding) for finding in _all_findings()])
+    return _one_row_each(log, [uniform(check) for check in ALL_CHECKS])
 
 
 def verdicts(log: DataFrame) -> DataFrame:
@@ -168,14 +179,18 @@ def verdicts(log: DataFrame) -> DataFrame:
 
     The run's own recorded outcome plays no part. ``log`` may be a stream.
     """
-    statuses = F.array(*[finding["status"] for finding in _all_findings()])
-    runs = current_reports(log, AUDITED).select("run_key", "started_at", statuses.alias("statuses"))
-    counts = [
-        f"bigint(size(filter(statuses, s -> s = '{status}'))) AS {status}_count" for status in (PASS, FAIL, PENDING)
-    ]
+    statuses = ", ".join(check.status for check in ALL_CHECKS)
+    runs = _facts(log).selectExpr("run_key", "started_at", f"array({statuses}) AS statuses")
+    counts = [f"bigint(size(filter(statuses, s -> s = '{status}'))) AS {status}_count" for status in STATUSES]
     return _with_verdict(runs.selectExpr("run_key", "started_at", "bigint(size(statuses)) AS total_checks", *counts))
 
 
+def summarise(checks: DataFrame) -> DataFrame:
+    """The counts and verdict of each run, from rows of :func:`evidence` that are at hand."""
+    counts = [F.count_if(F.col("status") == status).alias(f"{status}_count") for status in STATUSES]
+    return _with_verdict(checks.groupBy("run_key").agg(F.count("*").alias("total_checks"), *counts))
+
+
 def save_evidence(log: DataFrame, folder: str) -> DataFrame:
     """Store the audit as the tables ``checks`` and ``verdicts`` under ``folder``; returns the checks."""
     checks = Table(log.sparkSession, f"{folder}/checks")
@@ -184,12 +199,6 @@ def save_evidence(log: DataFrame, folder: str) -> DataFrame:
     return checks.read()
 
 
-def summarise(checks: DataFrame) -> DataFrame:
-    """The counts and verdict of each run, from rows of :func:`evidence` that are at hand."""
-    counts = [F.count_if(F.col("status") == status).alias(f"{status}_count") for status in (PASS, FAIL, PENDING)]
-    return _with_verdict(checks.groupBy("run_key").agg(F.count("*").alias("total_checks"), *counts))
-
-
 def _with_verdict(counts: DataFrame) -> DataFrame:
     worst = F.when(F.col("fail_count") > 0, FAIL).when(F.col("pending_count") > 0, PENDING).otherwise(PASS)
     return counts.withColumn("overall_status", worst)

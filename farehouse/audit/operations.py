@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.audit.reports import current_reports, first_where
+from farehouse.audit.reports import current_reports
 from farehouse.functions.documents import integer_at, list_at, parse_object, shown_at, text_at
 from farehouse.functions.temporal import seconds_between, week_start
 from farehouse.operators.checks import FAIL, PASS, PENDING
 from farehouse.sources.run_log import LOAD, MANIFEST, QUALITY, RUN, TRANSFORM
 
 
-def _for_usable(runs: DataFrame, rows: Column, *kept: str) -> DataFrame:
-    """Unpack an array of result rows per run. A filter on the report would parse it a second time."""
-    return runs.select("run_key", *kept, F.inline(rows))
+def _elements(artifact: str, path: str, fields: str) -> Column:
+    """A report's list as an array of structs; an element that is no object is null."""
+    return F.try_variant_get(artifact, path, f"array<struct<{fields}>>")
 
 
 def quality_verdicts(log: DataFrame) -> DataFrame:
@@ -22,50 +22,49 @@ def quality_verdicts(log: DataFrame) -> DataFrame:
 
     A strict run needs every check to pass; a lenient one also accepts pending checks.
     """
-    checks = list_at(F.col(QUALITY), "$.checks")
-
-    def acceptable(check: Column) -> Column:
-        status = shown_at(check, "$.status")
-        return status.eqNullSafe(PASS) | (status.eqNullSafe(PENDING) & ~F.col("strict"))
-
-    verdict = F.when(F.forall(checks, acceptable), PASS).otherwise(FAIL)
-    failed = F.filter(checks, lambda check: shown_at(check, "$.status") == FAIL)
-    recorded = text_at(F.col(QUALITY), "$.overall_status")
-    row = F.struct(
-        verdict.alias("overall_status"),
-        F.array_join(F.transform(failed, lambda check: shown_at(check, "$.name")), ",").alias("failed_checks"),
-        recorded.alias("recorded_status"),
-        verdict.eqNullSafe(recorded).alias("agrees"),
+    runs = current_reports(log, [QUALITY]).select(
+        "run_key",
+        "strict",
+        _elements(QUALITY, "$.checks", "name STRING, status STRING").alias("checks"),
+        text_at(F.col(QUALITY), "$.overall_status").alias("recorded_status"),
     )
-    return _for_usable(current_reports(log, [QUALITY]), F.when(checks.isNotNull(), F.array(row)), "strict")
+    is_acceptable = f"c.status <=> '{PASS}' OR (NOT strict AND c.status <=> '{PENDING}')"
+    verdict = F.struct(
+        F.expr(f"if(forall(checks, c -> {is_acceptable}), '{PASS}', '{FAIL}') AS overall_status"),
+        F.expr(f"array_join(filter(checks, c -> c.status = '{FAIL}').name, ',') AS failed_checks"),
+    )
+    # Unfolding no row drops a run. Spark would push a filter down and parse each report again for it.
+    judged = runs.select(
+        "run_key", "strict", F.inline(F.when(F.isnotnull("checks"), F.array(verdict))), "recorded_status"
+    )
+    return judged.withColumn("agrees", F.expr("overall_status <=> recorded_status"))
 
 
 def row_reconciliation(log: DataFrame) -> DataFrame:
     """Per run and fact: whether as many rows were landed as were loaded, and as staging holds."""
+    runs = current_reports(log, [MANIFEST, LOAD, TRANSFORM]).select(
+        "run_key",
+        F.isnotnull(TRANSFORM).alias("was_transformed"),
+        _elements(MANIFEST, "$.landed_files", "dataset STRING, row_count VARIANT").alias("files"),
+        _elements(LOAD, "$.load_jobs", "dataset STRING, loaded_rows VARIANT").alias("loads"),
+        _elements(TRANSFORM, "$.output_tables", "table STRING, row_count VARIANT").alias("tables"),
+    )
 
-    def reported(artifact: str, elements: str, fits, number: str) -> Column:
-        return integer_at(first_where(list_at(F.col(artifact), elements), fits), number)
-
-    def staged(table: str) -> Column:
-        def fits(element: Column) -> Column:
-            return F.substring_index(shown_at(element, "$.table"), ".", -1) == table
-
-        return reported(TRANSFORM, "$.output_tables", fits, "$.row_count")
+    def reported(elements: str, fits: str, number: str) -> Column:
+        return integer_at(F.expr(f"get(filter({elements}, e -> {fits}), 0).{number}"), "$")
 
     def counts(dataset: str) -> Column:
-        def fits(element: Column) -> Column:
-            return shown_at(element, "$.dataset") == dataset
-
+        is_about, table_name = f"e.dataset = '{dataset}'", "substring_index(e.table, '.', -1)"
         return F.struct(
             F.lit(dataset).alias("dataset"),
-            reported(MANIFEST, "$.landed_files", fits, "$.row_count").alias("landed_rows"),
-            reported(LOAD, "$.load_jobs", fits, "$.loaded_rows").alias("loaded_rows"),
-            staged(f"{dataset}_clean").alias("clean_rows"),
-            staged(f"{dataset}_reject").alias("reject_rows"),
+            reported("files", is_about, "row_count").alias("landed_rows"),
+            reported("loads", is_about, "loaded_rows").alias("loaded_rows"),
+            reported("tables", f"{table_name} = '{dataset}_clean'", "row_count").alias("clean_rows"),
+            reported("tables", f"{table_name} = '{dataset}_reject'", "row_count").alias("reject_rows"),
         )
 
-    runs = current_reports(log, [MANIFEST, LOAD, TRANSFORM])
-    counted = _for_usable(runs, F.when(F.isnotnull(TRANSFORM), F.array(counts("booking"), counts("search"))))
+    both_facts = F.array(counts("booking"), counts("search"))
+    counted = runs.select("run_key", F.inline(F.when(F.col("was_transformed"), both_facts)))
     landed, loaded = F.col("landed_rows"), F.col("loaded_rows")
     in_staging = F.col("clean_rows").cast("decimal(20)") + F.col("reject_rows")
     status = (

@@ -7,6 +7,8 @@ so a malformed document can never fail a job.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -55,3 +57,8 @@ def list_at(document: Column, path: str) -> Column:
 def object_at(document: Column, path: str) -> Column:
     """The JSON object at ``path``, as a map of variants."""
     return F.try_variant_get(document, path, "map<string,variant>")
+
+
+def first_where(elements: Column, fits: Callable[[Column], Column]) -> Column:
+    """The first element of an array for which ``fits`` is true, null if there is none."""
+    return F.get(F.filter(elements, fits), 0)

@@ -45,7 +45,8 @@ def build(run: Run, read_raw: RawReader, load_id: str, before_mart: Callable[[],
     if run.mart_mode == "replace":
         table.replace(enriched, load_id)
     elif table.written_by() != load_id:
-        merge_into(table, enriched, load_id)
+        with materialised(enriched) as batch:
+            merge_into(table, batch, load_id)
     counts = row_counts(warehouse)
     return run.conclude(TRANSFORM, {"output_table_count": len(counts)}, output_tables=counts)
 
@@ -78,15 +79,14 @@ def _enrich_from_staging(warehouse: Warehouse) -> DataFrame:
 
 
 def merge_into(table: Table, batch: DataFrame, written_by: str | None = None) -> MergeCounts:
-    """Upsert enriched bookings into a stored mart, which is created empty if absent.
+    """Upsert a materialised batch of enriched bookings into a stored mart, which is created empty if absent.
 
     Only partitions that hold a matched booking are rewritten, and no booking is ever deleted.
     Raises :class:`~farehouse.operators.merge.AmbiguousMerge` without writing anything.
     """
     table.create_if_absent(batch.schema)
-    with materialised(batch) as rows:
-        change = upsert(table.read(), rows, mart.KEY)
-        table.replace_keys(change.keys, change.rows, written_by, within=None if change.counts.updated_rows else ())
+    change = upsert(table.read(), batch, mart.KEY)
+    table.replace_keys(change.keys, change.rows, written_by, within=None if change.counts.updated_rows else ())
     return change.counts
 
 

@@ -15,7 +15,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farehouse.errors import ChecksFailed, StepFailed
+from farehouse.errors import ChecksFailed, FarehouseError
 from farehouse.operators.merge import AmbiguousMerge, changes, upsert
 from farehouse.operators.reuse import materialise
 from farehouse.plans import mart
@@ -74,8 +74,11 @@ def build_layers(spark: SparkSession, folder: str, root: str | None = None) -> D
 
 
 def dq_report(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Refresh, and return the eleven mandatory checks on the stored tables with the verdict."""
-    run = _completed(_first_run(_warehouse(spark, root), folder))
+    """Store all layers, and return the eleven mandatory checks on them with the verdict."""
+    run = _first_run(_warehouse(spark, root), folder)
+    with _findings_tolerated():
+        for step in (steps.land, steps.load_raw, steps.transform, steps.check_quality):
+            step(run)
     verdict = run.log.latest(QUALITY)["overall_status"]
     schema = """
         name STRING, status STRING, message STRING, metric_value BIGINT, expected_value BIGINT, overall_status STRING
@@ -199,7 +202,9 @@ def _described(run: Run, artifact: str, listed_in: str) -> list[dict]:
 
 
 def _enriched_deliveries(spark: SparkSession, folder: str) -> list[DataFrame]:
-    return [Staging.from_folder(spark, folder).mart, Staging.following(spark, folder).mart]
+    """The mart rows of each delivery taken alone."""
+    first, following = Staging.from_folder(spark, folder), Staging.following(spark, folder)
+    return concurrently(spark, [lambda: materialise(first.mart), lambda: materialise(following.mart)])
 
 
 @contextmanager
@@ -207,7 +212,7 @@ def _findings_tolerated() -> Iterator[None]:
     """Log a failed quality gate or a refused merge and go on. Any other error is raised."""
     try:
         yield
-    except (StepFailed, AmbiguousMerge) as error:
+    except FarehouseError as error:
         if not isinstance(error.__cause__ or error, (ChecksFailed, AmbiguousMerge)):
             raise
         logging.getLogger(__name__).error("%s", error)

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import SparkSession
 
@@ -56,6 +58,21 @@ def either_size(request):
         request.getfixturevalue("at_scale")
 
 
+@pytest.fixture(scope="module")
+def run_side_by_side(request):
+    """Runs the queries of a module's selected tests at once, as each alone leaves most cores idle.
+
+    The tests are parametrised by ``name``; each takes its result, or its error, from the returned futures.
+    """
+    names = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+
+    def run(queries: dict, session: SparkSession, folder: str) -> dict[str, Future]:
+        with ThreadPoolExecutor(6) as pool:
+            return {name: pool.submit(lambda query: query(session, folder).toArrow(), queries[name]) for name in names}
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def unruly_folder(tmp_path_factory) -> str:
     return rows.write_folder(tmp_path_factory.mktemp("unruly"), **rows.unruly_tables(seed=1))

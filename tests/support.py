@@ -1,7 +1,9 @@
-"""Comparing Spark's results with DuckDB's."""
+"""Finding the library's queries, and comparing their results with DuckDB's."""
 
 from __future__ import annotations
 
+import importlib
+import inspect
 import math
 import os
 from datetime import datetime
@@ -16,6 +18,14 @@ from pyspark.sql.types import StructType
 from farehouse.session import summary_frame
 from farehouse.statements import statement
 
+PACKAGES = ("plans", "refresh", "quality", "audit", "analytics", "streaming", "models")
+QUERIES = {
+    name: query
+    for module in (importlib.import_module(f"farehouse.{package}.queries") for package in PACKAGES)
+    for name, query in inspect.getmembers(module, inspect.isfunction)
+    if query.__module__ == module.__name__ and not name.startswith("_")
+}
+
 
 def data_folder(name: str) -> str:
     """One of the data folders under ``TEST_DATA_DIR``."""

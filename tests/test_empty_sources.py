@@ -2,18 +2,10 @@
 
 from __future__ import annotations
 
-import importlib
-import inspect
-
 import pytest
 
-PACKAGES = ("plans", "refresh", "quality", "audit", "analytics", "streaming", "models")
-QUERIES = {
-    name: query
-    for module in (importlib.import_module(f"farehouse.{package}.queries") for package in PACKAGES)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and not name.startswith("_")
-}
+from tests.support import QUERIES
+
 # The reports that have a line per source, table, column or check whether or not there are rows.
 FIXED_LINES = {
     "source_profile": 4,
@@ -32,8 +24,13 @@ FIXED_LINES = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, run_side_by_side, empty_folder):
+    return run_side_by_side(QUERIES, spark, empty_folder)
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows_or_zero_counts(spark, empty_folder, name):
-    rows = [row.asDict() for row in QUERIES[name](spark, empty_folder).collect()]
+def test_empty_tables_give_no_rows_or_zero_counts(results, name):
+    rows = results[name].result().to_pylist()
     assert len(rows) == FIXED_LINES.get(name, 0)
     assert not any(row.get(count) for row in rows for count in ("row_count", "metric_value", "mart_rows", "distance"))
