@@ -46,6 +46,7 @@ def _parse(arguments: Sequence[str] | None) -> argparse.Namespace:
     new_run.add_argument("--layout", choices=LAYOUTS, default="files", help="how the sources are named in that folder")
     new_run.add_argument("--mart-mode", choices=MART_MODES, default="replace")
     new_run.add_argument("--mart-grain", choices=["day", "month"], default="month", help="size of mart partitions")
+    new_run.add_argument("--search-buckets", type=int, help="bucket the clean searches by request id")
     new_run.add_argument("--lenient", action="store_true", help="leave the quality rules pending")
     options = parser.parse_args(arguments)
     if not options.sources and (options.command == "run-all" or not options.run_id):
@@ -57,7 +58,7 @@ def _parse(arguments: Sequence[str] | None) -> argparse.Namespace:
 def _run(spark: SparkSession, options: argparse.Namespace) -> dict:
     if options.command == "resume":
         return job.finished_steps(job.resume(spark, options.root, options.run_id))
-    warehouse = Warehouse(spark, options.root, options.mart_grain)
+    warehouse = Warehouse(spark, options.root, options.mart_grain, options.search_buckets)
     is_begun = REQUEST in warehouse.log(options.run_id).positions()
     if options.command == "run-all" or (options.sources and not is_begun):
         delivery = LAYOUTS[options.layout](spark, options.sources)

@@ -16,3 +16,8 @@ def finite(name: str) -> Column:
 def is_price(name: str) -> Column:
     """Whether the column holds a usable amount: finite and above zero."""
     return (F.col(name) > 0) & (F.col(name) < math.inf)
+
+
+def clipped(value: Column, low: float, high: float) -> Column:
+    """``value`` held between two bounds; null becomes ``low``."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))

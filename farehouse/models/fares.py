@@ -3,62 +3,70 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.functions.numeric import clipped
 from farehouse.models.features import lead_band
 from farehouse.operators.reuse import materialise
 
 INPUTS = ("origin", "destination", "departure_date", "direction_type_expected", "price_currency", "created_at")
 
-_UNIT = ("price_currency", "direction_type_expected")
-_TIMING = ("_lead_band", "_weekday")
-_AIRPORT_PAIR = ("_one_end", "_other_end")
-# Each factor, with the number of quotes at which half of its measured effect is believed.
-_FACTORS = {_UNIT: 0.0, _TIMING: 2.0, _AIRPORT_PAIR: 0.3}
-# Currencies and routes go together, so their effects are told apart by fitting both twice.
-_FITTING_ORDER = (_UNIT, _AIRPORT_PAIR, _TIMING, _UNIT, _AIRPORT_PAIR)
+
+class Factor(NamedTuple):
+    """Columns whose values each get an effect. At ``half_belief`` quotes, half of a measured effect is believed."""
+
+    name: str
+    columns: tuple[str, ...]
+    half_belief: float
+
+
+_UNIT = Factor("_unit", ("price_currency", "direction_type_expected"), 0.0)
+_TIMING = Factor("_timing", ("_lead_band", "_weekday"), 2.0)
+_AIRPORT_PAIR = Factor("_airport_pair", ("_one_end", "_other_end"), 0.1)
+# The factor that each pass adjusts, and how far one quote can pull. Currencies and routes go together,
+# so their effects are told apart by adjusting both twice.
+_PASSES = ((_UNIT, 10.0), (_AIRPORT_PAIR, 1.5), (_TIMING, 1.0), (_UNIT, 0.5), (_AIRPORT_PAIR, 0.5))
 
 
 @dataclass(frozen=True)
 class FareModel:
     """A log fare as a level plus effects of currency and direction, timing, and the pair of airports.
 
-    Effects are medians of what the others leave unexplained (Tukey's median polish), so fares that
-    are off by a factor of 100 do not bend them. A value not seen in training has no effect.
+    Each pass moves the effects of one factor by the mean of what is still unexplained (backfitting).
+    The residuals are clipped as in Huber's estimator, so fares that are off by a factor of 100 hardly
+    bend the effects. A value not seen in training has no effect.
     """
 
     level: float
-    effects: dict[tuple[str, ...], DataFrame]
+    effects: dict[Factor, DataFrame]
 
     @classmethod
     def fit(cls, quotes: DataFrame) -> FareModel:
         """Learn from quotes. They are scanned several times, so pass a stored or materialised table."""
-        rows = _with_factors(quotes).withColumn("_log_fare", F.log("cheapest_price"))
-        level = rows.agg(F.percentile_approx("_log_fare", 0.5, 1000)).first()[0] or 0.0
-        effects: dict[tuple[str, ...], DataFrame] = {}
-        for factor in _FITTING_ORDER:
-            effects.pop(factor, None)
-            unexplained = F.percentile_approx(F.col("_log_fare") - F.col("_explained"), 0.5, 200)
-            belief = F.count("*") / (F.count("*") + _FACTORS[factor])
-            groups = cls(level, effects)._explain(rows).groupBy(*factor)
-            effects[factor] = materialise(groups.agg((belief * unexplained).alias("_effect")))
-        return cls(level, effects)
+        model = cls(quotes.agg(F.avg(F.log("cheapest_price"))).first()[0] or 0.0, {})
+        for factor, pull in _PASSES:
+            so_far = F.zeroifnull(F.max(factor.name)) if factor in model.effects else F.lit(0.0)
+            unexplained = F.avg(clipped(F.log("cheapest_price") - F.col("_explained"), -pull, pull))
+            belief = F.count("*") / (F.count("*") + factor.half_belief)
+            effect = (belief * (so_far + unexplained)).alias(factor.name)
+            adjusted = materialise(model._explain(quotes).groupBy(*factor.columns).agg(effect))
+            model = cls(model.level, model.effects | {factor: adjusted})
+        return model
 
     def estimate(self, itineraries: DataFrame) -> DataFrame:
         """Add ``estimated_price``, finite and above zero, in each row's ``price_currency``."""
-        bounded = F.least(F.greatest("_explained", F.lit(-700)), F.lit(700))
-        explained = self._explain(_with_factors(itineraries))
-        return explained.select(*itineraries.columns, F.exp(bounded).alias("estimated_price"))
+        price = F.exp(clipped(F.col("_explained"), -700, 700))
+        return self._explain(itineraries).select(*itineraries.columns, price.alias("estimated_price"))
 
-    def _explain(self, rows: DataFrame) -> DataFrame:
+    def _explain(self, itineraries: DataFrame) -> DataFrame:
         """The effects are stored tables: Spark broadcasts them if their size allows, and else splits skewed joins."""
-        rows = rows.withColumn("_explained", F.lit(self.level))
+        rows = _with_factors(itineraries)
         for factor, effect in self.effects.items():
-            joined = rows.join(effect, list(factor), "left")
-            rows = joined.withColumn("_explained", F.expr("_explained + zeroifnull(_effect)")).drop("_effect")
-        return rows
+            rows = rows.join(effect, list(factor.columns), "left")
+        return rows.withColumn("_explained", sum((F.zeroifnull(name) for name, *_ in self.effects), F.lit(self.level)))
 
 
 def _with_factors(rows: DataFrame) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from farehouse.analytics.selections import lead_days
+from farehouse.functions.numeric import clipped
 
 
 def lead_band() -> Column:
     """The time left until departure in bands: single days at first, ever wider up to half a year."""
-    return F.floor(3 * F.log2(F.least(F.greatest(lead_days(), F.lit(0)), F.lit(180)) + 1))
+    return F.floor(3 * F.log2(clipped(lead_days(), 0, 180) + 1))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.analytics.selections import FARE_GROUP
+from farehouse.functions.numeric import clipped
 from farehouse.models.fares import FareModel
 from farehouse.models.features import lead_band
 from farehouse.operators.reuse import materialise
@@ -39,7 +40,7 @@ def _traits() -> list[Column]:
         "channel": F.expr("lower(trim(environment))"),
         "signed_in": F.isnotnull("user_id"),
         "direction": F.col("direction_type_expected"),
-        "adults": F.expr("least(greatest(passenger_adult, 0), 4)"),
+        "adults": clipped(F.col("passenger_adult"), 0, 4),
         "children": F.expr("passenger_child > 0"),
         "found_flights": F.expr("flight_count > 0"),
         "lead_band": lead_band(),

@@ -27,7 +27,8 @@ def recommend(history: DataFrame, count: int = 5, neighbours: int = 10) -> DataF
         .agg(F.sum("similarity").alias("votes"), F.min("place").alias("place"), F.count("is_known").alias("known"))
         .where("known = 0")
     )
-    best_first = [F.desc_nulls_last("votes"), F.asc_nulls_last("place"), "destination"]
+    # Sums differ in their last digits with the order of the rows, which must not decide a tie.
+    best_first = [F.round("votes", 9).desc_nulls_last(), F.asc_nulls_last("place"), "destination"]
     ranked = top_rows(candidates, ["user_id"], best_first, count, "suggestion_rank")
     return ranked.select("user_id", "suggestion_rank", "destination")
 

@@ -66,7 +66,7 @@ def _multiply(members: DataFrame, reach: DataFrame, count: int) -> DataFrame:
         .withColumn("partner_band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
         .withColumn("block", F.pmod(F.xxhash64("basket"), F.lit(blocks)))
         .withColumn("bands", F.least("band", "partner_band") * bands + F.greatest("band", "partner_band"))
-        .repartition(shuffle_width(members), "block", "bands")
+        .repartition(min(blocks * bands * bands, shuffle_width(members)), "block", "bands")
     )
 
     def tile_counts(tile: pd.DataFrame) -> pd.DataFrame:

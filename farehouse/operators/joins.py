@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.operators.reuse import broadcast_limit, reusable
+from farehouse.operators.reuse import broadcast_limit, input_size, reusable
 from farehouse.operators.skew import hot_key_test, shuffle_width
 
 
@@ -27,6 +27,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     is_hot = hot_key_test(rows, keys)
     if is_hot is None:
         return rows.join(table, list(keys), how)
+    if input_size(table) > input_size(rows):
+        # This join is free of skew and keeps any partitioning that the table has; only its result is salted.
+        table = table.join(rows.select(*keys).distinct(), list(keys), "left_semi")
     salts = 4 * shuffle_width(rows)
     spread = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)

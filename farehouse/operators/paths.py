@@ -31,23 +31,24 @@ def cheapest_chains(links: DataFrame, network: Sequence[str], links_per_task: in
     inside their network. The path joins the nodes of one cheapest chain with ``>``.
     """
     links = materialise(links)
-    sizes = links.groupBy(*network).agg(F.count("*").alias("_links"), F.count_distinct("source").alias("_sources"))
-    fits = F.col("_links") <= links_per_task
+    sizes = links.groupBy(*network).agg(
+        (F.count("*") <= links_per_task).alias("_fits"),
+        F.ceil(F.count("*") / _RELAXATIONS_PER_TASK * F.count_distinct("source")).alias("_shares"),
+    )
+    shares, oversized = sizes.selectExpr("sum(if(_fits, _shares, 0))", "count_if(NOT _fits)").first()
     sized = lookup(links, sizes, network, "inner")
-    found = _search_in_tasks(sized.where(fits), network).select(*links.columns, *_FOUND.names)
-    if sizes.where(~fits).isEmpty():
+    found = _search_in_tasks(sized.where("_fits"), network, shares or 1).select(*links.columns, *_FOUND.names)
+    if not oversized:
         return found
-    return found.unionByName(_search_by_joins(materialise(sized.where(~fits).select(*links.columns)), network))
+    return found.unionByName(_search_by_joins(materialise(sized.where("NOT _fits").select(*links.columns)), network))
 
 
-def _search_in_tasks(sized: DataFrame, network: Sequence[str]) -> DataFrame:
-    shares = F.ceil(F.col("_links") * F.col("_sources") / _RELAXATIONS_PER_TASK)
-    copied = sized.withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
-    assigned = copied.withColumn("_asked", F.pmod(F.xxhash64("source"), shares) == F.col("_share"))
-    schema = StructType([*assigned.schema, *_FOUND])
+def _search_in_tasks(sized: DataFrame, network: Sequence[str], shares: int) -> DataFrame:
+    copied = sized.withColumn("_share", F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)))
+    assigned = copied.withColumn("_asked", F.expr("pmod(xxhash64(source), _shares) = _share"))
     # The work per row is far above what adaptive execution assumes when it merges small partitions.
-    spread = assigned.repartition(shuffle_width(sized), *network, "_share")
-    return spread.groupBy(*network, "_share").applyInPandas(_answer_links, schema)
+    spread = assigned.repartition(min(shares, shuffle_width(sized)), *network, "_share")
+    return spread.groupBy(*network, "_share").applyInPandas(_answer_links, StructType([*assigned.schema, *_FOUND]))
 
 
 def _answer_links(links: pd.DataFrame) -> pd.DataFrame:
@@ -63,9 +64,9 @@ def _answer_links(links: pd.DataFrame) -> pd.DataFrame:
         distance, previous = _bellman_ford(block, source, target, cost, len(names))
         link = np.flatnonzero(np.isin(source, block))
         start, node = np.searchsorted(block, source[link]), target[link]
-        best_cost[link] = distance[start, node]
+        best_cost[link] = distance[node, start]
         while (unfinished := node != source[link]).any():
-            link, start, node = link[unfinished], start[unfinished], previous[start, node][unfinished]
+            link, start, node = link[unfinished], start[unfinished], previous[node, start][unfinished]
             best_path[link] = names[node] + ">" + best_path[link]
     return links.assign(best_cost=best_cost, best_path=best_path)[asked]
 
@@ -73,18 +74,21 @@ def _answer_links(links: pd.DataFrame) -> pd.DataFrame:
 def _bellman_ford(
     starts: np.ndarray, source: np.ndarray, target: np.ndarray, cost: np.ndarray, nodes: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For each start and node, the least cost of reaching the node and the node before it."""
-    distance = np.full((len(starts), nodes), np.inf)
-    distance[np.arange(len(starts)), starts] = 0
+    """For each node and start, the least cost of reaching the node and the node before it."""
+    distance = np.full((nodes, len(starts)), np.inf)
+    distance[starts, np.arange(len(starts))] = 0
     previous = np.zeros(distance.shape, dtype=int)
-    while True:
-        offers = distance[:, source] + cost
-        start, link = np.nonzero(offers < distance[:, target])
-        if not len(link):
-            return distance, previous
-        np.minimum.at(distance, (start, target[link]), offers[start, link])
-        won = offers[start, link] == distance[start, target[link]]
-        previous[start[won], target[link[won]]] = source[link[won]]
+    improved = starts
+    while len(improved):
+        may_help = distance.min(axis=1)[source] + cost < distance.max(axis=1)[target]
+        onward = np.flatnonzero(may_help & np.isin(source, improved))
+        offers = distance[source[onward]] + cost[onward, None]
+        row, start = np.nonzero(offers < distance[target[onward]])
+        offer, via, improved = offers[row, start], source[onward[row]], target[onward[row]]
+        np.minimum.at(distance.ravel(), improved * len(starts) + start, offer)
+        won = offer == distance[improved, start]
+        previous[improved[won], start[won]] = via[won]
+    return distance, previous
 
 
 def _search_by_joins(links: DataFrame, network: Sequence[str]) -> DataFrame:

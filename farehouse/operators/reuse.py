@@ -1,30 +1,17 @@
-"""Deciding when an intermediate result is worth writing down."""
+"""Deciding when an intermediate result is worth writing down, and doing so."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.sources.files import ScratchFolder
 
 _ROW_BY_ROW = {"Project", "Filter", "Union", "SubqueryAlias", "View"}
-
-
-def _steps(rows: DataFrame) -> Iterator[tuple[object, bool]]:
-    """Each step of the logical plan behind ``rows``, and whether it is an input."""
-    pending = [rows._jdf.queryExecution().analyzed()]
-    while pending:
-        step = pending.pop()
-        children = step.children()
-        inputs = [children.apply(index) for index in range(children.size())]
-        pending.extend(inputs)
-        yield step, not inputs
-
-
-def _is_scan(rows: DataFrame) -> bool:
-    return all(is_input or step.nodeName() in _ROW_BY_ROW for step, is_input in _steps(rows))
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -32,38 +19,31 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def input_size(rows: DataFrame) -> int:
+    """The bytes of the largest table behind ``rows``, from Spark's statistics and without a job."""
+    return max(step.stats().sizeInBytes() for step, is_input in _steps(rows) if is_input)
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether every table behind ``rows`` is within the broadcast limit.
 
     What Spark would copy to each executor cannot overload a task either, so operators skip their
-    precautions against skew for it. Uses Spark's size statistics and starts no job.
+    precautions against skew for it.
     """
-    limit = broadcast_limit(rows.sparkSession)
-    return all(step.stats().sizeInBytes() <= limit for step, is_input in _steps(rows) if is_input)
+    return input_size(rows) <= broadcast_limit(rows.sparkSession)
 
 
-def materialise(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared checkpoint folder and read them back.
+def materialise(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Write ``rows`` to the shared checkpoint folder and read them back, by default in the same session.
 
-    This cuts the lineage in a way that outlives any executor, and leaves later steps with true
-    size statistics and column pruning.
+    This cuts the lineage in a way that outlives any executor, and leaves later steps with true size
+    statistics and column pruning. The files last until the :func:`scratch_scope` or the application ends.
     """
-    return _write_down(rows, ScratchFolder(rows.sparkSession, "rows"), rows.sparkSession)
-
-
-@contextmanager
-def materialised(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
-    """Like :func:`materialise`, but only for the block, so that long-running jobs leave nothing behind."""
     folder = ScratchFolder(rows.sparkSession, "rows")
-    try:
-        yield _write_down(rows, folder, reader or rows.sparkSession)
-    finally:
-        folder.remove()
-
-
-def _write_down(rows: DataFrame, folder: ScratchFolder, reader: SparkSession) -> DataFrame:
+    if scope := _SCOPE.get():
+        scope.callback(folder.remove)
     rows.write.parquet(f"{folder.path}/data")
-    return reader.read.schema(rows.schema).parquet(f"{folder.path}/data")
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(f"{folder.path}/data")
 
 
 def reusable(rows: DataFrame) -> DataFrame:
@@ -71,4 +51,25 @@ def reusable(rows: DataFrame) -> DataFrame:
 
     Small inputs and plain scans already are; the result of a large shuffle is materialised.
     """
-    return rows if is_small(rows) or _is_scan(rows) else materialise(rows)
+    if is_small(rows) or all(is_input or step.nodeName() in _ROW_BY_ROW for step, is_input in _steps(rows)):
+        return rows
+    return materialise(rows)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what a block or a decorated function materialises, so that long-running jobs leave nothing behind."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
+
+
+def _steps(rows: DataFrame) -> Iterator[tuple[object, bool]]:
+    """Each step of the logical plan behind ``rows``, and whether it is an input."""
+    pending = [rows._jdf.queryExecution().analyzed()]
+    while pending:
+        step = pending.pop()
+        children = step.children()
+        inputs = [children.apply(index) for index in range(children.size())]
+        pending.extend(inputs)
+        yield step, not inputs

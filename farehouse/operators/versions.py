@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from farehouse.operators.reuse import reusable
 from farehouse.operators.sequences import along, sum_after
-from farehouse.operators.skew import hot_key_test
+from farehouse.operators.skew import hot_key_test, shuffle_width
 
 
 def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -31,26 +31,27 @@ def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
 def flag_newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """All rows with ``is_newest``, which is true for exactly one row per key, even among copies.
 
-    Ordinary keys take one shuffle. The rows of a hot key first compete within their input
-    partition, and only those winners meet in one task.
+    Ordinary keys take one shuffle. The rows of a hot key first compete in many separate heats, and
+    only the winners of those meet in one task. The input partition goes into the draw, so that even
+    exact copies are spread.
     """
 
-    def leads(*groups: Column | str) -> Column:
+    def leads(*groups: str) -> Column:
         newest_first = [F.desc_nulls_last(name) for name in order]
         return F.row_number().over(Window.partitionBy(*keys, *groups).orderBy(*newest_first)) == 1
 
+    def compete(entrants: DataFrame) -> DataFrame:
+        # A fixed width: similar rows compress so well that adaptive execution would merge the heats again.
+        return entrants.repartition(shuffle_width(rows), *keys, "_heat").withColumn("is_newest", leads("_heat"))
+
     rows = reusable(rows)
     is_hot = hot_key_test(rows, keys)
     if is_hot is None:
         return rows.withColumn("is_newest", leads())
-    in_final = F.col("_won_heat")
-    hot = (
-        rows.where(is_hot)
-        .withColumn("_heat", F.spark_partition_id())
-        .withColumn("_won_heat", leads("_heat"))
-        .withColumn("is_newest", in_final & leads(F.when(~in_final, F.col("_heat"))))
-        .drop("_heat", "_won_heat")
-    )
+    draw = F.pmod(F.xxhash64(F.spark_partition_id(), order[0]), F.lit(8 * shuffle_width(rows)))
+    heats = compete(rows.where(is_hot).withColumn("_heat", draw))
+    final = heats.withColumn("_heat", F.when(~F.col("is_newest"), F.col("_heat")))
+    hot = compete(final).withColumn("is_newest", F.col("is_newest") & F.isnull("_heat")).drop("_heat")
     return rows.where(~is_hot).withColumn("is_newest", leads()).unionByName(hot)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.operators.joins import lookup, needed_by, stacked, with_keys, without_keys
-from farehouse.operators.reuse import materialise, materialised
+from farehouse.operators.reuse import materialise, scratch_scope
 from farehouse.plans import mart
 from farehouse.plans.facts import BOOKINGS, REASON, SEARCHES, Fact, valid
 from farehouse.plans.staging import Staging
@@ -64,6 +64,7 @@ class LiveMart:
         concurrently(self.spark, writes)
         self.mart.replace(self._enriched(self.bookings.clean.read(), self.searches.clean.read()))
 
+    @scratch_scope()
     def apply(self, bookings: DataFrame, searches: DataFrame | None = None) -> None:
         """Take in further typed rows. The mart changes last and in one step.
 
@@ -75,9 +76,10 @@ class LiveMart:
         if searches is not None:
             requests = searches.select("request_id").dropna().distinct()
             affected = with_keys(self.bookings.clean.read(), requests).select(mart.KEY).union(affected)
-        with materialised(affected.distinct()) as keys, materialised(self.bookings.clean.read_keys(keys)) as current:
-            their_searches = self.searches.clean.read_keys(current.select("request_id").distinct())
-            self.mart.replace_keys(keys, self._enriched(current, their_searches))
+        keys = materialise(affected.distinct())
+        current = materialise(self.bookings.clean.read_keys(keys))
+        their_searches = self.searches.clean.read_keys(current.select("request_id").distinct())
+        self.mart.replace_keys(keys, self._enriched(current, their_searches))
 
     def _enriched(self, bookings: DataFrame, searches: DataFrame) -> DataFrame:
         return mart.enrich(bookings, searches, self.providers.read(), self.airports.read())

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from farehouse.operators.joins import needed_by
 from farehouse.operators.merge import MergeCounts, upsert
-from farehouse.operators.reuse import materialised
+from farehouse.operators.reuse import materialise, scratch_scope
 from farehouse.plans import mart
 from farehouse.plans.facts import FACTS, REJECT_REASON, REJECTED_AT, Fact, stamped
 from farehouse.plans.staging import RawReader, Staging
@@ -28,6 +28,7 @@ STAGING_TABLES = (
 )
 
 
+@scratch_scope()
 def build(run: Run, read_raw: RawReader, load_id: str, before_mart: Callable[[], None] | None = None) -> Summary:
     """Replace staging, replace or upsert the mart, and log the seven row counts.
 
@@ -45,8 +46,7 @@ def build(run: Run, read_raw: RawReader, load_id: str, before_mart: Callable[[],
     if run.mart_mode == "replace":
         table.replace(enriched, load_id)
     elif table.written_by() != load_id:
-        with materialised(enriched) as batch:
-            merge_into(table, batch, load_id)
+        merge_into(table, materialise(enriched), load_id)
     counts = row_counts(warehouse)
     return run.conclude(TRANSFORM, {"output_table_count": len(counts)}, output_tables=counts)
 

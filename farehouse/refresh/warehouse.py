@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.errors import MissingInput
+from farehouse.sources.buckets import Buckets
 from farehouse.sources.delivery import Delivery
 from farehouse.sources.run_log import REQUEST, RESTART, RunLog, read_log
 from farehouse.sources.tables import Periods, Table
@@ -20,11 +21,17 @@ MART_MODES = ("replace", "upsert")
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The layers under one root folder or URI. The mart is partitioned by ``mart_grain`` of booking time."""
+    """The layers under one root folder or URI.
+
+    The mart is partitioned by ``mart_grain`` of booking time. With ``search_buckets`` the clean searches
+    are stored in that many buckets by request id, so that neither the mart nor the quality gate nor any
+    report has to shuffle them on it again. Choose the number of shuffle partitions.
+    """
 
     spark: SparkSession
     root: str
     mart_grain: str = "month"
+    search_buckets: int | None = None
 
     def landing(self, run_id: str, dataset: str) -> Table:
         """The snapshot of a source that a run took in. This is the only layer with history."""
@@ -38,7 +45,9 @@ class Warehouse:
         """A staging table, or the mart."""
         if name == MART:
             return Table(self.spark, f"{self.root}/mart/{MART}", Periods("booking_created_at", self.mart_grain))
-        return Table(self.spark, f"{self.root}/staging/{name}")
+        is_bucketed = name == "search_clean" and self.search_buckets is not None
+        layout = Buckets("request_id", self.search_buckets) if is_bucketed else None
+        return Table(self.spark, f"{self.root}/staging/{name}", layout)
 
     def log(self, run_id: str) -> RunLog:
         """The reports of one run."""
@@ -72,7 +81,8 @@ class Run:
         if mart_mode not in MART_MODES:
             raise ValueError(f"mart_mode must be one of {MART_MODES}, not {mart_mode!r}")
         run = cls(warehouse, run_id, delivery, strict, mart_mode)
-        run.report(REQUEST, sources=delivery.paths, strict=strict, mart_mode=mart_mode, mart_grain=warehouse.mart_grain)
+        layout = {"mart_grain": warehouse.mart_grain, "search_buckets": warehouse.search_buckets}
+        run.report(REQUEST, sources=delivery.paths, strict=strict, mart_mode=mart_mode, layout=layout)
         return run
 
     @classmethod
@@ -84,7 +94,7 @@ class Run:
             raise MissingInput(f"no run {run_id} was begun under {root}")
         positions = log.positions()
         start = log.latest(RESTART) if positions.get(RESTART, 0) > positions[REQUEST] else request
-        warehouse = Warehouse(spark, root, request["mart_grain"])
+        warehouse = Warehouse(spark, root, **request["layout"])
         delivery = Delivery(spark, request["sources"])
         return cls(warehouse, run_id, delivery, request["strict"], request["mart_mode"], start["attempt"])
 

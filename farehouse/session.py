@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -37,6 +38,15 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def with_shuffle_width(spark: SparkSession, partitions: int) -> SparkSession:
+    """A session with the settings of ``spark`` but another number of shuffle partitions."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    return session
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that small ones do not idle the cluster.
 
@@ -44,7 +54,7 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     """
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:
-        started = [pool.submit(inherit(action)) for action in actions]
+        started = [pool.submit(copy_context().run, inherit(action)) for action in actions]
     return [action.result() for action in started]
 
 

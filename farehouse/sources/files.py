@@ -22,6 +22,11 @@ class Files:
         location = self._path_class(path)
         return location.getFileSystem(self._configuration), location
 
+    def uri(self, path: str) -> str:
+        """``path`` in full, with its file system."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
     def exists(self, path: str) -> bool:
         """Whether a file or folder is at ``path``."""
         system, location = self._locate(path)

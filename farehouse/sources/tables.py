@@ -15,10 +15,11 @@ may remove. A table has one writer at a time.
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import uuid
 from collections.abc import Collection, Iterator
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from farehouse.errors import FarehouseError, MissingInput
 from farehouse.operators.joins import with_keys, without_keys
 from farehouse.operators.reuse import is_small
 from farehouse.session import configure, summary_frame
+from farehouse.sources.buckets import Buckets
 from farehouse.sources.files import Files
 
 _PERIOD = "in_period"
@@ -74,19 +76,21 @@ class _Version:
     periods: dict | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
     written_by: str | None = None
+    buckets: dict | None = None
 
 
 class Table:
-    """A stored table at ``path``, optionally partitioned by ``periods``.
+    """A stored table at ``path``: plain, in :class:`Periods` if it is updated, or in buckets if it is joined.
 
     Each write can carry a ``written_by`` mark, such as a run id or a batch number, by which a
     restarted job recognises work that it has already published.
     """
 
-    def __init__(self, spark: SparkSession, path: str, periods: Periods | None = None):
+    def __init__(self, spark: SparkSession, path: str, layout: Periods | Buckets | None = None):
         self.spark = configure(spark)
         self.path = path
-        self.periods = periods
+        self.periods = layout if isinstance(layout, Periods) else None
+        self.buckets = layout if isinstance(layout, Buckets) else None
         self._files = Files(spark)
         self._seen = _Version()
 
@@ -104,7 +108,11 @@ class Table:
         schema = StructType.fromJson(version.schema)
         wanted = version.folders if periods is None else version.folders.keys() & periods
         folders = [f"{self.path}/{folder}" for period in sorted(wanted) for folder in version.folders[period]]
-        return self.spark.read.schema(schema).parquet(*folders) if folders else summary_frame(self.spark, [], schema)
+        if not folders:
+            return summary_frame(self.spark, [], schema)
+        if version.buckets:
+            return Buckets(**version.buckets).read(self.spark, schema, *folders)
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def periods_holding(self, keys: DataFrame) -> set[str]:
         """Periods outside which no row equals one of ``keys``, from a scan of the key and time columns."""
@@ -120,14 +128,14 @@ class Table:
     def create_if_absent(self, schema: StructType) -> None:
         """Create the table without rows; an existing one is left as it is."""
         if not self.exists():
-            self._publish(_Version(schema=schema.toNullable().jsonValue(), periods=self._layout()))
+            self._publish(_Version(schema=schema.toNullable().jsonValue(), periods=_stored(self.periods)))
 
     def replace(self, rows: DataFrame | Draft, written_by: str | None = None) -> None:
         """Replace schema and rows, creating the table if needed. ``rows`` may read this table."""
         number = self._current().number
         draft = rows if isinstance(rows, Draft) else self._write(self.clustered(rows))
         schema = draft.schema.toNullable().jsonValue()
-        self._publish(_Version(number, schema, self._layout(), draft.folders, written_by))
+        self._publish(_Version(number, schema, _stored(self.periods), draft.folders, written_by, _stored(self.buckets)))
 
     def append(self, rows: DataFrame | Draft, written_by: str) -> None:
         """Add ``rows``, unless the latest write has the same mark and so has added them already."""
@@ -138,15 +146,15 @@ class Table:
         """Drop the stored rows of ``periods`` and add ``rows``, which have the table's columns and types."""
         self.create_if_absent(rows.schema)
         version = self._existing()
-        if version.periods != self._layout():
-            raise FarehouseError(f"{self.path} is partitioned by {version.periods}, not by {self._layout()}")
+        if version.periods != _stored(self.periods):
+            raise FarehouseError(f"{self.path} is partitioned by {version.periods}, not by {_stored(self.periods)}")
         if differing := _columns(StructType.fromJson(version.schema)) ^ _columns(rows.schema):
             raise FarehouseError(f"{self.path} and the rows to add differ in: " + ", ".join(sorted(differing)))
         draft = rows if isinstance(rows, Draft) else self._write(rows)
         folders = {period: names for period, names in version.folders.items() if period not in periods}
         for period, names in draft.folders.items():
             folders[period] = folders.get(period, []) + names
-        self._publish(replace(version, folders=folders, written_by=written_by))
+        self._publish(dataclasses.replace(version, folders=folders, written_by=written_by, buckets=None))
 
     def replace_keys(
         self, keys: DataFrame, rows: DataFrame, written_by: str | None = None, within: Collection[str] | None = None
@@ -189,9 +197,6 @@ class Table:
 
         return list(unused_in(self.path))
 
-    def _layout(self) -> dict | None:
-        return self.periods and asdict(self.periods)
-
     def _version_file(self, number: int) -> str:
         return f"{self.path}/_versions/{number:010d}.json"
 
@@ -220,7 +225,11 @@ class Table:
         folder = f"data-{uuid.uuid4().hex}"
         if self.periods is not None:
             rows, split_by = rows.withColumn(_PERIOD, self.periods.label()), (*split_by, _PERIOD)
-        rows.write.partitionBy(*split_by).parquet(f"{self.path}/{folder}")
+        writer, path = rows.write.partitionBy(*split_by), f"{self.path}/{folder}"
+        if self.buckets is None:
+            writer.parquet(path)
+        else:
+            self.buckets.write(rows.sparkSession, writer, path)
         return folder
 
     def _draft(self, schema: StructType, folder: str) -> Draft:
@@ -230,7 +239,7 @@ class Table:
         return Draft(schema, {name.partition("=")[2]: [f"{folder}/{name}"] for name in names})
 
     def _publish(self, after: _Version) -> None:
-        version = replace(after, number=after.number + 1)
+        version = dataclasses.replace(after, number=after.number + 1)
         self._files.publish_text(self._version_file(version.number), json.dumps(asdict(version)))
         self._seen = version
 
@@ -249,5 +258,9 @@ def write_split(rows: DataFrame, kept: Table, set_aside: Table, reason: str, *de
     return kept._draft(rows.drop(reason, *details).schema, f"{folder}/kept=true"), set_aside._draft(rows.schema, folder)
 
 
+def _stored(layout: Periods | Buckets | None) -> dict | None:
+    return layout and asdict(layout)
+
+
 def _columns(schema: StructType) -> set[str]:
     return {column.simpleString() for column in schema}

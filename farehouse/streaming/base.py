@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from farehouse.operators.reuse import materialised
-from farehouse.session import configure
+from farehouse.operators.reuse import materialise, scratch_scope
+from farehouse.session import configure, with_shuffle_width
 from farehouse.sources.tables import Periods, Table
 
 
@@ -23,7 +22,7 @@ class Inbox:
 
     def stream(self, spark: SparkSession, schema: str) -> DataFrame:
         """The arriving rows, read with a declared schema."""
-        reader = configure(spark).readStream.schema(schema)
+        reader = spark.readStream.schema(schema)
         if self.files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.path)
@@ -36,6 +35,8 @@ class StreamJob(ABC):
     way that doing so twice, or after half of it, gives the same tables as doing it once.
     """
 
+    # The declared schema of the files in each inbox.
+    schemas: tuple[str, ...]
     output_mode = "append"
     # Unless this is set, a batch is written down first, so that it is computed only once.
     reads_batch_once = False
@@ -46,8 +47,8 @@ class StreamJob(ABC):
         self.grain = grain
 
     @abstractmethod
-    def stream(self, *inboxes: Inbox) -> DataFrame:
-        """The streaming plan over the job's inboxes."""
+    def stream(self, *arrivals: DataFrame) -> DataFrame:
+        """The streaming plan over the raw rows of each inbox."""
 
     @abstractmethod
     def absorb(self, batch: DataFrame, mark: str) -> None:
@@ -57,23 +58,28 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the stored tables say now."""
 
-    def start(self, *inboxes: Inbox, every: str | None = None) -> StreamingQuery:
-        """Start or resume. Looks for files ``every`` so often, such as "1 minute", or else stops once caught up."""
-
-        def on_batch(batch: DataFrame, number: int) -> None:
-            # Read back in the job's own session: that of a stateful stream has adaptive execution off.
-            with nullcontext(batch) if self.reads_batch_once else materialised(batch, reader=self.spark) as rows:
-                self.absorb(rows, f"batch-{number}")
+    def start(self, *inboxes: Inbox, every: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+        """Start or resume. Looks for files ``every`` so often, such as "1 minute", or else stops once caught up.
 
+        Every batch commits each partition of Spark's state store, so there is one per core unless
+        ``state_partitions`` says otherwise. The first start fixes their number.
+        """
+        session = with_shuffle_width(self.spark, state_partitions or self.spark.sparkContext.defaultParallelism)
+        arrivals = [inbox.stream(session, schema) for inbox, schema in zip(inboxes, self.schemas, strict=True)]
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         return (
-            self.stream(*inboxes)
+            self.stream(*arrivals)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.root}/checkpoint")
-            .foreachBatch(on_batch)
+            .foreachBatch(self._on_batch)
             .trigger(**trigger)
             .start()
         )
 
+    @scratch_scope()
+    def _on_batch(self, batch: DataFrame, number: int) -> None:
+        # Read back in the job's own session: that of a stateful stream has adaptive execution off.
+        self.absorb(batch if self.reads_batch_once else materialise(batch, reader=self.spark), f"batch-{number}")
+
     def _table(self, name: str, time_column: str) -> Table:
         return Table(self.spark, f"{self.root}/{name}", Periods(time_column, self.grain))

@@ -10,19 +10,21 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.temporal import shifted
 from farehouse.operators.joins import lookup, stacked, with_keys
-from farehouse.operators.reuse import materialised
+from farehouse.operators.reuse import materialise
 from farehouse.plans.facts import BOOKINGS, REASON, SEARCHES, valid
 from farehouse.plans.staging import Staging
 from farehouse.refresh.incremental import LiveMart
 from farehouse.session import concurrently, summary_frame
 from farehouse.sources.delivery import BOOKING_SCHEMA, SEARCH_SCHEMA
 from farehouse.sources.tables import Table
-from farehouse.streaming.base import Inbox, StreamJob
+from farehouse.streaming.base import StreamJob
 
 
 class BookingMart(StreamJob):
     """Keeps the mart equal to a rebuild from all booking versions so far. Call :meth:`prepare` once first."""
 
+    schemas = (BOOKING_SCHEMA,)
+
     @cached_property
     def live(self) -> LiveMart:
         """Staging and mart."""
@@ -39,8 +41,8 @@ class BookingMart(StreamJob):
         raw = {"search": searches, "provider": providers, "airport_reference": airports, "booking": no_bookings}
         self.live.load(Staging.from_raw(raw.get))
 
-    def stream(self, bookings: Inbox) -> DataFrame:
-        return BOOKINGS.typed(bookings.stream(self.spark, BOOKING_SCHEMA))
+    def stream(self, bookings: DataFrame) -> DataFrame:
+        return BOOKINGS.typed(bookings)
 
     def absorb(self, batch: DataFrame, mark: str) -> None:
         invalid = batch.where(F.col(REASON).isNotNull())
@@ -57,6 +59,7 @@ class Conversions(StreamJob):
     match. The rows are stored by period instead, and a batch reads those within reach of it.
     """
 
+    schemas = (SEARCH_SCHEMA, BOOKING_SCHEMA)
     reach = timedelta(hours=24)
 
     @cached_property
@@ -69,10 +72,10 @@ class Conversions(StreamJob):
         """One row per booking, request and their two times."""
         return self._table("conversions", "booked_at")
 
-    def stream(self, searches: Inbox, bookings: Inbox) -> DataFrame:
+    def stream(self, searches: DataFrame, bookings: DataFrame) -> DataFrame:
         event = ["request_id", "created_at"]
-        searched = valid(SEARCHES.typed(searches.stream(self.spark, SEARCH_SCHEMA))).select(*event)
-        booked = valid(BOOKINGS.typed(bookings.stream(self.spark, BOOKING_SCHEMA))).select(*event, "booking_id")
+        searched = valid(SEARCHES.typed(searches)).select(*event)
+        booked = valid(BOOKINGS.typed(bookings)).select(*event, "booking_id")
         return stacked([searched.dropna(), booked.dropna()])
 
     def absorb(self, batch: DataFrame, mark: str) -> None:
@@ -82,10 +85,10 @@ class Conversions(StreamJob):
         )
         known = with_keys(self.events.read(nearby), batch.select("request_id").distinct())
         sightings = known.withColumn("is_new", F.lit(False)).unionByName(batch.withColumn("is_new", F.lit(True)))
-        with materialised(sightings.groupBy(*batch.columns).agg(F.bool_and("is_new").alias("is_new"))) as events:
-            # Matches go first: once the events are stored, a repeat of the batch finds nothing new.
-            self.matches.append(self._new_matches(events), mark)
-            self.events.append(events.where("is_new").drop("is_new"), mark)
+        events = materialise(sightings.groupBy(*batch.columns).agg(F.bool_and("is_new").alias("is_new")))
+        # Matches go first: once the events are stored, a repeat of the batch finds nothing new.
+        self.matches.append(self._new_matches(events), mark)
+        self.events.append(events.where("is_new").drop("is_new"), mark)
 
     def result(self) -> DataFrame:
         return self.matches.read()

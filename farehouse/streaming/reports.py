@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from farehouse.audit import evidence
 from farehouse.sources import run_log
 from farehouse.sources.tables import Table
-from farehouse.streaming.base import Inbox, StreamJob
+from farehouse.streaming.base import StreamJob
 
 
 class RunAudit(StreamJob):
@@ -19,6 +19,7 @@ class RunAudit(StreamJob):
     reports, and a batch emits the verdicts of the runs it touched.
     """
 
+    schemas = (run_log.SCHEMA,)
     output_mode = "update"
 
     @cached_property
@@ -26,8 +27,8 @@ class RunAudit(StreamJob):
         """One row per run."""
         return self._table("run_verdicts", "started_at")
 
-    def stream(self, reports: Inbox) -> DataFrame:
-        return evidence.verdicts(reports.stream(self.spark, run_log.SCHEMA))
+    def stream(self, reports: DataFrame) -> DataFrame:
+        return evidence.verdicts(reports)
 
     def absorb(self, batch: DataFrame, mark: str) -> None:
         self.verdicts.replace_keys(batch.select("run_key"), batch)

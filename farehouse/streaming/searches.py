@@ -12,18 +12,20 @@ from farehouse.analytics.selections import FARE_GROUP, by_users
 from farehouse.functions.numeric import is_price
 from farehouse.functions.temporal import shifted
 from farehouse.operators.joins import stacked, with_keys
-from farehouse.operators.reuse import is_small, materialised
+from farehouse.operators.reuse import is_small, materialise
 from farehouse.operators.versions import newest
 from farehouse.plans.facts import REASON, SEARCHES, valid
 from farehouse.refresh.incremental import NewestVersions
 from farehouse.sources.delivery import SEARCH_SCHEMA
 from farehouse.sources.tables import Table, write_split
-from farehouse.streaming.base import Inbox, StreamJob
+from farehouse.streaming.base import StreamJob
 
 
 class _SearchJob(StreamJob):
-    def stream(self, searches: Inbox) -> DataFrame:
-        return SEARCHES.typed(searches.stream(self.spark, SEARCH_SCHEMA))
+    schemas = (SEARCH_SCHEMA,)
+
+    def stream(self, searches: DataFrame) -> DataFrame:
+        return SEARCHES.typed(searches)
 
 
 class SearchQuarantine(_SearchJob):
@@ -81,7 +83,7 @@ class QualityMonitor(_SearchJob):
         """One row per period and channel."""
         return self._table("search_quality", "period_start")
 
-    def stream(self, searches: Inbox) -> DataFrame:
+    def stream(self, searches: DataFrame) -> DataFrame:
         periods = super().stream(searches).groupBy(F.window("created_at", "24 hours", "6 hours"), "environment")
         counted = periods.agg(F.count("*").alias("row_count"), F.count(REASON).alias("invalid_rows"))
         rows, invalid = F.col("row_count"), F.col("invalid_rows")
@@ -114,7 +116,7 @@ class RouteDemand(_SearchJob):
         """One row per hour, route, direction and currency."""
         return self._table("route_demand", "hour_start")
 
-    def stream(self, searches: Inbox) -> DataFrame:
+    def stream(self, searches: DataFrame) -> DataFrame:
         counted = valid(super().stream(searches)).where("request_id IS NOT NULL AND created_at IS NOT NULL")
         price = F.when(is_price("cheapest_price"), F.col("cheapest_price"))
         return counted.select(
@@ -148,7 +150,7 @@ class UserVisits(_SearchJob):
         """One row per visit."""
         return self._table("user_visits", "started_at")
 
-    def stream(self, searches: Inbox) -> DataFrame:
+    def stream(self, searches: DataFrame) -> DataFrame:
         return by_users(valid(super().stream(searches))).select("user_id", "created_at", "request_id")
 
     def absorb(self, batch: DataFrame, mark: str) -> None:
@@ -156,10 +158,10 @@ class UserVisits(_SearchJob):
         if not self.visits.exists():
             self.visits.replace(visits(batch), mark)
         elif self.visits.written_by() != mark:
-            with materialised(self._visits_near(batch)) as reached:
-                periods = self.activity.periods.between(reached, F.col("started_at"), F.col("ended_at"))
-                regrouped = _regrouped(batch, reached, self.activity.read(periods))
-                self.visits.replace_keys(reached.select("user_id", "started_at"), regrouped, mark, within=periods)
+            reached = materialise(self._visits_near(batch))
+            periods = self.activity.periods.between(reached, F.col("started_at"), F.col("ended_at"))
+            regrouped = _regrouped(batch, reached, self.activity.read(periods))
+            self.visits.replace_keys(reached.select("user_id", "started_at"), regrouped, mark, within=periods)
         self.activity.append(batch, mark)
 
     def result(self) -> DataFrame:

@@ -8,11 +8,15 @@ import pytest
 
 from farehouse.analytics import conversion
 from farehouse.analytics import queries as analytics
+from farehouse.analytics.selections import with_bookings
 from farehouse.audit import queries as audit
 from farehouse.operators.reuse import materialise
 from farehouse.plans import queries as plans
 from farehouse.quality import queries as quality
-from tests.support import data_folder
+from farehouse.refresh import layers
+from farehouse.refresh.warehouse import Run, Warehouse
+from farehouse.sources.delivery import Delivery
+from tests.support import assert_same, data_folder, expected
 
 
 @pytest.fixture
@@ -46,6 +50,17 @@ def test_nothing_is_broadcast_where_nothing_is_small_enough(spark, settings, pla
     assert "Broadcast" not in plan_of(plans.booking_enriched(spark, data_folder("sf0.001")))
 
 
+def test_bucketed_searches_are_joined_without_a_shuffle(spark, tmp_path, unruly_folder, at_scale, plan_of):
+    warehouse = Warehouse(spark, str(tmp_path / "a warehouse"), search_buckets=8)
+    run = Run.begin(warehouse, "run-1", Delivery.first(spark, unruly_folder))
+    layers.build(run, run.delivery.read, load_id="load-1")
+    searches = Warehouse(spark, warehouse.root).table("search_clean").read()
+    assert shuffle_keys(plan_of(with_bookings(searches, warehouse.table("booking_clean").read()))) == ["request_id"]
+    for name in ("search_clean", "search_reject", "booking_enriched"):
+        assert_same(warehouse.table(name).read().drop("rejected_at_utc"), expected(unruly_folder, name))
+    assert spark.catalog.listTables() == []
+
+
 def test_an_audit_of_all_runs_is_one_shuffle(spark, plan_of):
     assert shuffle_keys(plan_of(audit.audit_summary(spark, data_folder("sf0.001")))) == ["run_key"]
 

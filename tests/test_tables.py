@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from farehouse.errors import FarehouseError, MissingInput, WriteConflict
-from farehouse.operators.reuse import materialised
+from farehouse.operators.reuse import materialise, scratch_scope
+from farehouse.session import concurrently
 from farehouse.sources.files import Files, scratch_folder
 from farehouse.sources.tables import Periods, Table
 from tests.rows import DAY, at
@@ -90,7 +91,8 @@ def test_a_published_file_is_never_replaced(spark, tmp_path):
 
 def test_scratch_rows_lie_in_the_checkpoint_folder_and_go_with_their_block(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    with materialised(spark.range(3)) as rows:
+    with scratch_scope():
+        (rows,) = concurrently(spark, [lambda: materialise(spark.range(3))])
         file = Path(urlparse(rows.inputFiles()[0]).path)
         assert file.is_relative_to(urlparse(shared).path) and file.exists()
     assert not file.exists()
