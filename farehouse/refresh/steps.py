@@ -24,7 +24,7 @@ from farehouse.session import concurrently
 from farehouse.sources.delivery import DATASETS, Dataset, leaves
 from farehouse.sources.files import Files
 from farehouse.sources.run_log import LOAD, MANIFEST, PROFILE, QUALITY, RAW_MANIFEST, TRANSFORM
-from farehouse.sources.tables import Table
+from farehouse.sources.tables import Table, file_per_core
 
 
 def profile(run: Run) -> Summary:
@@ -39,8 +39,8 @@ def land(run: Run) -> Summary:
     run.delivery.require_complete()
 
     def snapshot(dataset: Dataset) -> dict[str, Any]:
-        table = run.warehouse.landing(run.run_id, dataset.name)
-        table.replace(run.delivery.read(dataset.name))
+        rows, table = run.delivery.read(dataset.name), run.warehouse.landing(run.run_id, dataset.name)
+        table.replace(table.draft(rows, file_per_core(run.spark, rows.count())))
         size = Files(run.spark).size(run.delivery.paths[dataset.name])
         return {**_describe(run, dataset, table.read()), "landing_path": table.path, "file_size_bytes": size}
 

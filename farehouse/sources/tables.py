@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import dataclasses
 import json
+import math
 import uuid
 from collections.abc import Collection, Iterator
 from dataclasses import asdict, dataclass, field
@@ -32,6 +33,7 @@ from farehouse.session import configure, summary_frame
 from farehouse.sources.buckets import Buckets
 from farehouse.sources.files import Files
 
+_MIN_ROWS_PER_FILE = 15_000
 _PERIOD = "in_period"
 _PERIOD_FORMATS = {"hour": "yyyy-MM-dd-HH", "day": "yyyy-MM-dd", "month": "yyyy-MM"}
 
@@ -130,10 +132,14 @@ class Table:
         if not self.exists():
             self._publish(_Version(schema=schema.toNullable().jsonValue(), periods=_stored(self.periods)))
 
+    def draft(self, rows: DataFrame, rows_per_file: int = 0) -> Draft:
+        """Write ``rows`` as they are partitioned, optionally in files of a bounded length, without publishing them."""
+        return self._draft_in(rows.schema, self._write(rows, rows_per_file=rows_per_file))
+
     def replace(self, rows: DataFrame | Draft, written_by: str | None = None) -> None:
         """Replace schema and rows, creating the table if needed. ``rows`` may read this table."""
         number = self._current().number
-        draft = rows if isinstance(rows, Draft) else self._write(self.clustered(rows))
+        draft = rows if isinstance(rows, Draft) else self.draft(self.clustered(rows))
         schema = draft.schema.toNullable().jsonValue()
         self._publish(_Version(number, schema, _stored(self.periods), draft.folders, written_by, _stored(self.buckets)))
 
@@ -150,7 +156,7 @@ class Table:
             raise FarehouseError(f"{self.path} is partitioned by {version.periods}, not by {_stored(self.periods)}")
         if differing := _columns(StructType.fromJson(version.schema)) ^ _columns(rows.schema):
             raise FarehouseError(f"{self.path} and the rows to add differ in: " + ", ".join(sorted(differing)))
-        draft = rows if isinstance(rows, Draft) else self._write(rows)
+        draft = rows if isinstance(rows, Draft) else self.draft(rows)
         folders = {period: names for period, names in version.folders.items() if period not in periods}
         for period, names in draft.folders.items():
             folders[period] = folders.get(period, []) + names
@@ -218,21 +224,20 @@ class Table:
             raise MissingInput(f"there is no table at {self.path}")
         return version
 
-    def _write(self, rows: DataFrame) -> Draft:
-        return self._draft(rows.schema, self._write_folder(rows))
-
-    def _write_folder(self, rows: DataFrame, *split_by: str) -> str:
+    def _write(self, rows: DataFrame, *split_by: str, rows_per_file: int = 0) -> str:
         folder = f"data-{uuid.uuid4().hex}"
         if self.periods is not None:
             rows, split_by = rows.withColumn(_PERIOD, self.periods.label()), (*split_by, _PERIOD)
         writer, path = rows.write.partitionBy(*split_by), f"{self.path}/{folder}"
+        if rows_per_file:
+            writer = writer.option("maxRecordsPerFile", rows_per_file)
         if self.buckets is None:
             writer.parquet(path)
         else:
             self.buckets.write(rows.sparkSession, writer, path)
         return folder
 
-    def _draft(self, schema: StructType, folder: str) -> Draft:
+    def _draft_in(self, schema: StructType, folder: str) -> Draft:
         if self.periods is None:
             return Draft(schema, {"all": [folder]} if self._files.exists(f"{self.path}/{folder}") else {})
         names = self._files.names(f"{self.path}/{folder}")
@@ -250,12 +255,19 @@ def write_split(rows: DataFrame, kept: Table, set_aside: Table, reason: str, *de
     Rows with a ``reason`` are for ``set_aside``. The others are for ``kept``, whose schema omits
     that column and the ``details``. Returns the draft for each table to publish.
     """
-    folder = kept._write_folder(rows.withColumn("kept", F.isnull(reason)), "kept")
+    folder = kept._write(rows.withColumn("kept", F.isnull(reason)), "kept")
     files = Files(kept.spark)
     if files.exists(f"{kept.path}/{folder}/kept=false"):
         files.make_folder(set_aside.path)
         files.move(f"{kept.path}/{folder}/kept=false", f"{set_aside.path}/{folder}")
-    return kept._draft(rows.drop(reason, *details).schema, f"{folder}/kept=true"), set_aside._draft(rows.schema, folder)
+    return kept._draft_in(
+        rows.drop(reason, *details).schema, f"{folder}/kept=true"
+    ), set_aside._draft_in(rows.schema, folder)
+
+
+def file_per_core(spark: SparkSession, row_count: int) -> int:
+    """The rows per file at which every core gets a file to read. Spark cannot split a Parquet row group."""
+    return max(math.ceil(row_count / spark.sparkContext.defaultParallelism), _MIN_ROWS_PER_FILE)
 
 
 def _stored(layout: Periods | Buckets | None) -> dict | None:

@@ -10,11 +10,9 @@ from pyspark.sql import DataFrame
 from farehouse.errors import FarehouseError
 from farehouse.session import concurrently
 from farehouse.sources.files import Files
+from farehouse.sources.tables import file_per_core
 from farehouse.streaming.base import Inbox, StreamJob
 
-# A batch is cut into a file per core, but not into files smaller than this.
-MIN_ROWS_PER_FILE = 15_000
-
 
 def replay(job: StreamJob, *tables: DataFrame, batches: int = 3) -> DataFrame:
     """Deliver all rows of ``tables``, one table per inbox of a new job, and return the job's result.
@@ -30,8 +28,8 @@ def replay(job: StreamJob, *tables: DataFrame, batches: int = 3) -> DataFrame:
 
     def queue(rows: DataFrame, inbox: Inbox) -> list[str]:
         per_batch = math.ceil(rows.count() / batches)
-        per_core = max(per_batch // job.spark.sparkContext.defaultParallelism, MIN_ROWS_PER_FILE)
-        rows.write.option("maxRecordsPerFile", min(per_batch, per_core)).parquet(f"{inbox.path}-queue")
+        per_file = min(per_batch, file_per_core(job.spark, per_batch))
+        rows.write.option("maxRecordsPerFile", per_file).parquet(f"{inbox.path}-queue")
         files.make_folder(inbox.path)
         return files.names(f"{inbox.path}-queue")
 
