@@ -14,7 +14,7 @@ def exact_quantiles(
     rows: DataFrame,
     keys: Sequence[str],
     value: str,
-    percents: Mapping[str, int],
+    percents: Mapping[str, float],
     totals: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Per key and percent, the smallest ``value`` that at least that percent do not exceed.

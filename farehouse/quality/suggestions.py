@@ -6,23 +6,24 @@ approves can go straight into a fact's rules or the quality gate.
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
-from itertools import combinations, permutations
+from itertools import chain, combinations, permutations
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.operators.reuse import materialise
+from farehouse.operators.quantiles import exact_quantiles
+from farehouse.operators.reuse import materialise, scratch_scope
 from farehouse.session import concurrently
 
 # A rule is suggested if at least this share of the rows it applies to keep it.
 MIN_SUPPORT = 0.98
-# A value or format is usual from this share on, which also bounds how many there can be.
+# A value or format is usual above this share, which also bounds how many there can be.
+# A range leaves out this share at either end.
 USUAL_SHARE = 0.0005
 # Fewer rows than this show nothing, and a longer list of values than this is no rule.
 MIN_ROWS = 100
@@ -36,23 +37,30 @@ class Suggestion(NamedTuple):
     column_name: str
     condition: str
     observed: str
-    support: float
+    support: float | None = None
 
 
+@scratch_scope()
 def suggest_rules(rows: DataFrame) -> list[Suggestion]:
     """Value sets, formats, ranges, time order and dependencies that typed rows nearly always keep."""
     rows = materialise(rows)
-    total = rows.count()
+    discrete = _columns_of(rows, "string", "bigint")
+    total, *distinct = rows.agg(F.count("*"), *map(F.approx_count_distinct, discrete)).first()
     if total < MIN_ROWS:
         return []
-    types = dict(rows.dtypes)
-    as_text = {name: f"string({name})" for name, kind in types.items() if kind in ("string", "bigint")}
-    value_sets = list(_memberships("value_set", rows, total, as_text))
+    # Ids have far too many values for a list to cover them, and are spared the shuffle that would show it.
+    most = 2 * (MAX_VALUES + (1 - MIN_SUPPORT) * total)
+    as_text = {name: f"string({name})" for name, count in zip(discrete, distinct) if count <= most}
+    value_sets = _memberships("value_set", rows, total, as_text)
     listed = [rule.column_name for rule in value_sets]
-    shapes = {name: _shape(name) for name, kind in types.items() if kind == "string" and name not in listed}
-    numbers = [name for name, kind in types.items() if kind in ("bigint", "double") and name not in listed]
-    others = [_memberships("format", rows, total, shapes), _bounds(rows, numbers), _dependencies(rows, total, listed)]
-    return sum(concurrently(rows.sparkSession, [partial(list, rules) for rules in others]), value_sets)
+    unlisted = rows.drop(*listed)
+    shapes = {name: _shape(name) for name in _columns_of(unlisted, "string")}
+    searches = [
+        partial(_memberships, "format", rows, total, shapes),
+        lambda: _supported(rows, [*_ranges(unlisted), *_time_orders(rows)]),
+        partial(_dependencies, rows, total, listed),
+    ]
+    return list(chain(value_sets, *concurrently(rows.sparkSession, searches)))
 
 
 def violations(rows: DataFrame, key: str, rules: Sequence[Suggestion]) -> DataFrame:
@@ -65,27 +73,81 @@ def scorecard(rows: DataFrame, rules: Sequence[Suggestion]) -> DataFrame:
     """One row per rule, broken or not, with the number of rows that it applies to and that break it."""
     counts = [f"{_described(rule)}, count({rule.condition}), count_if(NOT ({rule.condition}))" for rule in rules]
     lines = _structs([f"struct({line})" for line in counts], "checked_rows BIGINT, broken_rows BIGINT")
-    return rows.agg(F.count("*"), lines.alias("lines")).select(F.inline("lines"))
+    return rows.agg(lines.alias("lines")).select(F.inline("lines"))
 
 
-def _described(rule: Suggestion) -> str:
-    return f"'{rule.kind}', '{rule.column_name}', {_quoted(rule.condition)}, {rule.support!r}d"
+def _memberships(kind: str, rows: DataFrame, total: int, expressions: dict[str, str]) -> list[Suggestion]:
+    """For each column whose expression nearly always has one of a few values, the rule that it does."""
+    rules = []
+    for (name, expression), usual in zip(expressions.items(), _usual_values(rows, total, list(expressions.values()))):
+        filled = total - usual.pop(None, 0)
+        if filled >= MIN_ROWS and len(usual) <= MAX_VALUES and usual.total() >= MIN_SUPPORT * filled:
+            allowed = ", ".join(map(_quoted, sorted(usual)))
+            rules.append(Suggestion(kind, name, f"{expression} IN ({allowed})", name, usual.total() / filled))
+    return rules
 
 
-def _structs(expressions: Sequence[str], further_fields: str) -> Column:
-    """An array of those SQL structs that are not null; each starts with the description of a rule."""
-    fields = f"kind STRING, column_name STRING, rule STRING, support DOUBLE, {further_fields}"
-    return F.array_compact(F.array(*[F.expr(text).cast(f"struct<{fields}>") for text in expressions or ["NULL"]]))
+def _ranges(rows: DataFrame) -> list[Suggestion]:
+    """Bounds for each number and for the days between any two times, from their whole parts and one to spare."""
+    measures = [(name, name) for name in _columns_of(rows, "bigint", "double")]
+    measures += [(a, f"datediff({a}, {b})") for a, b in combinations(_columns_of(rows, "date", "timestamp"), 2)]
+    if not measures:
+        return []
+    whole_parts = F.array(*[F.expr(measure).try_cast("bigint") for _, measure in measures])
+    values = rows.select(F.posexplode(whole_parts).alias("position", "value")).dropna()
+    tails = {"low": 100 * USUAL_SHARE, "high": 100 * (1 - USUAL_SHARE)}
+    rules = []
+    for position, low, high in sorted(exact_quantiles(values, ["position"], "value", tails).collect()):
+        name, measure = measures[position]
+        rules.append(Suggestion("range", name, f"{measure} BETWEEN {low - 1} AND {high + 1}", measure))
+    return rules
+
+
+def _time_orders(rows: DataFrame) -> list[Suggestion]:
+    """That one time is never before another, for both orders of any two. Against a date only the day counts."""
+    kinds = dict(rows.dtypes)
 
+    def not_before(a: str, b: str) -> Suggestion:
+        condition = f"{a} >= {b}" if kinds[a] == kinds[b] else f"date({a}) >= date({b})"
+        return Suggestion("order", a, condition, f"concat_ws(' < ', {a}, {b})")
 
-def _quoted(text: str) -> str:
-    """``text`` as a SQL literal, safe whatever the data holds. Spark would substitute a bare ``${name}``."""
-    return "'" + re.sub(r"['\\{]", r"\\\g<0>", text) + "'"
+    return [not_before(a, b) for a, b in permutations(_columns_of(rows, "date", "timestamp"), 2)]
 
 
-def _shape(name: str) -> str:
-    """The length of a value, and which of its characters are not ASCII letters or digits."""
-    return f"length({name}) || regexp_replace({name}, '[A-Za-z0-9]+', '')"
+def _supported(rows: DataFrame, candidates: Sequence[Suggestion]) -> list[Suggestion]:
+    """Those candidates that enough rows keep, measured in one pass."""
+    if not candidates:
+        return []
+    supports = rows.selectExpr(*[f"zeroifnull(avg(int({rule.condition})))" for rule in candidates]).first()
+    return [rule._replace(support=support) for rule, support in zip(candidates, supports) if support >= MIN_SUPPORT]
+
+
+def _dependencies(rows: DataFrame, total: int, listed: Sequence[str]) -> list[Suggestion]:
+    """Among the columns with few values, those whose value follows from another's."""
+    pairs = list(combinations(listed, 2))
+    both = [f"if({a} IS NULL OR {b} IS NULL, NULL, struct(string({a}) AS a, string({b}) AS b))" for a, b in pairs]
+    rules = []
+    for (a, b), usual in zip(pairs, _usual_values(rows.groupBy(*listed).count(), total, both, weight="count")):
+        filled = total - usual.pop(None, 0)
+        if filled >= MIN_ROWS:
+            mirrored = Counter({(y, x): count for (x, y), count in usual.items()})
+            rules += [_dependency(a, b, usual, filled), _dependency(b, a, mirrored, filled)]
+    return [rule for rule in rules if rule is not None]
+
+
+def _dependency(cause: str, effect: str, usual_pairs: Counter, filled: int) -> Suggestion | None:
+    implied: dict[str, str] = {}
+    alone: Counter = Counter()
+    for (given, value), count in sorted(usual_pairs.items(), key=lambda entry: (-entry[1], entry[0])):
+        implied.setdefault(given, value)
+        alone[value] += count
+    support = sum(usual_pairs[pair] for pair in implied.items()) / filled
+    # A column that nearly always has one value follows from anything.
+    if support < MIN_SUPPORT or max(alone.values()) >= MIN_SUPPORT * filled:
+        return None
+    cases = " ".join(f"WHEN {_quoted(given)} THEN {_quoted(value)}" for given, value in sorted(implied.items()))
+    condition = f"string({effect}) = CASE string({cause}) {cases} END"
+    return Suggestion("dependency", effect, condition, f"concat_ws(' -> ', {cause}, {effect})", support)
 
 
 def _usual_values(rows: DataFrame, total: int, expressions: Sequence[str], weight: str = "1") -> list[Counter]:
@@ -100,59 +162,25 @@ def _usual_values(rows: DataFrame, total: int, expressions: Sequence[str], weigh
     return counts
 
 
-def _memberships(kind: str, rows: DataFrame, total: int, expressions: dict[str, str]) -> Iterator[Suggestion]:
-    for (name, expression), usual in zip(expressions.items(), _usual_values(rows, total, list(expressions.values()))):
-        filled = total - usual.pop(None, 0)
-        if filled >= MIN_ROWS and len(usual) <= MAX_VALUES and usual.total() >= MIN_SUPPORT * filled:
-            allowed = ", ".join(map(_quoted, sorted(usual)))
-            yield Suggestion(kind, name, f"{expression} IN ({allowed})", name, usual.total() / filled)
+def _columns_of(rows: DataFrame, *kinds: str) -> list[str]:
+    return [name for name, kind in rows.dtypes if kind in kinds]
 
 
-def _bounds(rows: DataFrame, numbers: Sequence[str]) -> Iterator[Suggestion]:
-    """Ranges of numbers and of the days between two times, and which of two times comes first."""
-    times = [name for name, kind in rows.dtypes if kind in ("date", "timestamp")]
-    measures = [(name, name) for name in numbers] + [(a, f"datediff({a}, {b})") for a, b in combinations(times, 2)]
-    if not measures:
-        return
-    tails = rows.selectExpr(
-        *[f"percentile_approx({measure}, array({USUAL_SHARE}, {1 - USUAL_SHARE}))" for _, measure in measures]
-    ).first()
-    candidates = [
-        ("range", name, f"{measure} BETWEEN {math.floor(ends[0])} AND {math.ceil(ends[1])}", measure)
-        for (name, measure), ends in zip(measures, tails)
-        if ends and all(abs(end) < 2**63 for end in ends)
-    ]
-    kinds = dict(rows.dtypes)
-    for a, b in permutations(times, 2):
-        condition = f"{a} >= {b}" if kinds[a] == kinds[b] else f"date({a}) >= date({b})"
-        candidates.append(("order", a, condition, f"concat_ws(' < ', {a}, {b})"))
-    if candidates:
-        supports = rows.selectExpr(*[f"avg(int({condition}))" for _, _, condition, _ in candidates]).first()
-        for candidate, support in zip(candidates, supports):
-            if support is not None and support >= MIN_SUPPORT:
-                yield Suggestion(*candidate, support)
+def _shape(name: str) -> str:
+    """The length of a value, and which of its characters are not ASCII letters or digits."""
+    return f"length({name}) || regexp_replace({name}, '[A-Za-z0-9]+', '')"
 
 
-def _dependencies(rows: DataFrame, total: int, listed: Sequence[str]) -> Iterator[Suggestion]:
-    """Among the columns with few values, those whose value follows from another's."""
-    pairs = list(combinations(listed, 2))
-    both = [f"if({a} IS NULL OR {b} IS NULL, NULL, struct(string({a}) AS a, string({b}) AS b))" for a, b in pairs]
-    for (a, b), usual in zip(pairs, _usual_values(rows.groupBy(*listed).count(), total, both, weight="count")):
-        filled = total - usual.pop(None, 0)
-        if filled >= MIN_ROWS:
-            yield from _dependency(a, b, usual, filled)
-            yield from _dependency(b, a, Counter({(y, x): count for (x, y), count in usual.items()}), filled)
+def _quoted(text: str) -> str:
+    """``text`` as a SQL literal, safe whatever the data holds. Spark would substitute a bare ``${name}``."""
+    return "'" + re.sub(r"['\\{]", r"\\\g<0>", text) + "'"
 
 
-def _dependency(cause: str, effect: str, usual: Counter, filled: int) -> Iterator[Suggestion]:
-    implied: dict[str, str] = {}
-    alone: Counter = Counter()
-    for (given, value), count in sorted(usual.items(), key=lambda entry: (-entry[1], entry[0])):
-        implied.setdefault(given, value)
-        alone[value] += count
-    support = sum(usual[pair] for pair in implied.items()) / filled
-    # A column that nearly always has one value follows from anything.
-    if support >= MIN_SUPPORT > max(alone.values()) / filled:
-        cases = " ".join(f"WHEN {_quoted(given)} THEN {_quoted(value)}" for given, value in sorted(implied.items()))
-        condition = f"string({effect}) = CASE string({cause}) {cases} END"
-        yield Suggestion("dependency", effect, condition, f"concat_ws(' -> ', {cause}, {effect})", support)
+def _described(rule: Suggestion) -> str:
+    return f"'{rule.kind}', '{rule.column_name}', {_quoted(rule.condition)}, {rule.support!r}d"
+
+
+def _structs(expressions: Sequence[str], further_fields: str) -> Column:
+    """An array of those SQL structs that are not null; each starts with the description of a rule."""
+    fields = f"kind STRING, column_name STRING, rule STRING, support DOUBLE, {further_fields}"
+    return F.array_compact(F.array(*[F.expr(text).cast(f"struct<{fields}>") for text in expressions or ["NULL"]]))

@@ -100,3 +100,15 @@ def test_a_booking_waits_for_its_search_and_is_matched_once(spark, tmp_path, del
     for _ in range(2):
         deliver(job, flight_searches=[search("R1", 0)], flight_bookings=[])
         assert tuples(job.result()) == [("in time", "R1", at(0), at(DAY))]
+
+
+def test_a_running_job_works_off_a_backlog_in_paced_batches(spark, tmp_path):
+    for number in range(3):
+        write_table(tmp_path / "inbox" / f"{number}.parquet", "flight_searches", [search(), search(price=-1.0)])
+    job = SearchQuarantine(spark, str(tmp_path / "job"))
+    query = job.start(Inbox(str(tmp_path / "inbox"), files_per_batch=1), every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert (job.accepted.written_by(), job.accepted.read().count(), job.quarantine.read().count()) == ("batch-2", 3, 3)
