@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.audit.reports import current_reports
-from farehouse.functions.documents import first_where, integer_at, list_at, object_at, shown_at, text_at
+from farehouse.functions.documents import first_where, integer_at, keys_at, list_at, shown_at, text_at
 from farehouse.operators.checks import FAIL, PASS, PENDING
 from farehouse.sources.run_log import LOAD, MANIFEST, PROFILE, QUALITY, RUN, STEP_REPORTS, TRANSFORM
 from farehouse.sources.tables import Table
@@ -103,12 +103,12 @@ ALL_CHECKS = [*EXISTENCE, STEP_ORDER, RUN_ID, LOAD_COUNT, TRANSFORM_COUNT, QUALI
 def _facts(log: DataFrame) -> DataFrame:
     """What the checks need to know, one row per run. Spark skips the reports behind facts that go unused."""
     manifest, load, transform, gate, run = map(F.col, (MANIFEST, LOAD, TRANSFORM, QUALITY, RUN))
-    entries = F.filter(list_at(run, "$.results"), lambda entry: object_at(entry, "$").isNotNull())
+    entries = F.filter(list_at(run, "$.results"), lambda entry: keys_at(entry, "$").isNotNull())
 
     def entry_of(step: str) -> Column:
         return first_where(
             F.col("entries"),
-            lambda entry: (shown_at(entry, "$.step") == step) & object_at(entry, "$.result").isNotNull(),
+            lambda entry: (shown_at(entry, "$.step") == step) & keys_at(entry, "$.result").isNotNull(),
         )
 
     facts = {
@@ -124,7 +124,7 @@ def _facts(log: DataFrame) -> DataFrame:
         "loads_counted": integer_at(entry_of("load-raw"), "$.result.table_count"),
         "tables_listed": F.array_size(list_at(transform, "$.output_tables")),
         "tables_counted": integer_at(entry_of("transform"), "$.result.output_table_count"),
-        "gate_fields": F.size(object_at(gate, "$")),
+        "gate_fields": F.size(keys_at(gate, "$")),
         "gate_status": text_at(gate, "$.overall_status"),
     }
     runs = current_reports(log, AUDITED).withColumn("entries", entries)

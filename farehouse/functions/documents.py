@@ -23,7 +23,7 @@ def parse_object(text: Column) -> Column:
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
 
     def unsealed(pair: Column) -> Column:
-        return F.when(integer_at(pair, "$[1]") == seal, value_at(pair, "$[0]"))
+        return F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, value_at(pair, "$[0]"))
 
     return F.when(text.rlike(r"\A\s*+\{"), F.transform(F.array(sealed), unsealed)[0])
 
@@ -54,9 +54,9 @@ def list_at(document: Column, path: str) -> Column:
     return F.try_variant_get(document, path, "array<variant>")
 
 
-def object_at(document: Column, path: str) -> Column:
-    """The JSON object at ``path``, as a map of variants."""
-    return F.try_variant_get(document, path, "map<string,variant>")
+def keys_at(document: Column, path: str) -> Column:
+    """The keys of the JSON object at ``path``. Its values are asked for as booleans, which spares copying them."""
+    return F.map_keys(F.try_variant_get(document, path, "map<string,boolean>"))
 
 
 def first_where(elements: Column, fits: Callable[[Column], Column]) -> Column:

@@ -91,5 +91,7 @@ def _in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], looks
         look.combined(look.over(look.column, [*keys, "_slice"], order), F.col(f"_far_{name}")).alias(name)
         for name, look in looks.items()
     ]
-    # At most one row per slice plus one per hot key; the shuffle width bounds both.
-    return sliced.join(F.broadcast(beyond), ["_key", "_slice"]).select(*rows.columns, *answers)
+    # A fixed width: similar rows compress so well that adaptive execution would merge the slices again.
+    spread = sliced.repartition(shuffle_width(rows), *keys, "_slice")
+    # At most one row per slice plus one per hot key is broadcast; the shuffle width bounds both.
+    return spread.join(F.broadcast(beyond), ["_key", "_slice"]).select(*rows.columns, *answers)

@@ -48,15 +48,18 @@ def rule_overlap(fact: Fact, typed: DataFrame) -> DataFrame:
 
 def lost_keys(fact: Fact, typed: DataFrame) -> DataFrame:
     """The keys that are absent from the clean table because an invalid version outranks a valid one."""
-    is_valid = F.col(REASON).isNull()
-    keyed = typed.where(F.col(fact.key).isNotNull())
-    per_key = keyed.groupBy(F.lit(fact.name).alias("dataset"), F.col(fact.key).alias("key_value")).agg(
-        F.max(F.struct(*fact.order(typed), REASON))[REASON].alias("newest_reason"),
+    versions = typed.where(F.isnotnull(fact.key)).select(
+        F.col(fact.key).alias("key_value"), F.struct(*fact.order(typed), REASON).alias("version")
+    )
+    is_valid = F.isnull(f"version.{REASON}")
+    per_key = versions.groupBy("key_value").agg(
+        F.max("version")[REASON].alias(REASON),
         F.count("*").alias("versions"),
         F.count_if(is_valid).alias("valid_versions"),
-        F.max(F.when(is_valid, F.col(fact.recency[0]))).alias("last_valid_at"),
+        F.max(F.when(is_valid, F.col("version")[fact.recency[0]])).alias("last_valid_at"),
     )
-    return per_key.where("newest_reason IS NOT NULL AND valid_versions > 0").withColumnRenamed("newest_reason", REASON)
+    lost = per_key.where(F.isnotnull(REASON) & (F.col("valid_versions") > 0))
+    return lost.select(F.lit(fact.name).alias("dataset"), "*")
 
 
 def reconcile_bookings(typed: DataFrame, providers: DataFrame, airports: DataFrame) -> DataFrame:

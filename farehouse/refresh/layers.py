@@ -15,18 +15,12 @@ from farehouse.operators.reuse import materialise, scratch_scope
 from farehouse.plans import mart
 from farehouse.plans.facts import FACTS, REJECT_REASON, REJECTED_AT, Fact, stamped
 from farehouse.plans.staging import RawReader, Staging
-from farehouse.refresh.warehouse import MART, Run, Summary, Warehouse
+from farehouse.refresh.warehouse import MART, STAGING_TABLES, Run, Summary, Warehouse
 from farehouse.session import concurrently
 from farehouse.sources.delivery import DATASETS
 from farehouse.sources.run_log import TRANSFORM
 from farehouse.sources.tables import Table, write_split
 
-STAGING_TABLES = (
-    "provider_clean",
-    "airport_reference_clean",
-    *(f"{fact.name}_{part}" for fact in FACTS for part in ("clean", "reject")),
-)
-
 
 @scratch_scope()
 def build(run: Run, read_raw: RawReader, load_id: str, before_mart: Callable[[], None] | None = None) -> Summary:

@@ -15,6 +15,14 @@ from farehouse.sources.tables import Periods, Table
 
 Summary = dict[str, Any]
 
+STAGING_TABLES = (
+    "provider_clean",
+    "airport_reference_clean",
+    "booking_clean",
+    "booking_reject",
+    "search_clean",
+    "search_reject",
+)
 MART = "booking_enriched"
 MART_MODES = ("replace", "upsert")
 
@@ -57,6 +65,12 @@ class Warehouse:
         """The reports of all runs, as the table that :mod:`farehouse.audit` works on."""
         return read_log(self.spark, f"{self.root}/reports")
 
+    def create_views(self) -> None:
+        """Make the current staging tables, the mart and ``run_reports`` available to ``spark.sql`` by name."""
+        for name in (*STAGING_TABLES, MART):
+            self.table(name).read().createOrReplaceTempView(name)
+        self.run_reports().createOrReplaceTempView("run_reports")
+
 
 @dataclass(frozen=True)
 class Run:

@@ -14,7 +14,7 @@ from farehouse.plans import queries as plans
 from farehouse.plans.staging import Staging
 from farehouse.refresh import inventory, job, layers, queries, steps
 from farehouse.refresh.incremental import LiveMart
-from farehouse.refresh.warehouse import MART, Run, Warehouse
+from farehouse.refresh.warehouse import MART, STAGING_TABLES, Run, Warehouse
 from farehouse.sources import run_log
 from farehouse.sources.delivery import DATASETS, Delivery
 from tests.rows import (
@@ -62,6 +62,8 @@ def test_a_sound_delivery_passes_and_its_own_log_audits_clean(sound, warehouse):
         ("run-1", "search", 2, 2, 1, 1, "pass"),
     ]
     assert operations.quality_verdicts(warehouse.run_reports()).first().agrees
+    warehouse.create_views()
+    assert tuples(warehouse.spark.sql("SELECT reject_reason FROM search_reject")) == [("duplicate_not_latest",)]
 
 
 def test_all_missing_sources_are_named_and_the_failure_is_logged(spark, sound, warehouse):
@@ -140,7 +142,7 @@ def test_snapshots_keep_every_run_and_raw_holds_only_the_last(spark, unruly_fold
 
 def test_a_resumed_run_stores_what_an_unbroken_one_would_and_lands_only_once(spark, unruly_folder, warehouse):
     queries.refresh_resume(spark, unruly_folder, warehouse.root)
-    for name in (*layers.STAGING_TABLES, MART):
+    for name in (*STAGING_TABLES, MART):
         stored, declared = warehouse.table(name).read(), getattr(plans, name)(spark, unruly_folder)
         assert stored.dtypes == declared.dtypes
         assert_same(stored.drop("rejected_at_utc"), declared.drop("rejected_at_utc"))
