@@ -51,7 +51,10 @@ def needed_by(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
 
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that equal some row of ``keys`` in its columns. Here null equals null."""
+    """The rows that equal some row of ``keys`` in its columns. Here null equals null.
+
+    Spark broadcasts few keys. For many it shuffles both sides anew, so adaptive execution can split a hot one.
+    """
     return _filter_by_keys(rows, keys, "left_semi")
 
 

@@ -20,12 +20,9 @@ def daily_outcomes(fact: Fact, typed: DataFrame) -> DataFrame:
     """Per day of creation, how many rows were kept and why the others were not."""
     day = F.to_date("created_at").alias("created_date")
     all_rows = typed.select(day, F.lit(SUPERSEDED).alias("outcome"), F.lit(1).alias("rows"))
-    newest_rows = fact.newest(typed).select(
-        day,
-        F.stack(F.lit(2), F.lit(SUPERSEDED), F.lit(-1), F.coalesce(REASON, F.lit("clean")), F.lit(1)).alias(
-            "outcome", "rows"
-        ),
-    )
+    # The newest version of a key moves from the superseded rows to its own outcome.
+    moves = F.expr(f"stack(2, '{SUPERSEDED}', -1, coalesce({REASON}, 'clean'), 1) AS (outcome, rows)")
+    newest_rows = fact.newest(typed).select(day, moves)
     counted = stacked([all_rows, newest_rows]).groupBy("created_date", "outcome").agg(F.sum("rows").alias("row_count"))
     share = F.col("row_count") / F.sum("row_count").over(Window.partitionBy("created_date"))
     return counted.where("row_count > 0").select(F.lit(fact.name).alias("dataset"), "*", share.alias("share"))

@@ -82,9 +82,9 @@ class Delivery:
             raise MissingInput("missing sources: " + ", ".join(missing))
 
     def read(self, dataset: str) -> DataFrame:
-        """The rows of a dataset, with the schema of its files."""
+        """The rows of a dataset, with every column that any of its files has."""
         if dataset not in self._frames:
-            self._frames[dataset] = self.spark.read.parquet(self.paths[dataset])
+            self._frames[dataset] = self.spark.read.parquet(self.paths[dataset], mergeSchema=True)
         return self._frames[dataset]
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from farehouse.__main__ import main
@@ -128,6 +130,15 @@ def test_loading_needs_a_manifest_whose_snapshots_exist(sound, warehouse, landed
         steps.load_raw(run)
 
 
+def test_a_source_may_be_a_folder_of_files_with_different_columns(spark, tmp_path, sound, warehouse):
+    write_table(tmp_path / "parts" / "a.parquet", "providers", PROVIDERS)
+    pq.write_table(pa.table({"id": [2, 3], "remark": ["new", None]}), tmp_path / "parts" / "b.parquet")
+    run = Run.begin(warehouse, "run-1", Delivery(spark, sound.paths | {"provider": str(tmp_path / "parts")}))
+    steps.land(run)
+    (landed,) = [entry for entry in run.log.latest(run_log.MANIFEST)["landed_files"] if entry["dataset"] == "provider"]
+    assert (landed["row_count"], landed["columns"]) == (3, ["id", "name", "slug", "is_active", "remark"])
+
+
 def test_snapshots_keep_every_run_and_raw_holds_only_the_last(spark, unruly_folder, warehouse):
     queries.load_raw(spark, unruly_folder, warehouse.root)
     first, second = Delivery.first(spark, unruly_folder), Delivery.following(spark, unruly_folder)
