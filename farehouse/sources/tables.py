@@ -33,6 +33,9 @@ from farehouse.session import configure, summary_frame
 from farehouse.sources.buckets import Buckets
 from farehouse.sources.files import Files
 
+# The period of rows without a time.
+UNDATED = "undated"
+
 _MIN_ROWS_PER_FILE = 15_000
 _PERIOD = "in_period"
 _PERIOD_FORMATS = {"hour": "yyyy-MM-dd-HH", "day": "yyyy-MM-dd", "month": "yyyy-MM"}
@@ -50,7 +53,7 @@ class Periods:
 
     def label(self) -> Column:
         """The name of a row's period."""
-        return F.coalesce(F.date_format(self.column, _PERIOD_FORMATS[self.grain]), F.lit("undated"))
+        return F.coalesce(F.date_format(self.column, _PERIOD_FORMATS[self.grain]), F.lit(UNDATED))
 
     def of(self, rows: DataFrame) -> set[str]:
         """The periods that ``rows`` fall into. The calendar bounds their number."""

@@ -15,7 +15,8 @@ from farehouse.streaming.base import StreamJob
 from farehouse.streaming.bookings import BookingMart, Conversions
 from farehouse.streaming.replay import replay
 from farehouse.streaming.reports import RunAudit
-from farehouse.streaming.searches import LatestSearches, QualityMonitor, RouteDemand, SearchQuarantine, UserVisits
+from farehouse.streaming.searches import LatestSearches, QualityMonitor, RouteDemand, SearchQuarantine
+from farehouse.streaming.visits import UserVisits
 
 Job = TypeVar("Job", bound=StreamJob)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import random
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,7 +12,8 @@ from farehouse.sources.tables import Table
 from farehouse.streaming.base import Inbox
 from farehouse.streaming.bookings import BookingMart, Conversions
 from farehouse.streaming.reports import RunAudit
-from farehouse.streaming.searches import LatestSearches, QualityMonitor, RouteDemand, SearchQuarantine, UserVisits
+from farehouse.streaming.searches import LatestSearches, QualityMonitor, RouteDemand, SearchQuarantine
+from farehouse.streaming.visits import UserVisits
 from tests.rows import DAY, MINUTE, at, booking, frame, search, unruly_tables, write_folder, write_table
 from tests.support import assert_same, expected, tuples
 
@@ -86,6 +88,18 @@ def test_a_late_search_fuses_two_visits_across_midnight(spark, tmp_path, deliver
     assert tuples(job.result()) == [("U1", at(-2 * gap), at(gap), 2), ("U1", *[at(2 * gap + 0.000001)] * 2, 1)]
 
 
+def test_long_visits_count_each_request_once_in_any_order_of_arrival(spark, tmp_path, deliver, at_scale):
+    chance = random.Random(4)
+    rows = [
+        search(f"R{chance.randrange(60)}", chance.randrange(-60, 60) * 10 * MINUTE, user_id=chance.choice("aaab"))
+        for _ in range(200)
+    ]
+    job = UserVisits(spark, str(tmp_path / "job"))
+    for first in range(4):
+        deliver(job, flight_searches=rows[first::4])
+    assert_same(job.result(), expected(write_folder(tmp_path / "all", flight_searches=rows), "stream_user_visits"))
+
+
 def test_an_older_valid_version_does_not_bring_a_withdrawn_search_back(spark, tmp_path, deliver, at_scale):
     job = LatestSearches(spark, str(tmp_path / "job"))
     for row, clean_rows in [(search("R1", 0), 1), (search("R1", 3 * DAY, price=-1.0), 0), (search("R1", DAY), 0)]:
