@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farehouse.errors import FarehouseError
 from farehouse.operators.joins import lookup, stacked
-from farehouse.operators.reuse import materialise
+from farehouse.operators.reuse import is_small, materialise
 
 STEPS_PER_CHECK = 6
 
@@ -25,30 +25,39 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, m
     count, dead_ends = nodes.agg(F.count("*"), F.count_if(F.col("weight_out") == 0)).first()
     if not count:
         return nodes.withColumn("score", F.lit(0.0))
-    followed = lookup(links, nodes.withColumnRenamed("node", "source"), ["source"], "inner")
-    # A link of no weight from each node to itself keeps it in every step and carries its last score.
-    moves = materialise(
-        stacked(
-            [
-                followed.selectExpr("source AS node", "target", "weight / weight_out AS chance"),
-                nodes.selectExpr("node", "node AS target", "0d AS chance", "weight_out = 0 AS is_dead_end"),
-            ]
-        )
-    )
-    scores, total, stranded = nodes.select("node", F.lit(1 / count).alias("score")), 1.0, dead_ends / count
+    moves = materialise(_moves(links, nodes))
+    # Scores are no larger than the stored nodes. Broadcasting them spares many links a shuffle in every step.
+    send_scores = is_small(nodes) and not is_small(moves)
+
+    def jump_share(total: float, stranded: float) -> float:
+        """What each node gets from the walkers that jump, among them all those ``stranded`` at dead ends."""
+        return ((1 - damping) * total + damping * stranded) / count
+
+    scores, jump = nodes.select("node", F.lit(1 / count).alias("score")), jump_share(1, dead_ends / count)
     for _ in range(0, max_steps, STEPS_PER_CHECK):
-        jump = ((1 - damping) * total + damping * stranded) / count
         for _ in range(STEPS_PER_CHECK):
-            scores = _step(moves, scores, damping, jump)
+            scores = _step(moves, F.broadcast(scores) if send_scores else scores, damping, jump)
         progress = Observation()
         sums = ("sum(score)", "sum(if(is_dead_end, score, 0))", "sum(abs(score - previous))")
         scores = materialise(scores.observe(progress, *map(F.expr, sums)))
         total, stranded, movement = progress.get.values()
-        if movement + abs(jump * count - (1 - damping) * total - damping * stranded) < tolerance * total:
+        jump, used_jump = jump_share(total, stranded), jump
+        if movement + count * abs(jump - used_jump) < tolerance * total:
             return nodes.join(scores.select("node", (F.col("score") / total).alias("score")), "node")
     raise FarehouseError(f"PageRank did not converge within {max_steps} steps")
 
 
+def _moves(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``chance`` of going from ``node`` to ``target``.
+
+    Each node also gets a move to itself that is never taken. It keeps the node in every step and
+    carries its previous score.
+    """
+    followed = lookup(links, nodes.withColumnRenamed("node", "source"), ["source"], "inner")
+    taken = followed.selectExpr("source AS node", "target", "weight / weight_out AS chance")
+    return stacked([taken, nodes.selectExpr("node", "node AS target", "0d AS chance", "weight_out = 0 AS is_dead_end")])
+
+
 def _step(moves: DataFrame, scores: DataFrame, damping: float, jump: float) -> DataFrame:
     return (
         moves.join(scores.select("node", "score"), "node")

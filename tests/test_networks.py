@@ -67,6 +67,14 @@ def test_pagerank_handles_dead_ends_and_nodes_that_nothing_leads_to(spark):
     assert [row[:3] for row in ranked] == [("a", 4, 7), ("b", 3, 3), ("c", 2, 3), ("end", 0, 1), ("start", 5, 0)]
 
 
+def test_pagerank_of_many_links_between_few_nodes(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "8kb"})
+    chance = random.Random(9)
+    links = [(f"n{a}", f"n{b}", chance.randrange(1, 1000)) for a in range(50) for b in range(52)]
+    ranked = pagerank(table(spark, "source STRING, target STRING, weight BIGINT", links))
+    assert dict(tuples(ranked.select("node", "score"))) == pytest.approx(exact_pagerank(links), abs=1e-8)
+
+
 def test_airport_importance_is_the_exact_pagerank_of_the_routes(spark, folder):
     routes = "SELECT origin, destination, count(*) FROM result WHERE origin <> '' AND destination <> '' GROUP BY ALL"
     scores = dict(tuples(queries.airport_importance(spark, folder).select("airport_code", "score")))
