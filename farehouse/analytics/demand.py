@@ -49,9 +49,9 @@ def by_local_hour(searches: DataFrame, bookings: DataFrame, airports: DataFrame)
     """Searches and booked searches by weekday and hour at the origin airport; null where its zone is unknown."""
     zoned = with_bookings(searches.where("created_at IS NOT NULL"), bookings).join(_zones(airports), "origin", "left")
     local = F.from_utc_timestamp("created_at", F.col("zone"))
-    return zoned.groupBy(
-        (F.weekday(local) + 1).cast("bigint").alias("local_weekday"), F.hour(local).cast("bigint").alias("local_hour")
-    ).agg(F.count("*").alias("searches"), F.count_if("booked").alias("booked_searches"))
+    weekday = (F.weekday(local) + 1).cast("bigint").alias("local_weekday")
+    hours = zoned.groupBy(weekday, F.hour(local).cast("bigint").alias("local_hour"))
+    return hours.agg(F.count("*").alias("searches"), F.count_if("booked").alias("booked_searches"))
 
 
 def _zones(airports: DataFrame) -> DataFrame:

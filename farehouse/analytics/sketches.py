@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.analytics.selections import FARE_GROUP, by_users, quotes
@@ -18,7 +18,7 @@ QUANTILE_ACCURACY = 1000
 ITEMS_TRACKED = 2000
 
 
-def _user():
+def _user() -> Column:
     """Sketches skip empty text, which is an id like any other here, so they are fed its hash."""
     return F.xxhash64("user_id")
 

@@ -13,7 +13,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.operators.joins import lookup
@@ -43,7 +43,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
 
 def _merge_locally(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
-    def priority(*columns: str):
+    def priority(*columns: str) -> Column:
         return F.xxhash64(*columns, F.lit(seed))
 
     node_type = edges.schema["a"].dataType.simpleString()

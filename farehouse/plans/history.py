@@ -45,9 +45,8 @@ def status_transitions(typed_bookings: DataFrame) -> DataFrame:
         "booking_id", "valid_from", F.struct("valid_from", "status_code").alias("state")
     )
     moves = along(states, ["booking_id"], ["valid_from"], next=first_after("state")).where("next IS NOT NULL")
-    counted = moves.groupBy(
-        F.col("state.status_code").alias("from_status"), F.col("next.status_code").alias("to_status")
-    ).agg(
+    statuses = F.col("state.status_code").alias("from_status"), F.col("next.status_code").alias("to_status")
+    counted = moves.groupBy(*statuses).agg(
         F.count("*").alias("transitions"),
         F.count_distinct("booking_id").alias("bookings"),
         F.avg(seconds_between("valid_from", "next.valid_from")).alias("mean_seconds"),

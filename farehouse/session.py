@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any, TypeVar
 
@@ -15,6 +17,8 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+_OVERRIDE_LOCK = threading.Lock()
+
 SETTINGS = {
     # Days, weeks and months are those of UTC.
     "spark.sql.session.timeZone": "UTC",
@@ -38,13 +42,16 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def with_shuffle_width(spark: SparkSession, partitions: int) -> SparkSession:
-    """A session with the settings of ``spark`` but another number of shuffle partitions."""
-    session = spark.newSession()
-    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(name, value)
-    session.conf.set("spark.sql.shuffle.partitions", partitions)
-    return session
+@contextmanager
+def overridden(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change a session setting for a short block, for what Spark can be told in no other way."""
+    with _OVERRIDE_LOCK:
+        usual = spark.conf.get(name)
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(name, usual)
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

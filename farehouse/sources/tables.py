@@ -263,9 +263,8 @@ def write_split(rows: DataFrame, kept: Table, set_aside: Table, reason: str, *de
     if files.exists(f"{kept.path}/{folder}/kept=false"):
         files.make_folder(set_aside.path)
         files.move(f"{kept.path}/{folder}/kept=false", f"{set_aside.path}/{folder}")
-    return kept._draft_in(
-        rows.drop(reason, *details).schema, f"{folder}/kept=true"
-    ), set_aside._draft_in(rows.schema, folder)
+    kept_schema = rows.drop(reason, *details).schema
+    return kept._draft_in(kept_schema, f"{folder}/kept=true"), set_aside._draft_in(rows.schema, folder)
 
 
 def file_per_core(spark: SparkSession, row_count: int) -> int:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from farehouse.operators.reuse import materialise, scratch_scope
-from farehouse.session import configure, with_shuffle_width
+from farehouse.session import configure, overridden
 from farehouse.sources.tables import Periods, Table
 
 
@@ -37,7 +37,8 @@ class StreamJob(ABC):
 
     # The declared schema of the files in each inbox.
     schemas: tuple[str, ...]
-    output_mode = "append"
+    # Whether the plan aggregates in Spark's state store. A batch then holds the groups that changed.
+    is_stateful = False
     # Unless this is set, a batch is written down first, so that it is computed only once.
     reads_batch_once = False
 
@@ -61,20 +62,22 @@ class StreamJob(ABC):
     def start(self, *inboxes: Inbox, every: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
         """Start or resume. Looks for files ``every`` so often, such as "1 minute", or else stops once caught up.
 
-        Every batch commits each partition of Spark's state store, so there is one per core unless
-        ``state_partitions`` says otherwise. The first start fixes their number.
+        A stateful job commits each partition of its state with every batch, so it gets one per core
+        unless ``state_partitions`` says otherwise. The first start fixes their number.
         """
-        session = with_shuffle_width(self.spark, state_partitions or self.spark.sparkContext.defaultParallelism)
-        arrivals = [inbox.stream(session, schema) for inbox, schema in zip(inboxes, self.schemas, strict=True)]
+        arrivals = [inbox.stream(self.spark, schema) for inbox, schema in zip(inboxes, self.schemas, strict=True)]
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
-        return (
+        writer = (
             self.stream(*arrivals)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.root}/checkpoint")
+            .writeStream.option("checkpointLocation", f"{self.root}/checkpoint")
             .foreachBatch(self._on_batch)
             .trigger(**trigger)
-            .start()
         )
+        if not self.is_stateful:
+            return writer.start()
+        partitions = state_partitions or self.spark.sparkContext.defaultParallelism
+        with overridden(self.spark, "spark.sql.shuffle.partitions", partitions):
+            return writer.outputMode("update").start()
 
     @scratch_scope()
     def _on_batch(self, batch: DataFrame, number: int) -> None:

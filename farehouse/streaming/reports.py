@@ -20,7 +20,7 @@ class RunAudit(StreamJob):
     """
 
     schemas = (run_log.SCHEMA,)
-    output_mode = "update"
+    is_stateful = True
 
     @cached_property
     def verdicts(self) -> Table:

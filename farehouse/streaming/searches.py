@@ -70,7 +70,7 @@ class LatestSearches(_SearchJob):
 class QualityMonitor(_SearchJob):
     """Keeps the share of invalid searches per channel over a day that slides by six hours, with an alert flag."""
 
-    output_mode = "update"
+    is_stateful = True
     alert_from_rows = 10
     alert_from_share = 0.25
 

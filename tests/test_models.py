@@ -125,10 +125,9 @@ def test_suggestions_are_new_and_beat_the_most_popular_destinations(spark, large
 
 def test_popular_destinations_fill_the_places_that_similar_ones_leave(spark, either_size):
     history = [("all", code) for code in "ABC"] + [("one", "A"), ("two", "A"), ("two", "B"), ("apart", "Z")]
-    found = recommendations.recommend(table(spark, "user_id STRING, destination STRING", history))
-    assert [
-        "".join(code for who, _, code in tuples(found) if who == user) for user in ("all", "one", "apart")
-    ] == ["Z", "BCZ", "ABC"]
+    found = recommendations.recommend(table(spark, "user_id STRING, destination STRING", history)).toArrow()
+    lists = ["".join(code for who, _, code in tuples(found) if who == user) for user in ("all", "one", "apart")]
+    assert lists == ["Z", "BCZ", "ABC"]
 
 
 @pytest.mark.parametrize(

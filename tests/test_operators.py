@@ -64,9 +64,8 @@ def test_exact_quantiles_are_the_least_values_that_cover_their_percent(skewed, e
         known = sorted(value for value in values if value is not None)
         cuts = [known[math.ceil(len(known) * percent / 100) - 1] if known else None for percent in percents.values()]
         wanted.append((key, len(values), *cuts))
-    assert Counter(
-        tuples(exact_quantiles(skewed, ["key"], "value", percents, {"rows": F.count("*")}))
-    ) == Counter(wanted)
+    found = exact_quantiles(skewed, ["key"], "value", percents, {"rows": F.count("*")})
+    assert Counter(tuples(found)) == Counter(wanted)
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
@@ -106,6 +105,15 @@ def test_a_key_with_a_third_of_all_rows_is_spread_over_tasks(spark, settings, op
     assert largest_share(spread) < 0.12
 
 
+def test_hot_key_plans_give_the_same_rows_after_an_executor_loses_its_shuffle_files(spark, skewed, at_scale):
+    placed = along(flag_newest(skewed, ["key"], ["position"]), ["key"], ["position"], seen=sum_before("value"))
+    result = lookup(placed, skewed.groupBy("key").count(), ["key"])
+    before = result.toArrow()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same(result, before)
+
+
 def test_key_filters_treat_null_as_a_key(spark):
     rows, keys = table(spark, "key STRING", [("a",), ("b",), (None,)]), table(
         spark, "key STRING", [("a",), (None,), (None,)]

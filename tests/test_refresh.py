@@ -157,9 +157,8 @@ def test_a_resumed_run_stores_what_an_unbroken_one_would_and_lands_only_once(spa
         stored, declared = warehouse.table(name).read(), getattr(plans, name)(spark, unruly_folder)
         assert stored.dtypes == declared.dtypes
         assert_same(stored.drop("rejected_at_utc"), declared.drop("rejected_at_utc"))
-    assert warehouse.landing(
-        queries.FIRST_RUN, "search"
-    ).unused_folders() == warehouse.raw("search").unused_folders() == []
+    for written_once in (warehouse.landing(queries.FIRST_RUN, "search"), warehouse.raw("search")):
+        assert written_once.unused_folders() == []
 
 
 def test_a_run_stopped_after_its_merge_does_not_merge_again(spark, sound, warehouse, monkeypatch):
