@@ -51,9 +51,12 @@ def reusable(rows: DataFrame) -> DataFrame:
 
     Small inputs and plain scans already are; the result of a large shuffle is materialised.
     """
-    if is_small(rows) or all(is_input or step.nodeName() in _ROW_BY_ROW for step, is_input in _steps(rows)):
-        return rows
-    return materialise(rows)
+    return rows if is_small(rows) or is_scan(rows) else materialise(rows)
+
+
+def is_scan(rows: DataFrame) -> bool:
+    """Whether ``rows`` come straight from their tables, row by row, and so in the same order at every reading."""
+    return all(is_input or step.nodeName() in _ROW_BY_ROW for step, is_input in _steps(rows))
 
 
 @contextmanager
