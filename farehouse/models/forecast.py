@@ -11,48 +11,70 @@ from pyspark.sql import functions as F
 from farehouse.operators.reuse import materialise
 
 HALF_LIFE_DAYS = 56
+# The calendar starts once this share of the searches has passed, so that stray old timestamps do not stretch it.
+STRAY_SHARE = 0.02
+# An airport's own weekly rhythm counts as much as the network's once a weekday has this many searches.
+OWN_RHYTHM_FROM = 300
 
 
 def forecast_demand(searches: DataFrame, start: date, days: int = 14) -> DataFrame:
     """Per origin, the forecast for ``days`` days from ``start``, learned before it, next to what happened.
 
-    Most airports have too few searches to show a weekly rhythm or a trend. Both are therefore
-    learned from the whole network, whose forecast is shared out by each airport's recent share.
+    A day without searches counts as 0. Most airports have too few searches to show a trend or a weekly
+    rhythm, so both are learned from the whole network. Its forecast is shared out by each airport's
+    recent share, which for a busy airport may differ by weekday.
     """
     dated = searches.where("created_at IS NOT NULL AND origin != ''")
     day = F.datediff(F.to_date("created_at"), F.lit(start)).alias("day")
     daily = materialise(dated.groupBy("origin", day).agg(F.count("*").alias("searches")))
     past = daily.where("day < 0")
     # One total per calendar day.
-    past_days, totals = np.array(past.groupBy("day").sum("searches").collect(), dtype=int).reshape(-1, 2).T
-    last_day = int(past_days.max()) if len(past_days) else 0
-    recency = 0.5 ** ((last_day - past_days) / HALF_LIFE_DAYS)
-    network = _network_forecast(past_days, totals, recency, np.arange(days)) / max(recency @ totals, 1)
-    weighted = F.sum(F.col("searches") * F.pow(0.5, (last_day - F.col("day")) / HALF_LIFE_DAYS))
+    seen, totals = np.array(sorted(past.groupBy("day").sum("searches").collect()), dtype=int).reshape(-1, 2).T
+    by_weekday = np.bincount(seen % 7, _recency(seen) * totals, 7).astype(float)
+
+    weighted = F.col("searches") * F.pow(0.5, -F.col("day") / HALF_LIFE_DAYS)
+    weekday = F.pmod("day", F.lit(7))
+    own = F.array(*(F.sum(F.when(weekday == number, weighted).otherwise(0)) for number in range(7)))
+    usual_share = F.zeroifnull(F.try_divide(F.sum(weighted), F.lit(by_weekday.sum())))
+    network = F.get(F.lit(by_weekday.tolist()), weekday)
+    weight = F.col("usual_share") * network / (F.col("usual_share") * network + OWN_RHYTHM_FROM)
+    share = weight * F.zeroifnull(F.try_divide(F.get("own", weekday), network)) + (1 - weight) * F.col("usual_share")
     return (
         past.groupBy("origin")
-        .agg(weighted.alias("weighted"))
-        .select("*", F.posexplode(F.lit(network.tolist())).alias("day", "per_weighted_search"))
+        .agg(own.alias("own"), usual_share.alias("usual_share"))
+        .select("*", F.posexplode(F.lit(_network_forecast(seen, totals, days).tolist())).alias("day", "total"))
         .join(daily, ["origin", "day"], "left")
         .select(
             "origin",
             F.date_add(F.lit(start), "day").alias("forecast_date"),
             F.zeroifnull("searches").alias("actual_searches"),
-            F.expr("weighted * per_weighted_search AS forecast_searches"),
+            (F.col("total") * share).alias("forecast_searches"),
         )
     )
 
 
-def _network_forecast(days: np.ndarray, totals: np.ndarray, weights: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Ridge regression of log totals on weekday and time. A day on which nobody searched counts as an outage."""
-    if not len(days):
-        return np.zeros(len(wanted))
-    centre, level = np.average(days, weights=weights), np.average(np.log(totals), weights=weights)
+def _recency(days: np.ndarray) -> np.ndarray:
+    return 0.5 ** (-days / HALF_LIFE_DAYS)
 
-    def design(day: np.ndarray) -> np.ndarray:
-        # The trend is carried no further than two half-lives beyond the middle of the data.
-        return np.column_stack([np.eye(7)[day % 7], np.minimum((day - centre) / HALF_LIFE_DAYS, 2)])
 
-    weighted = design(days).T * weights
-    effects = np.linalg.solve(weighted @ design(days) + 0.3 * np.eye(8), weighted @ (np.log(totals) - level))
-    return np.exp(level + design(wanted) @ effects)
+def _network_forecast(seen: np.ndarray, totals: np.ndarray, days: int) -> np.ndarray:
+    """Poisson regression of the totals on time, with a factor per weekday that is 0 for one that is always empty."""
+    mass = np.cumsum(_recency(seen) * totals)
+    if not mass.any():
+        return np.zeros(days)
+    calendar = np.arange(min(seen[np.searchsorted(mass, STRAY_SHARE * mass[-1])], -7), 0)
+    counts = np.zeros(len(calendar))
+    counts[seen[seen >= calendar[0]]] = totals[seen >= calendar[0]]
+    weights, wanted = _recency(calendar), np.arange(days)
+    centre = np.average(calendar, weights=weights)
+    time, slope = (calendar - centre) / HALF_LIFE_DAYS, 0.0
+    # The penalty keeps a few weeks of data from showing a trend.
+    penalty = 0.3 * np.average(counts, weights=weights)
+    for _ in range(20):
+        exposure = weights * np.exp(slope * time)
+        factors = np.bincount(calendar % 7, weights * counts) / np.bincount(calendar % 7, exposure)
+        fitted = factors[calendar % 7] * exposure
+        step = (time @ (weights * counts - fitted) - penalty * slope) / (time**2 @ fitted + penalty)
+        slope = np.clip(slope + step, -0.5, 0.5)
+    # The trend is carried no further than two half-lives beyond the middle of the data.
+    return factors[wanted % 7] * np.exp(slope * np.minimum((wanted - centre) / HALF_LIFE_DAYS, 2))

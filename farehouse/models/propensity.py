@@ -30,8 +30,8 @@ INPUTS = (
 )
 # A trait gets a weight if this share of searches has it, which bounds the size of the model.
 MIN_TRAIT_SHARE = 0.001
-# A fare this many times above or below its estimate is taken for a logging error, not for a price that was shown.
-IMPLAUSIBLE_FACTOR = 4
+# A fare this many times above or below its estimate is as likely a logging error as a price that was shown.
+DOUBTFUL_FACTOR = 4
 
 
 def _traits() -> list[Column]:
@@ -95,6 +95,9 @@ def price_sensitivity(quotes: DataFrame) -> DataFrame:
     regardless of price, and quotes are compared only within one route, direction and currency.
     The estimate is the first Newton step of that conditional Poisson model (Peto's method).
 
+    Every quote is counted. Its weight in the estimate falls smoothly with its distance from the
+    estimated fare; ``doubtful_quotes`` says how many weigh less than a half.
+
     ``change_at_10_percent`` is the relative change in bookings if fares rise by a tenth. All
     estimates are null for a market in which no booked quote has another to be compared with.
     """
@@ -102,20 +105,19 @@ def price_sensitivity(quotes: DataFrame) -> DataFrame:
     fares, demand = concurrently(quotes.sparkSession, fits)
     premium = F.log("cheapest_price") - F.log("estimated_price")
     compared = fares.estimate(demand.score(quotes)).withColumn("premium", premium)
-    strata = (
-        compared.where(F.abs("premium") < math.log(IMPLAUSIBLE_FACTOR))
-        .groupBy("market", *FARE_GROUP)
-        .agg(
-            F.expr("count(*) AS quotes"),
-            F.expr("count_if(booked) AS booked"),
-            F.expr("sum(if(booked, premium, 0)) AS paid"),
-            F.expr("try_divide(sum(probability * premium), sum(probability)) AS mean"),
-            F.expr("try_divide(sum(probability * premium * premium), sum(probability)) AS mean_square"),
-        )
+    weighted = compared.withColumn("trust", 1 / (1 + F.pow(F.col("premium") / math.log(DOUBTFUL_FACTOR), 8)))
+    strata = weighted.groupBy("market", *FARE_GROUP).agg(
+        F.expr("count(*) AS quotes"),
+        F.expr("count_if(booked) AS booked_quotes"),
+        F.expr("count_if(trust < 0.5) AS doubtful_quotes"),
+        F.expr("sum(if(booked, trust, 0)) AS booked"),
+        F.expr("sum(if(booked, trust * premium, 0)) AS paid"),
+        F.expr("try_divide(sum(trust * probability * premium), sum(trust * probability)) AS mean"),
+        F.expr("try_divide(sum(trust * probability * premium * premium), sum(trust * probability)) AS mean_square"),
     )
+    counts = ["quotes", "booked_quotes", "doubtful_quotes"]
     markets = strata.groupBy("market").agg(
-        F.expr("sum(quotes) AS quotes"),
-        F.expr("sum(booked) AS booked_quotes"),
+        *(F.sum(name).alias(name) for name in counts),
         F.expr("sum(paid - booked * mean) AS excess"),
         F.expr("sum(booked * (mean_square - mean * mean)) AS information"),
     )
@@ -123,8 +125,7 @@ def price_sensitivity(quotes: DataFrame) -> DataFrame:
     elasticity, error = F.col("excess") / information, 1 / F.sqrt(information)
     return markets.select(
         "market",
-        "quotes",
-        "booked_quotes",
+        *counts,
         elasticity.alias("elasticity"),
         error.alias("standard_error"),
         F.expm1(elasticity * math.log(1.1)).alias("change_at_10_percent"),

@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from farehouse.models import propensity, queries, recommendations
+from farehouse.models import forecast, propensity, queries, recommendations
 from farehouse.operators.reuse import materialise
 from tests.rows import DAY, at, booking, search, write_folder
 from tests.support import assert_same, data_folder, expected, table, tuples
@@ -73,11 +73,35 @@ def test_the_forecast_beats_repeating_the_last_week(spark, large_folder, searche
         (origin, day, counts.get((origin, day), 0)) for origin in origins for day in days
     ]
     last_week = {day: start - timedelta(7 - ahead % 7) for ahead, day in enumerate(days)}
-    error = sum((actual - forecast) ** 2 for _, _, actual, forecast in rows)
+    error = sum((actual - predicted) ** 2 for _, _, actual, predicted in rows)
     assert error <= 0.8 * sum(
         (actual - counts.get((origin, last_week[day]), 0)) ** 2 for origin, day, actual, _ in rows
     )
-    assert min(forecast for *_, forecast in rows) >= 0
+    assert min(predicted for *_, predicted in rows) >= 0
+
+
+def test_the_forecast_knows_a_closed_weekday_despite_stray_timestamps(spark):
+    chance, start = np.random.default_rng(3), date(2026, 4, 17)
+    days = [start + timedelta(ahead) for ahead in range(-105, 14)]
+    counts = {
+        (origin, day): 0 if day.weekday() == 6 else int(chance.poisson(mean))
+        for origin, mean in [("AAA", 500), ("BBB", 200), ("CCC", 60), ("DDD", 5)]
+        for day in days
+    }
+    daily = [(*key, count) for key, count in counts.items()] + [("AAA", date(1970, 1, 1), 3000)]
+    searches = table(spark, "origin STRING, day DATE, searches INT", daily).selectExpr(
+        "origin", "explode(array_repeat(timestamp(day), searches)) AS created_at"
+    )
+    rows = tuples(forecast.forecast_demand(searches, start))
+    assert {predicted for _, day, _, predicted in rows if day.weekday() == 6} == {0}
+    last_week = {day: start - timedelta(7 - (day - start).days % 7) for day in days}
+    baseline = sum((actual - counts[origin, last_week[day]]) ** 2 for origin, day, actual, _ in rows)
+    assert sum((actual - predicted) ** 2 for *_, actual, predicted in rows) <= 0.9 * baseline
+
+
+def test_price_sensitivity_counts_every_quote(spark, folder):
+    counted = queries.price_sensitivity(spark, folder).select("market", "quotes")
+    assert_same(counted, expected(folder, "fare_quotes", "SELECT market, count(*) AS quotes FROM result GROUP BY ALL"))
 
 
 @pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
