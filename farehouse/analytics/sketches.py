@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from farehouse.analytics.selections import FARE_GROUP, by_users, quotes
 from farehouse.functions.temporal import month_start
+from farehouse.operators.skew import shuffle_width
 
 # Distinct-count sketches get 2**14 slots, for a standard error of 0.8 percent.
 SKETCH_BITS = 14
+MONTH_SLICES = 64
 # Quantile estimates are off by at most one thousandth in rank.
 QUANTILE_ACCURACY = 1000
 # Frequent-item counts are off by less than one thousandth of all rows.
@@ -45,7 +47,8 @@ def active_users(searches: DataFrame, spans: Sequence[int] = (1, 7, 28)) -> Data
 def audience_overlap(searches: DataFrame) -> DataFrame:
     """Per month and pair of channels, the estimated users on either and on both.
 
-    Only one theta sketch per month and channel is paired, so the join is as large as the report.
+    Only one theta sketch per month and channel is paired, so the join is as large as the report. The
+    first channels of a month are dealt to several tasks, as stray client names can make thousands.
     """
     audiences = (
         by_users(searches)
@@ -54,8 +57,12 @@ def audience_overlap(searches: DataFrame) -> DataFrame:
         .agg(F.theta_sketch_agg(_user(), SKETCH_BITS))
     )
     a, b = (audiences.toDF("search_month", f"environment_{side}", side) for side in "ab")
+    slices = min(shuffle_width(searches), MONTH_SLICES)
+    a = a.withColumn("slice", F.pmod(F.hash("environment_a"), F.lit(slices)))
+    b = b.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
     return (
-        a.join(b, "search_month")
+        a.repartition(shuffle_width(searches), "search_month", "slice")
+        .join(b.hint("merge"), ["search_month", "slice"])
         .where("environment_a < environment_b")
         .select(
             "search_month",

@@ -1,98 +1,27 @@
-"""The cheapest chain between the two ends of every link, in many separate networks.
-
-A network whose links are counted to fit one task's memory is searched with numpy, its sources
-shared out among as many tasks as its size calls for. Any larger one is searched by joins.
-"""
+"""The cheapest chain between the two ends of every link, in many separate networks."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from farehouse.operators.joins import lookup
 from farehouse.operators.reuse import materialise
 from farehouse.operators.skew import shuffle_width
 
-LINKS_PER_TASK = 2_000_000
-_RELAXATIONS_PER_TASK = 100_000_000
-_RELAXATIONS_AT_ONCE = 4_000_000
-_FOUND = StructType().add("best_cost", "double").add("best_path", "string")
-
 
-def cheapest_chains(links: DataFrame, network: Sequence[str], links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def cheapest_chains(links: DataFrame, network: Sequence[str]) -> DataFrame:
     """Add ``best_cost`` and ``best_path`` to distinct links ``(*network, source, target, cost)``.
 
-    Nodes are text, costs are above zero and nothing is null. Chains have any length and stay
-    inside their network. The path joins the nodes of one cheapest chain with ``>``.
+    Nodes are text, costs are above zero and nothing is null. Chains have any length and stay inside
+    their network. The path joins the nodes of the cheapest chain with ``>``; of equally cheap ones it
+    is that with the fewest links, and then the first by code point.
+
+    Each pass extends the chains that improved in the last one by a link, until none improves.
     """
     links = materialise(links)
-    sizes = links.groupBy(*network).agg(
-        (F.count("*") <= links_per_task).alias("_fits"),
-        F.ceil(F.count("*") / _RELAXATIONS_PER_TASK * F.count_distinct("source")).alias("_shares"),
-    )
-    shares, oversized = sizes.selectExpr("sum(if(_fits, _shares, 0))", "count_if(NOT _fits)").first()
-    sized = lookup(links, sizes, network, "inner")
-    found = _search_in_tasks(sized.where("_fits"), network, shares or 1).select(*links.columns, *_FOUND.names)
-    if not oversized:
-        return found
-    return found.unionByName(_search_by_joins(materialise(sized.where("NOT _fits").select(*links.columns)), network))
-
-
-def _search_in_tasks(sized: DataFrame, network: Sequence[str], shares: int) -> DataFrame:
-    copied = sized.withColumn("_share", F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)))
-    assigned = copied.withColumn("_asked", F.expr("pmod(xxhash64(source), _shares) = _share"))
-    # The work per row is far above what adaptive execution assumes when it merges small partitions.
-    spread = assigned.repartition(min(shares, shuffle_width(sized)), *network, "_share")
-    return spread.groupBy(*network, "_share").applyInPandas(_answer_links, StructType([*assigned.schema, *_FOUND]))
-
-
-def _answer_links(links: pd.DataFrame) -> pd.DataFrame:
-    """The cheapest chains for the ``_asked`` links of one network."""
-    codes, names = pd.factorize(np.concatenate([links["source"], links["target"]]))
-    source, target = codes.reshape(2, -1)
-    cost, asked = links["cost"].to_numpy(), links["_asked"].to_numpy()
-    best_cost, best_path = cost.copy(), names[target]
-    starts = np.unique(source[asked])
-    at_once = max(1, _RELAXATIONS_AT_ONCE // len(links))
-    for offset in range(0, len(starts), at_once):
-        block = starts[offset : offset + at_once]
-        distance, previous = _bellman_ford(block, source, target, cost, len(names))
-        link = np.flatnonzero(np.isin(source, block))
-        start, node = np.searchsorted(block, source[link]), target[link]
-        best_cost[link] = distance[node, start]
-        while (unfinished := node != source[link]).any():
-            link, start, node = link[unfinished], start[unfinished], previous[node, start][unfinished]
-            best_path[link] = names[node] + ">" + best_path[link]
-    return links.assign(best_cost=best_cost, best_path=best_path)[asked]
-
-
-def _bellman_ford(
-    starts: np.ndarray, source: np.ndarray, target: np.ndarray, cost: np.ndarray, nodes: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each node and start, the least cost of reaching the node and the node before it."""
-    distance = np.full((nodes, len(starts)), np.inf)
-    distance[starts, np.arange(len(starts))] = 0
-    previous = np.zeros(distance.shape, dtype=int)
-    improved = starts
-    while len(improved):
-        may_help = distance.min(axis=1)[source] + cost < distance.max(axis=1)[target]
-        onward = np.flatnonzero(may_help & np.isin(source, improved))
-        offers = distance[source[onward]] + cost[onward, None]
-        row, start = np.nonzero(offers < distance[target[onward]])
-        offer, via, improved = offers[row, start], source[onward[row]], target[onward[row]]
-        np.minimum.at(distance.ravel(), improved * len(starts) + start, offer)
-        won = offer == distance[improved, start]
-        previous[improved[won], start[won]] = via[won]
-    return distance, previous
-
-
-def _search_by_joins(links: DataFrame, network: Sequence[str]) -> DataFrame:
-    """Extend the chains that improved in the last pass by one link, until none improves."""
     ends = [*network, "source", "target"]
     onward = links.select(*network, F.col("source").alias("via"), "target", "cost")
     # A chain that costs as much as the dearest link of its source cannot undercut any of them.
@@ -101,11 +30,15 @@ def _search_by_joins(links: DataFrame, network: Sequence[str]) -> DataFrame:
         *ends, "cost AS best_cost", "true AS is_new", "source || '>' || target AS best_path", "budget"
     )
     while not (best := materialise(best)).where("is_new").isEmpty():
-        extended = lookup(best.where("is_new").withColumnRenamed("target", "via"), onward, [*network, "via"], "inner")
-        offers = extended.where("best_cost + cost < budget AND source != target").selectExpr(
-            *ends, "best_cost + cost AS best_cost", "is_new", "best_path || '>' || target AS best_path", "budget"
+        # With a source's chains in one task, their many extensions are reduced before they are shuffled.
+        fresh = best.where("is_new").withColumnRenamed("target", "via")
+        by_source = fresh.repartition(shuffle_width(links), *network, "source")
+        offers = (
+            lookup(by_source, onward, [*network, "via"], "inner", sampled=fresh)
+            .where("best_cost + cost < budget AND source != target")
+            .selectExpr(*ends, "best_cost + cost", "is_new", "best_path || '>' || target", "budget")
         )
         cheapest = F.min(F.struct("best_cost", "is_new", "best_path", "budget")).alias("won")
-        contest = best.withColumn("is_new", F.lit(False)).unionByName(offers)
+        contest = best.withColumn("is_new", F.lit(False)).union(offers)
         best = contest.groupBy(*ends).agg(cheapest).select(*ends, "won.*")
     return links.join(best.drop("is_new", "budget"), ends)

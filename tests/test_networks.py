@@ -82,18 +82,18 @@ def test_airport_importance_is_the_exact_pagerank_of_the_routes(spark, folder):
     assert sum(scores.values()) == pytest.approx(1, abs=1e-12)
 
 
-@pytest.mark.parametrize("links_per_task", [1000, 20])
-def test_cheapest_chains_in_tasks_and_by_joins(spark, monkeypatch, links_per_task):
-    monkeypatch.setattr(paths, "_RELAXATIONS_PER_TASK", 500)
-    monkeypatch.setattr(paths, "_RELAXATIONS_AT_ONCE", 200)
+def test_cheapest_chains_and_their_ties_do_not_depend_on_the_size(spark, either_size):
     chance = random.Random(5)
     pairs = {tuple(chance.sample("abcdefghijklmno", 2)) for _ in range(120)}
     links = [("dense", a, b, float(chance.randrange(1, 9) ** 2)) for a, b in sorted(pairs)]
     links += [("line", a, b, 1.0) for a, b in pairwise("abcdefgh")] + [("line", "a", "h", 50.0)]
+    tied = {"sz": 9.0, "sc": 2.0, "cz": 2.0, "sd": 1.0, "dz": 3.0, "sa": 1.0, "ab": 1.0, "bz": 2.0}
+    links += [("tied", *ends, cost) for ends, cost in tied.items()]
     schema = "network STRING, source STRING, target STRING, cost DOUBLE"
-    found = tuples(paths.cheapest_chains(table(spark, schema, links), ["network"], links_per_task))
+    found = tuples(paths.cheapest_chains(table(spark, schema, links), ["network"]))
     assert sorted(row[:4] for row in found) == sorted(links)
     assert ("line", "a", "h", 50.0, 7.0, "a>b>c>d>e>f>g>h") in found
+    assert ("tied", "s", "z", 9.0, 4.0, "s>c>z") in found
     assert_cheapest(found)
 
 

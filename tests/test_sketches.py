@@ -40,6 +40,12 @@ def test_audience_overlap_is_within_eight_percent(spark, folder):
         assert (either, both) == pytest.approx(exact, abs=0.08 * exact[0])
 
 
+def test_the_pairs_of_one_month_are_made_in_many_tasks(spark, at_scale):
+    searches = spark.range(60).selectExpr("'u' AS user_id", "string(id) AS environment", "timestamp(0) AS created_at")
+    tasks = tuples(sketches.audience_overlap(searches).selectExpr("spark_partition_id()"))
+    assert len(tasks) == 60 * 59 // 2 and len(set(tasks)) > 2
+
+
 def test_estimates_hold_for_more_users_than_a_sketch_has_slots(spark):
     searches = spark.range(400_000).selectExpr(
         "string(id % 300000) AS user_id",
