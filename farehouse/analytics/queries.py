@@ -32,7 +32,7 @@ def advance_purchase_curve(spark: SparkSession, folder: str) -> DataFrame:
 def time_to_book(spark: SparkSession, folder: str) -> DataFrame:
     """How long travellers take from search to booking, per channel."""
     staging = Staging.from_folder(spark, folder)
-    return conversion.time_to_book(staging.booked_searches, staging.bookings)
+    return conversion.time_to_book(staging.searches, staging.bookings)
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +44,7 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
 def revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Booked amounts per currency, month, market and provider, with subtotals."""
     staging = Staging.from_folder(spark, folder)
-    return sales.revenue_rollup(staging.booked_searches, staging.bookings)
+    return sales.revenue_rollup(staging.searches, staging.bookings)
 
 
 def provider_route_share(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +56,7 @@ def provider_route_share(spark: SparkSession, folder: str) -> DataFrame:
 def price_gap_by_provider(spark: SparkSession, folder: str) -> DataFrame:
     """The price paid per seat against the cheapest fare shown, per provider."""
     staging = Staging.from_folder(spark, folder)
-    return sales.price_gap(staging.booked_searches, staging.bookings)
+    return sales.price_gap(staging.searches, staging.bookings)
 
 
 def country_flows(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,7 +126,7 @@ def abandoned_searches(spark: SparkSession, folder: str) -> DataFrame:
 def double_bookings(spark: SparkSession, folder: str) -> DataFrame:
     """Trips that one user booked again under another id within a day."""
     staging = Staging.from_folder(spark, folder)
-    return journeys.double_bookings(staging.booked_searches, staging.bookings)
+    return journeys.double_bookings(staging.searches, staging.bookings)
 
 
 def search_bursts(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,11 +8,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.operators.reuse import broadcast_limit, input_size, reusable
+from farehouse.operators.reuse import input_size, reusable
 from farehouse.operators.skew import hot_key_test, shuffle_width
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", sampled: DataFrame | None = None
+) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` with few rows per key.
 
     ``how`` is left, inner, left_semi or left_anti. The keys have the same types on both sides, and
@@ -21,12 +23,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     partitions only when neither side comes straight out of an aggregation.
 
     The salt is the input partition, so it spreads even identical rows and is the same when a
-    lost task runs again.
+    lost task runs again. Hot keys are sought in ``sampled`` if given: the scan that ``rows`` derive from,
+    which spares writing them down where no key is hot.
     """
-    rows = reusable(rows)
-    is_hot = hot_key_test(rows, keys)
+    if sampled is None:
+        sampled = rows = reusable(rows)
+    is_hot = hot_key_test(sampled, keys)
     if is_hot is None:
         return rows.join(table, list(keys), how)
+    rows = reusable(rows)
     if input_size(table) > input_size(rows):
         # This join is free of skew and keeps any partitioning that the table has; only its result is salted.
         table = table.join(rows.select(*keys).distinct(), list(keys), "left_semi")
@@ -37,17 +42,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def needed_by(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """At least those rows of ``table`` whose ``key`` occurs in ``rows``, which must be cheap to count.
-
-    If a count shows that eight bytes per row stay within the broadcast limit, the hashed keys are
-    broadcast to drop the rest of ``table`` before it is parsed or shuffled. Otherwise it stays whole.
-    """
-    limit = broadcast_limit(rows.sparkSession)
-    if limit < 0 or 8 * rows.count() > limit:
-        return table
-    hashes = rows.select(F.xxhash64(key).alias("_hash"))
-    return table.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_hash"), "left_semi")
+def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The inner join of two tables, cheap to read, in either of which a key may be hot. The hot side is spread."""
+    is_hot = hot_key_test(right, keys)
+    if is_hot is None:
+        return lookup(left, right, keys, "inner")
+    by_left = lookup(left.where(~is_hot), right.where(~is_hot), keys, "inner")
+    return by_left.unionByName(lookup(right.where(is_hot), left.where(is_hot), keys, "inner", sampled=right))
 
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -31,15 +31,15 @@ _SEARCH_PARTY = ("passenger_adult", "passenger_child", "passenger_infant")
 _SEARCH_RESULT = ("price_currency", "cheapest_price", "flight_count", "created_at")
 
 
-def join_search(bookings: DataFrame, searches: DataFrame) -> DataFrame:
-    """Attach the search that each booking came from."""
+def join_search(bookings: DataFrame, searches: DataFrame, versions: DataFrame | None = None) -> DataFrame:
+    """Attach the search that each booking came from. For bookings not stored, pass the ``versions`` behind them."""
     details = searches.select(
         "request_id",
         *_SEARCH_CONTEXT,
         *_SEARCH_PARTY,
         *[F.col(name).alias(f"search_{name}") for name in _SEARCH_RESULT],
     )
-    return lookup(bookings, details, ["request_id"])
+    return lookup(bookings, details, ["request_id"], sampled=versions)
 
 
 def join_provider(bookings: DataFrame, providers: DataFrame) -> DataFrame:
@@ -63,7 +63,21 @@ def join_lists(bookings: DataFrame, providers: DataFrame, airports: DataFrame) -
     )
 
 
-def enrich(bookings: DataFrame, searches: DataFrame, providers: DataFrame, airports: DataFrame) -> DataFrame:
-    """The mart from the four clean tables."""
+def enrich(
+    bookings: DataFrame,
+    searches: DataFrame,
+    providers: DataFrame,
+    airports: DataFrame,
+    versions: DataFrame | None = None,
+) -> DataFrame:
+    """The mart from the four clean tables; ``versions`` are as for :func:`join_search`."""
     timed = bookings.withColumnsRenamed({"created_at": "booking_created_at", "updated_at": "booking_updated_at"})
-    return join_lists(join_search(timed, searches), providers, airports).select(*COLUMNS)
+    return join_lists(join_search(timed, searches, versions), providers, airports).select(*COLUMNS)
+
+
+def rejoin_lists(rows: DataFrame, providers: DataFrame, airports: DataFrame) -> DataFrame:
+    """Rows of the mart under other lists. Those that the old lists multiplied are one booking again first."""
+    details = [f"{role}_{name}" for role in ("origin", "destination") for name in ("city", "country_code", "timezone")]
+    bookings = rows.drop("provider_name", "provider_slug", "provider_is_active", *details).distinct()
+    bookings = bookings.withColumnsRenamed({"origin_airport_code": "origin", "destination_airport_code": "destination"})
+    return join_lists(bookings, providers, airports).select(*COLUMNS)

@@ -8,7 +8,6 @@ from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farehouse.operators.joins import needed_by
 from farehouse.plans import mart
 from farehouse.plans.dimensions import clean_airports, clean_providers
 from farehouse.plans.facts import BOOKINGS, SEARCHES, Fact
@@ -72,11 +71,6 @@ class Staging:
         """The clean searches."""
         return SEARCHES.clean(self.typed(SEARCHES))
 
-    @cached_property
-    def booked_searches(self) -> DataFrame:
-        """At least those clean searches that a booking names; cheaper than all where bookings are few."""
-        return SEARCHES.clean(needed_by(self.typed(SEARCHES), self.typed(BOOKINGS), "request_id"))
-
     @property
     def providers(self) -> DataFrame:
         """The provider list."""
@@ -90,4 +84,4 @@ class Staging:
     @cached_property
     def mart(self) -> DataFrame:
         """The enriched bookings."""
-        return mart.enrich(self.bookings, self.booked_searches, self.providers, self.airports)
+        return mart.enrich(self.bookings, self.searches, self.providers, self.airports, self.typed(BOOKINGS))

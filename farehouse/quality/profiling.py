@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, StringType
 
 from farehouse.functions.text import is_blank
-from farehouse.operators.joins import needed_by, stacked
+from farehouse.operators.joins import stacked
 from farehouse.plans.facts import Fact
 from farehouse.sources.delivery import leaves
 
@@ -92,7 +92,7 @@ def redelivered_keys(fact: Fact, old: DataFrame, new: DataFrame) -> DataFrame:
     )
     return (
         newest(new, "sent")
-        .join(newest(needed_by(old, new, fact.key), "known"), fact.key, "left")
+        .join(newest(old, "known"), fact.key, "left")
         .groupBy(F.to_date("sent.created_at").alias("created_date"), relation.alias("relation"))
         .agg(F.count("*").alias("key_count"))
     )

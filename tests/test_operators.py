@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farehouse.operators.checks import NoRowsWhere, UniqueKey, run_checks
-from farehouse.operators.joins import lookup, with_keys, without_keys
+from farehouse.operators.joins import join_many, lookup, with_keys, without_keys
 from farehouse.operators.merge import AmbiguousMerge, MergeCounts, changes, upsert
 from farehouse.operators.quantiles import exact_quantiles
 from farehouse.operators.sequences import along, first_after, last_before, sum_after, sum_before
@@ -170,3 +170,13 @@ def test_a_check_that_cannot_run_fails_alone(spark):
         ("fail", None, True),
         ("fail", 2, False),
     ]
+
+
+def test_a_key_that_is_hot_on_either_side_of_a_join_is_spread_over_tasks(spark, at_scale, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    left = spark.range(0, 900, 1, 12).selectExpr("if(id % 3 = 0, -1, if(id = 1, -2, id)) AS key", "id AS a")
+    right = spark.range(0, 900, 1, 12).selectExpr("if(id % 3 = 0, -2, if(id = 1, -1, id)) AS key", "id AS b")
+    joined = join_many(left, right, ["key"]).withColumn("task", F.spark_partition_id()).toArrow()
+    assert_same(joined.drop_columns("task"), left.join(right, "key"))
+    for hot in (-1, -2):
+        assert len({task for key, *_, task in tuples(joined) if key == hot}) > 3

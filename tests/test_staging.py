@@ -176,3 +176,11 @@ def test_a_past_mart_shows_a_booking_that_was_spoiled_later(spark, tmp_path):
     past = queries.mart_as_of(spark, folder, at(5).replace(tzinfo=timezone.utc))
     assert tuples(past.select("booking_id", "total", "user_id")) == [("B1", 120.0, None)]
     assert queries.booking_enriched(spark, folder).isEmpty()
+
+
+def test_a_search_that_cannot_be_typed_fails_the_mart_at_any_size_even_if_unbooked(spark, tmp_path, either_size):
+    folder = write_folder(tmp_path, flight_bookings=[booking()], flight_searches=[search(), search("unbooked")])
+    searches = pq.read_table(tmp_path / "flight_searches.parquet").drop_columns("created_at")
+    pq.write_table(searches.append_column("created_at", pa.array(["1", "oops"])), tmp_path / "flight_searches.parquet")
+    with pytest.raises(NumberFormatException):
+        queries.booking_enriched(spark, folder).collect()
