@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.operators.checks import repeated_keys
-from farehouse.operators.joins import needed_by, stacked
+from farehouse.operators.joins import stacked
 from farehouse.plans import mart
 from farehouse.plans.facts import BOOKINGS, FACTS, REASON, SEARCHES, Fact, valid
 from farehouse.plans.staging import Staging
@@ -17,6 +17,11 @@ from farehouse.quality import links, mandatory, profiling, rejects, suggestions
 from farehouse.session import concurrently
 from farehouse.sources.delivery import DATASETS, Delivery
 
+# The money columns, each with the column of its currency.
+AMOUNTS = {"total": "currency", "cheapest_price": "price_currency"}
+# A small delivery's users can recur as often as its airports, but the next will rightly bring new ones.
+OPAQUE_IDS = ("booking_id", "request_id", "session_id", "user_id")
+
 # The columns whose mix of values should hold steady from one delivery to the next.
 WATCHED_COLUMNS = {
     "search": ("environment", "market", "origin", "destination", "selected_currency", REASON),
@@ -87,7 +92,7 @@ def reject_hotspots(spark: SparkSession, folder: str) -> DataFrame:
 def booking_link_integrity(spark: SparkSession, folder: str) -> DataFrame:
     """Every booking's links to its search, provider and airports."""
     staging = Staging.from_folder(spark, folder)
-    newest = SEARCHES.newest(needed_by(staging.typed(SEARCHES), staging.typed(BOOKINGS), "request_id"))
+    newest = SEARCHES.newest(staging.typed(SEARCHES))
     later = Staging.following(spark, folder).typed(SEARCHES)
     return links.link_integrity(staging.bookings, newest, later, staging.providers, staging.airports)
 
@@ -95,7 +100,7 @@ def booking_link_integrity(spark: SparkSession, folder: str) -> DataFrame:
 def booking_search_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     """Bookings that contradict the search they claim to come from."""
     staging = Staging.from_folder(spark, folder)
-    return links.search_mismatches(staging.bookings, staging.booked_searches)
+    return links.search_mismatches(staging.bookings, staging.searches)
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,20 +133,19 @@ def unlisted_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dq_rule_suggestions(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of the next delivery that pass today's rules but break one learned from the first delivery."""
-    trials = _rule_trials(spark, folder)
-    broken = {fact.name: suggestions.violations(rows, fact.key, rules) for fact, rows, rules in trials}
+    """Every row of the next delivery that breaks a rule learned from the first, with the rule and the value."""
+    broken = {fact.name: rules.violations(rows, fact.key) for fact, rows, rules in _rule_trials(spark, folder)}
     return _labelled("dataset", broken)
 
 
 def dq_rule_scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    """Every rule learned from the first delivery, with how many rows of the next keep and break it."""
-    trials = _rule_trials(spark, folder)
-    return _labelled("dataset", {fact.name: suggestions.scorecard(rows, rules) for fact, rows, rules in trials})
+    """Every rule learned from the first delivery, with the rows of the next that it applies to and that break it."""
+    return _labelled("dataset", {fact.name: rules.scorecard(rows) for fact, rows, rules in _rule_trials(spark, folder)})
 
 
-def _rule_trials(spark: SparkSession, folder: str) -> list[tuple[Fact, DataFrame, list[suggestions.Suggestion]]]:
-    """Per fact, the valid rows of the next delivery and the rules that those of the first suggest."""
+def _rule_trials(spark: SparkSession, folder: str) -> list[tuple[Fact, DataFrame, suggestions.LearnedRules]]:
+    """Per fact, all rows of the next delivery and the rules that the valid rows of the first suggest."""
     old, new = Staging.from_folder(spark, folder), Staging.following(spark, folder)
-    learned = concurrently(spark, [partial(suggestions.suggest_rules, valid(old.typed(fact))) for fact in FACTS])
-    return [(fact, valid(new.typed(fact)), rules) for fact, rules in zip(FACTS, learned)]
+    lessons = [partial(suggestions.learn, valid(old.typed(fact)), AMOUNTS, OPAQUE_IDS) for fact in FACTS]
+    learned = concurrently(spark, lessons)
+    return [(fact, new.typed(fact), rules) for fact, rules in zip(FACTS, learned)]

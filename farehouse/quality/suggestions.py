@@ -1,186 +1,202 @@
 """Learning further quality rules from one delivery, and holding the next against them.
 
-A rule is suggested if nearly all rows keep it. It comes as a SQL condition, so one that a person
-approves can go straight into a fact's rules or the quality gate.
+A rule is suggested if nearly all rows keep it, and is reported with the number of rows behind it.
+What was learned stays in tables, so a value set may be as long as the list of all airports and there
+may be a range for every currency.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
-from itertools import chain, combinations, permutations
+from itertools import combinations, permutations
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farehouse.operators.joins import stacked
 from farehouse.operators.quantiles import exact_quantiles
-from farehouse.operators.reuse import materialise, scratch_scope
-from farehouse.session import concurrently
+from farehouse.operators.reuse import materialise
+from farehouse.session import concurrently, summary_frame
 
 # A rule is suggested if at least this share of the rows it applies to keep it.
 MIN_SUPPORT = 0.98
-# A value or format is usual above this share, which also bounds how many there can be.
-# A range leaves out this share at either end.
-USUAL_SHARE = 0.0005
-# Fewer rows than this show nothing, and a longer list of values than this is no rule.
-MIN_ROWS = 100
-MAX_VALUES = 60
+# A set leaves out values seen once, and its rarest values up to this share of the rows.
+RARE_SHARE = 0.002
+# A range leaves out this share at either end, and is then widened by half.
+TAIL_SHARE = 0.005
+# A category has at most rows to this power of values. Ids, which recur too seldom, have more.
+CATEGORY_GROWTH = 0.75
 
+_RULE = ["rule_id", "given"]
+_REPORTED = ["kind", "column_name", "rule", "support", "learned_rows"]
+_OBSERVATION = "struct<rule_id: string, given: string, value: string, number: double>"
 
-class Suggestion(NamedTuple):
-    """A learned rule: ``condition`` should not be false, and ``observed`` shows what a row has instead."""
+
+class Candidate(NamedTuple):
+    """A possible rule on the SQL expression ``subject``, to be learned for each value of ``given`` if there is one."""
 
     kind: str
     column_name: str
-    condition: str
-    observed: str
-    support: float | None = None
-
-
-@scratch_scope()
-def suggest_rules(rows: DataFrame) -> list[Suggestion]:
-    """Value sets, formats, ranges, time order and dependencies that typed rows nearly always keep."""
-    rows = materialise(rows)
-    discrete = _columns_of(rows, "string", "bigint")
-    total, *distinct = rows.agg(F.count("*"), *map(F.approx_count_distinct, discrete)).first()
-    if total < MIN_ROWS:
-        return []
-    # Ids have far too many values for a list to cover them, and are spared the shuffle that would show it.
-    most = 2 * (MAX_VALUES + (1 - MIN_SUPPORT) * total)
-    as_text = {name: f"string({name})" for name, count in zip(discrete, distinct) if count <= most}
-    value_sets = _memberships("value_set", rows, total, as_text)
-    listed = [rule.column_name for rule in value_sets]
-    unlisted = rows.drop(*listed)
-    shapes = {name: _shape(name) for name in _columns_of(unlisted, "string")}
-    searches = [
-        partial(_memberships, "format", rows, total, shapes),
-        lambda: _supported(rows, [*_ranges(unlisted), *_time_orders(rows)]),
-        partial(_dependencies, rows, total, listed),
-    ]
-    return list(chain(value_sets, *concurrently(rows.sparkSession, searches)))
-
-
-def violations(rows: DataFrame, key: str, rules: Sequence[Suggestion]) -> DataFrame:
-    """One row for each rule that each row breaks, with the row's key and the offending value."""
-    findings = [f"if(NOT ({rule.condition}), struct({_described(rule)}, {rule.observed}), NULL)" for rule in rules]
-    return rows.select(F.col(key).alias("key_value"), F.inline(_structs(findings, "observed STRING")))
-
-
-def scorecard(rows: DataFrame, rules: Sequence[Suggestion]) -> DataFrame:
-    """One row per rule, broken or not, with the number of rows that it applies to and that break it."""
-    counts = [f"{_described(rule)}, count({rule.condition}), count_if(NOT ({rule.condition}))" for rule in rules]
-    lines = _structs([f"struct({line})" for line in counts], "checked_rows BIGINT, broken_rows BIGINT")
-    return rows.agg(lines.alias("lines")).select(F.inline("lines"))
-
-
-def _memberships(kind: str, rows: DataFrame, total: int, expressions: dict[str, str]) -> list[Suggestion]:
-    """For each column whose expression nearly always has one of a few values, the rule that it does."""
-    rules = []
-    for (name, expression), usual in zip(expressions.items(), _usual_values(rows, total, list(expressions.values()))):
-        filled = total - usual.pop(None, 0)
-        if filled >= MIN_ROWS and len(usual) <= MAX_VALUES and usual.total() >= MIN_SUPPORT * filled:
-            allowed = ", ".join(map(_quoted, sorted(usual)))
-            rules.append(Suggestion(kind, name, f"{expression} IN ({allowed})", name, usual.total() / filled))
-    return rules
-
-
-def _ranges(rows: DataFrame) -> list[Suggestion]:
-    """Bounds for each number and for the days between any two times, from their whole parts and one to spare."""
-    measures = [(name, name) for name in _columns_of(rows, "bigint", "double")]
-    measures += [(a, f"datediff({a}, {b})") for a, b in combinations(_columns_of(rows, "date", "timestamp"), 2)]
-    if not measures:
-        return []
-    whole_parts = F.array(*[F.expr(measure).try_cast("bigint") for _, measure in measures])
-    values = rows.select(F.posexplode(whole_parts).alias("position", "value")).dropna()
-    tails = {"low": 100 * USUAL_SHARE, "high": 100 * (1 - USUAL_SHARE)}
-    rules = []
-    for position, low, high in sorted(exact_quantiles(values, ["position"], "value", tails).collect()):
-        name, measure = measures[position]
-        rules.append(Suggestion("range", name, f"{measure} BETWEEN {low - 1} AND {high + 1}", measure))
-    return rules
-
-
-def _time_orders(rows: DataFrame) -> list[Suggestion]:
-    """That one time is never before another, for both orders of any two. Against a date only the day counts."""
-    kinds = dict(rows.dtypes)
-
-    def not_before(a: str, b: str) -> Suggestion:
-        condition = f"{a} >= {b}" if kinds[a] == kinds[b] else f"date({a}) >= date({b})"
-        return Suggestion("order", a, condition, f"concat_ws(' < ', {a}, {b})")
-
-    return [not_before(a, b) for a, b in permutations(_columns_of(rows, "date", "timestamp"), 2)]
-
-
-def _supported(rows: DataFrame, candidates: Sequence[Suggestion]) -> list[Suggestion]:
-    """Those candidates that enough rows keep, measured in one pass."""
-    if not candidates:
-        return []
-    supports = rows.selectExpr(*[f"zeroifnull(avg(int({rule.condition})))" for rule in candidates]).first()
-    return [rule._replace(support=support) for rule, support in zip(candidates, supports) if support >= MIN_SUPPORT]
-
-
-def _dependencies(rows: DataFrame, total: int, listed: Sequence[str]) -> list[Suggestion]:
-    """Among the columns with few values, those whose value follows from another's."""
-    pairs = list(combinations(listed, 2))
-    both = [f"if({a} IS NULL OR {b} IS NULL, NULL, struct(string({a}) AS a, string({b}) AS b))" for a, b in pairs]
-    rules = []
-    for (a, b), usual in zip(pairs, _usual_values(rows.groupBy(*listed).count(), total, both, weight="count")):
-        filled = total - usual.pop(None, 0)
-        if filled >= MIN_ROWS:
-            mirrored = Counter({(y, x): count for (x, y), count in usual.items()})
-            rules += [_dependency(a, b, usual, filled), _dependency(b, a, mirrored, filled)]
-    return [rule for rule in rules if rule is not None]
-
-
-def _dependency(cause: str, effect: str, usual_pairs: Counter, filled: int) -> Suggestion | None:
-    implied: dict[str, str] = {}
-    alone: Counter = Counter()
-    for (given, value), count in sorted(usual_pairs.items(), key=lambda entry: (-entry[1], entry[0])):
-        implied.setdefault(given, value)
-        alone[value] += count
-    support = sum(usual_pairs[pair] for pair in implied.items()) / filled
+    subject: str
+    given: str | None = None
+
+    @property
+    def rule_id(self) -> str:
+        """What identifies the candidate in the learned tables."""
+        return f"{self.kind} {self.subject} {self.given}"
+
+
+@dataclass(frozen=True)
+class LearnedRules:
+    """``rules`` has a row per rule with its wording and bounds; ``values`` has what sets and dependencies allow."""
+
+    candidates: Sequence[Candidate]
+    rules: DataFrame
+    values: DataFrame
+
+    def violations(self, rows: DataFrame, key: str) -> DataFrame:
+        """One row for each rule that each row breaks, with the row's key and the offending value."""
+        broken = self._tested(rows.withColumn("key_value", F.col(key)), "key_value").where("is_broken")
+        return broken.select("key_value", *_REPORTED, F.expr("coalesce(value, string(number)) AS observed"))
+
+    def scorecard(self, rows: DataFrame) -> DataFrame:
+        """One row per rule, broken or not, with the number of rows that it applies to and that break it."""
+        counts = {"checked_rows": F.count("*"), "broken_rows": F.count_if("is_broken")}
+        counted = self._tested(rows).groupBy(*_RULE).agg(*(count.alias(name) for name, count in counts.items()))
+        return self.rules.join(counted, _RULE, "left").select(*_REPORTED, *counts).fillna(0, list(counts))
+
+    def _tested(self, rows: DataFrame, *carried: str) -> DataFrame:
+        """A rule applies to a row unless the row has a null in it."""
+        applied = _observe(rows, self.candidates, *carried).join(self.rules, _RULE)
+        matched = applied.join(self.values.withColumn("is_allowed", F.lit(True)), [*_RULE, "value"], "left")
+        return matched.withColumn("is_broken", F.expr("coalesce(number NOT BETWEEN low AND high, is_allowed IS NULL)"))
+
+
+def learn(rows: DataFrame, amounts: Mapping[str, str] | None = None, ids: Sequence[str] = ()) -> LearnedRules:
+    """Value sets, formats, dependencies, ranges and orders of times that typed rows nearly always keep.
+
+    ``amounts`` gives the currency column of each money column, whose range is learned per currency.
+    Columns whose values seldom recur get no value set, and nor do those known to be ``ids``.
+    """
+    rows, amounts = materialise(rows), amounts or {}
+    texts, times = _columns_of(rows, "string"), _columns_of(rows, "date", "timestamp")
+    sets = [Candidate("value_set", name, name) for name in _columns_of(rows.drop(*ids), "string", "bigint")]
+    sets += [Candidate("format", name, _shape(name)) for name in texts]
+    ranges = [Candidate("range", name, name, amounts.get(name)) for name in _columns_of(rows, "bigint", "double")]
+    ranges += [Candidate("range", a, f"datediff({a}, {b})") for a, b in combinations(times, 2)]
+    orders = [Candidate("order", a, _lead(rows, a, b)) for a, b in permutations(times, 2)]
+
+    searches = [partial(_usual_values, rows, sets), partial(_ranges, rows, ranges), partial(_orders, rows, orders)]
+    usual, *bounded = concurrently(rows.sparkSession, searches)
+    listed = {rule_id for (rule_id,) in usual.select("rule_id").distinct().collect()}
+    categories = [each.subject for each in sets if each.rule_id in listed and each.subject in texts]
+    dependencies = [Candidate("dependency", b, b, a) for a, b in permutations(categories, 2)]
+    implied = _implied_values(rows.groupBy(*categories).agg(F.count("*").alias("weight")), dependencies)
+
+    candidates = [*sets, *ranges, *orders, *dependencies]
+    described = summary_frame(
+        rows.sparkSession,
+        [{**each._asdict(), "rule_id": each.rule_id, "given_column": each.given} for each in candidates],
+        "rule_id STRING, kind STRING, column_name STRING, subject STRING, given_column STRING",
+    )
+    per_set = usual.groupBy(*_RULE, "support", "learned_rows").agg(F.count("*").alias("n_values"))
+    wording = """
+        CASE kind
+            WHEN 'value_set' THEN format_string('%s is one of %d known values', column_name, n_values)
+            WHEN 'format' THEN format_string('%s has one of %d known formats', column_name, n_values)
+            WHEN 'dependency' THEN format_string('%s = %s', column_name, value)
+            WHEN 'order' THEN format_string('%s >= 0', subject)
+            ELSE format_string('%s BETWEEN %s AND %s', subject, low, high)
+        END || coalesce(' where ' || given_column || ' = ' || given, '')
+    """
+    rules = stacked([per_set, implied, *bounded]).join(described, "rule_id").withColumn("rule", F.expr(wording))
+    rules = materialise(rules.select(*_RULE, *_REPORTED, "low", "high"))
+    kept = {rule_id for (rule_id,) in rules.select("rule_id").distinct().collect()}
+    values = stacked([usual, implied]).select(*_RULE, "value")
+    return LearnedRules([each for each in candidates if each.rule_id in kept], rules, values)
+
+
+def _observe(rows: DataFrame, candidates: Sequence[Candidate], *carried: str) -> DataFrame:
+    """One row per row and candidate without a null: the ``given`` value, and the subject's ``value`` or ``number``."""
+
+    def observation(each: Candidate) -> str:
+        is_number = each.kind in ("range", "order")
+        subject = f"NULL, double({each.subject})" if is_number else f"string({each.subject}), NULL"
+        return f"""struct(r"{each.rule_id}", string({each.given or "''"}), {subject})"""
+
+    structs = [F.expr(text).cast(_OBSERVATION) for text in [*map(observation, candidates)] or ["NULL"]]
+    observed = rows.select(*carried, F.inline(F.array(*structs)))
+    return observed.where("given IS NOT NULL AND (value IS NOT NULL OR number IS NOT NULL)")
+
+
+def _usual_values(rows: DataFrame, candidates: Sequence[Candidate]) -> DataFrame:
+    """The allowed values of the candidates that are categories. Values are classed by the logarithm of their count."""
+    counted = _observe(rows, candidates).groupBy(*_RULE, "value").count()
+    counted = materialise(counted.withColumn("rarity", F.floor(F.log2("count"))))
+    classes = counted.groupBy("rule_id", "rarity").agg(F.sum("count").alias("rows"), F.count("*").alias("n_values"))
+    rule = Window.partitionBy("rule_id")
+    rarer_rows = F.sum("rows").over(rule.orderBy("rarity"))
+    usual = (
+        classes.withColumns({"learned_rows": F.sum("rows").over(rule), "rarer_rows": rarer_rows})
+        .where(f"rarity > 0 AND rarer_rows > {RARE_SHARE} * learned_rows")
+        .withColumn("support", F.sum("rows").over(rule) / F.col("learned_rows"))
+        .withColumn("n_values", F.sum("n_values").over(rule))
+        .where(f"support >= {MIN_SUPPORT} AND n_values <= pow(learned_rows, {CATEGORY_GROWTH})")
+    )
+    return materialise(counted.join(usual, ["rule_id", "rarity"]).select(*_RULE, "value", "support", "learned_rows"))
+
+
+def _implied_values(combined: DataFrame, candidates: Sequence[Candidate]) -> DataFrame:
+    """For categories of which one follows from the other: the ``value`` that each recurring ``given`` implies."""
+    pairs = _observe(combined, candidates, "weight").groupBy(*_RULE, "value").agg(F.sum("weight").alias("rows"))
+    pairs = materialise(pairs)
+    best = pairs.groupBy(*_RULE).agg(F.expr("max(struct(rows, value)) AS best"), F.expr("sum(rows) AS learned_rows"))
+    explained = best.groupBy("rule_id").agg((F.sum("best.rows") / F.sum("learned_rows")).alias("explained"))
     # A column that nearly always has one value follows from anything.
-    if support < MIN_SUPPORT or max(alone.values()) >= MIN_SUPPORT * filled:
-        return None
-    cases = " ".join(f"WHEN {_quoted(given)} THEN {_quoted(value)}" for given, value in sorted(implied.items()))
-    condition = f"string({effect}) = CASE string({cause}) {cases} END"
-    return Suggestion("dependency", effect, condition, f"concat_ws(' -> ', {cause}, {effect})", support)
+    alone = pairs.groupBy("rule_id", "value").agg(F.sum("rows").alias("rows"))
+    constant = alone.groupBy("rule_id").agg((F.max("rows") / F.sum("rows")).alias("constant"))
+    holding = explained.join(constant, "rule_id").where(f"explained >= {MIN_SUPPORT} AND constant < {MIN_SUPPORT}")
+    implied = best.join(holding, "rule_id").withColumn("support", F.expr("best.rows / learned_rows"))
+    implied = implied.where(f"learned_rows > 1 AND support >= {MIN_SUPPORT}")
+    return materialise(implied.select(*_RULE, "best.value", "support", "learned_rows"))
 
 
-def _usual_values(rows: DataFrame, total: int, expressions: Sequence[str], weight: str = "1") -> list[Counter]:
-    """For each expression, the row counts of its usual values; null is one of them."""
-    counts = [Counter() for _ in expressions]
-    if expressions:
-        values = rows.selectExpr(f"posexplode(array({', '.join(expressions)}))", f"{weight} AS weight")
-        counted = values.groupBy("pos", "col").agg(F.sum("weight").alias("rows"))
-        is_usual = F.isnull("col") | (F.col("rows") > max(1, total * USUAL_SHARE))
-        for position, value, count in counted.where(is_usual).collect():
-            counts[position][value] = count
-    return counts
+def _ranges(rows: DataFrame, candidates: Sequence[Candidate]) -> DataFrame:
+    """Bounds that are widened in proportion, and so never cross zero. Numbers count by their whole part."""
+    numbers = _observe(rows, candidates).where("abs(number) < double('inf')")
+    whole = numbers.withColumn("whole", F.expr("if(abs(number) < 1, number, rint(number))"))
+    tails = exact_quantiles(whole, _RULE, "whole", {"low": 100 * TAIL_SHARE, "high": 100 * (1 - TAIL_SHARE)})
+    bounds = tails.selectExpr(
+        *_RULE, "round(least(low / 1.5, low * 1.5), 2) AS low", "round(greatest(high / 1.5, high * 1.5), 2) AS high"
+    )
+    return _supported(numbers.join(materialise(bounds), _RULE))
 
 
-def _columns_of(rows: DataFrame, *kinds: str) -> list[str]:
-    return [name for name, kind in rows.dtypes if kind in kinds]
+def _orders(rows: DataFrame, candidates: Sequence[Candidate]) -> DataFrame:
+    return _supported(_observe(rows, candidates).withColumns({"low": F.lit(0.0), "high": F.lit(float("inf"))}))
 
 
-def _shape(name: str) -> str:
-    """The length of a value, and which of its characters are not ASCII letters or digits."""
-    return f"length({name}) || regexp_replace({name}, '[A-Za-z0-9]+', '')"
+def _supported(bounded: DataFrame) -> DataFrame:
+    support = F.avg(F.expr("int(number BETWEEN low AND high)")).alias("support")
+    measured = bounded.groupBy(*_RULE, "low", "high").agg(support, F.count("*").alias("learned_rows"))
+    return materialise(measured.where(F.col("support") >= MIN_SUPPORT))
 
 
-def _quoted(text: str) -> str:
-    """``text`` as a SQL literal, safe whatever the data holds. Spark would substitute a bare ``${name}``."""
-    return "'" + re.sub(r"['\\{]", r"\\\g<0>", text) + "'"
+def _columns_of(rows: DataFrame, *kinds: str) -> list[str]:
+    return [name for name, kind in rows.dtypes if kind in kinds]
 
 
-def _described(rule: Suggestion) -> str:
-    return f"'{rule.kind}', '{rule.column_name}', {_quoted(rule.condition)}, {rule.support!r}d"
+def _shape(name: str) -> str:
+    """A value's length, whether it has capitals, small letters and digits, and its other characters: ``5:Aa-``."""
+    classes = [f"if({name} RLIKE '[{span}]', '{span[0]}', '')" for span in ("A-Z", "a-z", "0-9")]
+    return " || ".join([f"length({name})", "':'", *classes, f"regexp_replace({name}, '[A-Za-z0-9]+', '')"])
 
 
-def _structs(expressions: Sequence[str], further_fields: str) -> Column:
-    """An array of those SQL structs that are not null; each starts with the description of a rule."""
-    fields = f"kind STRING, column_name STRING, rule STRING, support DOUBLE, {further_fields}"
-    return F.array_compact(F.array(*[F.expr(text).cast(f"struct<{fields}>") for text in expressions or ["NULL"]]))
+def _lead(rows: DataFrame, later: str, earlier: str) -> str:
+    """By how much one time follows another. Against a date only the day counts."""
+    if {later, earlier} <= set(_columns_of(rows, "timestamp")):
+        return f"timestampdiff(MICROSECOND, {earlier}, {later})"
+    return f"datediff({later}, {earlier})"

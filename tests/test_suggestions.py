@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from itertools import product
+
+import pytest
 from pyspark.sql import functions as F
 
-from farehouse.operators.checks import NoRowsWhere, measure
 from farehouse.quality import queries, suggestions
-from tests.support import tuples
+from tests.rows import search, write_folder
+from tests.support import data_folder, run_sql, tuples
+
+AIRPORTS = ["".join(letters) for letters in product("ABCDE", "FGHIJ", "KLMN")]
 
 
 def regular_rows(spark, count: int):
-    # The second channel is made up to hold everything that needs escaping in SQL.
+    # The second channel is made up to hold everything that would need escaping in SQL.
     channel = F.when(F.col("id") % 2 == 0, "web").otherwise("it's \\ ${spark.master}")
     return spark.range(count).withColumn("channel", channel).selectExpr(
         "format_string('K%05d', id) AS key",
@@ -24,33 +29,90 @@ def regular_rows(spark, count: int):
 
 
 def test_each_kind_of_rule_is_learned_and_catches_the_row_that_breaks_it(spark):
-    rules = suggestions.suggest_rules(regular_rows(spark, 3000))
-    assert suggestions.violations(regular_rows(spark, 3000), "key", rules).isEmpty()
+    rules = suggestions.learn(regular_rows(spark, 3000))
+    assert rules.violations(regular_rows(spark, 3000), "key").isEmpty()
 
     def broken_by(column: str, value: str) -> list[tuple]:
         row = regular_rows(spark, 1).withColumn(column, F.expr(value))
-        return tuples(suggestions.violations(row, "key", rules).select("kind", "column_name", "observed"))
+        return tuples(rules.violations(row, "key").select("kind", "column_name", "observed"))
 
     assert broken_by("channel", "'fax'") == [("value_set", "channel", "fax")]
-    assert broken_by("key", "'K-0001'") == [("format", "key", "K-0001")]
+    assert broken_by("key", "'K-0001'") == [("format", "key", "6:A0-")]
+    assert broken_by("key", "'100001'") == [("format", "key", "6:0")]
     assert broken_by("price", "900d") == [("range", "price", "900.0")]
-    assert broken_by("currency", "'USD'") == [("dependency", "currency", "XA -> USD")]
-    assert ("order", "returns", "2025-12-30 < 2026-01-01") in broken_by("returns", "date'2025-12-30'")
+    assert broken_by("price", "-0.5d") == [("range", "price", "-0.5")]
+    assert broken_by("currency", "'USD'") == [("dependency", "currency", "USD")]
+    assert ("order", "returns", "-2.0") in broken_by("returns", "date'2025-12-30'")
     assert broken_by("price", "double(NULL)") == []
 
 
-def test_a_suggested_rule_can_be_used_as_a_check_and_has_the_support_it_claims(spark):
+def test_a_rule_has_the_support_and_the_rows_that_it_claims(spark):
     rows = regular_rows(spark, 3000).union(regular_rows(spark, 30).withColumn("currency", F.lit("USD")))
-    (rule,) = [rule for rule in suggestions.suggest_rules(rows) if rule.kind == "dependency"]
-    assert measure(rows, [NoRowsWhere("learned", "", f"NOT ({rule.condition})")]).first().metric_value == 20
-    assert tuples(suggestions.scorecard(rows, [rule]).drop("rule")) == [
-        ("dependency", "currency", 3010 / 3030, 3030, 20)
+    scores = suggestions.learn(rows).scorecard(rows).where("kind = 'dependency'").drop("kind", "column_name")
+    assert tuples(scores) == [
+        ("currency = EUR where market = XA", 1000 / 1010, 1010, 1010, 10),
+        ("currency = EUR where market = XB", 1000 / 1010, 1010, 1010, 10),
+        ("currency = USD where market = XC", 1.0, 1010, 1010, 0),
+    ]
+
+
+def test_a_small_delivery_gives_rules_that_show_how_few_rows_are_behind_them(spark):
+    rules = suggestions.learn(regular_rows(spark, 12)).rules.where("kind = 'value_set'")
+    assert tuples(rules.select("column_name", "learned_rows")) == [("channel", 12), ("currency", 12), ("market", 12)]
+
+
+@pytest.fixture(scope="module")
+def deliveries(tmp_path_factory) -> str:
+    """Fares are near 100 in euros and near 10,000 in yen, from a hundred airports."""
+
+    def usual(number: int, **changes) -> dict:
+        currency, price = ("EUR", 100.0) if number % 7 < 4 else ("JPY", 10_000.0)
+        row = {"price": price + number % 9, "price_currency": currency, "origin": AIRPORTS[number % 100]}
+        return search(f"R{number:04d}", **row | changes)
+
+    following = [usual(number) for number in range(2000, 2070)] + [
+        usual(2100, environment="web_app"),
+        usual(2107, origin="ZZZ"),
+        usual(2114, price=10_000.0),
+        usual(2121, origin="123", selected_currency="EURO"),
     ]
+    first = [usual(number) for number in range(2000)]
+    return write_folder(tmp_path_factory.mktemp("deliveries"), flight_searches=first, flight_searches_next=following)
+
+
+def test_a_new_channel_an_unknown_airport_and_a_fare_off_by_100_are_found_in_any_row(spark, deliveries):
+    found = queries.dq_rule_suggestions(spark, deliveries).select("key_value", "kind", "column_name", "observed")
+    assert tuples(found) == [
+        ("R2100", "format", "environment", "7:a_"),
+        ("R2100", "value_set", "environment", "web_app"),
+        ("R2107", "value_set", "origin", "ZZZ"),
+        ("R2114", "range", "cheapest_price", "10000.0"),
+        ("R2121", "format", "origin", "3:0"),
+        ("R2121", "format", "selected_currency", "4:A"),
+        ("R2121", "value_set", "origin", "123"),
+        ("R2121", "value_set", "selected_currency", "EURO"),
+    ]
+
+
+def test_the_scorecard_counts_every_row_that_a_rule_applies_to(spark, deliveries):
+    scores = queries.dq_rule_scorecard(spark, deliveries).select("rule", "learned_rows", "checked_rows", "broken_rows")
+    assert {
+        ("origin is one of 100 known values", 2000, 74, 2),
+        ("environment is one of 1 known values", 2000, 74, 1),
+        ("cheapest_price BETWEEN 66.67 AND 162.0 where price_currency = EUR", 1144, 44, 1),
+        ("cheapest_price BETWEEN 6666.67 AND 15012.0 where price_currency = JPY", 856, 30, 0),
+    } <= set(tuples(scores))
 
 
-def test_too_few_rows_suggest_nothing(spark):
-    assert suggestions.suggest_rules(regular_rows(spark, 50)) == []
+def test_delivered_airports_and_channels_get_value_sets_and_ids_do_not(spark):
+    scores = queries.dq_rule_scorecard(spark, data_folder("sf0.01")).where("dataset = 'search' AND kind = 'value_set'")
+    broken = dict(tuples(scores.select("column_name", "broken_rows")))
+    assert {"origin", "destination"} < broken.keys() and not {"request_id", "session_id", "user_id"} & broken.keys()
+    new_channel = "SELECT count(*) FROM flight_searches_next WHERE environment = 'web_app'"
+    assert broken["environment"] >= tuples(run_sql(data_folder("sf0.01"), new_channel))[0][0] > 0
 
 
-def test_odd_rows_do_not_fail_the_learning(spark, folder):
-    assert queries.dq_rule_suggestions(spark, folder).where(F.col("support") < suggestions.MIN_SUPPORT).count() == 0
+def test_odd_rows_are_checked_like_any_others(spark, unruly_folder, at_scale):
+    scores = queries.dq_rule_scorecard(spark, unruly_folder).where("rule LIKE 'environment is one of%'")
+    with_channel = run_sql(unruly_folder, "SELECT count(environment) FROM flight_searches_next")
+    assert tuples(scores.select("checked_rows")) == tuples(with_channel)
