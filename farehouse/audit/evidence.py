@@ -27,10 +27,14 @@ STATUSES = (PASS, FAIL, PENDING)
 
 
 class RunCheck(NamedTuple):
-    """A check passes where the SQL condition ``holds`` is true of a run's facts. ``details`` show what it compared."""
+    """A check on some ``reports`` passes where the SQL condition ``holds`` of a run's facts.
+
+    ``details`` show what it compared.
+    """
 
     name: str
     message: str
+    reports: tuple[str, ...]
     holds: str
     strict_only: bool
     details: dict[str, str]
@@ -41,6 +45,20 @@ class RunCheck(NamedTuple):
         outcome = f"if({self.holds}, '{PASS}', '{FAIL}')"
         return f"if(strict, {outcome}, '{PENDING}')" if self.strict_only else outcome
 
+    @property
+    def faults(self) -> dict[str, str]:
+        """SQL for the sorted lists of its reports: all, the missing, the unreadable, and what is wrong with those."""
+
+        def listed(entry: str) -> str:
+            return f"concat_ws(',', {', '.join(entry.format(report) for report in sorted(self.reports))})"
+
+        return {
+            "tested": listed("'{0}'"),
+            "missing": listed("if({0}_present, NULL, '{0}')"),
+            "unreadable": listed("if({0}_usable, NULL, '{0}')"),
+            "flaws": listed("if({0}_usable, NULL, '{0}: ' || {0}_flaw)"),
+        }
+
 
 def _both_or_neither(metric: str, expected: str) -> dict[str, str]:
     return {
@@ -53,6 +71,7 @@ EXISTENCE = [
     RunCheck(
         f"{artifact}_exists",
         f"The latest {artifact} of the run has to be a JSON object.",
+        reports=(artifact,),
         holds=f"{artifact}_usable",
         strict_only=artifact in REQUIRED_IF_STRICT,
         details={"present": f"{artifact}_present", "usable": f"{artifact}_usable"},
@@ -62,6 +81,7 @@ EXISTENCE = [
 STEP_ORDER = RunCheck(
     "run_all_step_order_consistency",
     "Steps have to run in the prescribed order, each with a recorded result.",
+    reports=(RUN,),
     holds="executed = recorded AND executed = slice(prescribed, 1, array_size(executed))",
     strict_only=False,
     details=_both_or_neither("array_size(executed)", "array_size(recorded)"),
@@ -69,6 +89,7 @@ STEP_ORDER = RunCheck(
 RUN_ID = RunCheck(
     "run_id_consistency_across_reports",
     "Manifest, load report and run report have to carry one run id.",
+    reports=(MANIFEST, LOAD, RUN),
     holds="manifest_run_id != '' AND manifest_run_id = load_run_id AND manifest_run_id = step_run_id",
     strict_only=True,
     details={name: f"nullif({name}, '')" for name in ("manifest_run_id", "load_run_id", "step_run_id")},
@@ -76,6 +97,7 @@ RUN_ID = RunCheck(
 LOAD_COUNT = RunCheck(
     "load_raw_step_count_consistency",
     "The load report has to list as many loads as the run report counts.",
+    reports=(LOAD, RUN),
     holds="loads_listed = loads_counted",
     strict_only=True,
     details=_both_or_neither("if(strict, loads_listed, NULL)", "loads_counted"),
@@ -83,6 +105,7 @@ LOAD_COUNT = RunCheck(
 TRANSFORM_COUNT = RunCheck(
     "transform_step_count_consistency",
     "The transform report has to list as many tables as the run report counts.",
+    reports=(TRANSFORM, RUN),
     holds="tables_listed = tables_counted",
     strict_only=True,
     details=_both_or_neither("if(strict, tables_listed, NULL)", "tables_counted"),
@@ -90,6 +113,7 @@ TRANSFORM_COUNT = RunCheck(
 QUALITY_STATUS = RunCheck(
     "dq_overall_status_pass",
     "The quality gate has to have passed.",
+    reports=(QUALITY,),
     holds=f"gate_status = '{PASS}'",
     strict_only=True,
     details={
@@ -99,6 +123,14 @@ QUALITY_STATUS = RunCheck(
 )
 ALL_CHECKS = [*EXISTENCE, STEP_ORDER, RUN_ID, LOAD_COUNT, TRANSFORM_COUNT, QUALITY_STATUS]
 
+# The columns of the evidence that show what a check compared, as text.
+COMPARED = ("metric_value", "expected_value", *RUN_ID.details, "executed_order", "recorded_steps", "expected_prefix")
+_STEP_LISTS = {
+    "executed_order": "executed_names",
+    "recorded_steps": "recorded_names",
+    "expected_prefix": "slice(prescribed, 1, array_size(executed))",
+}
+
 
 def _facts(log: DataFrame) -> DataFrame:
     """What the checks need to know, one row per run. Spark skips the reports behind facts that go unused."""
@@ -114,6 +146,9 @@ def _facts(log: DataFrame) -> DataFrame:
     facts = {
         **{f"{artifact}_present": F.isnotnull(f"{artifact}_at") for artifact in AUDITED},
         **{f"{artifact}_usable": F.isnotnull(artifact) for artifact in AUDITED},
+        **{f"{artifact}_flaw": F.col(f"{artifact}_flaw") for artifact in AUDITED},
+        "executed_names": F.transform(list_at(run, "$.executed_order"), lambda step: text_at(step, "$")),
+        "recorded_names": F.transform("entries", lambda entry: text_at(entry, "$.step")),
         "prescribed": F.lit(list(STEP_REPORTS)),
         "executed": F.try_variant_get(run, "$.executed_order", "array<string>"),
         "recorded": F.transform("entries", lambda entry: shown_at(entry, "$.step")),
@@ -165,13 +200,30 @@ def quality_status(log: DataFrame) -> DataFrame:
 
 
 def evidence(log: DataFrame) -> DataFrame:
-    """All eleven checks per run, with their messages and the compared values as text."""
+    """All eleven checks per run, with their messages and the :data:`COMPARED` values.
 
-    def uniform(check: RunCheck) -> RunCheck:
-        values = {name: f"string({check.details.get(name, 'NULL')})" for name in ("metric_value", "expected_value")}
-        return check._replace(details={"message": f"'{check.message}'", **values})
+    A failed check has a ``cause``: missing_report, else unreadable_report, else content. ``artifacts`` lists
+    the reports at fault, and ``error`` says why the unreadable ones are.
+    """
 
-    return _one_row_each(log, [uniform(check) for check in ALL_CHECKS])
+    def uniform(check: RunCheck) -> RunCheck:
+        details = dict(check.details)
+        if check is STEP_ORDER:
+            shown = f"nvl2({details['metric_value']}, array_join({{}}, ',', ''), NULL)"
+            details |= {name: shown.format(steps) for name, steps in _STEP_LISTS.items()}
+        values = {name: f"string({details.get(name, 'NULL')})" for name in COMPARED}
+        return check._replace(details={"message": f"'{check.message}'", **values, **check.faults})
+
+    fault = f"""
+        CASE WHEN status != '{FAIL}' THEN NULL
+            WHEN missing != '' THEN array('missing_report', missing, NULL)
+            WHEN unreadable != '' THEN array('unreadable_report', unreadable, flaws)
+            ELSE array('content', tested, NULL)
+        END
+    """
+    checks = _one_row_each(log, [uniform(check) for check in ALL_CHECKS]).withColumn("fault", F.expr(fault))
+    why = [F.col("fault")[at].alias(name) for at, name in enumerate(("cause", "artifacts", "error"))]
+    return checks.select("run_key", "name", "status", "message", *why, *COMPARED)
 
 
 def verdicts(log: DataFrame) -> DataFrame:

@@ -13,9 +13,19 @@ def _log(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "run_reports")
 
 
+def _saved_evidence(spark: SparkSession, folder: str, root: str | None) -> DataFrame:
+    return evidence.save_evidence(_log(spark, folder), root or scratch_folder(spark, "evidence"))
+
+
 def audit_evidence(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """The eleven consistency checks of every run, saved under ``root`` with each run's verdict."""
-    return evidence.save_evidence(_log(spark, folder), root or scratch_folder(spark, "evidence"))
+    checks = _saved_evidence(spark, folder, root)
+    return checks.select("run_key", "name", "status", "message", "metric_value", "expected_value")
+
+
+def audit_failure_causes(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Why each failed check of the saved evidence failed: a missing report, a broken one, or values that disagree."""
+    return _saved_evidence(spark, folder, root).where("cause IS NOT NULL").drop("status", "message")
 
 
 def audit_completeness(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.documents import parse_object
+from farehouse.functions.documents import flaw_of, parse_object
 
 
 def current_reports(log: DataFrame, artifacts: Sequence[str]) -> DataFrame:
@@ -15,9 +15,9 @@ def current_reports(log: DataFrame, artifacts: Sequence[str]) -> DataFrame:
 
     A run is ``strict`` if any of its rows is, and ``started_at`` is its earliest row. The current
     report of an artifact is the one written last, ties going to the greatest body; an earlier one
-    never steps in. Each artifact gives two columns: ``<artifact>_at`` is when that report was
-    written, null if the run has none, and ``<artifact>`` is its parsed body, null unless it is
-    usable, which means a valid JSON object.
+    never steps in. Each artifact gives three columns: ``<artifact>_at`` is when that report was
+    written, null if the run has none. ``<artifact>`` is its parsed body, null unless it is usable,
+    which means a valid JSON object. If it is not, ``<artifact>_flaw`` says why.
     """
     latest = [F.expr(f"max(if(artifact = '{name}', struct(written_at, body), NULL)) AS {name}") for name in artifacts]
     runs = log.groupBy("run_key").agg(
@@ -29,4 +29,5 @@ def current_reports(log: DataFrame, artifacts: Sequence[str]) -> DataFrame:
         "started_at",
         *[F.col(f"{name}.written_at").alias(f"{name}_at") for name in artifacts],
         *[parse_object(F.col(f"{name}.body")).alias(name) for name in artifacts],
+        *[flaw_of(F.col(f"{name}.body")).alias(f"{name}_flaw") for name in artifacts],
     )

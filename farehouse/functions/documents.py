@@ -28,6 +28,17 @@ def parse_object(text: Column) -> Column:
     return F.when(text.rlike(r"\A\s*+\{"), F.transform(F.array(sealed), unsealed)[0])
 
 
+def flaw_of(text: Column) -> Column:
+    """Why :func:`parse_object` gave null for ``text``, in words."""
+    return (
+        F.when(text.isNull(), "the body is null")
+        .when(~text.rlike(r"\S"), "the body is empty")
+        .when(~text.rlike(r"\A\s*+\{"), "the body does not start as a JSON object")
+        .when(~text.rlike(r"\}\s*+\z"), "the body is cut short or has text after the object")
+        .otherwise("the body is not valid JSON")
+    )
+
+
 def value_at(document: Column, path: str) -> Column:
     """The value at ``path`` as a variant."""
     return F.try_variant_get(document, path, "variant")

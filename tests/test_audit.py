@@ -41,6 +41,22 @@ def test_each_defect_fails_exactly_its_checks(spark):
     assert set(tuples(failed)) == {(run, name) for run, (_, names) in DEFECTS.items() for name in names}
 
 
+def test_the_saved_evidence_says_why_each_check_failed(spark, tmp_path):
+    runs = {run: DEFECTS[run][0] for run in ("other run id", "steps swapped", "no body")}
+    runs["no manifest"] = {name: body for name, body in sound_reports().items() if name != "extract_upload_manifest"}
+    log = frame(spark, "run_reports", [row for run, reports in runs.items() for row in log_rows(run, reports)])
+    failed = evidence.save_evidence(log, str(tmp_path)).where("status = 'fail' AND name NOT LIKE '%exists'")
+    assert tuples(failed.select("run_key", "cause", "artifacts", "error")) == [
+        ("no body", "unreadable_report", "dq_report", "dq_report: the body is null"),
+        ("no manifest", "missing_report", "extract_upload_manifest", None),
+        ("other run id", "content", "extract_upload_manifest,load_raw_report,run_all_report", None),
+        ("steps swapped", "content", "run_all_report", None),
+    ]
+    shown = {row["run_key"]: row for row in records(failed)}
+    assert [shown["other run id"][name] for name in evidence.RUN_ID.details] == ["run-1", "run-2", "run-1"]
+    assert shown["steps swapped"]["executed_order"] == "profile,extract-upload,load-raw,dq,transform"
+
+
 def test_a_lenient_run_that_stopped_early_is_pending(spark):
     reports = {
         "profile_summary": {}, "extract_upload_manifest": {}, "run_all_report": {"executed_order": [], "results": []}
