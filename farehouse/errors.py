@@ -17,17 +17,25 @@ class WriteConflict(FarehouseError):
     """Another writer published first. Nothing of the losing write is visible."""
 
 
+class CopiesRemain(FarehouseError):
+    """The tables are erased, but superseded ``paths`` that another application wrote still have to be deleted."""
+
+    def __init__(self, paths: Iterable[str]):
+        self.paths = list(paths)
+        super().__init__("delete these superseded copies to complete the erasure: " + ", ".join(self.paths))
+
+
 class ChecksFailed(FarehouseError):
-    """The quality gate did not pass. The tables stay published."""
+    """The quality gate did not pass, as the file ``report`` records. The tables stay published."""
 
-    def __init__(self, names: Iterable[str]):
-        self.names = list(names)
-        super().__init__("quality checks failed: " + ", ".join(self.names))
+    def __init__(self, names: Iterable[str], report: str):
+        self.names, self.report = list(names), report
+        super().__init__(f"quality checks failed: {', '.join(self.names)} (see {report})")
 
 
 class StepFailed(FarehouseError):
-    """A refresh stopped at ``step``; the original error is its ``__cause__``."""
+    """A refresh stopped at ``step``, as the file ``report`` records; the original error is its ``__cause__``."""
 
-    def __init__(self, step: str, cause: BaseException):
-        self.step = step
-        super().__init__(f"refresh stopped at step {step}: {cause}")
+    def __init__(self, step: str, cause: BaseException, report: str):
+        self.step, self.report = step, report
+        super().__init__(f"refresh stopped at step {step}: {cause}; the run report is {report}")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from farehouse.errors import FarehouseError
 from farehouse.functions.text import names_where
-from farehouse.operators.joins import lookup, needed_by, without_keys
+from farehouse.operators.joins import lookup, without_keys
 
 
 @dataclass(frozen=True)
@@ -33,52 +34,63 @@ class AmbiguousMerge(FarehouseError):
 
 @dataclass(frozen=True)
 class Upsert:
-    """An upsert as a change: the target loses the rows of ``keys`` and gains ``rows``."""
+    """An upsert as a change: the target loses the rows of ``keys``, which lie in ``places``, and gains ``rows``."""
 
     keys: DataFrame
     rows: DataFrame
     counts: MergeCounts
+    places: Sequence[str]
 
     def applied_to(self, target: DataFrame) -> DataFrame:
         """The rows of the target after the change."""
         return without_keys(target, self.keys).unionByName(self.rows)
 
 
-def upsert(target: DataFrame, batch: DataFrame, key: str) -> Upsert:
+def upsert(target: DataFrame, batch: DataFrame, key: str, place: str | None = None) -> Upsert:
     """Work out SQL's ``MERGE`` with an update and an insert branch, for formats that lack it.
 
     Every matched target row becomes the batch row, nulls and older values included. Unmatched
     batch rows are inserted, repeats too, and unmatched target rows stay. A null key never matches.
-    Only the key column of the target is read; the batch is read several times. Raises
-    :class:`AmbiguousMerge` before any change.
+    Of the target only the key is read, and the column ``place`` that names where a row is stored; the
+    batch is read several times. Raises :class:`AmbiguousMerge` before any change.
     """
-    counts = _merge_counts(target, batch, key)
-    if counts.ambiguous_keys:
-        raise AmbiguousMerge(counts)
-    rows = batch
-    if counts.updated_rows:
-        matches = needed_by(target, batch, key).groupBy(key).agg(F.count("*").alias("_matches"))
-        copies = F.sequence(F.lit(1), F.coalesce("_matches", F.lit(1)))
-        rows = lookup(batch, matches, [key]).withColumn("_copy", F.explode(copies))
-    return Upsert(batch.select(key).dropna(), rows.select(*target.columns), counts)
-
-
-def _merge_counts(target: DataFrame, batch: DataFrame, key: str) -> MergeCounts:
-    sides = target.select(key, F.lit(True).alias("stored")).union(batch.select(key, F.lit(False)))
-    per_key = sides.groupBy(key).agg(F.count_if("stored").alias("old"), F.count_if(~F.col("stored")).alias("new"))
+    stored = target.select(key, F.lit(True).alias("stored"), (F.col(place) if place else F.lit("")).alias("place"))
+    sides = stored.union(batch.select(key, F.lit(False), F.lit(None)))
+    per_key = sides.groupBy(key).agg(
+        F.expr("count_if(stored) AS old"), F.expr("count_if(NOT stored) AS new"), F.expr("collect_set(place) AS at")
+    )
     old, new = F.col("old"), F.col("new")
     matched = F.col(key).isNotNull() & (old > 0) & (new > 0)
-    totals = per_key.agg(
-        F.sum(old),
-        F.sum(new),
-        F.count_if(matched & (new > 1)),
-        F.sum(F.when(~matched, new)),
-        F.sum(F.when(matched, old)),
+    once = F.zeroifnull("number") == 0
+    *totals, places = (
+        per_key.select("*", F.posexplode_outer(F.when(matched, F.col("at"))).alias("number", "place"))
+        .agg(
+            F.sum(F.when(once, old)),
+            F.sum(F.when(once, new)),
+            F.count_if(once & matched & (new > 1)),
+            F.sum(F.when(~matched, new)),
+            F.sum(F.when(once & matched, old)),
+            F.collect_set("place"),
+        )
+        .first()
     )
-    stored, offered, ambiguous, inserted, updated = (total or 0 for total in totals.first())
+    held, offered, ambiguous, inserted, updated = (total or 0 for total in totals)
     if ambiguous:
-        inserted = updated = 0
-    return MergeCounts(offered, ambiguous, inserted, updated, stored - updated)
+        raise AmbiguousMerge(MergeCounts(offered, ambiguous, 0, 0, held))
+    rows = batch
+    if updated > offered - inserted:
+        # Some matched key is stored more than once, and each of its rows becomes a copy of the batch row.
+        copies = F.sequence(F.lit(1), F.greatest(old, F.lit(1)))
+        rows = lookup(batch, per_key.select(key, "old"), [key]).withColumn("_copy", F.explode(copies))
+    counts = MergeCounts(offered, 0, inserted, updated, held - updated)
+    return Upsert(batch.select(key).dropna(), rows.select(*batch.columns), counts, places)
+
+
+def differing_keys(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``keys`` whose rows differ between two states of a table, in values or in number. Null equals null."""
+    signed = old.withColumn("_sign", F.lit(-1)).unionByName(new.withColumn("_sign", F.lit(1)))
+    balances = signed.groupBy(*old.columns).agg(F.sum("_sign").alias("_balance"))
+    return balances.where("_balance != 0").select(*keys).distinct()
 
 
 def changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:

@@ -12,13 +12,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.operators.joins import lookup, needed_by, stacked, with_keys, without_keys
+from farehouse.operators.joins import lookup, stacked, with_keys, without_keys
 from farehouse.operators.reuse import materialise, scratch_scope
 from farehouse.plans import mart
 from farehouse.plans.facts import BOOKINGS, REASON, SEARCHES, Fact, valid
 from farehouse.plans.staging import Staging
 from farehouse.session import concurrently
-from farehouse.sources.tables import Periods, Table, write_split
+from farehouse.sources.tables import FILE, Periods, Table, write_split
 
 
 class NewestVersions:
@@ -29,21 +29,39 @@ class NewestVersions:
         self.clean = Table(spark, f"{folder}/{fact.name}_clean", Periods("created_at", grain))
         self.withdrawn = Table(spark, f"{folder}/{fact.name}_withdrawn", Periods("created_at", grain))
 
+    @scratch_scope()
     def absorb(self, typed: DataFrame) -> None:
-        """Let typed rows compete with the stored versions of their keys."""
-        tables, keys = (self.clean, self.withdrawn), typed.select(self.fact.key).distinct()
+        """Let typed rows compete with the stored versions of their keys. Only files with a loser are rewritten."""
+        spark, tables, key = self.clean.spark, (self.clean, self.withdrawn), self.fact.key
         self.clean.create_if_absent(valid(typed).schema)
         self.withdrawn.create_if_absent(typed.schema)
-        touched = concurrently(self.clean.spark, [partial(table.periods_holding, keys) for table in tables])
-        stored = stacked(map(Table.read, tables, touched))
-        winners = self.fact.newest(stacked([with_keys(stored, keys), typed]))
-        drafts = write_split(stacked([without_keys(stored, keys), self.clean.clustered(winners)]), *tables, REASON)
-        for table, periods, draft in zip(tables, touched, drafts):
-            table.replace_periods(periods, draft)
+        files = concurrently(spark, [partial(table.files_holding, typed.select(key)) for table in tables])
+        if any(files):
+            winners = materialise(self._new_winners(stacked(map(Table.read_files, tables, files)), typed))
+            beaten = {file for (file,) in winners.select(F.explode("beaten_in")).distinct().collect()}
+            files = [held & beaten for held in files]
+            others = without_keys(stacked(map(Table.read_files, tables, files)).drop(FILE), winners.select(key))
+            rows = stacked([others, self.clean.clustered(winners.drop("beaten_in"))])
+        else:
+            rows = self.clean.clustered(self.fact.newest(typed))
+        for table, dropped, draft in zip(tables, files, write_split(rows, self.clean, REASON)):
+            table.replace_files(dropped, draft)
+
+    def _new_winners(self, stored: DataFrame, typed: DataFrame) -> DataFrame:
+        """The newest version of each key whose stored rows have to change, and the files it has ``beaten_in``.
+
+        A stored version wins a tie. After a stop between the two tables, a key can be stored twice.
+        """
+        key, order = self.fact.key, self.fact.order(typed)
+        entrants = stacked([with_keys(stored, typed.select(key)), typed]).withColumn("is_stored", F.isnotnull(FILE))
+        best = F.max(F.struct(*order, "is_stored")).alias("best")
+        contests = entrants.groupBy(key).agg(best, F.collect_list(FILE).alias("beaten_in"))
+        winners = contests.where("NOT best.is_stored OR size(beaten_in) > 1").select(key, "best.*", "beaten_in")
+        return self.fact.labelled(winners).select(*typed.columns, "beaten_in")
 
 
 class LiveMart:
-    """Staging and mart under ``root``, partitioned by ``grain`` so that an update rewrites only what it touches."""
+    """Staging and mart under ``root``, partitioned by ``grain``. An update rewrites only the files that it changes."""
 
     def __init__(self, spark: SparkSession, root: str, grain: str = "day"):
         self.spark = spark
@@ -54,7 +72,7 @@ class LiveMart:
         self.mart = Table(spark, f"{root}/mart/booking_enriched", Periods("booking_created_at", grain))
 
     def load(self, staging: Staging) -> None:
-        """Take in a whole delivery and rebuild the mart: at the start, or when providers or airports change."""
+        """Take in a whole delivery and rebuild the mart: for the first delivery, or to start afresh."""
         writes = [
             partial(self.bookings.absorb, staging.typed(BOOKINGS)),
             partial(self.searches.absorb, staging.typed(SEARCHES)),
@@ -79,7 +97,7 @@ class LiveMart:
         keys = materialise(affected.distinct())
         current = materialise(self.bookings.clean.read_keys(keys))
         their_searches = self.searches.clean.read_keys(current.select("request_id").distinct())
-        self.mart.replace_keys(keys, self._enriched(current, their_searches))
+        self.mart.sync_keys(keys, self._enriched(current, their_searches))
 
     def _enriched(self, bookings: DataFrame, searches: DataFrame) -> DataFrame:
         return mart.enrich(bookings, searches, self.providers.read(), self.airports.read())
@@ -97,7 +115,7 @@ def affected_part(current: Staging, following: Staging) -> Staging:
     ids = with_search_sent.select(mart.KEY).union(sent.select(mart.KEY)).distinct()
     bookings = materialise(with_keys(BOOKINGS.newest(known), ids))
     requests = bookings.select("request_id").union(sent.select("request_id"))
-    searches = SEARCHES.newest(needed_by(current.typed(SEARCHES), requests, "request_id"))
+    searches = SEARCHES.newest(current.typed(SEARCHES))
     return current.with_facts(bookings, materialise(searches.join(requests.distinct(), "request_id", "left_semi")))
 
 

@@ -57,10 +57,10 @@ def finish(run: Run) -> None:
             if name not in done:
                 done[name] = step(run)
         except Exception as error:
-            failure = StepFailed(name, error)
-            _close(run, done, failure)
-            raise failure from error
+            _close(run, done, name, str(error))
+            raise StepFailed(name, error, run.log.path_of(RUN)) from error
     _close(run, done)
+    _LOGGER.info("Run %s passed; the run report is %s", run.run_id, run.log.path_of(RUN))
 
 
 def finished_steps(run: Run) -> dict[str, Summary]:
@@ -69,6 +69,13 @@ def finished_steps(run: Run) -> dict[str, Summary]:
     return {step: report["summary"] for step, report in reports.items() if report.get("overall_status") != FAIL}
 
 
+def summary(run: Run) -> Summary:
+    """The summaries of a run's finished steps, and the path of the latest report of each and of the run."""
+    reports = {artifact: run.log.path_of(artifact) for artifact in (*STEP_REPORTS.values(), RUN, EVIDENCE)}
+    logged = {artifact: path for artifact, path in reports.items() if path}
+    return {"run_id": run.run_id, "steps": finished_steps(run), "reports": logged}
+
+
 def overview(run: Run) -> DataFrame:
     """What the run's stored reports say: a line per source, table and quality rule, with the attempt that did it."""
     lines = []
@@ -99,12 +106,12 @@ def _current_reports(run: Run) -> dict[str, dict[str, Any]]:
     return reports
 
 
-def _close(run: Run, done: dict[str, Summary], failure: StepFailed | None = None) -> None:
+def _close(run: Run, done: dict[str, Summary], failed_step: str | None = None, error: str | None = None) -> None:
     run.report(
         RUN,
-        overall_status=FAIL if failure else PASS,
-        failed_step=failure and failure.step,
-        error_message=failure and str(failure),
+        overall_status=FAIL if failed_step else PASS,
+        failed_step=failed_step,
+        error_message=error,
         executed_order=list(done),
         results=[{"step": step, "result": summary} for step, summary in done.items()],
     )

@@ -7,9 +7,9 @@ from datetime import datetime, timezone
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-from farehouse.operators.joins import needed_by
 from farehouse.operators.merge import MergeCounts, upsert
 from farehouse.operators.reuse import materialise, scratch_scope
 from farehouse.plans import mart
@@ -19,7 +19,7 @@ from farehouse.refresh.warehouse import MART, STAGING_TABLES, Run, Summary, Ware
 from farehouse.session import concurrently
 from farehouse.sources.delivery import DATASETS
 from farehouse.sources.run_log import TRANSFORM
-from farehouse.sources.tables import Table, write_split
+from farehouse.sources.tables import FILE, Table, write_split
 
 
 @scratch_scope()
@@ -32,7 +32,7 @@ def build(run: Run, read_raw: RawReader, load_id: str, before_mart: Callable[[],
     """
     warehouse = run.warehouse
     raw = {dataset.name: read_raw(dataset.name) for dataset in DATASETS}
-    store_staging(warehouse, Staging.from_raw(raw.get), datetime.now(timezone.utc))
+    staged = store_staging(warehouse, Staging.from_raw(raw.get), datetime.now(timezone.utc))
     if before_mart is not None:
         before_mart()
     table = warehouse.table(MART)
@@ -41,55 +41,60 @@ def build(run: Run, read_raw: RawReader, load_id: str, before_mart: Callable[[],
         table.replace(enriched, load_id)
     elif table.written_by() != load_id:
         merge_into(table, materialise(enriched), load_id)
-    counts = row_counts(warehouse)
+    counts = row_counts(warehouse, staged)
     return run.conclude(TRANSFORM, {"output_table_count": len(counts)}, output_tables=counts)
 
 
-def store_staging(warehouse: Warehouse, staging: Staging, rejected_at: datetime) -> None:
-    """Replace the six staging tables. Each fact is ranked and written once, so a row lands in exactly one table."""
+def store_staging(warehouse: Warehouse, staging: Staging, rejected_at: datetime) -> dict[str, int]:
+    """Replace the six staging tables; returns their rows, counted as they are written.
 
-    def store_fact(fact: Fact) -> None:
-        tables = warehouse.table(f"{fact.name}_clean"), warehouse.table(f"{fact.name}_reject")
-        drafts = write_split(stamped(staging.judged(fact), rejected_at), *tables, REJECT_REASON, REJECTED_AT)
-        for table, draft in zip(tables, drafts):
-            table.replace(draft)
+    Each fact is ranked and written once, so a row lands in exactly one table.
+    """
+
+    def store_fact(fact: Fact) -> dict[str, int]:
+        names, seen = (f"{fact.name}_clean", f"{fact.name}_reject"), Observation()
+        counts = F.count_if(F.isnull(REJECT_REASON)).alias(names[0]), F.count(REJECT_REASON).alias(names[1])
+        rows = stamped(staging.judged(fact), rejected_at).observe(seen, *counts)
+        for name, draft in zip(names, write_split(rows, warehouse.table(names[0]), REJECT_REASON, REJECTED_AT)):
+            warehouse.table(name).replace(draft)
+        return seen.get
+
+    def store_list(name: str, rows: DataFrame) -> dict[str, int]:
+        seen = Observation()
+        warehouse.table(name).replace(rows.observe(seen, F.count("*").alias(name)))
+        return seen.get
 
     writes = [
         *(partial(store_fact, fact) for fact in FACTS),
-        lambda: warehouse.table("provider_clean").replace(staging.providers),
-        lambda: warehouse.table("airport_reference_clean").replace(staging.airports),
+        partial(store_list, "provider_clean", staging.providers),
+        partial(store_list, "airport_reference_clean", staging.airports),
     ]
-    concurrently(warehouse.spark, writes)
+    return {name: count for counts in concurrently(warehouse.spark, writes) for name, count in counts.items()}
 
 
 def _enrich_from_staging(warehouse: Warehouse) -> DataFrame:
-    bookings = warehouse.table("booking_clean").read()
-    return mart.enrich(
-        bookings,
-        needed_by(warehouse.table("search_clean").read(), bookings, "request_id"),
-        warehouse.table("provider_clean").read(),
-        warehouse.table("airport_reference_clean").read(),
-    )
+    names = "booking_clean", "search_clean", "provider_clean", "airport_reference_clean"
+    return mart.enrich(*(warehouse.table(name).read() for name in names))
 
 
 def merge_into(table: Table, batch: DataFrame, written_by: str | None = None) -> MergeCounts:
     """Upsert a materialised batch of enriched bookings into a stored mart, which is created empty if absent.
 
-    Only partitions that hold a matched booking are rewritten, and no booking is ever deleted.
-    Raises :class:`~farehouse.operators.merge.AmbiguousMerge` without writing anything.
+    One pass over the stored keys gives the counts and the files that hold a matched booking. Only those
+    are rewritten, and no booking is ever deleted. Raises
+    :class:`~farehouse.operators.merge.AmbiguousMerge` without writing anything.
     """
     table.create_if_absent(batch.schema)
-    change = upsert(table.read(), batch, mart.KEY)
-    table.replace_keys(change.keys, change.rows, written_by, within=None if change.counts.updated_rows else ())
+    change = upsert(table.read_with_files(), batch, mart.KEY, place=FILE)
+    table.replace_keys(change.keys, change.rows, written_by, files=change.places)
     return change.counts
 
 
-def row_counts(warehouse: Warehouse) -> list[dict[str, Any]]:
-    """The layer, name and row count of the stored staging tables and the mart."""
-
-    def count(layer: str, name: str) -> dict[str, Any]:
-        rows = warehouse.table(name).read().count()
-        return {"layer": layer, "table_name": name, "table": f"{layer}.{name}", "row_count": rows}
-
-    counts = [*(partial(count, "staging", name) for name in STAGING_TABLES), partial(count, "mart", MART)]
-    return concurrently(warehouse.spark, counts)
+def row_counts(warehouse: Warehouse, staged: dict[str, int]) -> list[dict[str, Any]]:
+    """The layer, name and row count of the staging tables, as given, and of the stored mart."""
+    counts = [("staging", name, staged[name]) for name in STAGING_TABLES]
+    counts.append(("mart", MART, warehouse.table(MART).read().count()))
+    return [
+        {"layer": layer, "table_name": name, "table": f"{layer}.{name}", "row_count": rows}
+        for layer, name, rows in counts
+    ]

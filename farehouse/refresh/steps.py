@@ -7,13 +7,16 @@ records for it.
 
 from __future__ import annotations
 
+import posixpath
 import uuid
+import zlib
 from collections.abc import Callable
 from dataclasses import asdict
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from farehouse.errors import ChecksFailed, MissingInput
 from farehouse.operators.checks import FAIL, PASS, PENDING, CheckResult, run_checks
@@ -24,48 +27,58 @@ from farehouse.session import concurrently
 from farehouse.sources.delivery import DATASETS, Dataset, leaves
 from farehouse.sources.files import Files
 from farehouse.sources.run_log import LOAD, MANIFEST, PROFILE, QUALITY, RAW_MANIFEST, TRANSFORM
-from farehouse.sources.tables import Table, file_per_core
+from farehouse.sources.tables import Table, file_per_core, remove_unused
 
 
 def profile(run: Run) -> Summary:
     """Check that all sources are there, and report the rows and columns of each."""
     run.delivery.require_complete()
-    profiles = _for_each_dataset(run, lambda dataset: _describe(run, dataset, run.delivery.read(dataset.name)))
+    profiles = _for_each_dataset(run, lambda dataset: _describe(run, dataset, run.delivery.read(dataset.name).count()))
     return run.conclude(PROFILE, {"files_profiled": len(profiles)}, file_profiles=profiles)
 
 
 def land(run: Run) -> Summary:
-    """Snapshot every source under the run id with its rows and schema untouched, and log a manifest."""
+    """Snapshot every source under the run id with its rows and schema untouched, and log a manifest.
+
+    Each ``landing_path`` is a plain Parquet folder. Landing a run again replaces the snapshots whose
+    source files have changed, and leaves the others.
+    """
     run.delivery.require_complete()
 
     def snapshot(dataset: Dataset) -> dict[str, Any]:
         rows, table = run.delivery.read(dataset.name), run.warehouse.landing(run.run_id, dataset.name)
-        table.replace(table.draft(rows, file_per_core(run.spark, rows.count())))
+        count, state = _source_state(rows)
+        if table.written_by() != state:
+            table.replace(table.draft(rows, file_per_core(run.spark, count)), state)
+        (location,) = table.locations()
         size = Files(run.spark).size(run.delivery.paths[dataset.name])
-        return {**_describe(run, dataset, table.read()), "landing_path": table.path, "file_size_bytes": size}
+        return {**_describe(run, dataset, count), "landing_path": location, "file_size_bytes": size}
 
     landed = _for_each_dataset(run, snapshot)
-    return run.conclude(MANIFEST, {"run_id": run.run_id, "landed_file_count": len(landed)}, landed_files=landed)
+    summary = run.conclude(MANIFEST, {"run_id": run.run_id, "landed_file_count": len(landed)}, landed_files=landed)
+    remove_unused(run.spark, f"{run.warehouse.root}/landing/{run.run_id}")
+    return summary
 
 
 def load_raw(run: Run) -> Summary:
     """Replace the raw tables with the snapshots that the run's manifest lists."""
     landed = _listed(run, MANIFEST, "landed_files")
-    lost = [entry["dataset"] for entry in landed if not _is_landed(run, entry)]
+    lost = [entry["dataset"] for entry in landed if not entry.get("landing_path") or not _snapshot(run, entry).exists()]
     if lost:
         raise MissingInput(f"run {run.run_id} has no snapshot of: " + ", ".join(lost))
     load_id = f"{run.run_id}/{uuid.uuid4().hex}"
 
     def load(entry: dict[str, Any]) -> dict[str, Any]:
-        table = run.warehouse.raw(entry["dataset"])
-        table.replace(Table(run.spark, entry["landing_path"]).read(), written_by=load_id)
+        seen = Observation()
+        rows = _snapshot(run, entry).read().observe(seen, F.count("*").alias("rows"))
+        run.warehouse.raw(entry["dataset"]).replace(rows, written_by=load_id)
         return {
             "dataset": entry["dataset"],
             "domain": entry["domain"],
             "landing_path": entry["landing_path"],
             "target_table": f"raw.{entry['dataset']}",
             "status": "loaded",
-            "loaded_rows": table.read().count(),
+            "loaded_rows": seen.get["rows"],
         }
 
     loads = concurrently(run.spark, [partial(load, entry) for entry in landed])
@@ -103,7 +116,7 @@ def check_quality(run: Run) -> Summary:
     summary = {"overall_status": status}
     run.conclude(QUALITY, summary, **summary, checks=[asdict(result) for result in results])
     if status == FAIL:
-        raise ChecksFailed(result.name for result in results if result.status == FAIL)
+        raise ChecksFailed((result.name for result in results if result.status == FAIL), run.log.path_of(QUALITY))
     return summary
 
 
@@ -121,14 +134,14 @@ def _for_each_dataset(run: Run, action: Callable[[Dataset], dict[str, Any]]) ->
     return concurrently(run.spark, [partial(action, dataset) for dataset in by_file_name])
 
 
-def _describe(run: Run, dataset: Dataset, rows: DataFrame) -> dict[str, Any]:
-    columns = [path[-1] for path, _ in leaves(rows.schema)]
+def _describe(run: Run, dataset: Dataset, row_count: int) -> dict[str, Any]:
+    columns = [path[-1] for path, _ in leaves(run.delivery.read(dataset.name).schema)]
     return {
         "file_name": dataset.file_name,
         "dataset": dataset.name,
         "domain": dataset.domain,
         "source_path": run.delivery.paths[dataset.name],
-        "row_count": rows.count(),
+        "row_count": row_count,
         "column_count": len(columns),
         "columns": columns,
     }
@@ -141,8 +154,16 @@ def _listed(run: Run, artifact: str, field: str) -> list[dict[str, Any]]:
     return entries
 
 
-def _is_landed(run: Run, entry: dict[str, Any]) -> bool:
-    return bool(entry.get("landing_path")) and Table(run.spark, entry["landing_path"]).exists()
+def _source_state(rows: DataFrame) -> tuple[int, str]:
+    """The rows of a source, and a mark that changes with its files or its schema. Only footers are read."""
+    file = F.xxhash64(*(f"_metadata.{name}" for name in ("file_path", "file_size", "file_modification_time")))
+    count, files = rows.groupBy(file.alias("file")).count().agg(F.sum("count"), F.bit_xor("file")).first()
+    return count or 0, f"{files}/{zlib.crc32(rows.schema.json().encode())}"
+
+
+def _snapshot(run: Run, entry: dict[str, Any]) -> Table:
+    """The table around a landed folder, which still finds the rows after an erasure has rewritten them."""
+    return Table(run.spark, posixpath.dirname(entry["landing_path"]))
 
 
 def _upstream_checks(run: Run) -> list[CheckResult]:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.errors import MissingInput
 from farehouse.sources.buckets import Buckets
-from farehouse.sources.delivery import Delivery
+from farehouse.sources.delivery import DATASETS, Delivery
 from farehouse.sources.run_log import REQUEST, RESTART, RunLog, read_log
 from farehouse.sources.tables import Periods, Table
 
@@ -57,6 +57,14 @@ class Warehouse:
         layout = Buckets("request_id", self.search_buckets) if is_bucketed else None
         return Table(self.spark, f"{self.root}/staging/{name}", layout)
 
+    def current_tables(self) -> list[tuple[str, str, Table]]:
+        """The layer, name and table of the four raw tables, the six of staging and the mart."""
+        return [
+            *(("raw", dataset.name, self.raw(dataset.name)) for dataset in DATASETS),
+            *(("staging", name, self.table(name)) for name in STAGING_TABLES),
+            ("mart", MART, self.table(MART)),
+        ]
+
     def log(self, run_id: str) -> RunLog:
         """The reports of one run."""
         return RunLog(self.spark, f"{self.root}/reports", run_id)

@@ -10,12 +10,17 @@ from pyspark.sql import SparkSession
 
 from farehouse.errors import FarehouseError, WriteConflict
 
+# The names of the folders that this application has made. Nothing outside them is ever removed.
+_OWN_FOLDERS: set[str] = set()
+
 
 class Files:
     """File operations for paths and URIs. No table data passes through them."""
 
     def __init__(self, spark: SparkSession):
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._spark = spark
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path_class = self._hadoop.Path
         self._configuration = spark._jsc.hadoopConfiguration()
 
     def _locate(self, path: str):
@@ -27,6 +32,10 @@ class Files:
         system, location = self._locate(path)
         return system.makeQualified(location).toString()
 
+    def location(self, path: str) -> str:
+        """As :meth:`uri`, but a local file gets a plain path, which every tool understands."""
+        return self.uri(path).removeprefix("file:")
+
     def exists(self, path: str) -> bool:
         """Whether a file or folder is at ``path``."""
         system, location = self._locate(path)
@@ -60,28 +69,54 @@ class Files:
             stream.close()
 
     def publish_text(self, path: str, text: str) -> None:
-        """Create a small file that appears whole or not at all, and never replaces another."""
-        draft = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}.draft")
-        system, location = self._locate(draft)
+        """Create a small file that appears whole or not at all, and does not replace another.
+
+        Only HDFS refuses the second of two simultaneous writers for certain. Local disks and object
+        stores test for the file and then rename, so there a conflict within that moment goes unnoticed.
+        """
+        system, location = self._locate(path)
+        draft = self._draft(path, text)
+        if system.exists(location) or not system.rename(draft, location):
+            raise WriteConflict(f"could not publish {path}; another writer may have been first")
+
+    def replace_text(self, path: str, text: str) -> None:
+        """Create or replace a small file, so that a reader never finds part of it."""
+        system, location = self._locate(path)
+        overwrite = self._spark.sparkContext._gateway.new_array(self._hadoop.Options.Rename, 1)
+        overwrite[0] = self._hadoop.Options.Rename.OVERWRITE
+        self._hadoop.FileUtil.rename(system, self._draft(path, text), location, overwrite)
+
+    def new_folder(self, parent: str, label: str) -> str:
+        """A unique path under ``parent`` for this application to fill, and later to :meth:`remove_own`."""
+        name = f"{label}-{uuid.uuid4().hex}"
+        _OWN_FOLDERS.add(name)
+        return posixpath.join(parent, name)
+
+    def remove_own(self, path: str) -> bool:
+        """Remove ``path``, and the folders that this empties, only within a :meth:`new_folder` of this application."""
+        if _OWN_FOLDERS.isdisjoint(path.split("/")):
+            return False
+        system, location = self._locate(path)
+        system.delete(location, True)
+        parent, name = posixpath.split(path)
+        if name not in _OWN_FOLDERS and not self.names(parent):
+            self.remove_own(parent)
+        return True
+
+    def _draft(self, path: str, text: str):
+        system, location = self._locate(posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}.draft"))
         stream = system.create(location, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.move(draft, path)
-
-    def move(self, source: str, target: str) -> None:
-        """Rename ``source`` to ``target``, which must not exist."""
-        system, location = self._locate(target)
-        if system.exists(location) or not system.rename(self._path_class(source), location):
-            raise WriteConflict(f"could not publish {target}; another writer may have been first")
+        return location
 
 
 class ScratchFolder(Files):
     """A new, uniquely named folder inside ``spark.checkpoint.dir``, which all executors can reach.
 
-    It is removed when the application ends, if not before. These are the only folders that this
-    package ever removes.
+    It is removed when the application ends, if not before.
     """
 
     def __init__(self, spark: SparkSession, label: str):

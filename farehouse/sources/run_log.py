@@ -60,12 +60,15 @@ class RunLog:
         entries = (name.removesuffix(".json").split("-", 1) for name in self._files.names(self.path))
         return {artifact: int(number) for number, artifact in entries}
 
+    def path_of(self, artifact: str) -> str | None:
+        """The file of the latest report of a kind, if there is one."""
+        number = self.positions().get(artifact)
+        return number and self._file(number, artifact)
+
     def latest(self, artifact: str) -> dict[str, Any] | None:
         """The body of the latest report of a kind, if there is one."""
-        number = self.positions().get(artifact)
-        if number is None:
-            return None
-        return json.loads(json.loads(self._files.read_text(self._file(number, artifact)))["body"])
+        path = self.path_of(artifact)
+        return path and json.loads(json.loads(self._files.read_text(path))["body"])
 
     def _file(self, number: int, artifact: str) -> str:
         return f"{self.path}/{number:06d}-{artifact}.json"

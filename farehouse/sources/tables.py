@@ -2,15 +2,14 @@
 
 Overwriting a Parquet folder deletes the old rows before the new ones are safe, and cannot be done
 from a plan that reads them. Here each write goes to a new folder, and a small version file that is
-published last says which folders make up the table::
+published last lists the folders and files, relative to the table's layer, that make up the table::
 
-    booking_enriched/
+    mart/booking_enriched/
         _versions/0000000002.json
         data-<id>/in_period=2026-03/part-*.parquet
 
 A write that fails or is stopped leaves the previous version in force, and readers keep the version
-they started with. Nothing is ever deleted; :meth:`Table.unused_folders` lists what a retention job
-may remove. A table has one writer at a time.
+they started with for :data:`KEPT_VERSIONS` further writes. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -18,8 +17,9 @@ from __future__ import annotations
 import dataclasses
 import json
 import math
-import uuid
-from collections.abc import Collection, Iterator
+import posixpath
+from collections import defaultdict, deque
+from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,25 +28,31 @@ from pyspark.sql.types import StructType
 
 from farehouse.errors import FarehouseError, MissingInput
 from farehouse.operators.joins import with_keys, without_keys
-from farehouse.operators.reuse import is_small
+from farehouse.operators.merge import differing_keys
+from farehouse.operators.reuse import materialise
 from farehouse.session import configure, summary_frame
 from farehouse.sources.buckets import Buckets
 from farehouse.sources.files import Files
 
 # The period of rows without a time.
 UNDATED = "undated"
+# The column in which :meth:`Table.read_with_files` names each row's file.
+FILE = "_file"
+
+KEPT_VERSIONS = 4
+COMPACT_EVERY = 8
+SMALL_FILE_BYTES = 32 << 20
 
 _MIN_ROWS_PER_FILE = 15_000
 _PERIOD = "in_period"
 _PERIOD_FORMATS = {"hour": "yyyy-MM-dd-HH", "day": "yyyy-MM-dd", "month": "yyyy-MM"}
+# Per table, the paths that each of this application's latest writes took out of it.
+_RETIRED: defaultdict[str, deque[list[str]]] = defaultdict(deque)
 
 
 @dataclass(frozen=True)
 class Periods:
-    """Partitions a table by the hour, day or month of a time column.
-
-    Changes cluster in recent periods, so an update rewrites a few partitions and not the table.
-    """
+    """Partitions a table by the hour, day or month of a time column, so that a job can read only some."""
 
     column: str
     grain: str = "day"
@@ -68,10 +74,10 @@ class Periods:
 
 @dataclass(frozen=True)
 class Draft:
-    """Rows that lie in a table's folder, by period, but are not published yet."""
+    """Rows that are written, by period, but not published yet."""
 
     schema: StructType
-    folders: dict[str, list[str]]
+    paths: dict[str, list[str]]
 
 
 @dataclass(frozen=True)
@@ -79,7 +85,7 @@ class _Version:
     number: int = 0
     schema: dict | None = None
     periods: dict | None = None
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    paths: dict[str, list[str]] = field(default_factory=dict)
     written_by: str | None = None
     buckets: dict | None = None
 
@@ -96,6 +102,7 @@ class Table:
         self.path = path
         self.periods = layout if isinstance(layout, Periods) else None
         self.buckets = layout if isinstance(layout, Buckets) else None
+        self._layer = posixpath.dirname(path) or "."
         self._files = Files(spark)
         self._seen = _Version()
 
@@ -107,28 +114,42 @@ class Table:
         """The mark of the latest write."""
         return self._current().written_by
 
+    def as_stored(self) -> Table:
+        """This table in the layout that it was last written with."""
+        version = self._existing()
+        layout = Periods(**version.periods) if version.periods else version.buckets and Buckets(**version.buckets)
+        return Table(self.spark, self.path, layout)
+
+    def locations(self, periods: Collection[str] | None = None) -> list[str]:
+        """Where the current rows lie. For a plain table that was replaced as a whole, that is one Parquet folder."""
+        paths = self._existing().paths
+        wanted = paths if periods is None else paths.keys() & periods
+        return [f"{self._layer}/{path}" for period in sorted(wanted) for path in paths[period]]
+
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The current rows, or only those of the given periods."""
-        version = self._existing()
-        schema = StructType.fromJson(version.schema)
-        wanted = version.folders if periods is None else version.folders.keys() & periods
-        folders = [f"{self.path}/{folder}" for period in sorted(wanted) for folder in version.folders[period]]
-        if not folders:
-            return summary_frame(self.spark, [], schema)
-        if version.buckets:
-            return Buckets(**version.buckets).read(self.spark, schema, *folders)
-        return self.spark.read.schema(schema).parquet(*folders)
-
-    def periods_holding(self, keys: DataFrame) -> set[str]:
-        """Periods outside which no row equals one of ``keys``, from a scan of the key and time columns."""
-        stored, rows = set(self._existing().folders), self.read()
-        if len(stored) <= 1 or is_small(rows):
-            return stored
-        return self.periods.of(with_keys(rows, keys))
+        locations, buckets = self.locations(periods), self._seen.buckets
+        if locations and buckets:
+            return Buckets(**buckets).read(self.spark, StructType.fromJson(self._seen.schema), *locations)
+        return self._scan(locations).drop(FILE)
+
+    def read_with_files(self, periods: Collection[str] | None = None) -> DataFrame:
+        """As :meth:`read`, with the column :data:`FILE`."""
+        return self._scan(self.locations(periods))
+
+    def read_files(self, files: Iterable[str]) -> DataFrame:
+        """The rows of some of the table's files, with the column :data:`FILE`."""
+        return self._scan([f"{self._layer}/{path}" for path in self._paths_of(files)])
+
+    def files_holding(self, keys: DataFrame, periods: Collection[str] | None = None) -> set[str]:
+        """The files with a row that equals one of ``keys`` in its columns, from a scan of those columns alone."""
+        if not self.locations(periods):
+            return set()
+        return {file for (file,) in with_keys(self.read_with_files(periods), keys).select(FILE).distinct().collect()}
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The current rows that equal a row of ``keys`` in its columns, null equalling null."""
-        return with_keys(self.read(self.periods_holding(keys)), keys)
+        return with_keys(self.read_files(self.files_holding(keys)).drop(FILE), keys)
 
     def create_if_absent(self, schema: StructType) -> None:
         """Create the table without rows; an existing one is left as it is."""
@@ -141,18 +162,19 @@ class Table:
 
     def replace(self, rows: DataFrame | Draft, written_by: str | None = None) -> None:
         """Replace schema and rows, creating the table if needed. ``rows`` may read this table."""
-        number = self._current().number
+        before = self._current()
         draft = rows if isinstance(rows, Draft) else self.draft(self.clustered(rows))
-        schema = draft.schema.toNullable().jsonValue()
-        self._publish(_Version(number, schema, _stored(self.periods), draft.folders, written_by, _stored(self.buckets)))
+        schema, periods = draft.schema.toNullable().jsonValue(), _stored(self.periods)
+        self._publish(_Version(before.number, schema, periods, draft.paths, written_by, _stored(self.buckets)))
+        self._retire(path for paths in before.paths.values() for path in paths)
 
     def append(self, rows: DataFrame | Draft, written_by: str) -> None:
         """Add ``rows``, unless the latest write has the same mark and so has added them already."""
         if self.written_by() != written_by:
-            self.replace_periods((), rows, written_by)
+            self.replace_files((), rows, written_by)
 
-    def replace_periods(self, periods: Collection[str], rows: DataFrame | Draft, written_by: str | None = None) -> None:
-        """Drop the stored rows of ``periods`` and add ``rows``, which have the table's columns and types."""
+    def replace_files(self, files: Collection[str], rows: DataFrame | Draft, written_by: str | None = None) -> None:
+        """Drop the stored rows of ``files`` and add ``rows``, which have the table's columns and types."""
         self.create_if_absent(rows.schema)
         version = self._existing()
         if version.periods != _stored(self.periods):
@@ -160,51 +182,55 @@ class Table:
         if differing := _columns(StructType.fromJson(version.schema)) ^ _columns(rows.schema):
             raise FarehouseError(f"{self.path} and the rows to add differ in: " + ", ".join(sorted(differing)))
         draft = rows if isinstance(rows, Draft) else self.draft(rows)
-        folders = {period: names for period, names in version.folders.items() if period not in periods}
-        for period, names in draft.folders.items():
-            folders[period] = folders.get(period, []) + names
-        self._publish(dataclasses.replace(version, folders=folders, written_by=written_by, buckets=None))
+        dropped = set(self._paths_of(files))
+        paths = {period: self._without(listed, dropped) for period, listed in version.paths.items()}
+        for period, added in draft.paths.items():
+            paths[period] = paths.get(period, []) + added
+        self._publish(dataclasses.replace(version, paths=paths, written_by=written_by, buckets=None))
+        self._retire(dropped)
+        if self._seen.number % COMPACT_EVERY == 0:
+            self.compact()
 
     def replace_keys(
-        self, keys: DataFrame, rows: DataFrame, written_by: str | None = None, within: Collection[str] | None = None
+        self, keys: DataFrame, rows: DataFrame, written_by: str | None = None, files: Collection[str] | None = None
     ) -> None:
         """Drop the stored rows that equal a row of ``keys`` in its columns, and add ``rows``.
 
-        Only the periods that lose rows are rewritten; all others just get new files. ``within``
-        names those periods if the caller knows them already.
+        Only the files that lose rows are rewritten. ``files`` names them if the caller knows them already.
         """
         self.create_if_absent(rows.schema)
-        touched = self.periods_holding(keys) if within is None else within
-        rewritten = self.clustered(rows)
-        if touched:
-            rewritten = without_keys(self.read(touched), keys).unionByName(rewritten)
-        self.replace_periods(touched, rewritten, written_by)
+        files = self.files_holding(keys) if files is None else files
+        others = without_keys(self.read_files(files).drop(FILE), keys)
+        self.replace_files(files, others.unionByName(self.clustered(rows)), written_by)
+
+    def sync_keys(self, keys: DataFrame, rows: DataFrame, periods: Collection[str] | None = None) -> None:
+        """As :meth:`replace_keys`, but only for the keys whose stored rows, all within ``periods``, differ."""
+        self.create_if_absent(rows.schema)
+        files = self.files_holding(keys, periods)
+        if files:
+            rows, held = materialise(rows), self.read_files(files)
+            keys = materialise(differing_keys(with_keys(held, keys).drop(FILE), rows, keys.columns))
+            rows = with_keys(rows, keys)
+            files = {file for (file,) in with_keys(held, keys).select(FILE).distinct().collect()}
+        self.replace_keys(keys, rows, files=files)
 
     def clustered(self, rows: DataFrame) -> DataFrame:
-        """``rows`` shuffled so that a small period is written as one file, and a large one by many tasks."""
+        """``rows`` shuffled by day: changes cluster in time, so they then touch few files. Small days share a task."""
         if self.periods is None:
             return rows
-        return rows.withColumn(_PERIOD, self.periods.label()).hint("rebalance", _PERIOD).drop(_PERIOD)
+        return rows.withColumn(_PERIOD, F.to_date(self.periods.column)).hint("rebalance", _PERIOD).drop(_PERIOD)
 
-    def compact(self, max_folders: int = 16) -> None:
-        """Rewrite the periods that many small writes have scattered over more than ``max_folders``."""
+    def compact(self) -> None:
+        """Merge the small files of each period that has several. Every :data:`COMPACT_EVERY`-th update does this."""
         version = self._existing()
-        scattered = {period for period, names in version.folders.items() if len(names) > max_folders}
-        if scattered:
-            self.replace_periods(scattered, self.clustered(self.read(scattered)), version.written_by)
-
-    def unused_folders(self) -> list[str]:
-        """Data folders that the current version does not use: superseded, or never published."""
-        used = {f"{self.path}/{name}" for names in self._current().folders.values() for name in names}
-
-        def unused_in(folder: str) -> Iterator[str]:
-            for path in (f"{folder}/{name}" for name in self._files.names(folder)):
-                if any(other.startswith(f"{path}/") for other in used):
-                    yield from unused_in(path)
-                elif path not in used:
-                    yield path
-
-        return list(unused_in(self.path))
+        scattered = self.locations([period for period, paths in version.paths.items() if len(paths) > 1])
+        if not scattered:
+            return
+        small = self.spark.read.load(scattered, "binaryFile").where(F.col("length") < SMALL_FILE_BYTES)
+        periods = small.groupBy(F.regexp_extract("path", f"{_PERIOD}=([^/]*)/[^/]*$", 1))
+        groups = periods.agg(F.collect_list(_file_name(F.col("path")))).collect()
+        if files := [file for _, group in groups if len(group) > 1 for file in group]:
+            self.replace_files(files, self.clustered(self.read_files(files).drop(FILE)), version.written_by)
 
     def _version_file(self, number: int) -> str:
         return f"{self.path}/_versions/{number:010d}.json"
@@ -227,23 +253,43 @@ class Table:
             raise MissingInput(f"there is no table at {self.path}")
         return version
 
+    def _scan(self, locations: list[str]) -> DataFrame:
+        schema = StructType.fromJson(self._seen.schema)
+        if not locations:
+            return summary_frame(self.spark, [], schema.add(FILE, "string"))
+        rows = self.spark.read.schema(schema).parquet(*locations)
+        return rows.withColumn(FILE, _file_name(F.col("_metadata.file_path")))
+
+    def _paths_of(self, files: Iterable[str]) -> list[str]:
+        """Files are named from their unique data folder on; this puts the table that wrote each in front."""
+        writers = dict(path.split("/")[1::-1] for paths in self._existing().paths.values() for path in paths)
+        return [f"{writers[file.partition('/')[0]]}/{file}" for file in sorted(files)]
+
+    def _without(self, paths: list[str], dropped: set[str]) -> list[str]:
+        """A folder that loses a file is listed by its remaining files from then on."""
+        broken = {posixpath.dirname(path) for path in dropped}.intersection(paths)
+        pieces = [f"{path}/{name}" for path in broken for name in self._files.names(f"{self._layer}/{path}")]
+        return [path for path in paths + sorted(pieces) if path not in broken and path not in dropped]
+
     def _write(self, rows: DataFrame, *split_by: str, rows_per_file: int = 0) -> str:
-        folder = f"data-{uuid.uuid4().hex}"
+        path = self._files.new_folder(self.path, "data")
         if self.periods is not None:
             rows, split_by = rows.withColumn(_PERIOD, self.periods.label()), (*split_by, _PERIOD)
-        writer, path = rows.write.partitionBy(*split_by), f"{self.path}/{folder}"
+        writer = rows.write.partitionBy(*split_by)
         if rows_per_file:
             writer = writer.option("maxRecordsPerFile", rows_per_file)
         if self.buckets is None:
             writer.parquet(path)
         else:
             self.buckets.write(rows.sparkSession, writer, path)
-        return folder
+        if not self._files.names(path):
+            self._files.remove_own(path)
+        return "/".join(path.split("/")[-2:])
 
     def _draft_in(self, schema: StructType, folder: str) -> Draft:
         if self.periods is None:
-            return Draft(schema, {"all": [folder]} if self._files.exists(f"{self.path}/{folder}") else {})
-        names = self._files.names(f"{self.path}/{folder}")
+            return Draft(schema, {"all": [folder]} if self._files.exists(f"{self._layer}/{folder}") else {})
+        names = self._files.names(f"{self._layer}/{folder}")
         return Draft(schema, {name.partition("=")[2]: [f"{folder}/{name}"] for name in names})
 
     def _publish(self, after: _Version) -> None:
@@ -251,20 +297,41 @@ class Table:
         self._files.publish_text(self._version_file(version.number), json.dumps(asdict(version)))
         self._seen = version
 
+    def _retire(self, paths: Iterable[str]) -> None:
+        retired = _RETIRED[self.path]
+        retired.append(list(paths))
+        while len(retired) > KEPT_VERSIONS:
+            for path in retired.popleft():
+                self._files.remove_own(f"{self._layer}/{path}")
+
 
-def write_split(rows: DataFrame, kept: Table, set_aside: Table, reason: str, *details: str) -> tuple[Draft, Draft]:
-    """Write rows for two equally partitioned tables in one pass, so that they need not be cached or computed twice.
+def write_split(rows: DataFrame, kept: Table, reason: str, *details: str) -> tuple[Draft, Draft]:
+    """Write rows for two tables in one pass, so that they need not be cached or computed twice.
 
-    Rows with a ``reason`` are for ``set_aside``. The others are for ``kept``, whose schema omits
-    that column and the ``details``. Returns the draft for each table to publish.
+    The first draft is for ``kept``: the rows without a ``reason``, less that column and the ``details``.
+    The second has the other rows. Any table of the same layer and periods can publish it where it lies.
     """
     folder = kept._write(rows.withColumn("kept", F.isnull(reason)), "kept")
-    files = Files(kept.spark)
-    if files.exists(f"{kept.path}/{folder}/kept=false"):
-        files.make_folder(set_aside.path)
-        files.move(f"{kept.path}/{folder}/kept=false", f"{set_aside.path}/{folder}")
     kept_schema = rows.drop(reason, *details).schema
-    return kept._draft_in(kept_schema, f"{folder}/kept=true"), set_aside._draft_in(rows.schema, folder)
+    return kept._draft_in(kept_schema, f"{folder}/kept=true"), kept._draft_in(rows.schema, f"{folder}/kept=false")
+
+
+def unused_paths(spark: SparkSession, layer: str) -> list[str]:
+    """The data under a folder of tables that no current version uses: superseded, or never published."""
+    files = Files(spark)
+    tables = [Table(spark, f"{layer}/{name}") for name in files.names(layer)]
+    used = {location for table in tables if table.exists() for location in table.locations()}
+    pending, unused = [table.path for table in tables], []
+    for folder in pending:
+        for path in {f"{folder}/{name}" for name in files.names(folder)} - used:
+            (pending if any(location.startswith(f"{path}/") for location in used) else unused).append(path)
+    return sorted(unused)
+
+
+def remove_unused(spark: SparkSession, layer: str) -> list[str]:
+    """Remove the :func:`unused_paths` that this application wrote, at once. Returns those that others wrote."""
+    files = Files(spark)
+    return [path for path in unused_paths(spark, layer) if not files.remove_own(path)]
 
 
 def file_per_core(spark: SparkSession, row_count: int) -> int:
@@ -272,6 +339,10 @@ def file_per_core(spark: SparkSession, row_count: int) -> int:
     return max(math.ceil(row_count / spark.sparkContext.defaultParallelism), _MIN_ROWS_PER_FILE)
 
 
+def _file_name(uri: Column) -> Column:
+    return F.concat(F.lit("data-"), F.substring_index(uri, "/data-", -1))
+
+
 def _stored(layout: Periods | Buckets | None) -> dict | None:
     return layout and asdict(layout)
 

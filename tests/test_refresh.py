@@ -86,6 +86,8 @@ def test_a_failed_check_fails_the_run_but_leaves_tables_and_report(spark, tmp_pa
         job.refresh(undated, warehouse, "run-1")
     assert failure.value.__cause__.names == ["booking_created_at_timestamp_compatibility"]
     assert warehouse.log("run-1").latest(run_log.QUALITY)["overall_status"] == "fail"
+    for error, artifact in [(failure.value, run_log.RUN), (failure.value.__cause__, run_log.QUALITY)]:
+        assert error.report in str(error) and json.loads(Path(error.report).read_text())["artifact"] == artifact
     assert warehouse.table(MART).read().count() == 1
     with pytest.raises(StepFailed, match="dq"):
         job.resume(spark, warehouse.root, "run-1")
@@ -139,6 +141,24 @@ def test_a_source_may_be_a_folder_of_files_with_different_columns(spark, tmp_pat
     assert (landed["row_count"], landed["columns"]) == (3, ["id", "name", "slug", "is_active", "remark"])
 
 
+def test_landing_again_leaves_one_plain_parquet_copy_of_each_source(spark, sound_folder, sound, warehouse):
+    steps.land(Run.begin(warehouse, "run-1", sound))
+    write_table(Path(sound.paths["booking"]), "flight_bookings", [booking("corrected")])
+    run = Run.begin(warehouse, "run-1", Delivery.first(spark, sound_folder))
+    steps.land(run)
+    for entry in run.log.latest(run_log.MANIFEST)["landed_files"]:
+        source = spark.read.parquet(entry["source_path"])
+        assert_same(spark.read.parquet(entry["landing_path"]), source)
+        on_disk = spark.read.parquet(f"{warehouse.root}/landing/run-1/{entry['dataset']}", recursiveFileLookup=True)
+        assert on_disk.count() == source.count() == entry["row_count"]
+
+
+def test_rejects_are_published_where_they_were_written(sound, warehouse):
+    job.refresh(sound, warehouse, "run-1")
+    (clean,), (rejects,) = (warehouse.table(name).locations() for name in ("search_clean", "search_reject"))
+    assert Path(clean).parent == Path(rejects).parent and Path(clean).with_name("_SUCCESS").exists()
+
+
 def test_snapshots_keep_every_run_and_raw_holds_only_the_last(spark, unruly_folder, warehouse):
     queries.load_raw(spark, unruly_folder, warehouse.root)
     first, second = Delivery.first(spark, unruly_folder), Delivery.following(spark, unruly_folder)
@@ -157,8 +177,8 @@ def test_a_resumed_run_stores_what_an_unbroken_one_would_and_lands_only_once(spa
         stored, declared = warehouse.table(name).read(), getattr(plans, name)(spark, unruly_folder)
         assert stored.dtypes == declared.dtypes
         assert_same(stored.drop("rejected_at_utc"), declared.drop("rejected_at_utc"))
-    for written_once in (warehouse.landing(queries.FIRST_RUN, "search"), warehouse.raw("search")):
-        assert written_once.unused_folders() == []
+    for written_once in (f"landing/{queries.FIRST_RUN}/search", "raw/search"):
+        assert len(list(Path(warehouse.root, written_once, "_versions").glob("*.json"))) == 1
 
 
 def test_a_run_stopped_after_its_merge_does_not_merge_again(spark, sound, warehouse, monkeypatch):
@@ -214,6 +234,16 @@ def test_incremental_updates_respect_versions_and_late_searches_and_can_be_repea
         ]
 
 
+def test_rows_that_are_sent_again_or_outdated_rewrite_nothing(spark, tmp_path, either_size):
+    bookings = [booking("kept", 9), booking("invalid", 9, total=-1.0), booking(None)]
+    folder = write_folder(tmp_path / "data", flight_bookings=bookings, flight_searches=[search()])
+    live = LiveMart(spark, str(tmp_path / "live"))
+    live.load(Staging.from_folder(spark, folder))
+    before = sorted((tmp_path / "live").rglob("*.parquet"))
+    live.apply(typed_bookings(spark, *bookings, booking("kept", 1)), typed_searches(spark, search()))
+    assert sorted((tmp_path / "live").rglob("*.parquet")) == before
+
+
 def test_a_run_id_cannot_lead_out_of_the_warehouse(sound, warehouse):
     with pytest.raises(ValueError):
         Run.begin(warehouse, "../elsewhere", sound)
@@ -229,7 +259,10 @@ def test_the_command_line_chains_steps_over_a_drop_folder(spark, tmp_path, wareh
     assert main(["transform", *run]) == 1
     assert "raw_table_manifest" in capsys.readouterr().err
     assert main(["resume", *run]) == 0
-    assert json.loads(capsys.readouterr().out)["steps"]["dq"] == {"overall_status": "pass"}
+    summary = json.loads(capsys.readouterr().out)
+    assert summary["steps"]["dq"] == {"overall_status": "pass"} and Path(summary["reports"][run_log.RUN]).exists()
+    assert main(["publish", *run]) == 0
+    assert Path(warehouse.root, "published", "catalogue.json").exists()
 
 
 def test_the_command_line_names_the_step_that_failed(tmp_path, warehouse, capsys):

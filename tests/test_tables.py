@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from farehouse.errors import FarehouseError, MissingInput, WriteConflict
 from farehouse.operators.reuse import materialise, scratch_scope
 from farehouse.session import concurrently
+from farehouse.sources import files as file_module
 from farehouse.sources.files import Files, scratch_folder
-from farehouse.sources.tables import Periods, Table
+from farehouse.sources.tables import COMPACT_EVERY, KEPT_VERSIONS, Periods, Table, remove_unused, unused_paths
 from tests.rows import DAY, at
 from tests.support import table, tuples
 
@@ -54,18 +55,55 @@ def test_a_failed_write_leaves_the_table_as_it_was(stored):
     assert tuples(stored.read()) == ROWS
 
 
-def test_replacing_keys_rewrites_only_the_periods_that_hold_them(spark, stored, at_scale):
-    untouched = stored.read({"2026-02-26"}).inputFiles()
+def test_replacing_keys_rewrites_only_the_files_that_hold_them(spark, tmp_path, stored, either_size):
+    before = set(stored.read().inputFiles())
+    stored.append(table(spark, SCHEMA, [("same day", at(2))]), "batch-1")
+    untouched = set(stored.read().inputFiles()) - before | set(stored.read({"2026-02-26"}).inputFiles())
     stored.replace_keys(table(spark, "key STRING", [("a",), (None,)]), table(spark, SCHEMA, [("a", at(DAY))]))
-    assert tuples(stored.read()) == [("a", at(DAY)), ("b", at(1)), ("c", at(DAY))]
-    assert untouched and set(untouched) < set(stored.read().inputFiles())
-    assert [folder.rpartition("=")[2] for folder in stored.unused_folders()] == ["2026-02-25", "undated"]
+    assert tuples(stored.read()) == [("a", at(DAY)), ("b", at(1)), ("c", at(DAY)), ("same day", at(2))]
+    assert len(untouched) == 2 and untouched < set(stored.read().inputFiles())
+    assert [path.rpartition("=")[2] for path in unused_paths(spark, str(tmp_path))] == ["2026-02-25", "undated"]
+
+
+def test_a_folder_that_loses_one_file_keeps_the_others(spark, tmp_path):
+    plain = Table(spark, str(tmp_path / "a data-folder" / "plain"))
+    plain.replace(plain.draft(table(spark, SCHEMA, ROWS), rows_per_file=1))
+    before = set(plain.read().inputFiles())
+    for key in "ab":
+        plain.replace_keys(table(spark, "key STRING", [(key,)]), table(spark, SCHEMA, []))
+    assert tuples(plain.read()) == ROWS[2:]
+    assert len(before & set(plain.read().inputFiles())) == 2
+
+
+def test_syncing_rewrites_nothing_for_keys_that_are_as_stored(spark, stored):
+    before = stored.locations({"2026-02-25", "undated"})
+    rows = table(spark, SCHEMA, [("a", at(0)), (None, None), ("c", at(DAY + 1))])
+    stored.sync_keys(rows.select("key"), rows)
+    assert tuples(stored.read()) == [("a", at(0)), ("b", at(1)), ("c", at(DAY + 1)), (None, None)]
+    assert stored.locations({"2026-02-25", "undated"}) == before
+
+
+def test_fifty_small_batches_leave_a_bounded_number_of_folders(spark, stored):
+    for number in range(50):
+        stored.append(table(spark, SCHEMA, [(f"k{number}", at(number))]), f"batch-{number}")
+        assert len(list(Path(stored.path).glob("data-*"))) <= COMPACT_EVERY + KEPT_VERSIONS + 2
+    assert stored.read().count() == 54
+
+
+def test_only_what_this_application_wrote_is_ever_removed(spark, tmp_path, stored, monkeypatch):
+    (foreign,) = Path(stored.path).glob("data-*")
+    monkeypatch.setattr(file_module, "_OWN_FOLDERS", set())
+    for _ in range(KEPT_VERSIONS + 1):
+        stored.replace(table(spark, SCHEMA, ROWS[:1]))
+    assert remove_unused(spark, str(tmp_path)) == [str(foreign)]
+    assert len(list(Path(stored.path).glob("data-*"))) == 2
+    assert not Files(spark).remove_own(stored.path) and tuples(stored.read()) == ROWS[:1]
 
 
 def test_an_append_that_is_repeated_adds_nothing_even_after_compacting(spark, stored):
     for _ in range(2):
         stored.append(table(spark, SCHEMA, [("d", at(2))]), "batch-1")
-        stored.compact(max_folders=1)
+        stored.compact()
     assert stored.read().count() == 5
     assert len(stored.read({"2026-02-25"}).inputFiles()) == 1
 
