@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
@@ -9,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from farehouse.operators.reuse import materialise, scratch_scope
-from farehouse.session import configure, overridden
+from farehouse.session import configure
+from farehouse.sources.files import Files
 from farehouse.sources.tables import Periods, Table
 
 
@@ -59,11 +61,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the stored tables say now."""
 
-    def start(self, *inboxes: Inbox, every: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+    def start(self, *inboxes: Inbox, every: str | None = None) -> StreamingQuery:
         """Start or resume. Looks for files ``every`` so often, such as "1 minute", or else stops once caught up.
 
-        A stateful job commits each partition of its state with every batch, so it gets one per core
-        unless ``state_partitions`` says otherwise. The first start fixes their number.
+        A stateful job keeps the ``spark.sql.shuffle.partitions`` of its first start as its state partitions.
         """
         arrivals = [inbox.stream(self.spark, schema) for inbox, schema in zip(inboxes, self.schemas, strict=True)]
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
@@ -73,16 +74,15 @@ class StreamJob(ABC):
             .foreachBatch(self._on_batch)
             .trigger(**trigger)
         )
-        if not self.is_stateful:
-            return writer.start()
-        partitions = state_partitions or self.spark.sparkContext.defaultParallelism
-        with overridden(self.spark, "spark.sql.shuffle.partitions", partitions):
-            return writer.outputMode("update").start()
+        return writer.outputMode("update" if self.is_stateful else "append").start()
 
     @scratch_scope()
     def _on_batch(self, batch: DataFrame, number: int) -> None:
+        # A new checkpoint counts its batches from 0 again, so the mark carries the id that Spark gave it.
+        stream = json.loads(Files(self.spark).read_text(f"{self.root}/checkpoint/metadata"))["id"]
         # Read back in the job's own session: that of a stateful stream has adaptive execution off.
-        self.absorb(batch if self.reads_batch_once else materialise(batch, reader=self.spark), f"batch-{number}")
+        rows = batch if self.reads_batch_once else materialise(batch, reader=self.spark)
+        self.absorb(rows, f"{stream}/batch-{number}")
 
     def _table(self, name: str, time_column: str) -> Table:
         return Table(self.spark, f"{self.root}/{name}", Periods(time_column, self.grain))

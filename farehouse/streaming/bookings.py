@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.temporal import shifted
-from farehouse.operators.joins import lookup, stacked, with_keys
+from farehouse.operators.joins import join_many, stacked, with_keys
 from farehouse.operators.reuse import materialise
 from farehouse.plans.facts import BOOKINGS, REASON, SEARCHES, valid
 from farehouse.plans.staging import Staging
@@ -94,16 +94,20 @@ class Conversions(StreamJob):
         return self.matches.read()
 
     def _new_matches(self, events: DataFrame) -> DataFrame:
-        """Joining by day as well keeps a much-used request id from pairing rows that lie far apart."""
+        """The matches with a new side: a search meets the new bookings, and the old ones only if it is new itself.
+
+        Joining by day as well keeps a much-used request id from pairing rows that lie far apart.
+        """
         last_chance = shifted("searched_at", self.reach)
+        partners = "explode(if(is_new, array(true, false), array(true))) AS is_new"
         searched = (
             events.where("booking_id IS NULL")
-            .selectExpr("request_id", "created_at AS searched_at", "is_new AS search_is_new")
+            .selectExpr("request_id", "created_at AS searched_at", partners)
             .withColumn("day", F.explode(F.sequence(F.to_date("searched_at"), F.to_date(last_chance))))
         )
         booked = events.where("booking_id IS NOT NULL").withColumn("day", F.to_date("created_at"))
         return (
-            lookup(booked, searched, ["request_id", "day"], "inner")
-            .where(F.col("created_at").between(F.col("searched_at"), last_chance) & F.expr("is_new OR search_is_new"))
+            join_many(booked, searched, ["request_id", "day", "is_new"])
+            .where(F.col("created_at").between(F.col("searched_at"), last_chance))
             .selectExpr("booking_id", "request_id", "searched_at", "created_at AS booked_at")
         )

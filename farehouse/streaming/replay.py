@@ -6,8 +6,10 @@ import math
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from farehouse.errors import FarehouseError
+from farehouse.operators.reuse import is_scan, materialise
 from farehouse.session import concurrently
 from farehouse.sources.files import Files
 from farehouse.sources.tables import file_per_core
@@ -17,26 +19,28 @@ from farehouse.streaming.base import Inbox, StreamJob
 def replay(job: StreamJob, *tables: DataFrame, batches: int = 3) -> DataFrame:
     """Deliver all rows of ``tables``, one table per inbox of a new job, and return the job's result.
 
-    The rows arrive unchanged as files in ``<root>/inbox-<n>``, in ``batches`` instalments. The job
-    is started for each and stops when it has caught up, so it resumes from its checkpoint in
-    between. Afterwards it can go on with live files in the same inboxes.
+    The rows are written unchanged to ``<root>/inbox-<n>``. The job takes about one of ``batches`` parts
+    and stops; then it resumes from its checkpoint and works off the rest at the same pace. Afterwards
+    it can go on with live files in the same inboxes.
     """
     files = Files(job.spark)
-    inboxes = [Inbox(f"{job.root}/inbox-{number}") for number in range(len(tables))]
-    if files.exists(inboxes[0].path):
+    folders = [f"{job.root}/inbox-{number}" for number in range(len(tables))]
+    if files.exists(folders[0]):
         raise FarehouseError(f"{job.root} was fed before; start its job on the inboxes there, or take a new root")
-
-    def queue(rows: DataFrame, inbox: Inbox) -> list[str]:
-        per_batch = math.ceil(rows.count() / batches)
-        per_file = min(per_batch, file_per_core(job.spark, per_batch))
-        rows.write.option("maxRecordsPerFile", per_file).parquet(f"{inbox.path}-queue")
-        files.make_folder(inbox.path)
-        return files.names(f"{inbox.path}-queue")
-
-    queues = concurrently(job.spark, [partial(queue, rows, inbox) for rows, inbox in zip(tables, inboxes)])
-    for batch in range(batches):
-        for inbox, names in zip(inboxes, queues):
-            for name in names[len(names) * batch // batches : len(names) * (batch + 1) // batches]:
-                files.move(f"{inbox.path}-queue/{name}", f"{inbox.path}/{name}")
+    # The rows are told apart by their position, which only a scan repeats.
+    tables = [rows if is_scan(rows) else materialise(rows) for rows in tables]
+    counts = concurrently(job.spark, [rows.count for rows in tables])
+
+    def deliver(rows: DataFrame, count: int, folder: str, is_first: bool) -> None:
+        per_batch = max(1, math.ceil(count / batches))
+        position = F.monotonically_increasing_id() % 2**33
+        in_first = (F.floor(position / per_batch) + F.spark_partition_id()) % batches == 0
+        writer = rows.where(in_first == is_first).write.mode("append")
+        writer.option("maxRecordsPerFile", min(per_batch, file_per_core(job.spark, per_batch))).parquet(folder)
+
+    inboxes = []
+    for is_first in (True, False):
+        concurrently(job.spark, [partial(deliver, *each, is_first) for each in zip(tables, counts, folders)])
+        inboxes = inboxes or [Inbox(folder, files_per_batch=len(files.names(folder))) for folder in folders]
         job.start(*inboxes).awaitTermination()
     return job.result()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from farehouse.audit import evidence
 from farehouse.sources import run_log
@@ -15,12 +16,17 @@ from farehouse.streaming.base import StreamJob
 class RunAudit(StreamJob):
     """Keeps an audit verdict for every run seen so far, complete or not.
 
-    This is the batch audit run as a stateful aggregation: the state holds each run's current
-    reports, and a batch emits the verdicts of the runs it touched.
+    A report can be outranked at any later time, and a tie is settled by the text of its body, so no
+    state could ever be released. The job therefore keeps none: it appends the reports to a table, and
+    audits the runs of each batch again from the files that hold them.
     """
 
     schemas = (run_log.SCHEMA,)
-    is_stateful = True
+
+    @cached_property
+    def reports(self) -> Table:
+        """Every report so far, with a body only if the audit reads it."""
+        return self._table("run_reports", "written_at")
 
     @cached_property
     def verdicts(self) -> Table:
@@ -28,10 +34,12 @@ class RunAudit(StreamJob):
         return self._table("run_verdicts", "started_at")
 
     def stream(self, reports: DataFrame) -> DataFrame:
-        return evidence.verdicts(reports)
+        return reports.withColumn("body", F.when(F.col("artifact").isin(*evidence.AUDITED), F.col("body")))
 
     def absorb(self, batch: DataFrame, mark: str) -> None:
-        self.verdicts.replace_keys(batch.select("run_key"), batch)
+        self.reports.append(batch, mark)
+        runs = batch.select("run_key").distinct()
+        self.verdicts.sync_keys(runs, evidence.verdicts(self.reports.read_keys(runs)))
 
     def result(self) -> DataFrame:
         return self.verdicts.read().drop("started_at")

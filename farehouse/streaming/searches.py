@@ -41,7 +41,7 @@ class SearchQuarantine(_SearchJob):
 
     def absorb(self, batch: DataFrame, mark: str) -> None:
         tables = self.accepted, self.quarantine
-        for table, draft in zip(tables, write_split(batch, *tables, REASON)):
+        for table, draft in zip(tables, write_split(batch, self.accepted, REASON)):
             table.append(draft, mark)
 
     def result(self) -> DataFrame:
@@ -121,13 +121,17 @@ class RouteDemand(_SearchJob):
 
     def absorb(self, batch: DataFrame, mark: str) -> None:
         self.requests.append(batch, mark)
-        touched, groups = self.requests.periods.of(batch), batch.select("hour_start", *FARE_GROUP).distinct()
+        groups = batch.select("hour_start", *FARE_GROUP).distinct()
+        # The calendar bounds the hours. Naming them lets Parquet skip the rest of their periods.
+        hours = dict(batch.select(F.unix_seconds("hour_start"), self.requests.periods.label()).distinct().collect())
+        touched = set(hours.values())
+        in_hours = F.expr(f"hour_start IN ({', '.join(f'timestamp_seconds({hour})' for hour in hours) or 'NULL'})")
         figures = (
-            with_keys(self.requests.read(touched), groups)
+            with_keys(self.requests.read(touched).where(in_hours), groups)
             .groupBy(*groups.columns)
             .agg(F.count_distinct("request_id").alias("requests"), F.min("price").alias("lowest_price"))
         )
-        self.figures.replace_keys(groups, figures, within=touched)
+        self.figures.sync_keys(groups, figures, touched)
 
     def result(self) -> DataFrame:
         return self.figures.read()

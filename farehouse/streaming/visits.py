@@ -11,7 +11,7 @@ from farehouse.analytics.accounts import VISIT_GAP, visits
 from farehouse.analytics.selections import by_users
 from farehouse.functions.temporal import shifted
 from farehouse.operators.joins import with_keys
-from farehouse.operators.reuse import is_small, materialise
+from farehouse.operators.reuse import materialise
 from farehouse.operators.versions import newest
 from farehouse.plans.facts import SEARCHES, valid
 from farehouse.sources.delivery import SEARCH_SCHEMA
@@ -55,7 +55,8 @@ class UserVisits(StreamJob):
         reached = materialise(_reached_by(batch, self.visits.read(near).drop("filed_at")))
         earlier = self.activity.read(periods.between(reached, F.col("started_at"), F.col("ended_at")))
         regrouped = self._filed(_regrouped(batch, reached, earlier))
-        self.visits.replace_keys(reached.select("user_id", "started_at"), regrouped, mark, within=near)
+        keys = reached.select("user_id", "started_at")
+        self.visits.replace_keys(keys, regrouped, mark, self.visits.files_holding(keys, near))
 
     def _filed(self, some_visits: DataFrame) -> DataFrame:
         in_one_period = F.date_trunc(self.grain, "started_at") == F.date_trunc(self.grain, "ended_at")
@@ -79,8 +80,6 @@ def _regrouped(batch: DataFrame, reached: DataFrame, activity: DataFrame) -> Dat
     So each user's largest visit enters as a summary, and only those of its searches are fetched whose
     request occurs again and must not be counted twice.
     """
-    if is_small(activity):
-        return visits(batch.unionByName(_during(activity, reached)))
     largest = newest(reached, ["user_id"], ["requests", "started_at"])
     loose = batch.unionByName(_during(activity, reached.join(largest, ["user_id", "started_at"], "left_anti")))
     repeated = _during(with_keys(activity, loose.select("user_id", "request_id").dropna().distinct()), largest)

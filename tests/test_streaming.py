@@ -11,10 +11,23 @@ from pyspark.errors import StreamingQueryException
 from farehouse.sources.tables import Table
 from farehouse.streaming.base import Inbox
 from farehouse.streaming.bookings import BookingMart, Conversions
+from farehouse.streaming.replay import replay
 from farehouse.streaming.reports import RunAudit
 from farehouse.streaming.searches import LatestSearches, QualityMonitor, RouteDemand, SearchQuarantine
 from farehouse.streaming.visits import UserVisits
-from tests.rows import DAY, MINUTE, at, booking, frame, search, unruly_tables, write_folder, write_table
+from tests.rows import (
+    DAY,
+    MINUTE,
+    at,
+    booking,
+    frame,
+    log_rows,
+    search,
+    sound_reports,
+    unruly_tables,
+    write_folder,
+    write_table,
+)
 from tests.support import assert_same, expected, tuples
 
 JOBS = [
@@ -125,4 +138,30 @@ def test_a_running_job_works_off_a_backlog_in_paced_batches(spark, tmp_path):
         query.processAllAvailable()
     finally:
         query.stop()
-    assert (job.accepted.written_by(), job.accepted.read().count(), job.quarantine.read().count()) == ("batch-2", 3, 3)
+    assert job.accepted.written_by().endswith("/batch-2")
+    assert (job.accepted.read().count(), job.quarantine.read().count()) == (3, 3)
+
+
+def test_the_first_batch_of_a_new_checkpoint_is_not_taken_for_that_of_the_old(spark, tmp_path):
+    old, new = (SearchQuarantine(spark, str(tmp_path / name)) for name in ("old", "new"))
+    new.accepted, new.quarantine = old.accepted, old.quarantine
+    for job, inbox in [(old, tmp_path / "first"), (new, tmp_path / "second")]:
+        write_table(inbox / "0.parquet", "flight_searches", [search(inbox.name)])
+        job.start(Inbox(str(inbox))).awaitTermination()
+    assert tuples(old.accepted.read().select("request_id")) == [("first",), ("second",)]
+
+
+def test_a_replay_takes_several_batches_from_files_that_stay_where_they_were_written(spark, tmp_path):
+    job = SearchQuarantine(spark, str(tmp_path / "job"))
+    write_table(tmp_path / "source.parquet", "flight_searches", [search(f"R{number}") for number in range(9)])
+    replay(job, spark.read.parquet(str(tmp_path / "source.parquet")))
+    assert job.accepted.written_by().endswith("/batch-2") and job.accepted.read().count() == 9
+    assert {path.name for path in (tmp_path / "job").iterdir()} == {"accepted", "checkpoint", "inbox-0", "quarantine"}
+
+
+def test_the_run_audit_holds_no_state_and_still_settles_a_tie_by_the_body(spark, tmp_path, deliver):
+    job = RunAudit(spark, str(tmp_path / "job"))
+    for reports, failures in [(sound_reports(), 0), ({"profile_summary": "[]"}, 0), ({"profile_summary": "~"}, 1)]:
+        deliver(job, run_reports=log_rows("run", reports))
+        assert job.result().first().fail_count == failures
+    assert not (tmp_path / "job" / "checkpoint" / "state").exists()
