@@ -14,7 +14,7 @@ from datetime import datetime, timezone
 from pyspark.sql import SparkSession
 
 from farehouse.errors import FarehouseError
-from farehouse.refresh import job
+from farehouse.refresh import job, publishing
 from farehouse.refresh.steps import STEPS
 from farehouse.refresh.warehouse import MART_MODES, Run, Warehouse
 from farehouse.sources.delivery import Delivery
@@ -28,17 +28,17 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parse(arguments)
     spark = SparkSession.builder.appName(f"farehouse {options.command}").getOrCreate()
     try:
-        summaries = _run(spark, options)
+        run = _run(spark, options)
     except FarehouseError as error:
         print(f"run {options.run_id}: {error}", file=sys.stderr)
         return 1
-    print(json.dumps({"run_id": options.run_id, "steps": summaries}))
+    print(json.dumps(job.summary(run)))
     return 0
 
 
 def _parse(arguments: Sequence[str] | None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="farehouse", description="Refresh the booking mart from a delivery.")
-    parser.add_argument("command", choices=["run-all", "resume", *STEPS])
+    parser.add_argument("command", choices=["run-all", "resume", *STEPS, "publish"])
     parser.add_argument("--root", required=True, help="folder or URI of the warehouse")
     parser.add_argument("--run-id", help="default for a new run: the current UTC time")
     new_run = parser.add_argument_group("for a new run; later steps take these from its log")
@@ -55,9 +55,9 @@ def _parse(arguments: Sequence[str] | None) -> argparse.Namespace:
     return options
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> dict:
+def _run(spark: SparkSession, options: argparse.Namespace) -> Run:
     if options.command == "resume":
-        return job.finished_steps(job.resume(spark, options.root, options.run_id))
+        return job.resume(spark, options.root, options.run_id)
     warehouse = Warehouse(spark, options.root, options.mart_grain, options.search_buckets)
     is_begun = REQUEST in warehouse.log(options.run_id).positions()
     if options.command == "run-all" or (options.sources and not is_begun):
@@ -65,10 +65,11 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> dict:
         run = Run.begin(warehouse, options.run_id, delivery, not options.lenient, options.mart_mode)
     else:
         run = Run.reopen(spark, options.root, options.run_id)
-    if options.command in STEPS:
-        return {options.command: STEPS[options.command](run)}
-    job.finish(run)
-    return job.finished_steps(run)
+    if options.command == "publish":
+        publishing.publish(run.warehouse)
+    else:
+        STEPS.get(options.command, job.finish)(run)
+    return run
 
 
 if __name__ == "__main__":

@@ -11,6 +11,7 @@ import logging
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from dataclasses import asdict
+from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +20,10 @@ from farehouse.errors import ChecksFailed, FarehouseError
 from farehouse.operators.merge import AmbiguousMerge, changes, upsert
 from farehouse.operators.reuse import materialise
 from farehouse.plans import mart
+from farehouse.plans.dimensions import clean_airports, clean_providers
 from farehouse.plans.facts import BOOKINGS, SEARCHES
 from farehouse.plans.staging import Staging
-from farehouse.refresh import incremental, inventory, job, layers, steps
+from farehouse.refresh import erasure, incremental, inventory, job, layers, lists, publishing, steps
 from farehouse.refresh.warehouse import MART, Run, Warehouse
 from farehouse.session import concurrently, summary_frame
 from farehouse.sources.delivery import Delivery, read_table
@@ -30,6 +32,7 @@ from farehouse.sources.run_log import LOAD, MANIFEST, PROFILE, QUALITY, TRANSFOR
 
 FIRST_RUN = "20260501T000000Z"
 SECOND_RUN = "20260515T000000Z"
+LAPSED_BEFORE = datetime(2026, 3, 1, tzinfo=timezone.utc)
 
 _DESCRIPTION = "dataset STRING, domain STRING, row_count BIGINT, column_count BIGINT, column_names STRING"
 
@@ -93,9 +96,24 @@ def refresh_all(spark: SparkSession, folder: str, root: str | None = None) -> Da
 
 def refresh_all_upsert(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Refresh from both deliveries in turn, upserting the mart; returns the lines of the second run."""
+    *_, second = _upserted_runs(_warehouse(spark, root), folder)
+    return job.overview(second).drop("attempt")
+
+
+def publish_tables(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Refresh from both deliveries and publish after each; returns the tables as any Parquet reader finds them."""
     warehouse = _warehouse(spark, root)
-    _completed(_first_run(warehouse, folder, mart_mode="upsert"))
-    return job.overview(_completed(_second_run(warehouse, folder, mart_mode="upsert"))).drop("attempt")
+    for _ in _upserted_runs(warehouse, folder):
+        publishing.publish(warehouse)
+    return publishing.describe(spark, publishing.catalogue_path(warehouse))
+
+
+def erase_lapsed_users(
+    spark: SparkSession, folder: str, root: str | None = None, cutoff: datetime = LAPSED_BEFORE
+) -> DataFrame:
+    """Refresh from both deliveries, then erase the users who stopped searching; returns counts per stored table."""
+    *_, second = _upserted_runs(_warehouse(spark, root), folder)
+    return erasure.erase_lapsed_users(second.warehouse, cutoff)
 
 
 def refresh_resume(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -150,6 +168,15 @@ def mart_incremental_refresh(spark: SparkSession, folder: str, root: str | None
     return live.mart.read()
 
 
+def mart_list_change(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Store staging and mart, then apply the next provider and airport lists; returns a mart equal to a rebuild."""
+    run = _first_run(_warehouse(spark, root), folder)
+    layers.build(run, run.delivery.read, load_id=run.run_id)
+    providers, airports = (read_table(spark, folder, name) for name in ("providers_next", "airports_next"))
+    lists.apply(run.warehouse, clean_providers(providers), clean_airports(airports))
+    return run.warehouse.table(MART).read()
+
+
 def mart_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The bookings that the next delivery adds to, changes in or removes from the mart."""
     following = Staging.following(spark, folder)
@@ -196,6 +223,12 @@ def _completed(run: Run) -> Run:
     return run
 
 
+def _upserted_runs(warehouse: Warehouse, folder: str) -> Iterator[Run]:
+    """Refresh from each delivery in turn, upserting the mart."""
+    for begin in (_first_run, _second_run):
+        yield _completed(begin(warehouse, folder, mart_mode="upsert"))
+
+
 def _described(run: Run, artifact: str, listed_in: str) -> list[dict]:
     entries = run.log.latest(artifact)[listed_in]
     return [{**entry, "run_id": run.run_id, "column_names": ",".join(entry["columns"])} for entry in entries]

@@ -36,13 +36,17 @@ _SEARCHES = pa.schema(
     + [("created_at", _LONG), ("passenger_types", pa.struct(_fields("adult child infant", _LONG)))]
     + [("price_detay", pa.struct([("cheapest_price", pa.float64()), ("flight_count", _LONG), ("currency", _TEXT)]))]
 )
+_PROVIDERS = pa.schema([("id", _LONG), *_fields("name slug", _TEXT), ("is_active", _LONG)])
+_AIRPORTS = pa.schema(_fields("airport_code city country_code timezone", _TEXT))
 SCHEMAS = {
     "flight_bookings": _BOOKINGS,
     "flight_bookings_next": _BOOKINGS,
     "flight_searches": _SEARCHES,
     "flight_searches_next": _SEARCHES,
-    "providers": pa.schema([("id", _LONG), *_fields("name slug", _TEXT), ("is_active", _LONG)]),
-    "airports": pa.schema(_fields("airport_code city country_code timezone", _TEXT)),
+    "providers": _PROVIDERS,
+    "providers_next": _PROVIDERS,
+    "airports": _AIRPORTS,
+    "airports_next": _AIRPORTS,
     "run_reports": pa.schema(
         [("run_key", _TEXT), ("strict", pa.bool_()), *_fields("artifact body", _TEXT), ("written_at", _INSTANT)]
     ),
@@ -297,6 +301,15 @@ def unruly_tables(seed: int) -> dict[str, list[dict]]:
             {"airport_code": "", "timezone": "CET"},
             {"city": "no code", "timezone": "UTC"},
         ],
+        "providers_next": [*PROVIDERS, {"id": 2, "name": "a"}, {"id": 3}, {"id": 3}, {"id": 99}, {"name": "none"}],
+        "airports_next": [
+            {**AIRPORTS[0], "airport_code": "aaa "},
+            {"airport_code": "BBB", "city": "Beech"},
+            {"airport_code": "EEE", "city": "Elm"},
+            {"airport_code": " eee", "city": "Elder"},
+            {"airport_code": " ", "timezone": "CET"},
+            {"city": "still no code"},
+        ],
         "run_reports": [row for number in range(150) for row in some_run(number)],
         "source_listing": [
             {"run_key": f"run-{run}", "file_name": name, "size_bytes": run, "modified_at": at(0)}

@@ -17,6 +17,8 @@ FIXED_LINES = {
     "refresh_all_upsert": 30,
     "refresh_resume": 30,
     "upsert_merge_log": 3,
+    "publish_tables": 11,
+    "erase_lapsed_users": 6,
     "dq_raw_violations": 10,
     "dq_violation_counts": 8,
     "column_profile": 40,
