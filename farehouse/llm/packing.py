@@ -59,8 +59,8 @@ def pack(pieces: DataFrame, capacity: int, search: Search = Search()) -> DataFra
     Each ``length`` is from 1 to ``capacity``. Every row is placed once, repeated ones too, and no rows
     give no rows. Columns that have one of the three new names are replaced; all others are carried along.
     """
-    row = F.struct(*pieces.drop("pool", "sequence_id", "offset").columns).alias("row")
-    rows = materialise(pieces.select(row, F.monotonically_increasing_id().alias("serial")))
+    rows = pieces.drop("pool", "sequence_id", "offset").select(F.struct("*").alias("row"))
+    rows = materialise(rows.withColumn("serial", F.monotonically_increasing_id()))
     pools = max(1, math.ceil(rows.count() / search.pool_size))
     rows = rows.withColumns({"pool": F.pmod(F.xxhash64("serial"), F.lit(pools)), "length": F.col("row.length")})
     longest_first = Window.partitionBy("pool").orderBy(F.desc("length"), "serial")
@@ -68,7 +68,7 @@ def pack(pieces: DataFrame, capacity: int, search: Search = Search()) -> DataFra
     return (
         rows.withColumn("item", F.row_number().over(longest_first))
         .join(_best_packings(rows, pools, capacity, search).hint("merge"), "pool")
-        .select("row", "pool", "item", (F.shiftleft("pool", 32) + F.expr("element_at(bins, item)")).alias("sequence_id"))
+        .selectExpr("row", "pool", "item", "shiftleft(pool, 32) + element_at(bins, item) AS sequence_id")
         .withColumn("offset", F.sum("row.length").over(in_sequence) - F.col("row.length"))
         .select("row.*", "sequence_id", "offset", "pool")
     )
@@ -92,8 +92,8 @@ def sequences(placed: DataFrame) -> DataFrame:
 def _best_packings(rows: DataFrame, pools: int, capacity: int, search: Search) -> DataFrame:
     """Per ``pool``, the ``bins`` of its pieces from longest to shortest."""
     lengths = F.sort_array(F.collect_list(F.col("length").cast("int")), asc=False).alias("lengths")
-    islands = F.explode(F.sequence(F.lit(0), F.lit(search.islands - 1)))
-    packings = rows.groupBy("pool").agg(lengths).withColumns({"island": islands, "bins": F.lit(None).cast("array<int>")})
+    islands = F.explode(F.sequence(F.lit(0), F.lit(search.islands - 1))).alias("island")
+    packings = rows.groupBy("pool").agg(lengths).select("*", islands, F.lit(None).cast("array<int>").alias("bins"))
     # The rows are small for the work they cause, so adaptive execution must not merge their partitions.
     tasks = min(shuffle_width(rows), 2 * pools * search.islands)
     for epoch in range(search.epochs):

@@ -61,7 +61,7 @@ class ShardedCorpus:
         writer.parquet(f"{self.folder}/shards", partitionBy="shard" if n_docs else None)
 
     def directory(self) -> DataFrame:
-        """Per ``shard``: its ``prefix`` of ``depth`` bits, ``n_docs`` and ``n_bytes``. The prefixes cover every hash."""
+        """Per ``shard``: its ``prefix`` of ``depth`` bits, ``n_docs`` and ``n_bytes``. Every hash has its shard."""
         return self.spark.read.parquet(f"{self.folder}/directory")
 
     def read(self) -> DataFrame:

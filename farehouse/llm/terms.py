@@ -55,7 +55,8 @@ def telling_terms(rows: DataFrame, limit: int, min_evidence: float, min_precisio
     precision = F.least(F.col("mass") / F.col("texts"), F.lit(1 - 1e-9))
     per_text = precision * F.ln(precision / prior) + (1 - precision) * F.ln((1 - precision) / (1 - prior))
     # Rounding keeps the order of the sums out of the ranking.
-    ranked = totals.where(precision >= max(prior, min_precision)).withColumn("evidence", F.round(F.col("texts") * per_text, 6))
+    evidence = F.round(F.col("texts") * per_text, 6)
+    ranked = totals.where(precision >= max(prior, min_precision)).withColumn("evidence", evidence)
     best = ranked.where(F.col("evidence") >= min_evidence).orderBy(F.desc("evidence"), "term").limit(limit)
     return [row.term for row in best.collect()]
 

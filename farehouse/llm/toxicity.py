@@ -96,7 +96,8 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 def _fit_label_model(texts: DataFrame, voters: Sequence[Voter]) -> LabelModel:
     voted = texts.mapInArrow(partial(_vote, voters), "votes long, label double")
-    patterns = voted.groupBy("votes", "label").count().toArrow().sort_by([("votes", "ascending"), ("label", "ascending")])
+    patterns = voted.groupBy("votes", "label").count().toArrow()
+    patterns = patterns.sort_by([("votes", "ascending"), ("label", "ascending")])
     votes, labels, counts = (column.to_numpy() for column in patterns.columns)
     return LabelModel.fit(unpack_votes(votes, len(voters)), counts, labels)
 
@@ -107,7 +108,7 @@ def _fit_classifier(sample: DataFrame, training: Training) -> tuple[dict[str, fl
     terms = telling_terms(sample, training.features, min_evidence=5, min_precision=0.3)
     if not terms:
         return {}, math.log((mass + 0.5) / (rows - mass + 0.5))
-    found = sample.select("text", "belief").mapInArrow(partial(_find_terms, terms), "terms array<string>, belief double")
+    found = sample.mapInArrow(partial(_find_terms, terms), "terms array<string>, belief double")
     merged = found.groupBy("terms").agg(F.sum("belief").alias("toxic"), F.sum(1 - F.col("belief")).alias("clean"))
     weighted = merged.selectExpr("terms", "stack(2, 1D, toxic, 0D, clean) AS (label, weight)").where("weight > 0")
     vectoriser = CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="features", binary=True)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.llm.cascade import Cascade
-from farehouse.llm.text import array_literal, ascii_lower, or_empty
+from farehouse.llm.text import ascii_lower, let, or_empty
 from farehouse.operators.reuse import materialise
 
 # Bounds what travels with a task to about 6 MB. A longer list is applied in several passes.
@@ -60,7 +60,7 @@ def judge(pages: DataFrame, rules: DataFrame, blocked_hosts: DataFrame | None =
 def split_urls(pages: DataFrame) -> DataFrame:
     """``page_id`` with the ``host`` and ``path`` of its URL, as :func:`judge` describes them."""
     host, path = (F.regexp_extract(or_empty("url"), _URL, group) for group in (1, 2))
-    return pages.select("page_id", host.alias("host"), path.alias("path")).withColumn("host", ascii_lower(F.col("host")))
+    return pages.select("page_id", let(host, ascii_lower).alias("host"), path.alias("path"))
 
 
 def suspect_hosts(pages: DataFrame) -> DataFrame:
@@ -83,7 +83,7 @@ def _entries(listed: DataFrame, kind: Column, path: Column) -> DataFrame:
 def _candidates(entries: DataFrame) -> Column:
     """What a URL's ``host`` and ``path`` look like in each shape that occurs. The greatest one takes precedence."""
     shapes = entries.select("kind", "labels", "length").distinct().collect() or [("host", 1, 0)]
-    kinds, labels, lengths = map(array_literal, zip(*sorted(shapes)), ("string", "int", "int"))
+    kinds, labels, lengths = (F.lit(list(values)) for values in zip(*sorted(shapes)))
 
     def candidate(kind: Column, at: Column) -> Column:
         host = F.call_function("substring_index", F.col("host"), F.lit("."), -F.get(labels, at))

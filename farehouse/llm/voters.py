@@ -31,7 +31,7 @@ SEED_VOTERS = (
     Voter("insults", ("idiot", "idiot*", "moron", "moron*", "imbecile", "stupid", "dumbass", "loser", "jerk")),
     Voter("contempt", ("scum", "vermin", "filth", "trash", "worthless", "pathetic", "disgusting", "subhuman")),
     Voter("profanity", ("fuck", "fuck*", "shit", "bullshit", "asshole", "bastard", "bitch", "bitch*")),
-    Voter("name_calling", pattern=r"(?i)you(?:'re| are) (?:such |so |just )?(?:an? )?(?:idiot|moron|fool|dumb|useless)"),
+    Voter("name_calling", pattern=r"(?i)you(?:'re| are) (?:such |so |just )?(?:an? )?(?:idiot|fool|dumb|useless)"),
     Voter("threats", pattern=r"(?i)(?:will|'ll|gonna|going to) (?:kill|hurt|destroy) you|hope you die|kill yourself"),
     Voter("dismissal", pattern=r"(?i)shut up|go to hell|screw you|nobody (?:likes|wants) you"),
     Voter("masked_profanity", pattern=r"(?i)f[*#@]{1,2}c?k|sh[*#!1]t|b[*#!1]tch|a[*$]{2}hole"),
