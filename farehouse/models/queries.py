@@ -42,7 +42,7 @@ def fare_estimate(spark: SparkSession, folder: str, cutoff: datetime = CUTOFF) -
 def price_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     """Per market, how much a higher fare lowers the chance of booking, all else being equal."""
     staging = Staging.from_folder(spark, folder)
-    outcomes = with_bookings(quotes(staging.searches).where("request_id IS NOT NULL"), staging.bookings)
+    outcomes = with_bookings(quotes(staging.searches), staging.bookings)
     return propensity.price_sensitivity(
         _stored(outcomes, ["market", "booked", "cheapest_price", *fares.INPUTS, *propensity.INPUTS])
     )

@@ -321,10 +321,11 @@ def unused_paths(spark: SparkSession, layer: str) -> list[str]:
     files = Files(spark)
     tables = [Table(spark, f"{layer}/{name}") for name in files.names(layer)]
     used = {location for table in tables if table.exists() for location in table.locations()}
+    partly_used = {location.rsplit("/", levels)[0] for location in used for levels in (1, 2, 3)}
     pending, unused = [table.path for table in tables], []
     for folder in pending:
         for path in {f"{folder}/{name}" for name in files.names(folder)} - used:
-            (pending if any(location.startswith(f"{path}/") for location in used) else unused).append(path)
+            (pending if path in partly_used else unused).append(path)
     return sorted(unused)
 
 

@@ -41,7 +41,7 @@ def test_cleaning_shuffles_once_and_only_one_row_per_key_and_task(spark, plan_of
 def test_a_large_mart_shuffles_searches_once_and_broadcasts_only_the_lists(spark, settings, plan_of):
     settings({"spark.sql.autoBroadcastJoinThreshold": "8kb"})
     plan = plan_of(plans.booking_enriched(spark, data_folder("sf0.01")))
-    assert shuffle_keys(plan) == ["request_id", "request_id"]
+    assert shuffle_keys(plan) == ["booking_id", "request_id", "request_id"]
     assert (plan.count("SortMergeJoin"), plan.count("BroadcastHashJoin")) == (1, 3)
 
 

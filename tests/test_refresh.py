@@ -50,7 +50,7 @@ def sound(spark, sound_folder) -> Delivery:
     return Delivery.first(spark, sound_folder)
 
 
-def stop(*_):
+def stop(*_, **__):
     raise InterruptedError("stopped by the test")
 
 

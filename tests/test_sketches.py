@@ -41,7 +41,7 @@ def test_audience_overlap_is_within_eight_percent(spark, folder):
 
 
 def test_the_pairs_of_one_month_are_made_in_many_tasks(spark, at_scale):
-    searches = spark.range(60).selectExpr("'u' AS user_id", "string(id) AS environment", "timestamp(0) AS created_at")
+    searches = spark.range(60).selectExpr("'u' AS user_id", "string(id) AS environment", "timestamp(id) created_at")
     tasks = tuples(sketches.audience_overlap(searches).selectExpr("spark_partition_id()"))
     assert len(tasks) == 60 * 59 // 2 and len(set(tasks)) > 2
 
