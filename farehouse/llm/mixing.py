@@ -3,6 +3,7 @@
 Each source is laid out as a stream of its documents in hashed order, repeated as often as its
 target asks, and cut into blocks of equally many words. :mod:`~farehouse.llm.splitting_tree` deals the
 blocks to shards, and each shard is shuffled on its own. Planning moves sizes and ids, never texts.
+Sources may be of any size, but their list, one row each, is meant to fit a task.
 """
 
 from __future__ import annotations
@@ -65,8 +66,8 @@ class Mix:
         """Every copy taken, with the columns of the documents. Each partition is one shard, in shuffled order."""
         repeated = materialise(group_sizes(self.rows, "key").where("members > 1"))
         unique = thin_out(keyed(self.docs, _key()), repeated.withColumn("keep_one", F.lit(True)))
-        sharded = unique.join(self.draws, "key").repartitionById(self.shards, "shard")
-        return sharded.sortWithinPartitions("turn").select("row.*")
+        copies = join_groups(self.draws, unique, "key", "turn", sizes=repeated)
+        return copies.repartitionById(self.shards, "shard").sortWithinPartitions("turn").select("row.*")
 
 
 def plan(docs: DataFrame, weight: Column, recipe: Recipe = Recipe()) -> Mix:
@@ -94,6 +95,7 @@ def plan(docs: DataFrame, weight: Column, recipe: Recipe = Recipe()) -> Mix:
     draws = (
         _stream_positions(rows, sources, recipe.seed)
         .withColumn("block", F.expr(f"position div {recipe.block_words}"))
+        # Spark would take the blocks to be as few as the rows they are unfolded from, and broadcast them.
         .join(deal_blocks(quotas, shards, recipe.seed).hint("merge"), ["rank", "block"])
         .select("serial", "key", "shard", F.xxhash64(F.lit(recipe.seed), "rank", "position").alias("turn"))
     )

@@ -82,6 +82,7 @@ def _entries(listed: DataFrame, kind: Column, path: Column) -> DataFrame:
 
 def _candidates(entries: DataFrame) -> Column:
     """What a URL's ``host`` and ``path`` look like in each shape that occurs. The greatest one takes precedence."""
+    # However long the lists, there are only so many ways to count a host's labels and a path's characters.
     shapes = entries.select("kind", "labels", "length").distinct().collect() or [("host", 1, 0)]
     kinds, labels, lengths = (F.lit(list(values)) for values in zip(*sorted(shapes)))
 
