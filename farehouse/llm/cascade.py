@@ -8,51 +8,23 @@ mistake (Larisch et al., "CRLite", 2017). Testing a key is a column expression,
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.llm.text import array_literal
+from farehouse.llm.bloom import BloomFilter
 from farehouse.operators.reuse import materialise
 
-# A level with k probes takes 1.44 k bits per key and errs once in 2 ** k.
 MAX_FIRST_PROBES = 16
 LATER_PROBES = 4
 
 
-@dataclass(frozen=True)
-class Level:
-    """A Bloom filter whose hashes depend on its ``number``, so that no two levels make the same mistakes."""
-
-    number: int
-    probes: int
-    words: tuple[int, ...] = field(repr=False)
-
-    @classmethod
-    def of(cls, keys: DataFrame, count: int, number: int, probes: int) -> Level:
-        """The filter of ``count`` keys. Only its bits leave the executors."""
-        words = [0] * max(1, math.ceil(count * probes / math.log(2) / 64))
-        bits = keys.select(F.explode(_bits(F.col("key"), number, probes, len(words))).alias("bit"))
-        merged = bits.groupBy(F.shiftright("bit", 6)).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))"))
-        for at, word in zip(*(column.to_pylist() for column in merged.toArrow().columns)):
-            words[at] = word
-        return cls(number, probes, tuple(words))
-
-    def may_hold(self, key: Column) -> Column:
-        """True for every key of the filter, and for a few others."""
-        words = array_literal(self.words, "long")
-        return F.forall(
-            _bits(key, self.number, self.probes, len(self.words)),
-            lambda bit: F.bit_get(F.get(words, F.shiftright(bit, 6).cast("int")), (bit % 64).cast("int")) == 1,
-        )
-
-
 @dataclass(frozen=True)
 class Cascade:
     """Levels that hold listed keys and false positives in turn."""
 
-    levels: tuple[Level, ...]
+    levels: tuple[BloomFilter, ...]
 
     @classmethod
     def build(cls, listed: DataFrame, universe: DataFrame) -> Cascade:
@@ -63,14 +35,14 @@ class Cascade:
         count = listed.count()
         others = universe.agg(F.approx_count_distinct("key")).first()[0]
         probes = min(MAX_FIRST_PROBES, math.ceil(math.log2(2 + others / max(1, count))))
-        levels = [Level.of(listed, count, 0, probes)]
+        levels = [BloomFilter.of(listed, count, probes)]
         passing = universe.where(levels[0].may_hold(F.col("key")))
         tagged = listed.selectExpr("key", "true AS listed").union(passing.selectExpr("key", "false"))
         met = tagged.groupBy("key").agg(F.bool_or("listed").alias("listed"), F.bool_and("listed").alias("unseen"))
         met = materialise(met.where("NOT unseen"))
         mistaken, held = met.where("NOT listed"), met.where("listed")
         while count := mistaken.count():
-            levels.append(Level.of(mistaken, count, len(levels), LATER_PROBES))
+            levels.append(BloomFilter.of(mistaken, count, LATER_PROBES, seed=len(levels)))
             mistaken, held = materialise(held.where(levels[-1].may_hold(F.col("key")))), mistaken
         return cls(tuple(levels))
 
@@ -80,8 +52,3 @@ class Cascade:
         for level in reversed(self.levels):
             held = level.may_hold(key) & ~held
         return held
-
-
-def _bits(key: Column, number: int, probes: int, words: int) -> Column:
-    hashes = (F.xxhash64(F.lit(number), F.lit(probe), key) for probe in range(probes))
-    return F.array(*(F.pmod(value, F.lit(64 * words)) for value in hashes))

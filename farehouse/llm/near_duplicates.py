@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from farehouse.llm.batches import text_slices
+from farehouse.llm.bloom import screen
 from farehouse.llm.superminhash import SLOTS, band_keys, shingle_sets, signatures, spanning_links
 from farehouse.llm.tables import group_sizes, join_groups, kept_rows, row_key
 from farehouse.llm.text import or_empty
@@ -99,9 +100,10 @@ def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     candidates = seats.groupBy("node").agg(F.collect_set("leader").alias("leaders"))
     candidates = candidates.join(nodes.select("node", "n_shingles", "head.key"), "node")
     homes = _in_blocks(candidates, F.array_min("leaders"), guests=F.size("leaders"))
-    texts = materialise(texts.join(homes.select("key", "node"), "key").drop("key").dropDuplicates(["node"]))
+    texts = texts.where(screen(homes)).join(homes.select("key", "node"), "key")
+    texts = materialise(texts.drop("key").dropDuplicates(["node"]))
 
-    visits = homes.select(F.col("block").alias("tile"), F.explode(F.array_append("leaders", F.col("node"))).alias("node"))
+    visits = homes.selectExpr("block AS tile", "explode(array_append(leaders, node)) AS node")
     components = connected_components(_verified_links(visits, texts, similarity))
     unsettled = _open_seats(seats, homes, components)
     if not unsettled.isEmpty():
@@ -124,8 +126,8 @@ def _in_blocks(nodes: DataFrame, anchor: Column, guests: Column | int = 0) -> Da
 def _verified_links(visits: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Links ``(a, b)`` that connect whatever is similar among the nodes of each ``tile``."""
     visits = materialise(visits.distinct())
-    tiles = join_groups(visits, texts, "node", "tile", sizes=group_sizes(visits, "node"))
-    return tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(partial(_link, similarity), "a long, b long")
+    tiles = join_groups(visits, texts, "node", "tile", sizes=group_sizes(visits, "node")).repartition("tile")
+    return tiles.sortWithinPartitions("tile").mapInArrow(partial(_link, similarity), "a long, b long")
 
 
 def _open_seats(seats: DataFrame, homes: DataFrame, components: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farehouse.llm.bloom import screen
 from farehouse.operators.reuse import materialise
 from farehouse.operators.skew import shuffle_width
 
@@ -32,18 +33,22 @@ def keyed(docs: DataFrame, key: Column) -> DataFrame:
 
 def thin_out(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """:func:`keyed` rows without those of the stored ``keys``, except for one row of each key marked ``keep_one``."""
-    others = rows.join(keys.select("key"), "key", "left_anti")
+    if keys.isEmpty():
+        return rows
+    is_suspect = screen(keys)
+    suspects = rows.where(is_suspect)
+    others = rows.where(~is_suspect).union(suspects.join(keys.select("key"), "key", "left_anti"))
     repeated = keys.where("keep_one").select("key")
     if repeated.isEmpty():
         return others
     chosen = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
-    return others.unionByName(rows.join(repeated, "key", "left_semi").groupBy("key").agg(chosen))
+    return others.unionByName(suspects.join(repeated, "key", "left_semi").groupBy("key").agg(chosen))
 
 
 def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, given each row's :func:`row_key` as ``key`` and whether it is ``kept``.
 
-    Only keys that lose a row take part in the join, so Spark broadcasts them while they are few.
+    Only keys that lose a row take part in the join, so most texts are never shuffled.
     """
     affected = (
         verdicts.groupBy("key")
