@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from itertools import islice, pairwise
 
 import numpy as np
@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 4 << 20
+BATCH_BYTES = 3 << 20
 RECORDS_AT_ONCE = 256
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def runs(weights: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Cut a list into consecutive ``(start, stop)`` runs that weigh less than ``limit`` without their last item."""
@@ -23,11 +25,20 @@ def runs(weights: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     return pairwise([*starts.tolist(), len(weights)])
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of a few megabytes of ``text``, which bounds the arrays made from them."""
-    for batch in batches:
-        for start, stop in runs(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES):
-            yield batch.slice(start, stop - start)
+def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``mapInArrow`` within a small, fixed memory.
+
+    Spark's usual batches of 10,000 texts, and the arrays made from them, take hundreds of megabytes
+    outside the heap. So the session's batches are limited to :data:`BATCH_BYTES`, and a worker gives
+    back what it has freed before it waits for the next task.
+    """
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+    def run(batches: Batches) -> Batches:
+        yield from work(batch for batch in batches if batch.num_rows)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -59,14 +70,14 @@ def map_records(rows: DataFrame, work: Callable[[Iterator[dict]], Iterator[dict]
     """
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
-    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    def unpacked(batches: Batches) -> Iterator[dict]:
         for batch in batches:
             for start in range(0, batch.num_rows, RECORDS_AT_ONCE):
                 yield from batch.slice(start, RECORDS_AT_ONCE).to_pylist()
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         results = work(unpacked(batches))
         while some := list(islice(results, RECORDS_AT_ONCE)):
             yield pa.RecordBatch.from_pylist(some, fields)
 
-    return rows.mapInArrow(run, schema)
+    return map_batches(rows, run, schema)

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from farehouse.llm.batches import text_slices
+from farehouse.llm.batches import Batches, map_batches
 from farehouse.llm.bloom import screen
 from farehouse.llm.superminhash import SLOTS, band_keys, shingle_sets, signatures, spanning_links
 from farehouse.llm.tables import group_sizes, join_groups, kept_rows, row_key
@@ -65,7 +65,7 @@ def find(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     rows, and other columns are ignored.
     """
     texts = docs.select(row_key().alias("key"), or_empty("text").alias("text"))
-    sketches = texts.mapInArrow(partial(_sketch, similarity), _SKETCHES)
+    sketches = map_batches(texts, partial(_sketch, similarity), _SKETCHES)
     rows = materialise(sketches.withColumn("serial", F.monotonically_increasing_id()))
     seniority = F.struct(F.isnull("key.doc_id").alias("unnamed"), "key", "serial")
     alike = [F.first(name).alias(name) for name in ("n_shingles", "bands")]
@@ -127,7 +127,7 @@ def _verified_links(visits: DataFrame, texts: DataFrame, similarity: Similarity)
     """Links ``(a, b)`` that connect whatever is similar among the nodes of each ``tile``."""
     visits = materialise(visits.distinct())
     tiles = join_groups(visits, texts, "node", "tile", sizes=group_sizes(visits, "node")).repartition("tile")
-    return tiles.sortWithinPartitions("tile").mapInArrow(partial(_link, similarity), "a long, b long")
+    return map_batches(tiles.sortWithinPartitions("tile"), partial(_link, similarity), "a long, b long")
 
 
 def _open_seats(seats: DataFrame, homes: DataFrame, components: DataFrame) -> DataFrame:
@@ -155,7 +155,7 @@ def _without_hopeless(seats: DataFrame, texts: DataFrame, similarity: Similarity
     """
     nodes = seats.groupBy("node", "component", "n_shingles").agg(F.bool_or("outsider").alias("outsider"))
     schema = "node long, component long, n_shingles long, outsider boolean, shingles array<long>"
-    sets = materialise(nodes.join(texts, "node")).mapInArrow(partial(_with_shingles, similarity), schema)
+    sets = map_batches(materialise(nodes.join(texts, "node")), partial(_with_shingles, similarity), schema)
     shingles = sets.withColumn("shingle", F.explode("shingles")).drop("shingles")
     probes = F.count_if("outsider").alias("members")
     spread = shingles.groupBy("shingle").agg(probes, (F.min("component") < F.max("component")).alias("is_shared"))
@@ -186,8 +186,8 @@ def _rematches(seats: DataFrame) -> DataFrame:
     return met.select(F.xxhash64(F.least("block", "host"), F.greatest("block", "host")).alias("tile"), "node")
 
 
-def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
+def _sketch(similarity: Similarity, batches: Batches) -> Batches:
+    for batch in batches:
         sets = shingle_sets(batch["text"], similarity.width)
         sizes = np.array([len(elements) for elements in sets], np.int64)
         keys = band_keys(signatures(sets), similarity.band_rows)
@@ -202,15 +202,15 @@ def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterat
         )
 
 
-def _with_shingles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
+def _with_shingles(similarity: Similarity, batches: Batches) -> Batches:
+    for batch in batches:
         sets = [elements.view(np.int64) for elements in shingle_sets(batch["text"], similarity.width)]
         yield batch.drop_columns("text").append_column("shingles", pa.array(sets))
 
 
-def _link(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _link(similarity: Similarity, batches: Batches) -> Batches:
     def visitors() -> Iterator[tuple[int, int, np.ndarray]]:
-        for batch in text_slices(batches):
+        for batch in batches:
             sets = shingle_sets(batch["text"], similarity.width)
             yield from zip(batch["tile"].to_pylist(), batch["node"].to_pylist(), sets)
 

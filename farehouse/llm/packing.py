@@ -9,7 +9,6 @@ lengths; token ids move once, to their pool.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farehouse.llm.batches import from_flat_bytes, text_slices
+from farehouse.llm.batches import Batches, from_flat_bytes, map_batches
 from farehouse.llm.bin_evolution import Island
 from farehouse.llm.text import or_empty
 from farehouse.llm.vocabulary import Vocabulary
@@ -50,7 +49,7 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFr
     repeated id are cut like any other; other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
-    return texts.mapInArrow(partial(_cut, vocabulary, capacity), _PIECES)
+    return map_batches(texts, partial(_cut, vocabulary, capacity), _PIECES)
 
 
 def pack(pieces: DataFrame, capacity: int, search: Search = Search()) -> DataFrame:
@@ -127,8 +126,8 @@ def _epoch(capacity: int, search: Search, epoch: int):
     return evolve
 
 
-def _cut(vocabulary: Vocabulary, capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
+def _cut(vocabulary: Vocabulary, capacity: int, batches: Batches) -> Batches:
+    for batch in batches:
         ids, offsets = vocabulary.encode(batch["text"])
         counts = -(-np.diff(offsets) // capacity)
         doc = np.repeat(np.arange(batch.num_rows), counts)

@@ -7,7 +7,6 @@ the application.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -16,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.llm import mixing, near_duplicates, packing, quality, toxicity, url_filter
+from farehouse.llm.batches import Batches, map_batches
 from farehouse.llm.corpus import SEQUENCE_TOKENS, SOURCE_WEIGHTS, packing_vocabulary, read_table, trusted_ids
 from farehouse.llm.digest_index import DigestIndex
 from farehouse.llm.sharding import ShardedCorpus, text_bytes
@@ -38,7 +38,7 @@ def token_store_digests(spark: SparkSession, folder: str, root: str | None = Non
     """Store every document's token ids as ORC; returns each one's place, length and checksum as read back."""
     store = TokenStore(spark, root or scratch_folder(spark, "tokens"))
     store.write(read_table(spark, folder, "documents"), Vocabulary.from_file("word_bpe_49k.json", end_id=1))
-    return store.read().mapInArrow(_checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return map_batches(store.read(), _checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def archived_pages(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -102,7 +102,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
-def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _checksums(batches: Batches) -> Batches:
     for batch in batches:
         ids, offsets = batch["ids"].values.to_numpy().astype("<u4"), batch["ids"].offsets.to_pylist()
         sums = np.array([zlib.crc32(ids[start:stop]) for start, stop in pairwise(offsets)], np.int64)

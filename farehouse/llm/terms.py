@@ -7,7 +7,7 @@ word seen in one inflection stand for the others.
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.llm.batches import flat_bytes, from_flat_bytes, split_words, text_slices
+from farehouse.llm.batches import Batches, flat_bytes, from_flat_bytes, map_batches, split_words
 
 STEM_LENGTHS = (4, 5, 7)
 
@@ -50,7 +50,7 @@ def telling_terms(rows: DataFrame, limit: int, min_evidence: float, min_precisio
     prior = rows.agg(F.avg("belief")).first()[0]
     if prior is None or not 0 < prior < 1:
         return []
-    counted = rows.select("text", "belief").mapInArrow(_count_terms, "term string, texts long, mass double")
+    counted = map_batches(rows.select("text", "belief"), _count_terms, "term string, texts long, mass double")
     totals = counted.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("mass").alias("mass"))
     precision = F.least(F.col("mass") / F.col("texts"), F.lit(1 - 1e-9))
     per_text = precision * F.ln(precision / prior) + (1 - precision) * F.ln((1 - precision) / (1 - prior))
@@ -61,8 +61,8 @@ def telling_terms(rows: DataFrame, limit: int, min_evidence: float, min_precisio
     return [row.term for row in best.collect()]
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
+def _count_terms(batches: Batches) -> Batches:
+    for batch in batches:
         terms, text, term = occurrences(batch["text"])
         mass = np.bincount(term, batch["belief"].to_numpy()[text], len(terms)).astype(float)
         yield pa.record_batch({"term": terms, "texts": np.bincount(term, minlength=len(terms)), "mass": mass})

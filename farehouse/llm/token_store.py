@@ -7,7 +7,7 @@ stripes and row groups whose metadata rule out the wanted ids.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farehouse.llm.batches import text_slices
+from farehouse.llm.batches import Batches, map_batches
 from farehouse.llm.text import or_empty
 from farehouse.llm.vocabulary import Vocabulary
 
@@ -42,15 +42,11 @@ class TokenStore:
         stored, next to each other. No documents give an empty store. Other columns are ignored.
         """
         texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
-        (
-            # The input partition lets the rows of a much repeated id span several files.
-            texts.withColumn("origin", F.spark_partition_id())
-            .repartitionByRange("doc_id", "origin")
-            .sortWithinPartitions("doc_id", "origin", "text")
-            .mapInArrow(partial(_encode_part, vocabulary), _TOKENS)
-            .write.options(**_orc_options(stripe_bytes))
-            .orc(f"{self.folder}/tokens")
-        )
+        # The input partition lets the rows of a much repeated id span several files.
+        ranged = texts.withColumn("origin", F.spark_partition_id()).repartitionByRange("doc_id", "origin")
+        ordered = ranged.sortWithinPartitions("doc_id", "origin", "text")
+        tokens = map_batches(ordered, partial(_encode_part, vocabulary), _TOKENS)
+        tokens.write.options(**_orc_options(stripe_bytes)).orc(f"{self.folder}/tokens")
         # One row per file, so the window and the later broadcast are bounded by the shuffle width.
         sizes = self._tokens().groupBy("part").agg(F.sum("n_tokens").alias("size"))
         start = F.sum("size").over(Window.orderBy("part")) - F.col("size")
@@ -84,9 +80,9 @@ def _orc_options(stripe_bytes: int) -> dict[str, str | int | float]:
     }
 
 
-def _encode_part(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode_part(vocabulary: Vocabulary, batches: Batches) -> Batches:
     part, written = TaskContext.get().partitionId(), 0
-    for batch in text_slices(batches):
+    for batch in batches:
         ids, offsets = vocabulary.encode(batch["text"])
         yield pa.record_batch(
             {

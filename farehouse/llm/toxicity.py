@@ -9,7 +9,7 @@ from the text alone, and also knows terms that no voter does.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -21,7 +21,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.llm.batches import text_slices
+from farehouse.llm.batches import Batches, map_batches
 from farehouse.llm.label_model import LabelModel
 from farehouse.llm.tables import bounded_sample
 from farehouse.llm.terms import occurrences, telling_terms
@@ -60,7 +60,7 @@ class ToxicityModel:
         A null or empty text has the score of a text without any known term. Every row is scored alone,
         whatever its id; no rows give no rows, and other columns are ignored.
         """
-        scored = _texts(docs).mapInArrow(partial(_score, self.weights, self.intercept), "doc_id long, score double")
+        scored = map_batches(_texts(docs), partial(_score, self.weights, self.intercept), "doc_id long, score double")
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
@@ -85,7 +85,7 @@ def fit(
     if not 0 < len(voters) <= MAX_VOTERS:
         raise ValueError(f"there must be 1 to {MAX_VOTERS} voters, learned ones included, not {len(voters)}")
     label_model = _fit_label_model(texts, voters)
-    believed = sample.mapInArrow(partial(_believe, voters, label_model), "doc_id long, belief double")
+    believed = map_batches(sample, partial(_believe, voters, label_model), "doc_id long, belief double")
     sample = sample.join(F.broadcast(materialise(believed)), "doc_id")
     return ToxicityModel(*_fit_classifier(sample, training), voters, label_model)
 
@@ -95,7 +95,7 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def _fit_label_model(texts: DataFrame, voters: Sequence[Voter]) -> LabelModel:
-    voted = texts.mapInArrow(partial(_vote, voters), "votes long, label double")
+    voted = map_batches(texts, partial(_vote, voters), "votes long, label double")
     patterns = voted.groupBy("votes", "label").count().toArrow()
     patterns = patterns.sort_by([("votes", "ascending"), ("label", "ascending")])
     votes, labels, counts = (column.to_numpy() for column in patterns.columns)
@@ -108,7 +108,7 @@ def _fit_classifier(sample: DataFrame, training: Training) -> tuple[dict[str, fl
     terms = telling_terms(sample, training.features, min_evidence=5, min_precision=0.3)
     if not terms:
         return {}, math.log((mass + 0.5) / (rows - mass + 0.5))
-    found = sample.mapInArrow(partial(_find_terms, terms), "terms array<string>, belief double")
+    found = map_batches(sample, partial(_find_terms, terms), "terms array<string>, belief double")
     merged = found.groupBy("terms").agg(F.sum("belief").alias("toxic"), F.sum(1 - F.col("belief")).alias("clean"))
     weighted = merged.selectExpr("terms", "stack(2, 1D, toxic, 0D, clean) AS (label, weight)").where("weight > 0")
     vectoriser = CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="features", binary=True)
@@ -119,27 +119,27 @@ def _fit_classifier(sample: DataFrame, training: Training) -> tuple[dict[str, fl
     return {term: float(weight) for term, weight in zip(terms, model.coefficients.toArray()) if weight}, model.intercept
 
 
-def _vote(voters: Sequence[Voter], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
+def _vote(voters: Sequence[Voter], batches: Batches) -> Batches:
+    for batch in batches:
         yield pa.record_batch({"votes": cast_votes(voters, batch["text"]), "label": batch["label"]})
 
 
-def _believe(voters: Sequence[Voter], model: LabelModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _believe(voters: Sequence[Voter], model: LabelModel, batches: Batches) -> Batches:
     """Each row's posterior, which is its label where it has one."""
-    for batch in text_slices(batches):
+    for batch in batches:
         posterior = model.posterior(unpack_votes(cast_votes(voters, batch["text"]), len(voters)))
         yield pa.record_batch({"doc_id": batch["doc_id"], "belief": pc.coalesce(batch["label"], pa.array(posterior))})
 
 
-def _find_terms(wanted: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
+def _find_terms(wanted: Sequence[str], batches: Batches) -> Batches:
+    for batch in batches:
         terms, text, term = occurrences(batch["text"], wanted)
         offsets = np.searchsorted(text, np.arange(batch.num_rows + 1)).astype(np.int32)
         yield pa.record_batch({"terms": pa.ListArray.from_arrays(offsets, terms.take(term)), "belief": batch["belief"]})
 
 
-def _score(weights: dict[str, float], intercept: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
+def _score(weights: dict[str, float], intercept: float, batches: Batches) -> Batches:
+    for batch in batches:
         _, text, term = occurrences(batch["text"], list(weights))
         margin = intercept + np.bincount(text, np.array(list(weights.values()))[term], batch.num_rows)
         yield pa.record_batch({"doc_id": batch["doc_id"], "score": np.exp(-np.logaddexp(0, -margin))})
