@@ -69,13 +69,17 @@ class Files:
             stream.close()
 
     def publish_text(self, path: str, text: str) -> None:
+        """:meth:`publish_bytes` for UTF-8."""
+        self.publish_bytes(path, text.encode())
+
+    def publish_bytes(self, path: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all, and does not replace another.
 
         Only HDFS refuses the second of two simultaneous writers for certain. Local disks and object
         stores test for the file and then rename, so there a conflict within that moment goes unnoticed.
         """
         system, location = self._locate(path)
-        draft = self._draft(path, text)
+        draft = self._draft(path, content)
         if system.exists(location) or not system.rename(draft, location):
             raise WriteConflict(f"could not publish {path}; another writer may have been first")
 
@@ -84,7 +88,7 @@ class Files:
         system, location = self._locate(path)
         overwrite = self._spark.sparkContext._gateway.new_array(self._hadoop.Options.Rename, 1)
         overwrite[0] = self._hadoop.Options.Rename.OVERWRITE
-        self._hadoop.FileUtil.rename(system, self._draft(path, text), location, overwrite)
+        self._hadoop.FileUtil.rename(system, self._draft(path, text.encode()), location, overwrite)
 
     def new_folder(self, parent: str, label: str) -> str:
         """A unique path under ``parent`` for this application to fill, and later to :meth:`remove_own`."""
@@ -103,11 +107,11 @@ class Files:
             self.remove_own(parent)
         return True
 
-    def _draft(self, path: str, text: str):
+    def _draft(self, path: str, content: bytes):
         system, location = self._locate(posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}.draft"))
         stream = system.create(location, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         return location

@@ -2,5 +2,5 @@
 
 Searches can arrive days late and none may be dropped, so no job uses a watermark. Aggregates with
 few groups live in Spark's state store. Anything that grows with the searches lives in tables
-partitioned by event time, of which a batch rewrites only the partitions it touches.
+partitioned by event time, of which a batch rewrites only the files that it changes.
 """
