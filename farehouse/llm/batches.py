@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from farehouse.llm.shipping import ship_library
+
 BATCH_BYTES = 3 << 20
 RECORDS_AT_ONCE = 256
 
@@ -32,6 +34,7 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str
     outside the heap. So the session's batches are limited to :data:`BATCH_BYTES`, and a worker gives
     back what it has freed before it waits for the next task.
     """
+    ship_library(rows.sparkSession.sparkContext)
     rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
     def run(batches: Batches) -> Batches:

@@ -45,7 +45,8 @@ class Vocabulary:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null ``texts`` end to end, and the offsets at which each text starts and the last ends.
 
-        Each text is followed by :attr:`end_id`; the tokenizer adds no special tokens of its own.
+        Each text is followed by :attr:`end_id`; the tokenizer adds no special tokens of its own. Like the
+        library, it reads the name of a special token inside a text as that token.
         """
         ids, offsets = _encoder(self.definition).encode(texts)
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
