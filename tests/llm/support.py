@@ -84,3 +84,9 @@ def _tokenizer(name: str) -> Tokenizer:
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def lose_shuffle_files(spark: SparkSession) -> None:
+    """Forget every shuffle output, as the loss of all executors would."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())

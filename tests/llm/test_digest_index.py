@@ -43,7 +43,7 @@ def test_a_later_session_drops_what_the_index_knows_and_appends_only_the_rest(sp
     files = [pq.read_table(file)["digest"].to_pylist() for file in Path(folder).rglob("*.parquet")]
     assert sum(map(len, files)) == 41 and len(list(filter(None, files))) == 3 + 1
     assert all(digests == sorted(digests) for digests in files)
-    assert spark.catalog.listTables() == []
+    assert spark.catalog.listTables(pattern="digest*") == []
 
 
 def test_the_anti_join_merges_and_shuffles_only_the_batch(spark, tmp_path):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from farehouse.llm import mixing, queries
 from farehouse.llm.mixing import Recipe
 from farehouse.llm.splitting_tree import deal_blocks, hypergeometric
-from tests.llm.support import delivered, documents, odd_rows, words_of
+from tests.llm.support import delivered, documents, lose_shuffle_files, odd_rows, words_of
 from tests.support import assert_same, data_folder, records, table, tuples
 
 
@@ -87,7 +87,10 @@ def test_sources_meet_their_targets_in_mixed_shards_whatever_the_order_of_the_ro
     assert_on_target(report, rows)
     assert_same(planned(documents(spark, rows[::-1]).repartition(3), recipe).report(), mix.report())
 
-    mixed = records(mix.documents().select("doc_id", "source", F.spark_partition_id().alias("shard")))
+    sharded = mix.documents().select("doc_id", "source", F.spark_partition_id().alias("shard"))
+    mixed = records(sharded)
+    lose_shuffle_files(spark)
+    assert records(sharded) == mixed
     reported = Counter((row["doc_id"], shard) for row in report for shard in row["shards"])
     assert Counter((row["doc_id"], row["shard"]) for row in mixed) == reported
     changes = sum(one["source"] != other["source"] for one, other in zip(mixed, mixed[1:]))

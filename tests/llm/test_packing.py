@@ -14,7 +14,7 @@ from farehouse.llm import packing, queries
 from farehouse.llm.bin_evolution import Island
 from farehouse.llm.corpus import packing_vocabulary
 from farehouse.llm.packing import Search
-from tests.llm.support import delivered, documents, odd_rows, token_ids, with_clashes
+from tests.llm.support import delivered, documents, lose_shuffle_files, odd_rows, token_ids, with_clashes
 from tests.support import data_folder, records
 
 AWKWARD_LENGTHS = np.sort(np.random.default_rng(0).integers(200, 700, 400).astype(np.int32))[::-1]
@@ -61,7 +61,10 @@ def test_sequences_hold_every_id_of_odd_and_much_repeated_rows_once(spark):
     rows = [*odd_rows(), *[(7, "said again and again", "a")] * 300]
     pieces = with_clashes(packing.cut_pieces(documents(spark, rows), packing_vocabulary(), 256))
     placed = packing.pack(pieces, 256, Search(pool_size=200))
-    assert max(Counter(row["pool"] for row in records(placed) if row["doc_id"] == 7).values()) < 150
+    places = records(placed)
+    assert max(Counter(row["pool"] for row in places if row["doc_id"] == 7).values()) < 150
+    lose_shuffle_files(spark)
+    assert sorted(records(placed), key=repr) == sorted(places, key=repr)
     sequences, found = records(packing.sequences(placed)), Counter()
     for row in sequences:
         parts = np.split(np.frombuffer(row["ids"], "<u4"), np.cumsum(row["lengths"])[:-1])
@@ -70,7 +73,7 @@ def test_sequences_hold_every_id_of_odd_and_much_repeated_rows_once(spark):
     assert found == Counter(
         (doc_id, number, bytes(ids)) for doc_id, text, _ in rows for number, ids in enumerate(pieces_of(text, 256))
     )
-    assert count_sequences(records(placed), 256) == len(sequences)
+    assert count_sequences(places, 256) == len(sequences)
 
 
 def test_no_documents_give_no_sequences(spark):

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from farehouse.llm import bloom
 from farehouse.llm.tables import bounded_sample, group_sizes, join_groups, running_total
 from tests.support import tuples
 
@@ -31,3 +33,11 @@ def test_running_totals_carry_over_from_range_to_range(spark):
 def test_a_sample_keeps_its_bound_and_does_not_depend_on_the_partitioning(spark):
     first, second = (tuples(bounded_sample(spark.range(0, 9000, 1, parts).toDF("doc_id"), 70)) for parts in (1, 5))
     assert first == second and len(first) == 70
+
+
+@pytest.mark.parametrize(("bits", "most_passing"), [(10_000, 200), (200, 4000), (10, 5000)])
+def test_a_screen_passes_every_key_and_few_others_while_it_has_bits_enough(spark, monkeypatch, bits, most_passing):
+    monkeypatch.setattr(bloom, "SCREEN_BITS", bits)
+    rows = spark.range(5000).toDF("key")
+    passing = {row.key for row in rows.where(bloom.screen(rows.where("key % 50 = 0"))).collect()}
+    assert set(range(0, 5000, 50)) <= passing and len(passing) <= most_passing

@@ -105,6 +105,14 @@ def test_small_payloads_can_be_exempt_and_an_archive_is_written_once(spark, tmp_
         small.write(rows)
 
 
+def test_a_task_that_runs_again_on_rows_in_another_order_writes_the_same_bytes(spark, tmp_path):
+    written = []
+    for name, rows in [("first", PAGES[290:310]), ("again", PAGES[309:289:-1])]:
+        Archive(spark, str(tmp_path / name)).write(pages(spark, rows).coalesce(1), MOMENT)
+        written.append({file.name: file.read_bytes() for file in (tmp_path / name).rglob("*.gz")})
+    assert written[0] == written[1] and len(written[0]) == 2
+
+
 def test_nothing_is_found_in_an_empty_archive(spark, tmp_path):
     empty = Archive(spark, str(tmp_path))
     empty.write(pages(spark, []))
