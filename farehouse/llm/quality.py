@@ -22,7 +22,7 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 SYMBOLS = "#*$%&|<>"
 
-BUCKETS = 1 << 16
+BUCKETS = 1 << 14
 MAX_TRUSTED_DOCUMENTS = 500_000
 PSEUDO_COUNT = 1.0
 # Zero would part even a spotless corpus in halves; this asks that the corpus explain each n-gram 1.6 times better.
@@ -40,23 +40,39 @@ class QualityModel:
     min_score: float = MIN_SCORE
 
     def judge(self, docs: DataFrame) -> DataFrame:
-        """Per row: ``doc_id``, the fields of :func:`counts`, ``base_failed``, ``kept`` and ``score``.
+        """Per row: ``doc_id``, five counts, ``base_failed``, ``kept`` and ``score``.
+
+        The counts are ``n_words`` and their ``word_chars``; ``n_symbols`` of :data:`SYMBOLS`; ``n_dup_lines``,
+        the lines with a word that equal an earlier one; and ``n_repeat_words``, the words in a run of three
+        that occurs twice or more.
 
         A row is kept if it passes the base rules and scores at least :attr:`min_score`. A null or empty
         text has no words, scores 0 and fails. Every row is judged alone and whole, whatever its id or
         length, so repeated rows get the same verdict. Other columns are ignored.
         """
-        text = or_empty("text")
-        measured = docs.select("doc_id", counts(text).alias("counts"), self.score(text).alias("score"))
-        failed = _fails_base(F.col("counts.n_words"), F.col("counts.n_repeat_words"))
-        kept = ~failed & (F.col("score") >= self.min_score)
-        return measured.select("doc_id", "counts.*", failed.alias("base_failed"), kept.alias("kept"), "score")
+        text, found = F.col("text"), F.col("words")
+        lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+        counts = {
+            "n_words": F.size(found),
+            "word_chars": F.length(F.concat_ws("", found)),
+            "n_symbols": F.regexp_count(text, F.lit(f"[{SYMBOLS}]")),
+            "n_dup_lines": let(lines, lambda filled: F.size(filled) - F.size(F.array_distinct(filled))),
+            "n_repeat_words": F.col("n_repeat_words"),
+        }
+        measured = _measured(docs.select("doc_id", or_empty("text").alias("text")))
+        return _with_fixed(measured, "score", self.score(text)).select(
+            "doc_id",
+            *(count.cast("long").alias(name) for name, count in counts.items()),
+            "base_failed",
+            (~F.col("base_failed") & (F.col("score") >= self.min_score)).alias("kept"),
+            "score",
+        )
 
     def keep(self, docs: DataFrame) -> DataFrame:
         """The rows that :meth:`judge` keeps, with all their columns."""
-        text = or_empty("text")
-        failed = let(words(text), lambda found: _fails_base(F.size(found), _repeated_words(found)))
-        return docs.where(~failed & (self.score(text) >= self.min_score))
+        likely = docs.where(self.score(or_empty("text")) >= self.min_score)
+        measured = _measured(likely.select(F.struct("*").alias("row"), or_empty("text").alias("text")))
+        return measured.where("NOT base_failed").select("row.*")
 
     def score(self, text: Column) -> Column:
         """The mean log-ratio of a text's n-grams: above 0 where trusted text explains it better than the corpus."""
@@ -93,65 +109,56 @@ def fit(
     return QualityModel(tuple(log_ratios), min_score)
 
 
-def counts(text: Column) -> Column:
-    """A struct of a non-null text's plain counts.
-
-    ``n_words`` and their ``word_chars``; ``n_symbols`` of :data:`SYMBOLS`; ``n_dup_lines``, the lines with a
-    word that equal an earlier one; and ``n_repeat_words``, the words in a run of three that occurs twice or more.
-    """
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-
-    def of(found: Column) -> Column:
-        fields = {
-            "n_words": F.size(found),
-            "word_chars": F.length(F.array_join(found, "")),
-            "n_symbols": F.regexp_count(text, F.lit(f"[{SYMBOLS}]")),
-            "n_dup_lines": let(lines, lambda filled: F.size(filled) - F.size(F.array_distinct(filled))),
-            "n_repeat_words": _repeated_words(found),
-        }
-        return F.struct(*(value.cast("long").alias(name) for name, value in fields.items()))
-
-    return let(words(text), of)
-
+def _with_fixed(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed once per row, in generated code: Spark inlines no expression past a generator."""
+    return rows.withColumn(name, F.explode(F.array(value)))
 
-def _fails_base(n_words: Column, n_repeat_words: Column) -> Column:
-    return (n_words < MIN_WORDS) | (100 * n_repeat_words.cast("long") > MAX_REPEAT_PERCENT * n_words.cast("long"))
 
+def _measured(texts: DataFrame) -> DataFrame:
+    """Add the ``words`` of each ``text``, its ``n_repeat_words`` and whether these make it ``base_failed``.
 
-def _repeated_words(found: Column) -> Column:
-    """How many words lie in a window of three that recurs.
-
-    Sorting the windows' hashes, each packed with its position, quickly leaves the few that may recur.
-    Sorting those by their words settles it.
+    Sorting the hashes of the runs of three words, each packed with its position, quickly leaves the few
+    that may recur. Sorting those by their words settles it.
     """
+    found = F.col("words")
+
+    def windows(singles: Column) -> Column:
+        a, b, c = (F.slice(singles, first, F.greatest(F.size(singles) - 2, F.lit(0))) for first in (1, 2, 3))
+        sums = F.zip_with(F.zip_with(a, b, lambda x, y: x * 8191 + y), c, lambda x, y: x * 8191 + y)
+        # Spark sorts an array that cannot hold null as plain numbers, which is several times faster.
+        return F.transform(sums, lambda total, at: F.coalesce(F.shiftleft(total, 32).bitwiseOR(at), F.lit(0)))
 
     def spelled(packed: Column) -> Column:
         at = packed.bitwiseAND(0xFFFFFFFF).cast("int")
-        return F.struct(F.array_join(F.slice(found, at + 1, 3), " ").alias("words"), at.alias("at"))
+        window = F.concat_ws(" ", *(F.get(found, at + step) for step in range(3)))
+        return F.struct(window.alias("words"), at.alias("at"))
 
-    windows = F.arrays_zip(*(F.slice(found, first, F.size(found) - 2) for first in (1, 2, 3)))
-    hashed = F.transform(windows, lambda window, at: F.shiftleft(F.xxhash64(window), 32).bitwiseOR(at))
-    suspects = _with_twin(hashed, lambda a, b: F.shiftright(a.bitwiseXOR(b), 32) == 0)
-    repeats = _with_twin(F.transform(F.array_distinct(suspects), spelled), lambda a, b: a["words"] == b["words"])
+    suspects = _with_twin(F.col("windows"), lambda a, b: F.shiftright(a.bitwiseXOR(b), 32) == 0)
+    by_words = F.sort_array(F.transform(F.array_distinct(suspects), spelled))
+    repeats = let(by_words, lambda ordered: _with_twin(ordered, lambda a, b: a["words"] == b["words"]))
     covered = F.flatten(F.transform(F.array_distinct(repeats["at"]), lambda at: F.array(at, at + 1, at + 2)))
-    return F.when(F.size(found) > 3, F.size(F.array_distinct(covered))).otherwise(0)
+    rows = _with_fixed(texts, "words", words(F.col("text")))
+    rows = _with_fixed(rows, "windows", F.sort_array(let(F.transform(found, lambda word: F.crc32(word)), windows)))
+    rows = _with_fixed(rows, "n_repeat_words", F.size(F.array_distinct(covered)).cast("long"))
+    is_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.size(found).cast("long")
+    return rows.withColumn("base_failed", (F.size(found) < MIN_WORDS) | is_repetitive)
 
 
-def _with_twin(values: Column, alike: Callable[[Column, Column], Column]) -> Column:
-    """The values that sort next to one ``alike``; those between two come twice."""
+def _with_twin(ordered: Column, alike: Callable[[Column, Column], Column]) -> Column:
+    """The values of a sorted array that stand next to one ``alike``; those between two come twice."""
 
     def pair(a: Column, b: Column) -> Column:
         return F.when(alike(a, b), F.array(a, b)).otherwise(F.array())
 
-    return let(F.sort_array(values), lambda run: F.flatten(F.zip_with(run, F.slice(run, 2, F.size(run)), pair)))
+    return F.flatten(F.zip_with(ordered, F.slice(ordered, 2, F.size(ordered)), pair))
 
 
 def _ngram_hashes(text: Column) -> Column:
-    """A hash of every token, and of every token with the next or with the end of the text."""
+    """A hash of every token, and of every token with the next: the upper half of one hash over the other."""
 
     def with_pairs(singles: Column) -> Column:
-        pairs = F.zip_with(singles, F.slice(singles, 2, F.size(singles)), lambda one, after: F.xxhash64(one, after))
-        return F.concat(singles, pairs)
+        firsts, seconds = (F.slice(singles, start, F.greatest(F.size(singles) - 1, F.lit(0))) for start in (1, 2))
+        return F.concat(singles, F.zip_with(firsts, seconds, lambda a, b: F.shiftright(a, 16).bitwiseXOR(b)))
 
     return let(F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), lambda token: F.crc32(token)), with_pairs)
 

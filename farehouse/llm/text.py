@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Callable, Iterable
+import struct
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # To the JVM, white space is the blank and the five controls from tab to carriage return.
 WORD = r"\S+"
 
+_CODES = {"long": "q", "double": "d"}
+
 
 def or_empty(name: str) -> Column:
     """A string column with null read as the empty string."""
@@ -37,6 +40,10 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def array_literal(values: Iterable[int | float], element_type: str) -> Column:
-    """A constant, non-empty array. It reaches the JVM as one string, where ``lit`` takes a call per element."""
-    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{element_type}>")
+def array_literal(values: Sequence[int] | Sequence[float], element_type: str) -> Column:
+    """A constant array of ``long`` or ``double``. It reaches the JVM in one piece; ``lit`` takes a call per element."""
+    gateway = SparkSession.active().sparkContext._gateway
+    elements = gateway.new_array(getattr(gateway.jvm, element_type), len(values))
+    packed = gateway.jvm.java.nio.ByteBuffer.wrap(struct.pack(f">{len(values)}{_CODES[element_type]}", *values))
+    getattr(packed, f"as{element_type.title()}Buffer")().get(elements)
+    return F.lit(elements)
