@@ -110,7 +110,7 @@ def fit(
 
 
 def _with_fixed(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column that is computed once per row, in generated code: Spark inlines no expression past a generator."""
+    """Add a column that is computed once per row: Spark inlines no expression past a generator."""
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
@@ -123,22 +123,27 @@ def _measured(texts: DataFrame) -> DataFrame:
     found = F.col("words")
 
     def windows(singles: Column) -> Column:
-        a, b, c = (F.slice(singles, first, F.greatest(F.size(singles) - 2, F.lit(0))) for first in (1, 2, 3))
-        sums = F.zip_with(F.zip_with(a, b, lambda x, y: x * 8191 + y), c, lambda x, y: x * 8191 + y)
-        # Spark sorts an array that cannot hold null as plain numbers, which is several times faster.
-        return F.transform(sums, lambda total, at: F.coalesce(F.shiftleft(total, 32).bitwiseOR(at), F.lit(0)))
-
-    def spelled(packed: Column) -> Column:
-        at = packed.bitwiseAND(0xFFFFFFFF).cast("int")
-        window = F.concat_ws(" ", *(F.get(found, at + step) for step in range(3)))
+        def fold(so_far: Column, first: int) -> Column:
+            following = F.slice(singles, first, F.size(singles))
+            return F.zip_with(so_far, following, lambda a, b: F.shiftleft(a, 3).bitwiseXOR(b))
+
+        # The last two words start shorter runs, whose hash is null and whose words equal those of no other.
+        hashes = fold(fold(singles, 2), 3)
+        return F.transform(hashes, lambda value, at: F.shiftleft(F.coalesce(value, F.lit(0)), 32).bitwiseOR(at))
+
+    def spelled(at: Column) -> Column:
+        window = F.concat_ws(" ", F.get(found, at), F.get(found, at + 1), F.get(found, at + 2))
         return F.struct(window.alias("words"), at.alias("at"))
 
     suspects = _with_twin(F.col("windows"), lambda a, b: F.shiftright(a.bitwiseXOR(b), 32) == 0)
-    by_words = F.sort_array(F.transform(F.array_distinct(suspects), spelled))
+    places = F.transform(F.array_distinct(suspects), lambda packed: packed.bitwiseAND(0xFFFFFFFF).cast("int"))
+    by_words = F.sort_array(F.transform(places, spelled))
     repeats = let(by_words, lambda ordered: _with_twin(ordered, lambda a, b: a["words"] == b["words"]))
     covered = F.flatten(F.transform(F.array_distinct(repeats["at"]), lambda at: F.array(at, at + 1, at + 2)))
     rows = _with_fixed(texts, "words", words(F.col("text")))
-    rows = _with_fixed(rows, "windows", F.sort_array(let(F.transform(found, lambda word: F.crc32(word)), windows)))
+    rows = _with_fixed(rows, "windows", let(F.transform(found, lambda word: F.crc32(word)), windows))
+    # In a projection of its own, an array that cannot hold null is sorted as plain numbers.
+    rows = rows.withColumn("windows", F.sort_array("windows"))
     rows = _with_fixed(rows, "n_repeat_words", F.size(F.array_distinct(covered)).cast("long"))
     is_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.size(found).cast("long")
     return rows.withColumn("base_failed", (F.size(found) < MIN_WORDS) | is_repetitive)
