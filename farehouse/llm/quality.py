@@ -9,6 +9,8 @@ Fitting shuffles one row per bucket and task; judging is a projection and shuffl
 from __future__ import annotations
 
 import math
+import re
+import string
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -29,7 +31,9 @@ PSEUDO_COUNT = 1.0
 MIN_SCORE = -0.5
 
 # Runs of ASCII punctuation are tokens of their own, so that litter counts whichever word it sticks to.
-_TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
+# The JVM looks up a class of listed characters in a table, which is faster than uniting named classes.
+_PUNCTUATION = re.escape(string.punctuation)
+_TOKEN = f"[^{string.whitespace}{_PUNCTUATION}]+|[{_PUNCTUATION}]+"
 
 
 @dataclass(frozen=True)
@@ -94,11 +98,10 @@ def fit(
     0 and the base rules alone decide.
     """
     sample = bounded_sample(trusted.select("doc_id").dropna().distinct(), max_trusted)
+    marks = F.broadcast(sample.withColumn("trusted", F.lit(True)))
     counted = (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(sample.withColumn("trusted", F.lit(True))), "doc_id", "left")
-        .select("trusted", F.explode(_ngram_hashes(or_empty("text"))).alias("ngram"))
-        .groupBy(_bucket(F.col("ngram")).alias("bucket"))
+        _ngram_buckets(docs.select("doc_id", "text").join(marks, "doc_id", "left"), "trusted")
+        .groupBy("bucket")
         .agg(F.count("*").alias("raw"), F.count("trusted").alias("target"))
         .collect()
     )
@@ -117,33 +120,35 @@ def _with_fixed(rows: DataFrame, name: str, value: Column) -> DataFrame:
 def _measured(texts: DataFrame) -> DataFrame:
     """Add the ``words`` of each ``text``, its ``n_repeat_words`` and whether these make it ``base_failed``.
 
-    Sorting the hashes of the runs of three words, each packed with its position, quickly leaves the few
-    that may recur. Sorting those by their words settles it.
+    A text whose runs of three words all hash differently repeats none. In any other, sorting the hashes,
+    each packed with its position, leaves the few runs that may recur, and their words settle it.
     """
-    found = F.col("words")
+    found, windows = F.col("words"), F.col("windows")
 
-    def windows(singles: Column) -> Column:
+    def window_hashes(singles: Column) -> Column:
         def fold(so_far: Column, first: int) -> Column:
             following = F.slice(singles, first, F.size(singles))
             return F.zip_with(so_far, following, lambda a, b: F.shiftleft(a, 3).bitwiseXOR(b))
 
-        # The last two words start shorter runs, whose hash is null and whose words equal those of no other.
-        hashes = fold(fold(singles, 2), 3)
-        return F.transform(hashes, lambda value, at: F.shiftleft(F.coalesce(value, F.lit(0)), 32).bitwiseOR(at))
+        # The last two words start shorter runs, whose hash and spelling are null.
+        return fold(fold(singles, 2), 3)
 
-    def spelled(at: Column) -> Column:
-        window = F.concat_ws(" ", F.get(found, at), F.get(found, at + 1), F.get(found, at + 2))
-        return F.struct(window.alias("words"), at.alias("at"))
+    def spelled(packed: Column) -> Column:
+        at, gap = packed.bitwiseAND(0xFFFFFFFF).cast("int"), F.lit(" ")
+        window = F.concat(F.get(found, at), gap, F.get(found, at + 1), gap, F.get(found, at + 2))
+        # With the hash in front the runs are in order already, but for those that collide.
+        return F.struct(F.shiftright(packed, 32).alias("hash"), window.alias("words"), at.alias("at"))
 
-    suspects = _with_twin(F.col("windows"), lambda a, b: F.shiftright(a.bitwiseXOR(b), 32) == 0)
-    places = F.transform(F.array_distinct(suspects), lambda packed: packed.bitwiseAND(0xFFFFFFFF).cast("int"))
-    by_words = F.sort_array(F.transform(places, spelled))
+    may_repeat = F.size(F.array_distinct(windows)) < F.size(windows) - 1
+    placed = F.transform(windows, lambda value, at: F.shiftleft(F.coalesce(value, F.lit(0)), 32).bitwiseOR(at))
+    suspects = _with_twin(windows, lambda a, b: F.shiftright(a.bitwiseXOR(b), 32) == 0)
+    by_words = F.sort_array(F.transform(F.array_distinct(suspects), spelled))
     repeats = let(by_words, lambda ordered: _with_twin(ordered, lambda a, b: a["words"] == b["words"]))
     covered = F.flatten(F.transform(F.array_distinct(repeats["at"]), lambda at: F.array(at, at + 1, at + 2)))
     rows = _with_fixed(texts, "words", words(F.col("text")))
-    rows = _with_fixed(rows, "windows", let(F.transform(found, lambda word: F.crc32(word)), windows))
+    rows = _with_fixed(rows, "windows", let(F.transform(found, lambda word: F.crc32(word)), window_hashes))
     # In a projection of its own, an array that cannot hold null is sorted as plain numbers.
-    rows = rows.withColumn("windows", F.sort_array("windows"))
+    rows = rows.withColumn("windows", F.when(may_repeat, F.sort_array(placed)).otherwise(F.array()))
     rows = _with_fixed(rows, "n_repeat_words", F.size(F.array_distinct(covered)).cast("long"))
     is_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.size(found).cast("long")
     return rows.withColumn("base_failed", (F.size(found) < MIN_WORDS) | is_repetitive)
@@ -151,21 +156,40 @@ def _measured(texts: DataFrame) -> DataFrame:
 
 def _with_twin(ordered: Column, alike: Callable[[Column, Column], Column]) -> Column:
     """The values of a sorted array that stand next to one ``alike``; those between two come twice."""
-
-    def pair(a: Column, b: Column) -> Column:
-        return F.when(alike(a, b), F.array(a, b)).otherwise(F.array())
-
-    return F.flatten(F.zip_with(ordered, F.slice(ordered, 2, F.size(ordered)), pair))
+    pairs = F.zip_with(ordered, F.slice(ordered, 2, F.size(ordered)), lambda a, b: F.when(alike(a, b), F.array(a, b)))
+    return F.flatten(F.filter(pairs, lambda pair: pair.isNotNull()))
+
+
+def _ngram_buckets(docs: DataFrame, carried: str) -> DataFrame:
+    """A row with the ``bucket`` of each of :func:`_ngram_hashes`. It uses no lambda, so Spark compiles it whole."""
+    tokens, token = F.col("tokens"), F.crc32("token")
+    neighbours = F.arrays_zip(tokens.alias("token"), F.slice(tokens, 2, F.size(tokens)).alias("next"))
+    return (
+        docs.select(carried, _tokens(or_empty("text")).alias("tokens"))
+        .select(carried, F.inline(neighbours))
+        .select(carried, _bucket(token).alias("single"), _bucket(_pair_hash(token, F.crc32("next"))).alias("pair"))
+        .unpivot(carried, ["single", "pair"], "kind", "bucket")
+        .where("bucket IS NOT NULL")
+    )
 
 
 def _ngram_hashes(text: Column) -> Column:
-    """A hash of every token, and of every token with the next: the upper half of one hash over the other."""
+    """A hash of every token, and of every token with the next."""
 
     def with_pairs(singles: Column) -> Column:
         firsts, seconds = (F.slice(singles, start, F.greatest(F.size(singles) - 1, F.lit(0))) for start in (1, 2))
-        return F.concat(singles, F.zip_with(firsts, seconds, lambda a, b: F.shiftright(a, 16).bitwiseXOR(b)))
+        return F.concat(singles, F.zip_with(firsts, seconds, _pair_hash))
+
+    return let(F.transform(_tokens(text), lambda token: F.crc32(token)), with_pairs)
+
+
+def _tokens(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+
 
-    return let(F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), lambda token: F.crc32(token)), with_pairs)
+def _pair_hash(first: Column, second: Column) -> Column:
+    """The upper half of one token's hash over the next one's."""
+    return F.shiftright(first, 16).bitwiseXOR(second)
 
 
 def _bucket(ngram: Column) -> Column:

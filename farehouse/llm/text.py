@@ -21,8 +21,8 @@ def or_empty(name: str) -> Column:
 
 
 def words(text: Column) -> Column:
-    """The words of a text, in order."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    """The words of a text, in order. Splitting at one plain character is faster than matching each word."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\t-\r]", " "), " "), "")
 
 
 def ascii_lower(text: Column) -> Column:

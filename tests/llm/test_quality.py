@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
+import zlib
 from collections import Counter
 
 import pytest
@@ -40,6 +42,31 @@ def test_the_counts_of_odd_and_repetitive_texts_and_no_verdict_of_an_untrained_m
     assert Counter(row.doc_id for row in kept.collect()) == Counter(row[0] for row in wanted if not row[-1])
 
 
+def test_runs_whose_hashes_collide_are_told_apart_by_their_words(spark):
+    one, other = "plumless", "buckeroo"
+    assert zlib.crc32(one.encode()) == zlib.crc32(other.encode())
+    rows = [(1, f"a b {one} x a b {other}"), (2, f"a b {one} x a b {other} y a b {one}")]
+    docs = documents(spark, rows)
+    judged = quality.fit(docs, docs).judge(docs)
+    assert sorted(tuples(judged.select("doc_id", "n_repeat_words"))) == [(1, 0), (2, 6)]
+
+
+def test_the_scores_are_the_mean_log_ratios_of_plainly_counted_ngrams(spark):
+    def buckets(text: str | None) -> list[int]:
+        tokens = re.findall(r"[^\s!-/:-@\[-`{-~]+|[!-/:-@\[-`{-~]+", text or "", re.ASCII)
+        singles = [zlib.crc32(token.encode()) for token in tokens]
+        return [ngram % quality.BUCKETS for ngram in singles + [a >> 16 ^ b for a, b in zip(singles, singles[1:])]]
+
+    texts = [*(prose(seed, 80) for seed in range(6)), None, "", "one", "x".join(map(chr, range(1, 300)))]
+    raw, target = (Counter(bucket for text in some for bucket in buckets(text)) for some in (texts, texts[:3]))
+    share = target.total() / raw.total()
+    ratios = {bucket: math.log((target[bucket] + 1) / (share * count + 1)) for bucket, count in raw.items()}
+    wanted = [sum(ratios[bucket] for bucket in found) / max(1, len(found)) for found in map(buckets, texts)]
+    docs = documents(spark, list(enumerate(texts)))
+    judged = quality.fit(docs, docs.where("doc_id < 3")).judge(docs)
+    assert [score for _, score in sorted(tuples(judged.select("doc_id", "score")))] == pytest.approx(wanted, abs=1e-4)
+
+
 def test_litter_that_passes_the_base_rules_is_rejected_whatever_its_length(spark):
     rows = [(seed, prose(seed, 300)) for seed in range(200)]
     rows += [(seed, prose(seed, length).replace(" ", "### ")) for seed, length in enumerate([60, 300, 3000] * 5, 200)]
