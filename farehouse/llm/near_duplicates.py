@@ -28,7 +28,7 @@ from xxhash import xxh3_128_digest
 from farehouse.llm.batches import Batches, map_batches
 from farehouse.llm.bloom import screen
 from farehouse.llm.superminhash import SLOTS, band_keys, shingle_sets, signatures, spanning_links
-from farehouse.llm.tables import group_sizes, join_groups, kept_rows, row_key
+from farehouse.llm.tables import KEY_TYPE, fetch_by_key, group_sizes, join_groups, kept_rows, row_key
 from farehouse.llm.text import or_empty
 from farehouse.operators.components import connected_components
 from farehouse.operators.reuse import materialise
@@ -37,7 +37,7 @@ BLOCK_SHINGLES = 1 << 19
 BLOCK_NODES = 512
 LINKS_AT_ONCE = 10_000
 
-_SKETCHES = "key struct<doc_id: long, content: long>, n_shingles long, fingerprint binary, bands array<long>"
+_SKETCHES = f"key {KEY_TYPE}, n_shingles long, fingerprint binary, bands array<long>"
 
 
 @dataclass(frozen=True)
@@ -100,8 +100,7 @@ def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     candidates = seats.groupBy("node").agg(F.collect_set("leader").alias("leaders"))
     candidates = candidates.join(nodes.select("node", "n_shingles", "head.key"), "node")
     homes = _in_blocks(candidates, F.array_min("leaders"), guests=F.size("leaders"))
-    texts = texts.where(screen(homes)).join(homes.select("key", "node"), "key")
-    texts = materialise(texts.drop("key").dropDuplicates(["node"]))
+    texts = materialise(fetch_by_key(homes.select("key", "node"), texts).drop("key"))
 
     visits = homes.selectExpr("block AS tile", "explode(array_append(leaders, node)) AS node")
     components = connected_components(_verified_links(visits, texts, similarity))

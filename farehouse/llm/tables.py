@@ -15,15 +15,18 @@ ROWS_PER_SALT = 128
 MAX_SALTS = 1 << 16
 SALTED_GROUPS = 10_000
 
+KEY_TYPE = "struct<doc_id: long, content: long>"
+
 
 def row_key(*more: Column) -> Column:
     """What identifies a document: its id with a hash of its text and of ``more``.
 
     As a struct it matches itself in joins even where the id is null, and the hash tells apart
-    different documents that share an id.
+    different documents that share an id. Its fields are nullable, as they are once stored: a join
+    would otherwise cast the key, and shuffle rows again that are partitioned by it already.
     """
     content = F.xxhash64(F.col("text").cast("string"), *more)
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), content.alias("content"))
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), content.alias("content")).cast(KEY_TYPE)
 
 
 def keyed(docs: DataFrame, key: Column) -> DataFrame:
@@ -31,6 +34,14 @@ def keyed(docs: DataFrame, key: Column) -> DataFrame:
     return docs.select(key.alias("key"), F.struct("*").alias("row"))
 
 
+def fetch_by_key(keys: DataFrame, rows: DataFrame) -> DataFrame:
+    """The stored ``keys``, each with the columns of one of the ``rows`` that have its ``key``.
+
+    Repeated rows are merged on their way into the shuffle, and the join reuses it, so ``rows`` move only once.
+    """
+    return rows.where(screen(keys)).dropDuplicates(["key"]).join(keys, "key")
+
+
 def thin_out(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """:func:`keyed` rows without those of the stored ``keys``, except for one row of each key marked ``keep_one``."""
     if keys.isEmpty():

@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from farehouse.llm import bloom
-from farehouse.llm.tables import bounded_sample, group_sizes, join_groups, running_total
+from farehouse.llm.tables import bounded_sample, fetch_by_key, group_sizes, join_groups, row_key, running_total
+from farehouse.operators.reuse import materialise
+from tests.llm.support import plan_of
 from tests.support import tuples
 
 
@@ -21,6 +23,14 @@ def test_a_hot_group_is_joined_in_many_tasks_and_loses_no_row(spark, at_scale, s
     assert max(Counter(task for _, members, task in found if members).values()) < 1000
 
 
+def test_texts_are_fetched_with_one_shuffle_of_each_side_and_a_repeated_row_comes_once(spark, at_scale):
+    docs = spark.range(900).selectExpr("if(id % 3 = 0, NULL, id) AS doc_id", "string(doc_id) AS text")
+    texts = docs.select(row_key().alias("key"), "text")
+    fetched = fetch_by_key(materialise(texts.where("text IS NULL OR text = '7'").select("key").distinct()), texts)
+    assert plan_of(fetched).count("Exchange") == 2
+    assert Counter(tuples(fetched.select("key.doc_id", "text"))) == {(None, None): 1, (7, "7"): 1}
+
+
 def test_running_totals_carry_over_from_range_to_range(spark):
     rows = spark.range(500).selectExpr("id", "int(id % 5 = 0) AS group", "id % 7 AS value")
     totals, wanted = Counter(), []
