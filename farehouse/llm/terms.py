@@ -42,27 +42,30 @@ def occurrences(texts: pa.Array, wanted: Sequence[str] | None = None) -> tuple[p
     return terms, pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def telling_terms(rows: DataFrame, limit: int, min_evidence: float, min_precision: float) -> list[str]:
-    """The at most ``limit`` terms of ``text`` that speak most for class 1, whose chance in each row is ``belief``.
+def telling_terms(rows: DataFrame, min_evidence: float, min_precision: float) -> list[str]:
+    """Every term of ``text`` that speaks for class 1, whose chance in each row is ``belief``, best first.
 
     Evidence is the log-likelihood ratio of a term's own share of class 1, its precision, against that of all rows.
+    A row counts as ``weight`` texts, so that copies can share the count of one.
     """
-    prior = rows.agg(F.avg("belief")).first()[0]
+    prior = rows.agg(F.sum(F.col("weight") * F.col("belief")) / F.sum("weight")).first()[0]
     if prior is None or not 0 < prior < 1:
         return []
-    counted = map_batches(rows.select("text", "belief"), _count_terms, "term string, texts long, mass double")
+    schema = "term string, texts double, mass double"
+    counted = map_batches(rows.select("text", "belief", "weight"), _count_terms, schema)
     totals = counted.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("mass").alias("mass"))
     precision = F.least(F.col("mass") / F.col("texts"), F.lit(1 - 1e-9))
     per_text = precision * F.ln(precision / prior) + (1 - precision) * F.ln((1 - precision) / (1 - prior))
     # Rounding keeps the order of the sums out of the ranking.
     evidence = F.round(F.col("texts") * per_text, 6)
     ranked = totals.where(precision >= max(prior, min_precision)).withColumn("evidence", evidence)
-    best = ranked.where(F.col("evidence") >= min_evidence).orderBy(F.desc("evidence"), "term").limit(limit)
-    return [row.term for row in best.collect()]
+    telling = ranked.where(F.col("evidence") >= min_evidence).select("term", "evidence").toArrow()
+    return telling.sort_by([("evidence", "descending"), ("term", "ascending")])["term"].to_pylist()
 
 
 def _count_terms(batches: Batches) -> Batches:
     for batch in batches:
         terms, text, term = occurrences(batch["text"])
-        mass = np.bincount(term, batch["belief"].to_numpy()[text], len(terms)).astype(float)
-        yield pa.record_batch({"term": terms, "texts": np.bincount(term, minlength=len(terms)), "mass": mass})
+        weight, belief = batch["weight"].to_numpy(), batch["belief"].to_numpy()
+        texts, mass = (np.bincount(term, share[text], len(terms)).astype(float) for share in (weight, weight * belief))
+        yield pa.record_batch({"term": terms, "texts": texts, "mass": mass})

@@ -4,6 +4,8 @@ Fixed lexicons and patterns, and lexicons learned from whatever labels there are
 document. A :class:`~farehouse.llm.label_model.LabelModel` turns the votes into a chance of being toxic,
 and a sparse logistic regression on the terms of the texts is trained on these chances. It scores
 from the text alone, and also knows terms that no voter does.
+
+Copies and near copies of a text share the weight of one, or its ordinary words would pass for toxic.
 """
 
 from __future__ import annotations
@@ -23,15 +25,19 @@ from pyspark.sql import functions as F
 
 from farehouse.llm.batches import Batches, map_batches
 from farehouse.llm.label_model import LabelModel
-from farehouse.llm.tables import bounded_sample
+from farehouse.llm.superminhash import band_keys, shingle_sets, signatures
+from farehouse.llm.tables import bounded_sample, group_sizes
 from farehouse.llm.terms import occurrences, telling_terms
 from farehouse.llm.text import or_empty
-from farehouse.llm.voters import SEED_VOTERS, TIER_ENDS, Voter, cast_votes, learned_lexicons, unpack_votes
+from farehouse.llm.voters import SEED_VOTERS, Voter, cast_votes, learned_lexicons, unpack_votes
 from farehouse.operators.reuse import materialise
 
 # The label model is fitted to at most three counts per vote pattern, however large the corpus.
 MAX_VOTERS = 18
 TRAINING_TASKS = 4
+# Texts that share 80% of their shingles meet in a band 997 times in 1,000, and those that share 30% twice.
+SHINGLE_WORDS = 5
+BAND_ROWS = 8
 
 
 @dataclass(frozen=True)
@@ -40,7 +46,6 @@ class Training:
 
     labelled_rows: int = 40_000
     classifier_rows: int = 60_000
-    features: int = 2048
     # The price of one unit of weight, in the log-likelihood of the whole sample.
     sparsity: float = 0.3
 
@@ -80,13 +85,15 @@ def fit(
     sample = texts.join(chosen.withColumn("chosen", F.lit(True)), "doc_id", "left").where("chosen OR label IS NOT NULL")
     sample = materialise(sample.groupBy("doc_id", "label").agg(F.min("text").alias("text")))
 
-    labelled = sample.where("label IS NOT NULL").withColumnRenamed("label", "belief")
-    voters = (*seeds, *learned_lexicons(telling_terms(labelled, TIER_ENDS[-1], min_evidence=8, min_precision=0.7)))
+    families = _families(sample)
+    labelled = sample.where("label IS NOT NULL")
+    labelled = _weighted(labelled, labelled.selectExpr("doc_id", "label AS belief"), families)
+    voters = (*seeds, *learned_lexicons(telling_terms(labelled, min_evidence=8, min_precision=0.7)))
     if not 0 < len(voters) <= MAX_VOTERS:
         raise ValueError(f"there must be 1 to {MAX_VOTERS} voters, learned ones included, not {len(voters)}")
     label_model = _fit_label_model(texts, voters)
     believed = map_batches(sample, partial(_believe, voters, label_model), "doc_id long, belief double")
-    sample = sample.join(F.broadcast(materialise(believed)), "doc_id")
+    sample = _weighted(sample, materialise(believed), families)
     return ToxicityModel(*_fit_classifier(sample, training), voters, label_model)
 
 
@@ -94,6 +101,26 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
 
 
+def _families(sample: DataFrame) -> DataFrame:
+    """For each ``doc_id`` with a copy or near copy its ``family``: the smallest id that shares a MinHash band."""
+    bands = materialise(map_batches(sample.select("doc_id", "text"), _band, "doc_id long, bands array<long>"))
+    seats = bands.select("doc_id", F.explode("bands").alias("band"))
+    shared = group_sizes(seats, "band", F.min("doc_id").alias("leader")).where("members > 1").drop("members")
+    return materialise(seats.join(F.broadcast(shared), "band").groupBy("doc_id").agg(F.min("leader").alias("family")))
+
+
+def _weighted(sample: DataFrame, beliefs: DataFrame, families: DataFrame) -> DataFrame:
+    """Each ``text`` with its ``belief`` and a ``weight``. The members of a family that lean one way weigh 1 together.
+
+    So a near copy that differs by an insult is not drowned by the harmless ones.
+    """
+    relatives = beliefs.join(F.broadcast(families), "doc_id").selectExpr("doc_id", "family", "belief >= 0.5 AS leaning")
+    sizes = F.broadcast(relatives.groupBy("family", "leaning").count())
+    counted = beliefs.join(F.broadcast(relatives.join(sizes, ["family", "leaning"])), "doc_id", "left")
+    weights = materialise(counted.selectExpr("doc_id", "belief", "1 / coalesce(count, 1) AS weight"))
+    return sample.join(F.broadcast(weights), "doc_id").select("text", "belief", "weight")
+
+
 def _fit_label_model(texts: DataFrame, voters: Sequence[Voter]) -> LabelModel:
     voted = map_batches(texts, partial(_vote, voters), "votes long, label double")
     patterns = voted.groupBy("votes", "label").count().toArrow()
@@ -104,12 +131,13 @@ def _fit_label_model(texts: DataFrame, voters: Sequence[Voter]) -> LabelModel:
 
 def _fit_classifier(sample: DataFrame, training: Training) -> tuple[dict[str, float], float]:
     """A soft label is two weighted rows, one of each class. Texts with the same terms are merged first."""
-    rows, mass = sample.agg(F.count("*"), F.coalesce(F.sum("belief"), F.lit(0.0))).first()
-    terms = telling_terms(sample, training.features, min_evidence=5, min_precision=0.3)
+    toxic, clean = (F.sum(F.col("weight") * share) for share in (F.col("belief"), 1 - F.col("belief")))
+    rows, mass = (total or 0.0 for total in sample.agg(F.sum("weight"), toxic).first())
+    terms = telling_terms(sample, min_evidence=5, min_precision=0.3)
     if not terms:
         return {}, math.log((mass + 0.5) / (rows - mass + 0.5))
-    found = map_batches(sample, partial(_find_terms, terms), "terms array<string>, belief double")
-    merged = found.groupBy("terms").agg(F.sum("belief").alias("toxic"), F.sum(1 - F.col("belief")).alias("clean"))
+    found = map_batches(sample, partial(_find_terms, terms), "terms array<string>, belief double, weight double")
+    merged = found.groupBy("terms").agg(toxic.alias("toxic"), clean.alias("clean"))
     weighted = merged.selectExpr("terms", "stack(2, 1D, toxic, 0D, clean) AS (label, weight)").where("weight > 0")
     vectoriser = CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="features", binary=True)
     learner = LogisticRegression(
@@ -119,6 +147,13 @@ def _fit_classifier(sample: DataFrame, training: Training) -> tuple[dict[str, fl
     return {term: float(weight) for term, weight in zip(terms, model.coefficients.toArray()) if weight}, model.intercept
 
 
+def _band(batches: Batches) -> Batches:
+    for batch in batches:
+        keys = band_keys(signatures(shingle_sets(batch["text"], SHINGLE_WORDS)), BAND_ROWS)
+        offsets = np.arange(0, keys.size + 1, keys.shape[1], dtype=np.int32)
+        yield pa.record_batch({"doc_id": batch["doc_id"], "bands": pa.ListArray.from_arrays(offsets, keys.ravel())})
+
+
 def _vote(voters: Sequence[Voter], batches: Batches) -> Batches:
     for batch in batches:
         yield pa.record_batch({"votes": cast_votes(voters, batch["text"]), "label": batch["label"]})
@@ -135,7 +170,8 @@ def _find_terms(wanted: Sequence[str], batches: Batches) -> Batches:
     for batch in batches:
         terms, text, term = occurrences(batch["text"], wanted)
         offsets = np.searchsorted(text, np.arange(batch.num_rows + 1)).astype(np.int32)
-        yield pa.record_batch({"terms": pa.ListArray.from_arrays(offsets, terms.take(term)), "belief": batch["belief"]})
+        found = pa.ListArray.from_arrays(offsets, terms.take(term))
+        yield pa.record_batch({"terms": found, "belief": batch["belief"], "weight": batch["weight"]})
 
 
 def _score(weights: dict[str, float], intercept: float, batches: Batches) -> Batches:

@@ -12,8 +12,8 @@ import pyarrow.compute as pc
 
 from farehouse.llm.terms import occurrences
 
-# Learned terms are ranked, cut into tiers at these places, and each tier is dealt to several lexicons.
-TIER_ENDS = (48, 192, 768)
+# Learned terms are ranked, split into tiers that start at these places, and each tier is dealt to several lexicons.
+TIER_STARTS = (0, 48, 192)
 LEXICONS_PER_TIER = 3
 
 
@@ -42,7 +42,7 @@ def learned_lexicons(ranked_terms: Sequence[str]) -> tuple[Voter, ...]:
     """Lexicons of terms that are given best first. Tiers differ in accuracy; within one, several can agree."""
     lexicons = (
         Voter(f"learned_{tier}_{number}", tuple(ranked_terms[start + number : end : LEXICONS_PER_TIER]))
-        for tier, (start, end) in enumerate(pairwise((0, *TIER_ENDS)))
+        for tier, (start, end) in enumerate(pairwise((*TIER_STARTS, None)))
         for number in range(LEXICONS_PER_TIER)
     )
     return tuple(lexicon for lexicon in lexicons if lexicon.terms)

@@ -61,6 +61,30 @@ def test_the_classifier_learns_words_that_neither_a_voter_nor_a_labelled_text_ha
     assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["doc_id"] == 50) for row in scored)
 
 
+def test_every_telling_term_joins_a_lexicon_and_the_classifier(spark):
+    insults = [[f"{kind}{number:03d}" for number in range(800)] for kind in "qwx"]
+    rows = [(number, prose(number, 30)) for number in range(200)]
+    rows += [(number, " ".join(random.Random(number).sample(insults[number % 3], 800))) for number in range(200, 218)]
+    labels = table(spark, LABELS, [(number, int(number >= 200)) for number, _ in rows])
+    model = toxicity.fit(documents(spark, rows), labels)
+    wanted = {term for kind in insults for term in kind}
+    listed = {term for voter in model.voters for term in voter.terms}
+    assert (len(wanted & listed), len(wanted & model.weights.keys())) == (2400, 2400)
+
+
+def test_copies_and_near_copies_of_a_toxic_text_do_not_make_its_ordinary_words_toxic(spark):
+    ordinary = [f"w{number:03x}" for number in range(2500)]
+    copied = " ".join([*ordinary, "idiot"])
+    rows = [(number, prose(number, 40) + " grobnak" * (number % 6 == 0)) for number in range(240)]
+    rows += [(number, copied + f" page{number}" * (number % 2)) for number in range(240, 400)]
+    labels = [(number, int(number % 6 == 0 or number >= 240)) for number in range(380)]
+    model = toxicity.fit(documents(spark, rows), table(spark, LABELS, labels))
+    listed = {term for voter in model.voters for term in voter.terms}
+    assert (len(listed & set(ordinary)), len(model.weights.keys() & ordinary)) == (0, 0)
+    tested = documents(spark, [(1, f"{prose(1000, 40)} grobnak"), (2, " ".join(ordinary))])
+    assert {row.doc_id: row.predicted for row in model.score(tested).collect()} == {1: 1, 2: 0}
+
+
 @pytest.mark.parametrize("rows", [[], odd_rows()], ids=["empty", "harmless"])
 def test_without_labels_or_abuse_every_text_gets_the_same_score(spark, rows):
     model = toxicity.fit(documents(spark, rows), table(spark, LABELS, []))
