@@ -3,7 +3,9 @@
 Unigrams and bigrams are hashed into a fixed number of buckets and counted in the trusted documents
 and in the whole corpus (Xie et al., "Data Selection for Language Models via Importance
 Resampling", 2023). A document scores the log-likelihood ratio of the two multinomials per n-gram.
-Fitting shuffles one row per bucket and task; judging is a projection and shuffles nothing.
+Each distinct text counts once, or a much-copied one would decide what the corpus is like.
+Fitting shuffles a hash per document, the texts that may have a copy, and one row per bucket and task;
+judging is a projection and shuffles nothing.
 """
 
 from __future__ import annotations
@@ -17,14 +19,17 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.llm.tables import bounded_sample
+from farehouse.llm.bloom import screen
+from farehouse.llm.tables import bounded_sample, group_sizes
 from farehouse.llm.text import WORD, array_literal, let, or_empty, words
+from farehouse.operators.reuse import materialise
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 SYMBOLS = "#*$%&|<>"
 
-BUCKETS = 1 << 14
+# With fewer buckets, the n-grams of junk collide with common ones and its scores drift towards the threshold.
+BUCKETS = 1 << 16
 MAX_TRUSTED_DOCUMENTS = 500_000
 PSEUDO_COUNT = 1.0
 # Zero would part even a spotless corpus in halves; this asks that the corpus explain each n-gram 1.6 times better.
@@ -92,15 +97,16 @@ class QualityModel:
 def fit(
     docs: DataFrame, trusted: DataFrame, min_score: float = MIN_SCORE, max_trusted: int = MAX_TRUSTED_DOCUMENTS
 ) -> QualityModel:
-    """Count the n-grams of all ``docs``, and of those whose ``doc_id`` is in ``trusted``, in one pass.
+    """Count the n-grams of all distinct texts of ``docs``, and of those that have a ``doc_id`` in ``trusted``.
 
     At most ``max_trusted`` ids, chosen by hash, stand for the trusted text. Without any, every score is
     0 and the base rules alone decide.
     """
     sample = bounded_sample(trusted.select("doc_id").dropna().distinct(), max_trusted)
     marks = F.broadcast(sample.withColumn("trusted", F.lit(True)))
+    texts = docs.select("doc_id", or_empty("text").alias("text"))
     counted = (
-        _ngram_buckets(docs.select("doc_id", "text").join(marks, "doc_id", "left"), "trusted")
+        _ngram_buckets(_distinct_texts(texts, marks), "trusted")
         .groupBy("bucket")
         .agg(F.count("*").alias("raw"), F.count("trusted").alias("target"))
         .collect()
@@ -112,6 +118,15 @@ def fit(
     return QualityModel(tuple(log_ratios), min_score)
 
 
+def _distinct_texts(texts: DataFrame, marks: DataFrame) -> DataFrame:
+    """Each ``text`` once, ``trusted`` if any of its ids has a mark. Only texts whose hash may recur are shuffled."""
+    hashed = texts.withColumn("key", F.xxhash64("text"))
+    may_recur = screen(materialise(group_sizes(hashed, "key").where("members > 1").select("key")))
+    marked = hashed.join(marks, "doc_id", "left")
+    merged = marked.where(may_recur).groupBy("text").agg(F.max("trusted").alias("trusted"))
+    return marked.where(~may_recur).select("text", "trusted").unionByName(merged)
+
+
 def _with_fixed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once per row: Spark inlines no expression past a generator."""
     return rows.withColumn(name, F.explode(F.array(value)))

@@ -78,6 +78,25 @@ def test_litter_that_passes_the_base_rules_is_rejected_whatever_its_length(spark
     assert len(litter) == 15 and min(litter) == pytest.approx(max(litter), rel=0.25)
 
 
+@pytest.mark.parametrize("trusted", ["doc_id < 100", "doc_id < 100 OR doc_id >= 300"], ids=["unlabelled", "trusted"])
+def test_copies_that_hold_a_third_of_the_rows_count_as_one_text(spark, trusted):
+    rows = [(seed, prose(seed, 300)) for seed in range(200)]
+    rows += [(seed, prose(seed, 300).replace(" ", "### ")) for seed in range(200, 210)]
+    copies = [(doc_id, prose(1000, 1000)) for doc_id in range(210, 315)]
+    once, copied = (documents(spark, rows + some) for some in (copies[-1:], copies))
+    wanted, model = (quality.fit(docs, docs.where(trusted)) for docs in (once, copied))
+    assert sum(a != b for a, b in zip(model.log_ratios, wanted.log_ratios)) == 0
+    assert {row["doc_id"] for row in records(model.judge(copied)) if not row["kept"]} == set(range(200, 210))
+
+
+def test_words_whose_hashes_agree_in_fifteen_bits_are_told_apart(spark):
+    words = (f"w{number}" for number in range(10**6))
+    junk = next(word for word in words if (zlib.crc32(word.encode()) ^ zlib.crc32(b"kalo")) & 0xFFFF == 0x8000)
+    docs = documents(spark, [(1, "kalo"), (2, junk)])
+    scores = dict(tuples(quality.fit(docs, docs.where("doc_id = 1")).judge(docs).select("doc_id", "score")))
+    assert scores[1] > 0 > scores[2]
+
+
 def test_held_out_labels_agree_with_the_verdicts(spark):
     folder = data_folder("sf0.01")
     docs = read_table(spark, folder, "documents")
