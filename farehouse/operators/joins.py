@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.operators.reuse import input_size, reusable
+from farehouse.operators.reuse import input_size, is_small, reusable
 from farehouse.operators.skew import hot_key_test, shuffle_width
 
 
@@ -51,6 +51,14 @@ def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     return by_left.unionByName(lookup(right.where(is_hot), left.where(is_hot), keys, "inner", sampled=right))
 
 
+def shuffled_unless_small(rows: DataFrame) -> DataFrame:
+    """``rows`` as a side of a join that is broadcast only if the tables behind it are small as a whole.
+
+    Spark takes a column to fill an even share of its files. Ids fill far more, so its own check lets millions pass.
+    """
+    return rows if is_small(rows) else rows.hint("merge")
+
+
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal some row of ``keys`` in its columns. Here null equals null.
 

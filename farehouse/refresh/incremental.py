@@ -12,13 +12,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.operators.joins import lookup, stacked, with_keys, without_keys
+from farehouse.operators.joins import lookup, shuffled_unless_small, stacked, with_keys
+from farehouse.operators.places import PLACE, Places, placed
 from farehouse.operators.reuse import materialise, scratch_scope
 from farehouse.plans import mart
 from farehouse.plans.facts import BOOKINGS, REASON, SEARCHES, Fact, valid
 from farehouse.plans.staging import Staging
 from farehouse.session import concurrently
-from farehouse.sources.tables import FILE, Periods, Table, write_split
+from farehouse.sources.tables import Periods, Table, write_split
 
 
 class NewestVersions:
@@ -31,33 +32,49 @@ class NewestVersions:
 
     @scratch_scope()
     def absorb(self, typed: DataFrame) -> None:
-        """Let typed rows compete with the stored versions of their keys. Only files with a loser are rewritten."""
-        spark, tables, key = self.clean.spark, (self.clean, self.withdrawn), self.fact.key
+        """Let typed rows compete with the stored versions of their keys. Only files with a loser are rewritten.
+
+        ``typed`` is read once. Of the stored rows, only those whose key was sent are shuffled whole.
+        """
+        tables = self.clean, self.withdrawn
         self.clean.create_if_absent(valid(typed).schema)
         self.withdrawn.create_if_absent(typed.schema)
-        files = concurrently(spark, [partial(table.files_holding, typed.select(key)) for table in tables])
-        if any(files):
-            winners = materialise(self._new_winners(stacked(map(Table.read_files, tables, files)), typed))
-            beaten = {file for (file,) in winners.select(F.explode("beaten_in")).distinct().collect()}
-            files = [held & beaten for held in files]
-            others = without_keys(stacked(map(Table.read_files, tables, files)).drop(FILE), winners.select(key))
-            rows = stacked([others, self.clean.clustered(winners.drop("beaten_in"))])
-        else:
-            rows = self.clean.clustered(self.fact.newest(typed))
-        for table, dropped, draft in zip(tables, files, write_split(rows, self.clean, REASON)):
-            table.replace_files(dropped, draft)
-
-    def _new_winners(self, stored: DataFrame, typed: DataFrame) -> DataFrame:
-        """The newest version of each key whose stored rows have to change, and the files it has ``beaten_in``.
+        arrived, others, files = self.fact.newest(typed), [], set()
+        if any(table.locations() for table in tables):
+            arrived = placed(materialise(arrived, reader=self.clean.spark))
+            if losers := self._losers(arrived):
+                files = losers.files()
+                arrived, others = losers.omit(arrived), [losers.omit(self._stored(files)).drop(*PLACE)]
+        rows = stacked([*others, self.clean.clustered(arrived.drop(*PLACE))])
+        for table, draft in zip(tables, write_split(rows, self.clean, REASON)):
+            table.replace_files(table.own_files(files), draft)
+
+    def _losers(self, arrived: DataFrame) -> Places | None:
+        """The stored and arrived versions that another outranks, or ``None`` if no arrived key is stored.
 
         A stored version wins a tie. After a stop between the two tables, a key can be stored twice.
         """
-        key, order = self.fact.key, self.fact.order(typed)
-        entrants = stacked([with_keys(stored, typed.select(key)), typed]).withColumn("is_stored", F.isnotnull(FILE))
-        best = F.max(F.struct(*order, "is_stored")).alias("best")
-        contests = entrants.groupBy(key).agg(best, F.collect_list(FILE).alias("beaten_in"))
-        winners = contests.where("NOT best.is_stored OR size(beaten_in) > 1").select(key, "best.*", "beaten_in")
-        return self.fact.labelled(winners).select(*typed.columns, "beaten_in")
+        rivals = self._rivals(arrived)
+        if not (files := rivals.files()):
+            return None
+        sides = self._stored(files).withColumn("is_stored", F.lit(True)), arrived.withColumn("is_stored", F.lit(False))
+        entrants = rivals.pick(stacked(sides)).withColumn("place", F.struct(*PLACE))
+        best = F.max(F.struct(*self.fact.order(arrived.drop(*PLACE)), "is_stored", "place")).alias("best")
+        contests = entrants.groupBy(self.fact.key).agg(best, F.collect_list("place").alias("places"))
+        return Places.of(contests.selectExpr("inline(array_remove(places, best.place))"))
+
+    def _rivals(self, arrived: DataFrame) -> Places:
+        """The stored and arrived versions whose keys hash alike. A chance match does no harm, as it has no contest."""
+
+        def hashed(rows: DataFrame, side: str) -> DataFrame:
+            return rows.select(F.xxhash64(self.fact.key).alias("key"), F.struct(*PLACE).alias(side))
+
+        met = hashed(self._stored(), "stored").join(shuffled_unless_small(hashed(arrived, "arrived")), "key")
+        return Places.of(met.selectExpr("inline(array(stored, arrived))"))
+
+    def _stored(self, files: set[str] | None = None) -> DataFrame:
+        tables = self.clean, self.withdrawn
+        return stacked(table.read_placed(None if files is None else table.own_files(files)) for table in tables)
 
 
 class LiveMart:

@@ -29,6 +29,7 @@ from pyspark.sql.types import StructType
 from farehouse.errors import FarehouseError, MissingInput
 from farehouse.operators.joins import with_keys, without_keys
 from farehouse.operators.merge import differing_keys
+from farehouse.operators.places import FILE, ROW, placed
 from farehouse.operators.reuse import materialise
 from farehouse.session import configure, summary_frame
 from farehouse.sources.buckets import Buckets
@@ -36,8 +37,6 @@ from farehouse.sources.files import Files
 
 # The period of rows without a time.
 UNDATED = "undated"
-# The column in which :meth:`Table.read_with_files` names each row's file.
-FILE = "_file"
 
 KEPT_VERSIONS = 4
 COMPACT_EVERY = 8
@@ -141,6 +140,17 @@ class Table:
         """The rows of some of the table's files, with the column :data:`FILE`."""
         return self._scan([f"{self._layer}/{path}" for path in self._paths_of(files)])
 
+    def read_placed(self, files: Iterable[str] | None = None) -> DataFrame:
+        """The current rows with :data:`FILE` and :data:`ROW`: all, or those in some of the table's files."""
+        if files is None:
+            return self._placed_scan(self.locations())
+        return self._placed_scan([f"{self._layer}/{path}" for path in self._paths_of(files)])
+
+    def own_files(self, files: Iterable[str]) -> set[str]:
+        """Those of ``files`` that are part of this table now."""
+        listed = {path.partition("/")[2] for paths in self._existing().paths.values() for path in paths}
+        return {file for file in files if file in listed or posixpath.dirname(file) in listed}
+
     def files_holding(self, keys: DataFrame, periods: Collection[str] | None = None) -> set[str]:
         """The files with a row that equals one of ``keys`` in its columns, from a scan of those columns alone."""
         if not self.locations(periods):
@@ -254,11 +264,14 @@ class Table:
         return version
 
     def _scan(self, locations: list[str]) -> DataFrame:
+        return self._placed_scan(locations).drop(ROW)
+
+    def _placed_scan(self, locations: list[str]) -> DataFrame:
         schema = StructType.fromJson(self._seen.schema)
         if not locations:
-            return summary_frame(self.spark, [], schema.add(FILE, "string"))
-        rows = self.spark.read.schema(schema).parquet(*locations)
-        return rows.withColumn(FILE, _file_name(F.col("_metadata.file_path")))
+            return summary_frame(self.spark, [], schema.add(FILE, "string").add(ROW, "long"))
+        rows = placed(self.spark.read.schema(schema).parquet(*locations))
+        return rows.withColumn(FILE, _file_name(F.col(FILE)))
 
     def _paths_of(self, files: Iterable[str]) -> list[str]:
         """Files are named from their unique data folder on; this puts the table that wrote each in front."""

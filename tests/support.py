@@ -6,6 +6,9 @@ import importlib
 import inspect
 import math
 import os
+import uuid
+from collections import Counter
+from collections.abc import Callable
 from datetime import datetime
 from functools import cache
 from pathlib import Path
@@ -84,6 +87,23 @@ def assert_same(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table) -> N
         assert got == want or all(map(_close, got, want)), f"{got} != {want}"
 
 
+def work_of(spark: SparkSession, action: Callable[[], object]) -> Counter:
+    """The bytes that the jobs of ``action`` have ``shuffled``, and ``collected`` as results or for broadcasts."""
+    context, tag, work = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, context._jsc.sc().statusTracker().getJobIdsForTag(tag))
+    # Spark forgets skipped stages first once it has seen many.
+    for number in filter(context.statusTracker().getStageInfo, {number for job in jobs for number in job.stageIds}):
+        stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+        work.update(shuffled=stage.shuffleWriteBytes(), collected=stage.resultSize())
+    return work
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0].removeprefix("large_")) for field in table.schema]
 
