@@ -62,7 +62,7 @@ def shuffled_unless_small(rows: DataFrame) -> DataFrame:
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal some row of ``keys`` in its columns. Here null equals null.
 
-    Spark broadcasts few keys. For many it shuffles both sides anew, so adaptive execution can split a hot one.
+    The keys of a small table are broadcast. Else both sides are shuffled, so adaptive execution can split a hot key.
     """
     return _filter_by_keys(rows, keys, "left_semi")
 
@@ -73,7 +73,7 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    wanted = keys.toDF(*[f"_key_{name}" for name in keys.columns])
+    wanted = shuffled_unless_small(keys.toDF(*[f"_key_{name}" for name in keys.columns]))
     return rows.join(wanted, [F.col(name).eqNullSafe(F.col(f"_key_{name}")) for name in keys.columns], how)
 
 

@@ -29,8 +29,8 @@ from pyspark.sql.types import StructType
 from farehouse.errors import FarehouseError, MissingInput
 from farehouse.operators.joins import with_keys, without_keys
 from farehouse.operators.merge import differing_keys
-from farehouse.operators.places import FILE, ROW, placed
-from farehouse.operators.reuse import materialise
+from farehouse.operators.places import FILE, PLACE, ROW, Places, placed
+from farehouse.operators.reuse import is_small, materialise, scratch_scope
 from farehouse.session import configure, summary_frame
 from farehouse.sources.buckets import Buckets
 from farehouse.sources.files import Files
@@ -159,7 +159,10 @@ class Table:
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The current rows that equal a row of ``keys`` in its columns, null equalling null."""
-        return with_keys(self.read_files(self.files_holding(keys)).drop(FILE), keys)
+        if is_small(keys):
+            return with_keys(self.read_files(self.files_holding(keys)).drop(FILE), keys)
+        found = Places.of(with_keys(self.read_placed(), keys))
+        return found.pick(self.read_placed(found.files())).drop(*PLACE)
 
     def create_if_absent(self, schema: StructType) -> None:
         """Create the table without rows; an existing one is left as it is."""
@@ -201,6 +204,7 @@ class Table:
         if self._seen.number % COMPACT_EVERY == 0:
             self.compact()
 
+    @scratch_scope()
     def replace_keys(
         self, keys: DataFrame, rows: DataFrame, written_by: str | None = None, files: Collection[str] | None = None
     ) -> None:
@@ -210,8 +214,12 @@ class Table:
         """
         self.create_if_absent(rows.schema)
         files = self.files_holding(keys) if files is None else files
-        others = without_keys(self.read_files(files).drop(FILE), keys)
-        self.replace_files(files, others.unionByName(self.clustered(rows)), written_by)
+        held = self.read_placed(files)
+        if is_small(keys) or not files:
+            others = without_keys(held, keys)
+        else:
+            others = Places.of(with_keys(held, keys)).omit(held)
+        self.replace_files(files, others.drop(*PLACE).unionByName(self.clustered(rows)), written_by)
 
     def sync_keys(self, keys: DataFrame, rows: DataFrame, periods: Collection[str] | None = None) -> None:
         """As :meth:`replace_keys`, but only for the keys whose stored rows, all within ``periods``, differ."""

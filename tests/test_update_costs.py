@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from farehouse.operators.places import Places, placed
-from farehouse.operators.reuse import materialise
+from farehouse.operators.reuse import input_size, materialise
 from farehouse.plans.facts import SEARCHES
 from farehouse.refresh.incremental import NewestVersions
+from farehouse.sources.tables import Table
 from tests.rows import search, typed_searches
 from tests.support import assert_same, tuples, work_of
 
@@ -37,3 +38,17 @@ def test_a_batch_too_large_to_broadcast_does_not_shuffle_the_stored_rows(spark,
     update = work_of(spark, lambda: versions.absorb(later))
     assert 0 < update["shuffled"] < load["shuffled"] / 4
     assert_same(versions.clean.read(), SEARCHES.clean(first.union(later)))
+
+
+def test_the_keys_of_a_large_delivery_are_not_collected_for_a_broadcast(spark, tmp_path, settings):
+    first, later = many_searches(spark, range(30_000)), many_searches(spark, range(29_000, 49_000), seconds=1)
+    stored, keys = Table(spark, str(tmp_path / "searches")), later.select("request_id")
+    stored.replace(first)
+    settings({"spark.sql.autoBroadcastJoinThreshold": str(input_size(later) // 2)})
+
+    def update() -> None:
+        assert materialise(stored.read_keys(keys)).count() == 1000
+        stored.replace_keys(keys, later)
+
+    assert 0 < work_of(spark, update)["collected"] < input_size(materialise(keys)) / 2
+    assert_same(stored.read(), SEARCHES.newest(first.union(later)))
