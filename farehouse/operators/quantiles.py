@@ -16,18 +16,21 @@ def exact_quantiles(
     value: str,
     percents: Mapping[str, float],
     totals: Mapping[str, Column] | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Per key and percent, the smallest ``value`` that at least that percent do not exceed.
 
     Null values take no part, and a key without others gets null. ``totals`` are counts or sums
-    over all rows of the key; they ride along to save a second pass and a join.
+    over all rows of the key; they ride along to save a second pass and a join. If rows were counted
+    before, the column ``weight`` says how many values each stands for.
 
     Spark's own exact percentile holds all values of a group in one task's memory. Here equal
     values are counted first and then ranked by a distributed running total.
     """
     totals = totals or {}
+    occurrences = F.count(value) if weight is None else F.sum(F.when(F.isnotnull(value), F.col(weight)).otherwise(0))
     counted = rows.groupBy(*keys, value).agg(
-        F.count(value).alias("_rows"), *[total.alias(name) for name, total in totals.items()]
+        occurrences.alias("_rows"), *[total.alias(name) for name, total in totals.items()]
     )
     placed = along(counted, keys, [value], _below=sum_before("_rows"), _above=sum_after("_rows"))
     reached = F.col("_below") + F.col("_rows")

@@ -7,6 +7,7 @@ may be a range for every currency.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -32,7 +33,10 @@ CATEGORY_GROWTH = 0.75
 
 _RULE = ["rule_id", "given"]
 _REPORTED = ["kind", "column_name", "rule", "support", "learned_rows"]
-_OBSERVATION = "struct<rule_id: string, given: string, value: string, number: double>"
+_OBSERVATION = "struct<rule_id: bigint, given: string, value: string, number: double>"
+_MEASURE = "struct<rule_id: bigint, given: string, low: double, high: double, support: double, learned_rows: bigint>"
+# With more, the code that Spark generates for a scan gets too long for the JVM to compile.
+_CANDIDATES_PER_SCAN = 6
 
 
 class Candidate(NamedTuple):
@@ -44,9 +48,9 @@ class Candidate(NamedTuple):
     given: str | None = None
 
     @property
-    def rule_id(self) -> str:
-        """What identifies the candidate in the learned tables."""
-        return f"{self.kind} {self.subject} {self.given}"
+    def rule_id(self) -> int:
+        """What identifies the candidate in the learned tables: a number, as every observation is grouped by it."""
+        return int(hashlib.sha256(f"{self.kind} {self.subject} {self.given}".encode()).hexdigest()[:15], 16)
 
 
 @dataclass(frozen=True)
@@ -100,7 +104,7 @@ def learn(rows: DataFrame, amounts: Mapping[str, str] | None = None, ids: Sequen
     described = summary_frame(
         rows.sparkSession,
         [{**each._asdict(), "rule_id": each.rule_id, "given_column": each.given} for each in candidates],
-        "rule_id STRING, kind STRING, column_name STRING, subject STRING, given_column STRING",
+        "rule_id BIGINT, kind STRING, column_name STRING, subject STRING, given_column STRING",
     )
     per_set = usual.groupBy(*_RULE, "support", "learned_rows").agg(F.count("*").alias("n_values"))
     wording = """
@@ -120,22 +124,43 @@ def learn(rows: DataFrame, amounts: Mapping[str, str] | None = None, ids: Sequen
 
 
 def _observe(rows: DataFrame, candidates: Sequence[Candidate], *carried: str) -> DataFrame:
-    """One row per row and candidate without a null: the ``given`` value, and the subject's ``value`` or ``number``."""
+    """One row per row and candidate without a null: the ``given`` value, and the subject's ``value`` or ``number``.
+
+    ``rows`` should be cheap to read: every few candidates scan them for their own columns.
+    """
 
     def observation(each: Candidate) -> str:
-        is_number = each.kind in ("range", "order")
-        subject = f"NULL, double({each.subject})" if is_number else f"string({each.subject}), NULL"
-        return f"""struct(r"{each.rule_id}", string({each.given or "''"}), {subject})"""
+        value, number = ("NULL", each.subject) if each.kind in ("range", "order") else (each.subject, "NULL")
+        rule = f"""{each.rule_id}L AS rule_id, string({each.given or "''"}) AS given"""
+        return f"struct({rule}, string({value}) AS value, double({number}) AS number)"
 
-    structs = [F.expr(text).cast(_OBSERVATION) for text in [*map(observation, candidates)] or ["NULL"]]
-    observed = rows.select(*carried, F.inline(F.array(*structs)))
+    structs = [*map(observation, candidates)] or [f"CAST(NULL AS {_OBSERVATION})"]
+    scans = [structs[start : start + _CANDIDATES_PER_SCAN] for start in range(0, len(structs), _CANDIDATES_PER_SCAN)]
+    observed = stacked(rows.selectExpr(*carried, f"inline(array({', '.join(scan)}))") for scan in scans)
     return observed.where("given IS NOT NULL AND (value IS NOT NULL OR number IS NOT NULL)")
 
 
+def _passed_on(counts: DataFrame, heirs: Mapping[Candidate, Candidate]) -> DataFrame:
+    """The ``counts`` of the candidates that have an heir, under the heir's id."""
+    ids = [{"rule_id": each.rule_id, "heir": heir.rule_id} for each, heir in heirs.items()]
+    passed = counts.join(summary_frame(counts.sparkSession, ids, "rule_id BIGINT, heir BIGINT"), "rule_id")
+    return passed.withColumn("rule_id", F.col("heir")).drop("heir")
+
+
+def _value_counts(rows: DataFrame, candidates: Sequence[Candidate]) -> DataFrame:
+    """How often each value and format occurs. Where a column's values are counted, each is given its format once."""
+    sets = {each.column_name: each for each in candidates if each.kind == "value_set"}
+    formats = [each for each in candidates if each.kind == "format" and each.column_name in sets]
+    observed = _observe(rows, [each for each in candidates if each not in formats])
+    counted = materialise(observed.groupBy(*_RULE, "value").count())
+    texts = _passed_on(counted, {sets[each.column_name]: each for each in formats})
+    shapes = texts.groupBy(*_RULE, F.expr(_shape("value")).alias("value")).agg(F.sum("count").alias("count"))
+    return counted.unionByName(materialise(shapes))
+
+
 def _usual_values(rows: DataFrame, candidates: Sequence[Candidate]) -> DataFrame:
     """The allowed values of the candidates that are categories. Values are classed by the logarithm of their count."""
-    counted = _observe(rows, candidates).groupBy(*_RULE, "value").count()
-    counted = materialise(counted.withColumn("rarity", F.floor(F.log2("count"))))
+    counted = _value_counts(rows, candidates).withColumn("rarity", F.floor(F.log2("count")))
     classes = counted.groupBy("rule_id", "rarity").agg(F.sum("count").alias("rows"), F.count("*").alias("n_values"))
     rule = Window.partitionBy("rule_id")
     rarer_rows = F.sum("rows").over(rule.orderBy("rarity"))
@@ -151,8 +176,16 @@ def _usual_values(rows: DataFrame, candidates: Sequence[Candidate]) -> DataFrame
 
 def _implied_values(combined: DataFrame, candidates: Sequence[Candidate]) -> DataFrame:
     """For categories of which one follows from the other: the ``value`` that each recurring ``given`` implies."""
-    pairs = _observe(combined, candidates, "weight").groupBy(*_RULE, "value").agg(F.sum("weight").alias("rows"))
-    pairs = materialise(pairs)
+    # Two columns are counted against each other once, for both directions.
+    converses = {
+        each: Candidate(each.kind, each.given, each.given, each.subject)
+        for each in candidates
+        if each.given < each.subject
+    }
+    observed = _observe(materialise(combined), list(converses), "weight")
+    pairs = materialise(observed.groupBy(*_RULE, "value").agg(F.sum("weight").alias("rows")))
+    turned = _passed_on(pairs, converses).withColumns({"given": F.col("value"), "value": F.col("given")})
+    pairs = pairs.unionByName(turned)
     best = pairs.groupBy(*_RULE).agg(F.expr("max(struct(rows, value)) AS best"), F.expr("sum(rows) AS learned_rows"))
     explained = best.groupBy("rule_id").agg((F.sum("best.rows") / F.sum("learned_rows")).alias("explained"))
     # A column that nearly always has one value follows from anything.
@@ -166,22 +199,29 @@ def _implied_values(combined: DataFrame, candidates: Sequence[Candidate]) -> Dat
 
 def _ranges(rows: DataFrame, candidates: Sequence[Candidate]) -> DataFrame:
     """Bounds that are widened in proportion, and so never cross zero. Numbers count by their whole part."""
-    numbers = _observe(rows, candidates).where("abs(number) < double('inf')")
+    finite = _observe(rows, candidates).where("abs(number) < double('inf')")
+    numbers = materialise(finite.groupBy(*_RULE, "number").agg(F.count("*").alias("rows")))
     whole = numbers.withColumn("whole", F.expr("if(abs(number) < 1, number, rint(number))"))
-    tails = exact_quantiles(whole, _RULE, "whole", {"low": 100 * TAIL_SHARE, "high": 100 * (1 - TAIL_SHARE)})
+    percents = {"low": 100 * TAIL_SHARE, "high": 100 * (1 - TAIL_SHARE)}
+    tails = exact_quantiles(whole, _RULE, "whole", percents, weight="rows")
     bounds = tails.selectExpr(
         *_RULE, "round(least(low / 1.5, low * 1.5), 2) AS low", "round(greatest(high / 1.5, high * 1.5), 2) AS high"
     )
-    return _supported(numbers.join(materialise(bounds), _RULE))
+    support = F.expr("sum(if(number BETWEEN low AND high, rows, 0)) / sum(rows) AS support")
+    ranges = numbers.join(materialise(bounds), _RULE).groupBy(*_RULE, "low", "high")
+    return _supported(ranges.agg(support, F.sum("rows").alias("learned_rows")))
 
 
 def _orders(rows: DataFrame, candidates: Sequence[Candidate]) -> DataFrame:
-    return _supported(_observe(rows, candidates).withColumns({"low": F.lit(0.0), "high": F.lit(float("inf"))}))
+    measures = [
+        F.expr(f"struct({each.rule_id}L, '', 0d, double('inf'), avg(int({each.subject} >= 0)), count({each.subject}))")
+        for each in candidates
+    ]
+    measured = rows.agg(F.array(*measures).cast(f"array<{_MEASURE}>").alias("measures"))
+    return _supported(measured.select(F.inline("measures")))
 
 
-def _supported(bounded: DataFrame) -> DataFrame:
-    support = F.avg(F.expr("int(number BETWEEN low AND high)")).alias("support")
-    measured = bounded.groupBy(*_RULE, "low", "high").agg(support, F.count("*").alias("learned_rows"))
+def _supported(measured: DataFrame) -> DataFrame:
     return materialise(measured.where(F.col("support") >= MIN_SUPPORT))
 
 

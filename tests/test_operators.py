@@ -114,6 +114,12 @@ def test_hot_key_plans_give_the_same_rows_after_an_executor_loses_its_shuffle_fi
     assert_same(result, before)
 
 
+def test_counted_values_have_the_quantiles_of_their_rows(spark, either_size):
+    rows, percents = table(spark, "key STRING, position BIGINT, value BIGINT", skewed_rows()), {"low": 10, "high": 75}
+    weighted = exact_quantiles(rows.groupBy("key", "value").count(), ["key"], "value", percents, weight="count")
+    assert_same(weighted, exact_quantiles(rows, ["key"], "value", percents))
+
+
 def test_key_filters_treat_null_as_a_key(spark):
     rows, keys = table(spark, "key STRING", [("a",), ("b",), (None,)]), table(
         spark, "key STRING", [("a",), (None,), (None,)]

@@ -61,6 +61,15 @@ def test_a_small_delivery_gives_rules_that_show_how_few_rows_are_behind_them(spa
     assert tuples(rules.select("column_name", "learned_rows")) == [("channel", 12), ("currency", 12), ("market", 12)]
 
 
+def test_a_format_is_worked_out_per_value_and_not_per_row(spark, monkeypatch):
+    calls = spark.sparkContext.accumulator(0)
+    spark.udf.register("counted_shape", lambda text: calls.add(1) or str(len(text)))
+    monkeypatch.setattr(suggestions, "_shape", lambda name: f"counted_shape({name})")
+    rules = suggestions.learn(regular_rows(spark, 3000).select("market", "currency")).rules.where("kind = 'format'")
+    assert tuples(rules.select("column_name", "learned_rows")) == [("currency", 3000), ("market", 3000)]
+    assert calls.value == 5
+
+
 @pytest.fixture(scope="module")
 def deliveries(tmp_path_factory) -> str:
     """Fares are near 100 in euros and near 10,000 in yen, from a hundred airports."""
