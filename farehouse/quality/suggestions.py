@@ -74,7 +74,7 @@ class LearnedRules:
 
     def _tested(self, rows: DataFrame, *carried: str) -> DataFrame:
         """A rule applies to a row unless the row has a null in it."""
-        applied = _observe(rows, self.candidates, *carried).join(self.rules, _RULE)
+        applied = _observe(materialise(rows), self.candidates, *carried).join(self.rules, _RULE)
         matched = applied.join(self.values.withColumn("is_allowed", F.lit(True)), [*_RULE, "value"], "left")
         return matched.withColumn("is_broken", F.expr("coalesce(number NOT BETWEEN low AND high, is_allowed IS NULL)"))
 

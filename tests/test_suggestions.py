@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
+from farehouse.operators.reuse import materialise
 from farehouse.quality import queries, suggestions
 from tests.rows import search, write_folder
 from tests.support import data_folder, run_sql, tuples
@@ -70,6 +72,19 @@ def test_a_format_is_worked_out_per_value_and_not_per_row(spark, monkeypatch):
     assert calls.value == 5
 
 
+def test_checked_rows_are_computed_once_and_by_code_that_the_jvm_compiles(spark, settings, capsys):
+    calls, longest_compiled_method = spark.sparkContext.accumulator(0), 8000
+    rows = regular_rows(spark, 300).withColumns({f"key_{number}": F.col("key") for number in range(15)})
+    counted = rows.withColumn("market", F.udf(lambda text: calls.add(1) or text)("market"))
+    rules = suggestions.learn(rows)
+    assert tuples(rules.violations(counted, "key")) == []
+    assert calls.value == 300
+    settings({"spark.sql.adaptive.enabled": "false"})
+    rules.violations(materialise(rows), "key").explain("codegen")
+    lengths = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, lengths)) < longest_compiled_method
+
+
 @pytest.fixture(scope="module")
 def deliveries(tmp_path_factory) -> str:
     """Fares are near 100 in euros and near 10,000 in yen, from a hundred airports."""
